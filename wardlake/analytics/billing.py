@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import month_start
@@ -64,14 +64,23 @@ def reconcile(visits: DataFrame, bill_lines: DataFrame) -> DataFrame:
     )
 
 
-def age_receivables(bill_lines: DataFrame, as_of: date = REPORTING_DATE) -> DataFrame:
-    """The lines that were billed and still unpaid on `as_of`, per payer and age band."""
-    age = F.datediff(F.lit(as_of), F.col("billed_at").cast("date"))
+def _age_in_days(as_of: date) -> Column:
+    return F.datediff(F.lit(as_of), F.col("billed_at").cast("date"))
+
+
+def is_open(as_of: date = REPORTING_DATE) -> Column:
+    """True for a bill line that was billed and still unpaid on `as_of`."""
     unpaid = F.isnull("paid_on") | (F.col("paid_on") > as_of)
+    return (F.col("amount") > 0) & (_age_in_days(as_of) >= 0) & unpaid
+
+
+def age_receivables(bill_lines: DataFrame, as_of: date = REPORTING_DATE) -> DataFrame:
+    """The lines that were open on `as_of`, per payer and age band."""
+    age = _age_in_days(as_of)
     band = first_match({name: age <= days for name, days in AGE_BANDS.items()}, "91+")
     payer_total = F.sum("open_amount").over(Window.partitionBy("payer")).cast("double")
     return decimals_to_double(
-        bill_lines.where((F.col("amount") > 0) & (age >= 0) & unpaid)
+        bill_lines.where(is_open(as_of))
         .groupBy("payer", band.alias("age_band"))
         .agg(F.count("*").alias("open_lines"), F.sum("amount").alias("open_amount"))
         .withColumn("payer_share", F.col("open_amount") / payer_total)
@@ -119,7 +128,7 @@ def billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age the unpaid bill lines per payer at the reporting date."""
-    return age_receivables(cleaned.bill_lines(spark, data_dir))
+    return age_receivables(cleaned.bill_lines(spark, data_dir, only=is_open()))
 
 
 def insurer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """How each doctor performs: revenue, rank, ratings, waiting times and overbooking."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,14 +8,12 @@ from pyspark.sql import functions as F
 from wardlake.functions.dates import month_start
 from wardlake.functions.labels import first_match, tier
 from wardlake.functions.money import decimals_to_double, rounded_mean, rounded_sum
-from wardlake.operators.cleaning import clean
 from wardlake.operators.joins import count_neighbours, lookup
 from wardlake.operators.ordered import exact_percentiles, with_rank
 from wardlake.plans import cleaned
 from wardlake.plans.cleaned import completed, is_completed
 from wardlake.plans.gold import with_trend
 from wardlake.plans.specs import APPOINTMENT_RULES
-from wardlake.sources.datasets import read_dataset
 
 
 def score_doctors(doctors: DataFrame, visits: DataFrame, stays: DataFrame) -> DataFrame:
@@ -165,9 +162,7 @@ def doctor_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doctor_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the silver table's stand-in rating shifts each doctor's mean."""
-    raw = read_dataset(spark, data_dir, "raw_appointments")
-    unfilled = clean(raw, replace(APPOINTMENT_RULES, fill={}))
-    return rating_shift(unfilled, APPOINTMENT_RULES.fill["rating"])
+    return rating_shift(cleaned.unfilled_visits(spark, data_dir), APPOINTMENT_RULES.fill["rating"])
 
 
 def wait_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import read_date
-from wardlake.functions.text import lower_label
+from wardlake.functions.text import empty_to_null, lower_label
 from wardlake.operators.dedup import latest_per_key
 from wardlake.operators.graph import connected_components
 from wardlake.operators.joins import lookup, stack
+from wardlake.parallel import run_together
 from wardlake.scratch import materialize
 from wardlake.sources.datasets import read_dataset
 
@@ -19,6 +20,8 @@ IDENTIFIERS = ["email", "insurance_no"]
 # Accented Latin letters, and the plain letters that a clerk may type for them.
 ACCENTED = "àáâãäåçčďèéêëěìíîïłñňòóôõöøřšťùúûüůýž"
 PLAIN = "aaaaaaccdeeeeeiiiilnnoooooorstuuuuuyz"
+# The kinds of likeness between two registrations, the strongest first.
+EVIDENCE = ["similar_name", "initial", "name_and_town"]
 # How much the name, the birth date and the town each add to the score of a match.
 NAME_WEIGHT, BIRTH_WEIGHT, TOWN_WEIGHT = 0.5, 0.35, 0.15
 
@@ -64,115 +67,114 @@ def _birth_date(text: Column) -> Column:
 
 
 def _particulars(register: DataFrame) -> DataFrame:
-    """The different names, birth dates and towns under which each id was saved."""
+    """The name, birth date and town of every version that has a given and a family name."""
     given_first = F.regexp_replace("full_name", r"\A([^,]*),(.*)\z", "$2 $1")
-    return (
-        register.select(
-            "patient_id",
-            _plain_words(given_first).alias("name"),
-            _birth_date(F.col("birth_date")).alias("born"),
-            F.nullif(_plain_words(F.col("city")), F.lit("")).alias("town"),
-        )
-        .where(F.col("name").contains(" "))
-        .distinct()
-    )
+    return register.select(
+        "patient_id",
+        "updated_at",
+        _plain_words(given_first).alias("name"),
+        _birth_date(F.col("birth_date")).alias("born"),
+        empty_to_null(_plain_words(F.col("city"))).alias("town"),
+    ).where(F.col("name").contains(" "))
+
 
+def _outer_words(name: Column) -> tuple[Column, Column]:
+    return F.substring_index(name, " ", 1), F.substring_index(name, " ", -1)
 
-def _link_by(
-    people: DataFrame, evidence: str, signature: Column, identity: Column | None = None
-) -> DataFrame:
-    """Link the ids that share a signature to the smallest of them.
 
-    Where `identity` has several values under one signature, that fits several persons, as an
-    initial fits twins. It is then no evidence.
+def _signatures(people: DataFrame) -> DataFrame:
+    """What two ids must have in common for each kind of `EVIDENCE`, hashed.
+
+    `identity` tells apart different persons whom one signature fits, as an initial fits twins.
     """
-    signed = people.select(
-        signature.alias("signature"),
-        (F.lit(0) if identity is None else identity).alias("identity"),
-        F.struct("patient_id", "name", "born", "town").alias("own"),
-    )
-    anchors = (
-        signed.groupBy("signature")
-        .agg(
-            F.min("own").alias("other"),
-            F.max("own.patient_id").alias("greatest"),
-            F.min("identity").eqNullSafe(F.max("identity")).alias("unambiguous"),
-        )
-        .where(F.col("unambiguous") & (F.col("other.patient_id") < F.col("greatest")))
-    )
-    return (
-        lookup(signed, anchors, ["signature"], "inner")
-        .where(F.col("own.patient_id") != F.col("other.patient_id"))
-        .select("own", "other", F.lit(evidence).alias("evidence"))
+    name, born = F.col("name"), F.col("born")
+    given, family = _outer_words(name)
+    in_full = F.length(given) > 1
+    dated = people.where(born.isNotNull())
+    # The place after the last letter leaves the name whole.
+    variants = dated.where(in_full).withColumn(
+        "place", F.explode(F.sequence(F.lit(1), F.length(name) + 1))
     )
+    shortened = _outer_words(F.overlay(name, F.lit(""), "place", F.lit(1)))
 
+    def sign(rows: DataFrame, evidence: str, parts: list, identity: Column) -> DataFrame:
+        return rows.select(
+            F.lit(EVIDENCE.index(evidence)).alias("evidence"),
+            F.xxhash64(*parts).alias("signature"),
+            F.when(identity.isNotNull(), F.xxhash64(identity)).alias("identity"),
+            "patient_id",
+        )
 
-def _swapped(name: Column) -> Column:
-    return F.array_join(F.reverse(F.split(name, " ")), " ")
+    residents = people.where(in_full & F.isnotnull("town"))
+    return stack(
+        [
+            sign(variants, "similar_name", [born, F.least(*shortened), F.greatest(*shortened)], born),
+            sign(dated, "initial", [born, F.substring(given, 1, 1), family], F.when(in_full, given)),
+            sign(residents, "name_and_town", [name, "town"], born),
+        ]
+    )
 
 
 def similar_patients(register: DataFrame) -> DataFrame:
-    """Link ids by their particulars alone, with the `evidence` and a `score` up to 1.
+    """Link ids by their particulars alone, with the strongest `evidence` and a `score` up to 1.
 
     - `similar_name`: born on the same day, with names that are equal in either word order once
       at most one letter is dropped from each.
     - `initial`: born on the same day, with the same family name and a given name cut to its
-      initial.
+      initial, which no other given name fits.
     - `name_and_town`: the same name in the same town, and no birth dates that disagree.
+
+    Any version of an id can give the link. The score compares the latest ones.
     """
     people = materialize(_particulars(register))
-    name, born = F.col("name"), F.col("born")
-    given, family = F.substring_index(name, " ", 1), F.substring_index(name, " ", -1)
-    in_full = F.length(given) > 1
-    spelling = F.col("spelling")
-    shortened = F.transform(
-        F.sequence(F.lit(1), F.length(spelling) + 1),
-        lambda place: F.overlay(spelling, F.lit(""), place, F.lit(1)),
+    signed = _signatures(people)
+    unambiguous = F.min("identity").eqNullSafe(F.max("identity"))
+    shared = materialize(
+        signed.groupBy("evidence", "signature")
+        .agg(
+            F.min("patient_id").alias("match_id"),
+            (unambiguous & (F.min("patient_id") < F.max("patient_id"))).alias("links"),
+        )
+        .where("links")
     )
-    dated = people.where(born.isNotNull())
-    variants = (
-        dated.where(in_full)
-        .withColumn("spelling", F.explode(F.array(name, _swapped(name))))
-        .withColumn("variant", F.explode(F.array_distinct(shortened)))
+    links = (
+        lookup(signed, shared, ["evidence", "signature"], "inner")
+        .where(F.col("patient_id") != F.col("match_id"))
+        .groupBy("patient_id", "match_id")
+        .agg(F.get(F.lit(EVIDENCE), F.min("evidence")).alias("evidence"))
     )
-    residents = people.where(in_full & F.isnotnull("town"))
-    initial = F.substring(given, 1, 1)
-    links = stack(
-        [
-            _link_by(variants, "similar_name", F.concat_ws("|", born, "variant")),
-            _link_by(dated, "initial", F.concat_ws("|", born, initial, family), F.when(in_full, given)),
-            _link_by(residents, "name_and_town", F.concat_ws("|", name, "town"), born),
-        ]
+    latest = latest_per_key(people, ["patient_id"], ["updated_at"]).select(
+        "patient_id", F.struct("name", "born", "town")
     )
-    return latest_per_key(_score(links), ["patient_id", "match_id"], ["score", "evidence"])
+    compared = lookup(links, latest.toDF("patient_id", "own"), ["patient_id"])
+    compared = lookup(compared, latest.toDF("match_id", "other"), ["match_id"])
+    return compared.select(*links.columns, _score(F.col("own"), F.col("other")).alias("score"))
 
 
-def _score(links: DataFrame) -> DataFrame:
-    own, other = F.col("own.name"), F.col("other.name")
-    edits = F.least(F.levenshtein(own, other), F.levenshtein(own, _swapped(other)))
-    name_similarity = 1 - edits / F.greatest(F.length(own), F.length(other))
+def _score(own: Column, other: Column) -> Column:
+    name, other_name = own["name"], other["name"]
+    swapped = F.array_join(F.reverse(F.split(other_name, " ")), " ")
+    edits = F.least(F.levenshtein(name, other_name), F.levenshtein(name, swapped))
+    similarity = 1 - edits / F.greatest(F.length(name), F.length(other_name))
 
     def agrees(field: str) -> Column:
-        return F.when(F.col(f"own.{field}") == F.col(f"other.{field}"), 1).otherwise(0)
+        return F.when(own[field] == other[field], 1).otherwise(0)
 
-    score = (
-        NAME_WEIGHT * name_similarity + BIRTH_WEIGHT * agrees("born") + TOWN_WEIGHT * agrees("town")
-    )
-    return links.select(
-        "own.patient_id",
-        F.col("other.patient_id").alias("match_id"),
-        "evidence",
-        F.round(score, 4).alias("score"),
+    return F.round(
+        NAME_WEIGHT * similarity + BIRTH_WEIGHT * agrees("born") + TOWN_WEIGHT * agrees("town"), 4
     )
 
 
 def unlinked_matches(register: DataFrame) -> DataFrame:
-    """The `similar_patients` whom no chain of shared identifiers connects, for review.
+    """The `similar_patients` whom no chain of shared identifiers connects, for a clerk to check.
 
     `person_id` is the smallest id of the person that results if all matches are accepted.
     """
-    persons = materialize(assign_persons(register))
-    matches = similar_patients(register)
+    persons, matches = run_together(
+        register.sparkSession,
+        lambda: materialize(assign_persons(register)),
+        lambda: materialize(similar_patients(register)),
+    )
     matches = lookup(matches, persons.toDF("patient_id", "source"), ["patient_id"])
     matches = lookup(matches, persons.toDF("match_id", "target"), ["match_id"])
     news = materialize(matches.where(F.col("source") != F.col("target")))

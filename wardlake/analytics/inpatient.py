@@ -182,8 +182,8 @@ def stay_length_and_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give length of stay, treatments and billed amount per diagnosis."""
     return cost_by_diagnosis(
         cleaned.stays(spark, data_dir),
-        cleaned.bill_lines(spark, data_dir),
-        cleaned.treatments(spark, data_dir),
+        cleaned.bill_lines(spark, data_dir, only=F.isnotnull("admission_id")),
+        cleaned.treatments(spark, data_dir, only=F.isnotnull("admission_id")),
     )
 
 

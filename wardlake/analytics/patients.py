@@ -11,6 +11,7 @@ from wardlake.operators.joins import lookup, stack
 from wardlake.operators.sessions import number_sessions
 from wardlake.plans import cleaned
 from wardlake.plans.cleaned import completed
+from wardlake.scratch import materialize
 from wardlake.sources.datasets import read_dataset
 
 
@@ -85,7 +86,8 @@ def profile_patients(
 
 def episodes_of_care(visits: DataFrame, gap_days: int = 30) -> DataFrame:
     """Group each patient's visits into episodes that lie more than `gap_days` apart."""
-    dated = completed(visits, "patient_id", "event_date")
+    needed = ["patient_id", "event_date", "doctor_id", "bill_amount"]
+    dated = materialize(completed(visits, "patient_id", "event_date").select(*needed))
     # Episodes are worked out on days alone, of which even a shared patient id has few.
     days = dated.select("patient_id", "event_date").distinct()
     numbered = number_sessions(days, "patient_id", "event_date", "event_date", timedelta(gap_days))

@@ -14,6 +14,7 @@ from wardlake.plans import cleaned
 from wardlake.plans.cleaned import completed
 from wardlake.plans.gold import with_trend
 from wardlake.scratch import snapshot
+from wardlake.session import shuffle_partitions
 
 
 def monthly_treatments(treatments: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def frequent_bundles(
     miner = FPGrowth(
         # Half a stay less, so that floating point cannot lift the threshold to the next count.
         minSupport=min((needed - 0.5) / stays, 1.0),
-        numPartitions=int(treatments.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        numPartitions=shuffle_partitions(treatments.sparkSession),
     )
     found = miner.fit(baskets.rows).freqItemsets
     return found.where((F.size("items") >= 2) & (F.col("freq") >= needed)).select(
@@ -67,4 +68,4 @@ def treatment_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def treatment_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sets of treatments, of any size, that are often given together in one stay."""
-    return frequent_bundles(cleaned.treatments(spark, data_dir))
+    return frequent_bundles(cleaned.treatments(spark, data_dir, only=F.isnotnull("admission_id")))

@@ -7,6 +7,7 @@ the tables of `cleaned_datasets.sql` and the `SHORTHANDS`, as in `${title: depar
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 PACKAGES = ("plans", "audits", "analytics", "streaming")
 
@@ -34,7 +35,9 @@ SHORTHANDS = {
     "ratio": (
         "(sign($1) * ((floor(abs($1) * 200)::HUGEINT + $2) // nullif(2 * $2, 0)) / 100)::DOUBLE"
     ),
-    "tier": "CASE WHEN $1 <= 3 THEN 'Gold' WHEN $1 <= 10 THEN 'Silver' WHEN $1 > 10 THEN 'Bronze' END",
+    "tier": (
+        "CASE WHEN $1 <= 3 THEN 'Gold' WHEN $1 <= 10 THEN 'Silver' WHEN $1 > 10 THEN 'Bronze' END"
+    ),
     "trend": "CASE WHEN $1 > $2 THEN 'Up' WHEN $1 < $2 THEN 'Down' ELSE 'Same' END",
 }
 
@@ -50,10 +53,16 @@ def standalone(statement: str) -> str:
     return re.sub(r"\$\{(\w+):([^}]*)\}", _expand, f"{shared}SELECT * FROM (\n{statement})")
 
 
+def _statement_files() -> dict[str, Traversable]:
+    folders = [files(f"wardlake.{package}").joinpath("sql") for package in PACKAGES]
+    return {file.name.removesuffix(".sql"): file for folder in folders for file in folder.iterdir()}
+
+
+def has_sql_definition(job: str) -> bool:
+    """Tell whether SQL can state the job's result; estimates and models have no fixed one."""
+    return job in _statement_files()
+
+
 def sql_definition(job: str) -> str:
     """The standalone statement for the job of that name."""
-    for package in PACKAGES:
-        file = files(f"wardlake.{package}").joinpath("sql", f"{job}.sql")
-        if file.is_file():
-            return standalone(file.read_text("utf-8"))
-    raise LookupError(f"{job} has no SQL definition")
+    return standalone(_statement_files()[job].read_text("utf-8"))

@@ -3,7 +3,7 @@
 Spark's casts alone are too lenient: they accept `NaN`, `1d`, `0x1p3` and half-written dates.
 """
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,12 +20,13 @@ def _cast_if(text: Column, pattern: str, data_type: str) -> Column:
 
 def finite(number: Column) -> Column:
     """The number itself, or null for NaN and the infinities."""
-    return F.when(F.abs(number) <= sys.float_info.max, number)
+    # This remainder changes only the infinities, into NaN. A test would compute `number` twice.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def read_number(text: Column) -> Column:
     """A finite decimal numeral, with optional sign, exponent and padding, as a double."""
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    return finite(_cast_if(text, _NUMBER, "double"))
 
 
 def read_integer(text: Column) -> Column:

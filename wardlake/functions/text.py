@@ -1,8 +1,12 @@
 """One spelling for labels and column names. Only spaces count as padding; tabs stay."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SEPARATORS = "[^a-z0-9]+"
+
 
 def title_label(text: Column | str) -> Column:
     """Strip outer spaces and capitalize each space-separated word: `Women's Health`."""
@@ -29,6 +33,11 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def standard_name(heading: Column) -> Column:
+def column_name(heading: str) -> str:
     """Turn a heading into a column name: `Wait time (mins)` gives `wait_time_mins`."""
-    return F.btrim(F.regexp_replace(F.lower(heading), "[^a-z0-9]+", "_"), F.lit("_"))
+    return re.sub(_SEPARATORS, "_", heading.lower()).strip("_")
+
+
+def standard_name(heading: Column) -> Column:
+    """The `column_name` of a heading that is held in a row."""
+    return F.btrim(F.regexp_replace(F.lower(heading), _SEPARATORS, "_"), F.lit("_"))

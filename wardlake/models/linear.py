@@ -1,8 +1,9 @@
 """Linear models over labels, with an extra effect for each doctor or patient.
 
 Labels are hashed, so the model has a fixed size and needs no dictionary: a missing or unseen
-label simply has no effect. Ids grow with the data and therefore stay out of the model; their
-effects are a table that is joined back.
+label simply has no effect. Rows with the same features are summed into one weighted cell, so the
+solver's many passes run over the cells and not over the data. Ids grow with the data and therefore
+stay out of the model; their effects are a table that is joined back.
 """
 
 import json
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup
-from wardlake.scratch import snapshot
+from wardlake.scratch import materialize, snapshot
 
 HASHED_FEATURES = 1 << 14
 MAX_ITERATIONS = 25
@@ -49,15 +50,29 @@ def fit_and_score(
         constant = fallback if logistic or not known else lowest
         return examples.rows.select(*kept, F.lit(constant).alias("score"))
 
-    hashed = FeatureHasher(
-        numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features"
-    ).transform(examples.rows)
+    cells = examples.rows.groupBy(*features).agg(
+        F.count("target").alias("weight"), F.avg("target").alias("target")
+    )
+    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features")
+    hashed = hasher.transform(materialize(cells))
     learner = (LogisticRegression if logistic else LinearRegression)(
-        labelCol="target", maxIter=MAX_ITERATIONS, regParam=RIDGE_ROWS / known, tol=1e-4
+        labelCol="target",
+        weightCol="weight",
+        maxIter=MAX_ITERATIONS,
+        regParam=RIDGE_ROWS / known,
+        tol=1e-4,
     )
-    model = learner.fit(hashed.where(F.isnotnull("target")))
+    model = learner.fit((_per_outcome(hashed) if logistic else hashed).where(F.col("weight") > 0))
     score = model.intercept + _dot(F.col("features"), model.coefficients.toArray().tolist())
-    return hashed.select(*kept, score.alias("score"))
+    scores = materialize(hashed.select(*features, score.alias("score")))
+    return lookup(examples.rows, scores, list(features)).select(*kept, "score")
+
+
+def _per_outcome(cells: DataFrame) -> DataFrame:
+    """Split each cell, whose `target` is a share, into its rows with a 1 and those with a 0."""
+    share, rows = F.col("target"), F.col("weight")
+    outcomes = F.stack(F.lit(2), F.lit(1.0), rows * share, F.lit(0.0), rows * (1 - share))
+    return cells.select("features", outcomes.alias("target", "weight"))
 
 
 def _dot(sparse_vector: Column, coefficients: list[float]) -> Column:

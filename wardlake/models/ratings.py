@@ -1,18 +1,16 @@
 """A learned stand-in for missing visit ratings."""
 
 import logging
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.models.linear import add_id_effect, band, fit_and_score
-from wardlake.operators.cleaning import clean
+from wardlake.plans import cleaned
 from wardlake.plans.cleaned import completed
 from wardlake.plans.specs import APPOINTMENT_RULES
 from wardlake.scratch import snapshot
-from wardlake.sources.datasets import read_dataset
 
 log = logging.getLogger(__name__)
 
@@ -65,5 +63,4 @@ def predict_ratings(unfilled_visits: DataFrame, training_ends: date = TRAINING_E
 
 def rating_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate visit ratings with a learned model, as a better fill than a constant."""
-    raw = read_dataset(spark, data_dir, "raw_appointments")
-    return predict_ratings(clean(raw, replace(APPOINTMENT_RULES, fill={})))
+    return predict_ratings(cleaned.unfilled_visits(spark, data_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardlake.functions import labels
 from wardlake.functions.parsing import convert
 from wardlake.functions.text import lower_label, title_label, upper_label
-from wardlake.operators.dedup import latest_per_key
+from wardlake.operators.dedup import latest_per_key, one_per_key
 from wardlake.operators.lineage import LINEAGE_COLUMNS
 
 
@@ -74,9 +74,8 @@ def convert_types(df: DataFrame, rules: CleaningRules) -> DataFrame:
 
 
 def is_valid(typed: DataFrame, rules: CleaningRules) -> Column:
-    """True for the rows of `typed` that have all required and positive values; never null."""
-    needed = _present(typed, (*rules.required, *rules.positive))
-    tests = [F.col(name).isNotNull() for name in needed]
+    """True for the rows of `typed` that have all required and positive values."""
+    tests = [F.isnotnull(name) for name in _present(typed, rules.required)]
     tests += [F.col(name) > 0 for name in _present(typed, rules.positive)]
     return reduce(and_, tests, F.lit(True))
 
@@ -100,7 +99,7 @@ def keep_latest(df: DataFrame, rules: CleaningRules, within: Sequence[str] = ())
     """
     keys = [*within, rules.key]
     if not rules.version_order:
-        return df.dropDuplicates(keys)
+        return one_per_key(df, keys)
     order: list[Column | str] = list(_present(df, rules.version_order))
     if len(order) < len(rules.version_order):
         content = F.to_json(F.struct(*[name for name in df.columns if name not in LINEAGE_COLUMNS]))
@@ -191,5 +190,5 @@ def count_invalid(raw: DataFrame, rules: CleaningRules, by: Sequence[Column] = (
     typed = convert_types(raw, rules)
     return typed.groupBy(*by).agg(
         F.count("*").alias("rows_read"),
-        F.count_if(~is_valid(typed, rules)).alias("invalid_rows"),
+        (F.count("*") - F.count_if(is_valid(typed, rules))).alias("invalid_rows"),
     )

@@ -15,3 +15,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(column) for column in order])
     numbered = df.withColumn("_recency", F.row_number().over(newest_first))
     return numbered.where(F.col("_recency") == 1).drop("_recency")
+
+
+def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one of each key's rows, which must be copies.
+
+    On rows with text this is faster than `dropDuplicates`, which then aggregates every column.
+    """
+    return latest_per_key(df, keys, keys)

@@ -10,16 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.operators.dedup import one_per_key
 from wardlake.operators.joins import lookup, stack
 from wardlake.scratch import Snapshot, snapshot
 from wardlake.sources.warehouse import Table
 
 CHANGE_TYPE = "change_type"
-
-
-def stored_or_empty(table: Table, like: DataFrame) -> DataFrame:
-    """The table's rows or, before its first write, no rows in the shape of `like`."""
-    return table.read() if table.exists() else like.limit(0)
+# Where the row that a change replaces is stored.
+_OLD_PARTITION = "_old_partition"
 
 
 @dataclass(frozen=True)
@@ -38,13 +36,14 @@ class Merge:
     @property
     def changes(self) -> DataFrame:
         """The changed rows with their `change_type`."""
-        return self._changes.rows.drop("_left_partition")
+        return self._changes.rows.drop(_OLD_PARTITION)
 
     def merged_rows(self) -> DataFrame:
         """All rows of the touched partitions as they will be after the commit."""
         written = self.changes.where(F.col(CHANGE_TYPE) != "deleted").drop(CHANGE_TYPE)
-        stored = stored_or_empty(self.table, written)
-        touched = stored.where(F.col(self.table.partition).isin(self.partitions))
+        if not self.table.exists():
+            return written
+        touched = self.table.read_partitions(self.partitions)
         kept = lookup(touched, self.changes.select(*self.keys), self.keys, "left_anti")
         return kept.unionByName(written)
 
@@ -55,8 +54,9 @@ class Merge:
             self._changes.discard()
 
 
-def _plan(table: Table, keys: Sequence[str], changes: DataFrame, *partition_columns: str) -> Merge:
-    stored = snapshot(changes, **{name: F.collect_set(name) for name in partition_columns})
+def _plan(table: Table, keys: Sequence[str], changes: DataFrame) -> Merge:
+    places = {table.partition, _OLD_PARTITION}.intersection(changes.columns)
+    stored = snapshot(changes, **{name: F.collect_set(name) for name in places})
     return Merge(table, keys, sorted(set().union(*stored.metrics.values())), stored)
 
 
@@ -66,21 +66,22 @@ def plan_upsert(table: Table, updates: DataFrame, key: str, version: Sequence[st
     `updates` has one row per key. A row may move to another partition. The table keeps its
     columns: further ones are left out, and those that the updates lack are null.
     """
-    stored = stored_or_empty(table, updates)
-    updates = stack([updates, stored.limit(0)])
-    versions = stored.select(
-        key,
-        F.struct(*version).alias("_stored_version"),
-        F.col(table.partition).alias("_left_partition"),
+    if not table.exists():
+        return _plan(table, [key], updates.withColumn(CHANGE_TYPE, F.lit("inserted")))
+    stored = table.read()
+    # With the semi join, the stored keys are scanned but not shuffled for a small batch.
+    held = stored.join(updates.select(key), key, "left_semi").select(
+        key, F.struct(*version).alias("_held"), F.col(table.partition).alias(_OLD_PARTITION)
     )
-    is_new = F.col("_stored_version").isNull()
+    is_new = F.isnull("_held")
     change_type = F.when(is_new, "inserted").otherwise("updated")
     changes = (
-        updates.join(versions, key, "left")
-        .where(is_new | (F.struct(*version) > F.col("_stored_version")))
-        .select(*stored.columns, "_left_partition", change_type.alias(CHANGE_TYPE))
+        stack([updates, stored.limit(0)])
+        .join(held, key, "left")
+        .where(is_new | (F.struct(*version) > F.col("_held")))
+        .select(*stored.columns, _OLD_PARTITION, change_type.alias(CHANGE_TYPE))
     )
-    return _plan(table, [key], changes, table.partition, "_left_partition")
+    return _plan(table, [key], changes)
 
 
 def plan_replace(
@@ -94,7 +95,7 @@ def plan_replace(
     if obsolete is not None:
         deleted = F.lit("deleted").alias(CHANGE_TYPE)
         changes.append(obsolete.select(*keys, table.partition, deleted))
-    return _plan(table, keys, stack(changes), table.partition)
+    return _plan(table, keys, stack(changes))
 
 
 def append_unseen(table: Table, rows: DataFrame, key: str) -> int:
@@ -102,10 +103,10 @@ def append_unseen(table: Table, rows: DataFrame, key: str) -> int:
 
     Rows of a key are copies, so only the partitions and the key range of `rows` are searched.
     """
-    unseen = rows.dropDuplicates([key])
+    unseen = one_per_key(rows, [key])
     if table.exists():
         extent = rows.agg(F.collect_set(table.partition), F.min(key), F.max(key))
         partitions, lowest, highest = extent.first()
-        nearby = F.col(table.partition).isin(partitions) & F.col(key).between(lowest, highest)
-        unseen = unseen.join(table.read().where(nearby).select(key), key, "left_anti")
+        known = table.read_partitions(partitions).where(F.col(key).between(lowest, highest))
+        unseen = unseen.join(known.select(key), key, "left_anti")
     return table.append(unseen)

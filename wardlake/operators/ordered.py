@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from wardlake.scratch import Snapshot, snapshot
+from wardlake.session import shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.wardlake.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 100_000
@@ -151,9 +152,9 @@ def scan_groups(
 
 def _cut_points(stored: Snapshot, keys: Sequence[str], order: Sequence[str]) -> Column | None:
     """Positions at which to cut the large groups, as a constant sorted array, if any are needed."""
-    settings = stored.rows.sparkSession.conf
-    slices = min(2 * int(settings.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-    least_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    spark = stored.rows.sparkSession
+    slices = min(2 * shuffle_partitions(spark), MAX_SLICES)
+    least_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = max(least_rows, stored.count // slices + 1)
     if stored.count <= slice_rows:
         return None
@@ -179,7 +180,9 @@ def _with_slices(
 ) -> DataFrame:
     """Number the slices in order. The rows exactly on a cut form a slice of their own."""
     position = F.struct(*keys, *order)
-    halving_steps = F.lit([1 << bit for bit in reversed(range(MAX_SLICES.bit_length()))])
+    # A binary search. Spark works out its steps, like the cuts themselves, once while planning.
+    powers = F.lit([1 << bit for bit in range(MAX_SLICES.bit_length() + 1)])
+    halving_steps = F.reverse(F.slice(powers, 1, F.length(F.bin(F.size(cuts)))))
     cuts_passed = F.aggregate(
         halving_steps,
         F.lit(0),

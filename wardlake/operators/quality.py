@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import read_number
+from wardlake.operators.joins import lookup
 
 log = logging.getLogger(__name__)
 
@@ -107,6 +108,9 @@ class ValidValues(ColumnRule):
         return F.count_if(F.coalesce(outside, F.lit(self.missing_fails)))
 
 
+RULE_KINDS = {kind.name: kind for kind in (NotEmpty, NoNulls, Positive, NoDuplicates, ValidValues)}
+
+
 def check_rules(
     df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = (), groups: DataFrame | None = None
 ) -> DataFrame:
@@ -119,13 +123,15 @@ def check_rules(
     gate_passed, which is true if all rules of the group passed.
     """
     rules = [rule for rule in rules if rule.subject() in (None, *df.columns)]
+    if not rules:
+        raise ValueError(f"None of the rules applies to the columns {df.columns}")
     counts = df.groupBy(*by).agg(
         F.count("*").alias("rows_checked"),
         F.array(*[rule.violations(df) for rule in rules]).alias("_violations"),
     )
     if groups is not None:
         without_rows = F.lit([int(isinstance(rule, NotEmpty)) for rule in rules])
-        counts = groups.join(counts, list(by), "left").select(
+        counts = lookup(groups, counts, by).select(
             *by,
             F.zeroifnull("rows_checked").alias("rows_checked"),
             F.coalesce("_violations", without_rows).alias("_violations"),

@@ -4,10 +4,13 @@ These frames clean the raw files on the fly, and only the columns that a report
 Stays, bill lines and treatments without a patient are kept, since they count in most figures.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.cleaning import clean, convert_types, keep_latest, standardize_labels
+from wardlake.operators.cleaning import clean, convert_types, standardize_labels
+from wardlake.operators.dedup import one_per_key
 from wardlake.plans.specs import APPOINTMENT_RULES, DATASET_RULES, DOCTOR_RULES, PATIENT_RULES
 from wardlake.sources.datasets import read_dataset
 
@@ -28,6 +31,12 @@ def visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_dataset(spark, data_dir, "raw_appointments"), APPOINTMENT_RULES)
 
 
+def unfilled_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `visits` with their missing ratings and tips left missing."""
+    raw = read_dataset(spark, data_dir, "raw_appointments")
+    return clean(raw, replace(APPOINTMENT_RULES, fill={}))
+
+
 def doctors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff register, which has one row per doctor as delivered."""
     return standardize_labels(read_dataset(spark, data_dir, "doctors"), DOCTOR_RULES)
@@ -41,7 +50,7 @@ def patients(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved version of every patient, once."""
     typed = convert_types(read_dataset(spark, data_dir, "patients"), PATIENT_RULES)
-    return standardize_labels(typed.dropDuplicates(["patient_id", "updated_at"]), PATIENT_RULES)
+    return standardize_labels(one_per_key(typed, ["patient_id", "updated_at"]), PATIENT_RULES)
 
 
 def stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,16 +58,19 @@ def stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return _without_repeats(spark, data_dir, "admissions")
 
 
-def bill_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bill line, once."""
-    return _without_repeats(spark, data_dir, "billing")
+def bill_lines(spark: SparkSession, data_dir: str, only: Column | None = None) -> DataFrame:
+    """Every bill line once, or `only` some, which spares the others the shuffle."""
+    return _without_repeats(spark, data_dir, "billing", only)
 
 
-def treatments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ordered treatment, once."""
-    return _without_repeats(spark, data_dir, "treatments")
+def treatments(spark: SparkSession, data_dir: str, only: Column | None = None) -> DataFrame:
+    """Every ordered treatment once, or `only` some, which spares the others the shuffle."""
+    return _without_repeats(spark, data_dir, "treatments", only)
 
 
-def _without_repeats(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    rules = DATASET_RULES[dataset]
-    return standardize_labels(keep_latest(read_dataset(spark, data_dir, dataset), rules), rules)
+def _without_repeats(
+    spark: SparkSession, data_dir: str, dataset: str, only: Column | None = None
+) -> DataFrame:
+    rules, rows = DATASET_RULES[dataset], read_dataset(spark, data_dir, dataset)
+    wanted = rows if only is None else rows.where(only)
+    return standardize_labels(one_per_key(wanted, [rules.key]), rules)

@@ -14,7 +14,9 @@ from wardlake.sources.warehouse import Table, Warehouse
 
 
 def counted_rows(silver: DataFrame, spec: FeedSpec) -> DataFrame:
-    """The silver rows that count towards the key figures."""
+    """The silver rows that count towards the key figures: all, if a feed has no status."""
+    if spec.status not in silver.columns:
+        return silver
     return silver.where(F.col(spec.status) == spec.counted_status)
 
 
@@ -90,11 +92,17 @@ def gold_table(warehouse: Warehouse, spec: FeedSpec, name: str) -> Table:
     return warehouse.table("gold", spec.gold_prefix + name)
 
 
+def store_gold(name: str, silver: DataFrame, spec: FeedSpec, warehouse: Warehouse) -> int:
+    """Replace one of the feed's `GOLD_TABLES` and count its rows."""
+    return gold_table(warehouse, spec, name).overwrite(GOLD_TABLES[name](silver, spec))
+
+
 def _rebuild(
     name: str, spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 ) -> DataFrame:
-    figures = GOLD_TABLES[name](cleaned.visits(spark, data_dir), APPOINTMENT_FEED)
-    return (warehouse or Warehouse.temporary(spark)).publish("gold", name, figures)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    store_gold(name, cleaned.visits(spark, data_dir), APPOINTMENT_FEED, warehouse)
+    return gold_table(warehouse, APPOINTMENT_FEED, name).read()
 
 
 def entity_kpis(

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from wardlake.functions.money import exact, sum_or_zero
 from wardlake.operators.joins import stack
 from wardlake.operators.quality import QualityGateError
+from wardlake.parallel import run_together
 from wardlake.plans.bronze import bronze_table, store_bronze
-from wardlake.plans.gold import GOLD_TABLES, gold_table
+from wardlake.plans.gold import GOLD_TABLES, gold_table, store_gold
 from wardlake.plans.run_log import RunLog, Step
 from wardlake.plans.silver import silver_table, store_silver
 from wardlake.plans.specs import APPOINTMENT_FEED, TREATMENT_FEED, FeedSpec
@@ -28,20 +29,20 @@ OUTCOME_COLUMNS = ("bronze", "silver", "gold", "dropped", "status", "error")
 
 
 class RunStopped(Exception):
-    """Raised by an `after_step` callback to end a run between two tables."""
+    """A run was told to end between two tables."""
 
 
 class MedallionRun:
     """One attempt to take a delivery through all layers.
 
-    Each layer is built from the stored one below it, and only after its gate has passed, so a
-    faulty delivery never replaces a good table.
+    Each layer is built from the stored one below it, and published only after its gate has
+    passed, so a faulty delivery never replaces a good table.
 
     Args:
         delivery: A name for this input. Another attempt under the same name keeps the tables
             that were finished, even if the earlier process was killed. Without a name,
             everything is built anew.
-        after_step: Called with each finished step.
+        stop_after: The table after which the run breaks off, to rehearse a recovery.
     """
 
     def __init__(
@@ -49,12 +50,13 @@ class MedallionRun:
         warehouse: Warehouse,
         spec: FeedSpec = APPOINTMENT_FEED,
         delivery: str | None = None,
-        after_step: Callable[[Step], None] | None = None,
+        stop_after: str | None = None,
     ):
         self._warehouse = warehouse
         self._spec = spec
         self._delivery = delivery
-        self._after_step = after_step
+        self._stop_after = stop_after
+        self._resuming = delivery is not None
         self.log = RunLog(warehouse, spec)
 
     def execute(self, source: Source) -> None:
@@ -93,29 +95,30 @@ class MedallionRun:
         def build_silver() -> int:
             return store_silver(bronze.read(), spec, warehouse).stored_rows
 
-        def build_gold(name: str, table: Table) -> int:
-            return table.overwrite(GOLD_TABLES[name](silver.read(), spec))
-
-        self._step("bronze", "bronze", bronze, build_bronze)
-        self._step("silver", "silver", silver, build_silver)
-        for name in GOLD_TABLES:
+        def gold_step(name: str) -> None:
             table = gold_table(warehouse, spec, name)
-            self._step("gold", name, table, partial(build_gold, name, table))
-
-    def _step(self, layer: str, name: str, table: Table, build: Callable[[], int]) -> None:
+            self._step("gold", name, table, partial(store_gold, name, silver.read(), spec, warehouse))
+
+        self._resuming = self._step("bronze", "bronze", bronze, build_bronze).reused
+        self._resuming = self._step("silver", "silver", silver, build_silver).reused
+        if self._stop_after:
+            for name in GOLD_TABLES:
+                gold_step(name)
+        else:
+            run_together(warehouse.spark, *[partial(gold_step, name) for name in GOLD_TABLES])
+
+    def _step(self, layer: str, name: str, table: Table, build: Callable[[], int]) -> Step:
+        """Build a table, unless it and all layers below it are left from this very delivery."""
         began = time.monotonic()
-        reused = (
-            self._delivery is not None
-            and all(step.reused for step in self.log.steps.values())
-            and table.is_marked(self._delivery)
-        )
+        reused = self._resuming and table.is_marked(self._delivery)
         rows = table.read().count() if reused else build()
         if self._delivery is not None:
             table.mark(self._delivery)
         step = Step(layer, name, rows, time.monotonic() - began, reused)
         self.log.record(step)
-        if self._after_step:
-            self._after_step(step)
+        if name == self._stop_after:
+            raise RunStopped(f"Stopped after {name}")
+        return step
 
 
 def run_deliveries(
@@ -210,12 +213,7 @@ def medallion_restart(
     spec = APPOINTMENT_FEED.reporting_only()
     source = partial(read_dataset, spark, data_dir, spec.dataset)
     delivery = f"drill-{uuid.uuid4().hex}"
-
-    def stop_in_gold(step: Step) -> None:
-        if step.layer == "gold":
-            raise RunStopped(f"Recovery drill: stopped after {step.step}")
-
     with suppress(RunStopped):
-        MedallionRun(warehouse, spec, delivery, after_step=stop_in_gold).execute(source)
+        MedallionRun(warehouse, spec, delivery, stop_after="entity_kpis").execute(source)
     MedallionRun(warehouse, spec, delivery).execute(source)
     return describe_layers(warehouse, spec)

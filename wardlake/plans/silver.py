@@ -13,7 +13,6 @@ from wardlake.functions.text import empty_to_null
 from wardlake.operators.cleaning import (
     CleaningRules,
     clean,
-    convert_types,
     count_invalid,
     standardize_labels,
     valid_rows,
@@ -71,29 +70,20 @@ def _account(raw: DataFrame, rules: CleaningRules, store: Callable[[], int]) ->
 
 
 def store_silver(raw: DataFrame, spec: FeedSpec, warehouse: Warehouse) -> LoadCounts:
-    """Clean a feed and replace its silver table, which a failed gate leaves as it was."""
-    rows = silver_rows(raw, spec)
+    """Clean a feed and replace its silver table, which a failed gate leaves as it was.
 
-    def check_and_store() -> int:
-        spec.silver_gate.check(rows)
-        return silver_table(warehouse, spec).overwrite(rows)
-
-    return _account(raw, spec.rules, check_and_store)
+    The gate reads the written files before they are published, so the feed is cleaned only once.
+    """
+    table, rows = silver_table(warehouse, spec), silver_rows(raw, spec)
+    return _account(raw, spec.rules, partial(table.overwrite, rows, audit=spec.silver_gate.check))
 
 
 def current_patients(register: DataFrame) -> DataFrame:
     """Each patient's latest version, cleaned and with blanks as nulls, and how many there are."""
-    latest = F.max_by(F.struct(*register.columns), "updated_at")
-    chosen = (
-        register.dropDuplicates(["patient_id", "updated_at"])
-        .groupBy("patient_id")
-        .agg(latest.alias("latest"), F.count("*").alias("versions"))
-        .select("latest.*", "versions")
-        .transform(convert_types, PATIENT_RULES)
-        .transform(standardize_labels, PATIENT_RULES)
-    )
-    texts = [name for name, data_type in chosen.dtypes if data_type == "string"]
-    return chosen.withColumns({name: empty_to_null(name) for name in texts})
+    latest = clean(register, PATIENT_RULES)
+    texts = {name: empty_to_null(name) for name, kind in latest.dtypes if kind == "string"}
+    versions = register.groupBy("patient_id").agg(F.count_distinct("updated_at").alias("versions"))
+    return latest.withColumns(texts).join(versions, "patient_id")
 
 
 def silver_visits(

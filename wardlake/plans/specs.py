@@ -6,6 +6,7 @@ from typing import Any
 
 from wardlake.operators.cleaning import CleaningRules
 from wardlake.operators.quality import (
+    RULE_KINDS,
     Gate,
     NoDuplicates,
     NoNulls,
@@ -30,7 +31,7 @@ class FeedSpec:
         table: The name of the bronze and the silver table.
         rules: How rows are cleaned.
         entity, category: What the two KPI tables group by.
-        amount, rating, status: The columns in these roles. A feed need not have a rating.
+        amount, rating, status: The columns in these roles. A feed needs only the amount.
         statuses: The statuses that the silver gate accepts.
         counted_status: The status of the rows that count in gold.
         bronze_checks, silver_checks: Rules to use in place of a gate's standard ones.
@@ -57,6 +58,10 @@ class FeedSpec:
     gold_prefix: str = ""
     log_table: str = "pipeline_logs"
 
+    def __post_init__(self):
+        if self.rules.time_column is None:
+            raise ValueError(f"Feed {self.project} needs a time_column for its daily figures")
+
     @property
     def bronze_gate(self) -> Gate:
         """By default, a delivery must have rows, and each of them a key."""
@@ -85,12 +90,11 @@ class FeedSpec:
 
         A check is written as its rule's name and attributes: `{rule = "no_nulls", column = "id"}`.
         """
-        kinds = {kind.name: kind for kind in (NotEmpty, NoNulls, Positive, NoDuplicates, ValidValues)}
         values = _with_tuples(config)
         values["rules"] = CleaningRules(**_with_tuples(config["rules"]))
         for gate in ("bronze_checks", "silver_checks"):
             checks = map(_with_tuples, config.get(gate, ()))
-            values[gate] = tuple(kinds[check.pop("rule")](**check) for check in checks)
+            values[gate] = tuple(RULE_KINDS[check.pop("rule")](**check) for check in checks)
         return cls(**values)
 
 

@@ -17,6 +17,7 @@ from wardlake.functions.parsing import READERS
 from wardlake.functions.text import empty_to_null, is_blank, standard_name
 from wardlake.operators.joins import lookup
 from wardlake.scratch import Snapshot, snapshot
+from wardlake.session import listing_settings, preferring, shuffle_partitions
 
 # The columns of a standard export, in the order of its header.
 EXPORT_COLUMNS = {
@@ -45,9 +46,8 @@ def unpack_exports(archive: DataFrame, folder: str, split_by: Sequence[str] = ()
     The executors write the files, each into `export=<file_name>/`, below any `split_by` folders.
     """
     exports = archive.select(*split_by, F.url_encode("file_name").alias("export"), "csv_text")
-    tasks = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    writer = exports.repartition(tasks, "export").write.mode("append")
-    writer.partitionBy(*split_by, "export").text(folder)
+    spread = exports.repartition(shuffle_partitions(archive.sparkSession), "export")
+    spread.write.mode("append").partitionBy(*split_by, "export").text(folder)
 
 
 def _without_carriage_return(line: Column) -> Column:
@@ -57,7 +57,9 @@ def _without_carriage_return(line: Column) -> Column:
 def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Read the lines of all files under `folder`. A large file is split over many tasks."""
     reader = spark.readStream if streaming else spark.read
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+    with preferring(spark, listing_settings(spark)):
+        lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+    return lines.select(
         F.col("_metadata.file_path").alias("path"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         _without_carriage_return(F.col("value")).alias("line"),

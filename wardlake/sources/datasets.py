@@ -5,6 +5,10 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from wardlake.functions.text import column_name
 
 _APPOINTMENT_MESSAGE = """
     appointment_id bigint, doctor_id bigint, patient_id bigint, department string, city string,
@@ -41,22 +45,34 @@ SCHEMAS = {
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read `<data_dir>/<name>.parquet`, a file or a folder, under its schema if it has one here."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(f"{data_dir}/{name}.parquet")
+
+
+def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read the files that appear in the folder `<data_dir>/<name>.parquet` as a stream."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return reader.parquet(f"{data_dir}/{name}.parquet", recursiveFileLookup=True)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read CSV files that share a header.
 
-    A declared `schema` is checked against every header. Without one the types are inferred,
-    which costs a second pass over the files.
+    A declared `schema` is checked against every header. Without one the headings become standard
+    names and the types are inferred, which costs a second pass over the files.
     """
     reader = spark.read.options(header=True, escape='"', enforceSchema=False)
-    return reader.schema(schema).csv(path) if schema else reader.csv(path, inferSchema=True)
+    if schema:
+        return reader.schema(schema).csv(path)
+    inferred = reader.csv(path, inferSchema=True)
+    return inferred.toDF(*map(column_name, inferred.columns))
 
 
 def from_records(
-    spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str
+    spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType | str
 ) -> DataFrame:
     """Turn a few records, such as log entries, into a frame without starting Python workers."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(records)), schema).coalesce(1)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = pa.Table.from_pylist(list(records), to_arrow_schema(columns))
+    return spark.createDataFrame(rows, columns).coalesce(1)

@@ -8,19 +8,28 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from wardlake import scratch, storage
 
 log = logging.getLogger(__name__)
 
+LAYERS = ("bronze", "silver", "gold", "quarantine")
 # The partition column of the large tables; see `functions.dates.year_month`.
 MONTH = "year_month"
 
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", r"\'") + "'"
+
+
 @dataclass(frozen=True)
 class Table:
-    """An external Parquet table. Every write returns its rows, counted by the write itself."""
+    """An external Parquet table. Every write returns its rows, counted by the write itself.
+
+    Parquet has no transactions, so the editions of a table alternate between two folders. An
+    overwrite fills the idle one, and the catalog is pointed there only once it is complete.
+    """
 
     spark: SparkSession
     name: str
@@ -28,8 +37,8 @@ class Table:
     partition: str | None = None
 
     def exists(self) -> bool:
-        """Tell whether the table was written, by this application or an earlier one."""
-        return self.spark.catalog.tableExists(self.name) or self._register_files()
+        """Tell whether the table was published, by this application or an earlier one."""
+        return self.spark.catalog.tableExists(self.name) or self._rediscover()
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
@@ -37,9 +46,28 @@ class Table:
             raise LookupError(f"Table {self.name} has not been written to {self.path}")
         return self.spark.table(self.name)
 
-    def overwrite(self, df: DataFrame) -> int:
-        """Replace the rows and the schema."""
-        return self._save_as_table(df, "overwrite")
+    def read_partitions(self, partitions: Collection) -> DataFrame:
+        """The rows of some partitions; the files of all others are not even listed."""
+        return self.read().where(F.col(self.partition).isin(list(partitions)))
+
+    def overwrite(self, df: DataFrame, audit: Callable[[DataFrame], object] | None = None) -> int:
+        """Replace the rows and the schema.
+
+        `audit` is shown the new files before anyone else. If it raises, or if the write fails,
+        the table stays as it was.
+        """
+        edition = self._edition() + 1
+        folder = self._folder(edition)
+
+        def save(writer: DataFrameWriter) -> None:
+            writer.save(folder, "parquet", "overwrite", self.partition, partitionOverwriteMode="static")
+
+        rows, _ = self._write(self._grouped(df), save)
+        if audit:
+            audit(self.spark.read.schema(df.schema).parquet(folder))
+        storage.touch(self.spark, f"{folder}/.edition-{edition}")
+        self._register(folder, df.schema, [self.partition] if self.partition else [])
+        return rows
 
     def append(self, df: DataFrame) -> int:
         """Add rows, matching columns by name.
@@ -47,85 +75,104 @@ class Table:
         New columns are added to the table and read as null in its older rows, whose files are
         not rewritten. Columns that `df` lacks are null in the new rows.
         """
-        if self.exists():
-            stored = self.read()
-            df = stored.limit(0).unionByName(df, allowMissingColumns=True)
-            added = df.schema.fields[len(stored.columns) :]
-            if added:
-                columns = StructType([StructField(field.name, field.dataType) for field in added])
-                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns.toDDL()})")
-        return self._save_as_table(df, "append")
+        if not self.exists():
+            return self.overwrite(df)
+        stored = self.spark.table(self.name)
+        widened = stored.limit(0).unionByName(df, allowMissingColumns=True)
+        if added := widened.schema.toNullable()[len(stored.columns) :]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
+        rows, _ = self._insert(widened, overwrite=False)
+        return rows
 
     def replace_partitions(self, df: DataFrame, partitions: Collection) -> int:
         """Make `df` the whole content of the listed partitions and leave all others alone."""
         if not self.exists():
-            return self._save_as_table(df, "append")
+            return self.overwrite(df)
         if not partitions:
             return 0
-        rows, filled = self._write(
-            df, lambda out: out.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
-        )
+        rows, filled = self._insert(self._grouped(df), overwrite=True)
         # A dynamic overwrite passes over the partitions for which it has no rows.
         for emptied in set(partitions) - filled:
-            nothing = df.drop(self.partition).limit(0)
-            nothing.write.parquet(f"{self.path}/{self.partition}={emptied}", mode="overwrite")
-        listed = " ".join(f"PARTITION ({self.partition} = '{value}')" for value in partitions)
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {listed}")
-        self.spark.catalog.refreshTable(self.name)
+            self._empty_partition(emptied)
         return rows
 
     def mark(self, tag: str) -> None:
-        """Label the present content. The label goes when the table is overwritten."""
+        """Label the present edition. The label goes when the table is overwritten."""
         storage.touch(self.spark, self._marker(tag))
 
     def is_marked(self, tag: str) -> bool:
-        """Tell whether the table still holds the content that was labelled `tag`."""
+        """Tell whether the table still holds the edition that was labelled `tag`."""
         return storage.exists(self.spark, self._marker(tag)) and self.exists()
 
     def _marker(self, tag: str) -> str:
-        return f"{self.path}/.mark-{uuid.uuid5(uuid.NAMESPACE_OID, tag).hex}"
+        return f"{self._folder(self._edition())}/.mark-{uuid.uuid5(uuid.NAMESPACE_OID, tag).hex}"
+
+    def _edition(self) -> int:
+        """How often the table has been published."""
+        markers = storage.names(self.spark, f"{self.path}/*/.edition-*")
+        return max((int(name.removeprefix(".edition-")) for name in markers), default=0)
+
+    def _folder(self, edition: int) -> str:
+        return f"{self.path}/{'odd' if edition % 2 else 'even'}"
 
-    def _save_as_table(self, df: DataFrame, mode: str) -> int:
-        def save(out: DataFrameWriter) -> None:
-            out.saveAsTable(self.name, mode=mode, path=self.path, partitionOverwriteMode="static")
+    def _grouped(self, df: DataFrame) -> DataFrame:
+        """Give small partitions one file each and spread large ones over many tasks."""
+        return df.hint("rebalance", self.partition) if self.partition else df
 
-        rows, _ = self._write(df, save)
+    def _insert(self, df: DataFrame, overwrite: bool) -> tuple[int, set]:
+        in_order = df.select(*[df[f"`{name}`"] for name in self.spark.table(self.name).columns])
+        written = self._write(in_order, lambda writer: writer.insertInto(self.name, overwrite))
         if df.sparkSession is not self.spark:
             # A micro-batch belongs to a session of its own, with its own cache of file listings.
             self.spark.catalog.refreshTable(self.name)
-        return rows
+        return written
+
+    def _empty_partition(self, value: object) -> None:
+        target = f"{self.name} PARTITION ({self.partition} = {_sql_text(str(value))})"
+        nulls = ", ".join("NULL" for name in self.read().columns if name != self.partition)
+        self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
 
     def _write(self, df: DataFrame, save: Callable[[DataFrameWriter], None]) -> tuple[int, set]:
+        """Run `save` and return the number of rows and the partitions that they went to."""
         figures = [F.count("*").alias("rows")]
         if self.partition:
-            # Gives small partitions one file each and spreads large ones over many tasks.
-            df = df.hint("rebalance", self.partition)
             figures.append(F.collect_set(self.partition).alias("partitions"))
         observation = Observation()
-        writer = df.observe(observation, *figures).write.format("parquet")
-        save(writer.partitionBy(self.partition) if self.partition else writer)
+        save(df.observe(observation, *figures).write)
         seen = observation.get
-        log.info("Wrote %d rows to %s", seen["rows"], self.name)
+        log.info("Wrote %d rows for %s", seen["rows"], self.name)
         return seen["rows"], set(seen.get("partitions", ()))
 
-    def _register_files(self) -> bool:
-        """Enter existing files in a catalog that does not remember earlier applications."""
-        if not storage.exists(self.spark, self.path):
+    def _register(self, folder: str, schema: StructType, partition_columns: list[str]) -> None:
+        layout = f"PARTITIONED BY ({', '.join(partition_columns)})" if partition_columns else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet {layout}"
+            f" OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {_sql_text(folder)}"
+        )
+        if partition_columns:
+            self.spark.catalog.recoverPartitions(self.name)
+
+    def _rediscover(self) -> bool:
+        """Enter the published files in a catalog that does not remember earlier applications."""
+        edition = self._edition()
+        if not edition:
             return False
+        folder = self._folder(edition)
         try:
-            self.spark.catalog.createTable(self.name, self.path, "parquet", mergeSchema="true")
+            schema = self.spark.read.parquet(folder, mergeSchema=True).schema
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return False
             raise
-        if any(column.isPartition for column in self.spark.catalog.listColumns(self.name)):
-            self.spark.catalog.recoverPartitions(self.name)
+        partitions = storage.names(self.spark, f"{folder}/*=*")
+        self._register(folder, schema, sorted({name.split("=")[0] for name in partitions}))
         return True
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Names the tables: `<name>_<layer>.<table>`, stored in `<root>/<layer>/<table>`."""
+    """Names the tables: `<name>_<layer>.<table>`, stored under `<root>/<layer>/<table>`."""
 
     spark: SparkSession
     root: str
@@ -139,11 +186,10 @@ class Warehouse:
 
     def table(self, layer: str, name: str, partition: str | None = None) -> Table:
         """A table of a layer, whose database is created if it is missing."""
-        database = f"{self.name}_{layer}"
+        database, folder = f"{self.name}_{layer}", storage.qualify(self.spark, f"{self.root}/{layer}")
         if not self.spark.catalog.databaseExists(database):
-            location = f"{self.root}/{layer}".replace("'", r"\'")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-        return Table(self.spark, f"{database}.{name}", f"{self.root}/{layer}/{name}", partition)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_sql_text(folder)}")
+        return Table(self.spark, f"{database}.{name}", f"{folder}/{name}", partition)
 
     def publish(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Overwrite a table and return the stored rows."""
@@ -151,6 +197,15 @@ class Warehouse:
         table.overwrite(df)
         return table.read()
 
+    def open_tables(self) -> list[str]:
+        """Make every published table known to the catalog, for SQL, and return their names."""
+        tables = [
+            self.table(layer, name)
+            for layer in LAYERS
+            for name in storage.names(self.spark, f"{self.root}/{layer}/*")
+        ]
+        return [table.name for table in tables if table.exists()]
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside the tables that it feeds."""
         return f"{self.root}/checkpoints/{stream}"

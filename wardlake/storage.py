@@ -2,10 +2,12 @@
 
 from pyspark.sql import SparkSession
 
+PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def resolve(spark: SparkSession, path: str):
     """Return the Hadoop file system that serves `path`, and the path in its terms."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, PATH_CLASS)(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -15,6 +17,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """Spell out `path` in full, with its file system."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders whose paths match a pattern with wildcards."""
+    file_system, hadoop_path = resolve(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(hadoop_path) or ()]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     file_system, hadoop_path = resolve(spark, path)

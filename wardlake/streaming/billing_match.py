@@ -16,7 +16,6 @@ from wardlake.operators.joins import join_following, lookup, stack
 from wardlake.operators.merge import append_unseen, plan_replace
 from wardlake.plans.cleaned import completed
 from wardlake.plans.specs import APPOINTMENT_RULES
-from wardlake.sources.datasets import read_dataset
 from wardlake.sources.warehouse import MONTH, Table, Warehouse
 from wardlake.streaming.job import StreamJob
 from wardlake.streaming.replay import Backlog, replay
@@ -81,8 +80,8 @@ def match_bills(messages: DataFrame, bill_lines: DataFrame, warehouse: Warehouse
 def stream_visit_billing_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay visits and bill lines together, and surface the visits not billed in seven days."""
     warehouse = Warehouse.temporary(spark)
-    feed = Backlog(read_dataset(spark, data_dir, "raw_appointments"), F.col("ingest_seq"))
-    billing = Backlog(read_dataset(spark, data_dir, "billing"), F.col("bill_id"))
+    feed = Backlog.of_dataset(spark, data_dir, "raw_appointments")
+    billing = Backlog.of_dataset(spark, data_dir, "billing")
     replay(match_bills(feed.stream(), billing.stream(), warehouse), feed, billing)
     return decimals_to_double(match_table(warehouse).read()).select(
         "ingest_seq", "bill_id", "appointment_id", "visit_date", "billed_at", "amount"

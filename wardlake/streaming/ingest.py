@@ -13,7 +13,7 @@ from wardlake.sources import csv_exports
 from wardlake.sources.datasets import read_dataset
 from wardlake.sources.warehouse import MONTH, Table, Warehouse
 from wardlake.streaming.job import StreamJob, batch_name
-from wardlake.streaming.replay import Backlog, replay
+from wardlake.streaming.replay import Backlog, replay, replay_dataset
 
 
 def message_table(warehouse: Warehouse) -> Table:
@@ -63,9 +63,7 @@ def account_for_exports(warehouse: Warehouse) -> DataFrame:
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the appointment feed into bronze, each message exactly once."""
-    warehouse = Warehouse.temporary(spark)
-    feed = Backlog(read_dataset(spark, data_dir, "raw_appointments"), F.col("ingest_seq"))
-    replay(land_messages(feed.stream(), warehouse), feed)
+    warehouse = replay_dataset(spark, data_dir, "raw_appointments", land_messages)
     stored = message_table(warehouse).read()
     return stored.select(
         "ingest_seq",

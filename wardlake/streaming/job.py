@@ -6,8 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from wardlake.session import listing_settings, preferring
+from wardlake.sources.datasets import from_records
+
+# State goes to RocksDB, where it can outgrow the heap, and each micro-batch saves only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -19,24 +27,20 @@ class StreamJob:
     checkpoint: str
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume with a trigger such as `processingTime="1 minute"`.
-
-        State goes to RocksDB, where it can outgrow the heap, unless the session names a store.
-        """
-        settings = self.stream.sparkSession.conf
-        writer = (
-            self.stream.writeStream.outputMode("update")
-            .foreachBatch(self.apply)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-        )
-        if settings.get(STATE_STORE_SETTING, None):
-            return writer.start()
-        settings.set(STATE_STORE_SETTING, ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            settings.unset(STATE_STORE_SETTING)
+        """Start or resume with a trigger such as `processingTime="1 minute"`."""
+        spark = self.stream.sparkSession
+        with preferring(spark, STATE_SETTINGS | listing_settings(spark)):
+            return (
+                self.stream.writeStream.outputMode("update")
+                .foreachBatch(self.apply)
+                .option("checkpointLocation", self.checkpoint)
+                .trigger(**trigger)
+                .start()
+            )
+
+    def create_tables(self) -> None:
+        """Apply a batch without rows, so that the job's tables exist before anything arrives."""
+        self.apply(from_records(self.stream.sparkSession, [], self.stream.schema), 0)
 
     def catch_up(self) -> None:
         """Resume from the checkpoint, process all that has arrived since, and stop."""

@@ -15,10 +15,9 @@ from wardlake.operators.cleaning import convert_types
 from wardlake.operators.merge import plan_replace
 from wardlake.operators.quality import NoNulls, Positive, ValidValues
 from wardlake.plans.specs import APPOINTMENT_RULES, KNOWN_STATUSES
-from wardlake.sources.datasets import read_dataset
 from wardlake.sources.warehouse import MONTH, Table, Warehouse
 from wardlake.streaming.job import StreamJob
-from wardlake.streaming.replay import Backlog, replay
+from wardlake.streaming.replay import replay_dataset
 
 log = logging.getLogger(__name__)
 
@@ -115,15 +114,11 @@ def monitor_waits(
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the later batches and count their rule violations per hour."""
-    warehouse = Warehouse.temporary(spark)
-    updates = Backlog(read_dataset(spark, data_dir, "appointment_updates"), F.col("ingest_seq"))
-    replay(monitor_quality(updates.stream(), warehouse), updates)
+    warehouse = replay_dataset(spark, data_dir, "appointment_updates", monitor_quality)
     return hourly_quality_table(warehouse).read().drop(MONTH)
 
 
 def stream_wait_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the appointment feed and track waiting times over sliding 24-hour periods."""
-    warehouse = Warehouse.temporary(spark)
-    feed = Backlog(read_dataset(spark, data_dir, "raw_appointments"), F.col("ingest_seq"))
-    replay(monitor_waits(feed.stream(), warehouse), feed)
+    warehouse = replay_dataset(spark, data_dir, "raw_appointments", monitor_waits)
     return wait_periods_table(warehouse).read().drop(MONTH)

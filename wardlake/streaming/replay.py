@@ -2,14 +2,23 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake import storage
 from wardlake.scratch import new_folder
+from wardlake.sources.datasets import read_dataset
+from wardlake.sources.warehouse import Warehouse
 from wardlake.streaming.job import StreamJob
 
 DELIVERIES = 3
+# The column of each dataset that tells the order in which its rows arrived.
+ARRIVAL_ORDER = {
+    "raw_appointments": "ingest_seq",
+    "appointment_updates": "ingest_seq",
+    "billing": "bill_id",
+    "treatments": "treatment_id",
+}
 
 
 def _write_parquet(rows: DataFrame, folder: str, split_by: list[str]) -> None:
@@ -35,9 +44,15 @@ class Backlog:
         self.inbox = new_folder(self._spark, "inbox")
         shares = [number / DELIVERIES for number in range(1, DELIVERIES)]
         borders = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+        self.is_empty = not borders
         delivery = sum((F.when(arrival > border, 1).otherwise(0) for border in borders), F.lit(0))
         write(rows.withColumn("delivery", delivery), self._waiting, ["delivery"])
 
+    @classmethod
+    def of_dataset(cls, spark: SparkSession, data_dir: str, name: str) -> "Backlog":
+        """The backlog of one of the raw datasets in `ARRIVAL_ORDER`."""
+        return cls(read_dataset(spark, data_dir, name), F.col(ARRIVAL_ORDER[name]))
+
     def stream(self) -> DataFrame:
         """The Parquet files in the inbox as a stream with the dataset's schema."""
         reader = self._spark.readStream.schema(self._schema)
@@ -52,7 +67,21 @@ class Backlog:
 
 def replay(job: StreamJob, *backlogs: Backlog) -> None:
     """Hand over the deliveries in turn. The job stops after each and resumes for the next."""
+    if all(backlog.is_empty for backlog in backlogs):
+        job.create_tables()
     for number in range(DELIVERIES):
         for backlog in backlogs:
             backlog.deliver(number)
         job.catch_up()
+
+
+def replay_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    make_job: Callable[[DataFrame, Warehouse], StreamJob],
+) -> Warehouse:
+    """Replay a raw dataset through a job, and return the temporary warehouse that it filled."""
+    warehouse, backlog = Warehouse.temporary(spark), Backlog.of_dataset(spark, data_dir, name)
+    replay(make_job(backlog.stream(), warehouse), backlog)
+    return warehouse

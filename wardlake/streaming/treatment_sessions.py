@@ -14,10 +14,9 @@ from wardlake.operators.sessions import number_sessions
 from wardlake.plans.cleaned import completed
 from wardlake.plans.specs import TREATMENT_RULES
 from wardlake.scratch import snapshot
-from wardlake.sources.datasets import read_dataset
 from wardlake.sources.warehouse import MONTH, Table, Warehouse
 from wardlake.streaming.job import StreamJob
-from wardlake.streaming.replay import Backlog, replay
+from wardlake.streaming.replay import replay_dataset
 
 SESSION_GAP = timedelta(hours=1)
 
@@ -102,7 +101,5 @@ def maintain_sessions(treatments: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 def stream_treatment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the treatments and group each patient's into sessions more than an hour apart."""
-    warehouse = Warehouse.temporary(spark)
-    orders = Backlog(read_dataset(spark, data_dir, "treatments"), F.col("treatment_id"))
-    replay(maintain_sessions(orders.stream(), warehouse), orders)
+    warehouse = replay_dataset(spark, data_dir, "treatments", maintain_sessions)
     return decimals_to_double(session_table(warehouse).read().drop(MONTH))

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.money import decimals_to_double, rounded_mean, rounded_sum
 from wardlake.operators.cleaning import count_invalid
+from wardlake.operators.merge import plan_upsert
 from wardlake.parallel import run_together
 from wardlake.plans.gold import counted_rows
 from wardlake.plans.incremental import plan_silver_merge
-from wardlake.plans.silver import silver_table
+from wardlake.plans.silver import silver_rows, silver_table
 from wardlake.plans.specs import APPOINTMENT_FEED, FeedSpec
-from wardlake.sources.datasets import read_dataset
 from wardlake.sources.warehouse import MONTH, Table, Warehouse
 from wardlake.streaming.job import StreamJob
-from wardlake.streaming.replay import Backlog, replay
+from wardlake.streaming.replay import replay_dataset
 
 log = logging.getLogger(__name__)
 
@@ -40,39 +40,45 @@ def total_category_days(silver: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def maintain_silver(
-    messages: DataFrame, spec: FeedSpec, warehouse: Warehouse, with_category_days: bool = False
+    messages: DataFrame, warehouse: Warehouse, spec: FeedSpec = APPOINTMENT_FEED
 ) -> StreamJob:
-    """Merge each micro-batch into silver, and if asked keep the figures per category and day.
-
-    The months that a batch touches are totalled again from their merged rows. That takes back
-    whatever a correction undoes, and cannot count a repeated batch twice.
-    """
+    """Merge each micro-batch into silver and log its invalid rows."""
 
     def merge_batch(batch: DataFrame, number: int) -> None:
-        merge, (rows, invalid) = run_together(
+        _, (rows, invalid) = run_together(
             warehouse.spark,
-            lambda: plan_silver_merge(batch, spec, warehouse),
+            lambda: plan_silver_merge(batch, spec, warehouse).commit(),
             count_invalid(batch, spec.rules).first,
         )
         log.info("Delivery %d: %d of %d rows are invalid", number, invalid, rows)
-        if with_category_days:
-            figures = total_category_days(merge.merged_rows(), spec)
-            category_days_table(warehouse, spec).replace_partitions(figures, merge.partitions)
-        merge.commit()
 
     return StreamJob(messages, merge_batch, warehouse.checkpoint(f"silver_{spec.table}"))
 
 
-def _replay_feed(spark: SparkSession, data_dir: str, with_category_days: bool) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    feed = Backlog(read_dataset(spark, data_dir, "raw_appointments"), F.col("ingest_seq"))
-    replay(maintain_silver(feed.stream(), APPOINTMENT_FEED, warehouse, with_category_days), feed)
-    return warehouse
+def maintain_category_days(
+    messages: DataFrame, warehouse: Warehouse, spec: FeedSpec = APPOINTMENT_FEED
+) -> StreamJob:
+    """Keep the figures per category and day, from a narrow table of what each record adds.
+
+    The months that a batch touches are totalled again from their merged rows. That takes back
+    whatever a correction undoes, and cannot count a repeated batch twice.
+    """
+    key, version = spec.rules.key, spec.rules.version_order
+    needed = [key, *version, spec.status, spec.category, spec.amount, "event_date", MONTH]
+    contributions = warehouse.table("silver", f"{spec.table}_contributions", partition=MONTH)
+    figures = category_days_table(warehouse, spec)
+
+    def restate(batch: DataFrame, _: int) -> None:
+        merge = plan_upsert(contributions, silver_rows(batch, spec).select(*needed), key, version)
+        figures.replace_partitions(total_category_days(merge.merged_rows(), spec), merge.partitions)
+        merge.commit()
+
+    return StreamJob(messages, restate, warehouse.checkpoint(f"{spec.gold_prefix}category_days"))
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the appointment feed into an empty silver table."""
-    warehouse = _replay_feed(spark, data_dir, with_category_days=False)
+    warehouse = replay_dataset(spark, data_dir, "raw_appointments", maintain_silver)
     stored = silver_table(warehouse, APPOINTMENT_FEED).read()
     return stored.select(
         "appointment_id",
@@ -90,5 +96,5 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_department_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the appointment feed into the live table of daily department revenue."""
-    warehouse = _replay_feed(spark, data_dir, with_category_days=True)
+    warehouse = replay_dataset(spark, data_dir, "raw_appointments", maintain_category_days)
     return category_days_table(warehouse, APPOINTMENT_FEED).read().drop(MONTH)
