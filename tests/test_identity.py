@@ -1,5 +1,6 @@
 """Matching patients by their particulars. All persons here are made up for the tests."""
 
+import random
 from datetime import datetime
 from statistics import mean
 
@@ -81,8 +82,19 @@ def test_particulars_alone_find_the_persons_that_identifiers_prove(spark, medium
     found = dict(connected_components(edges).collect())
     proven = [(patient, first) for patient, first in person.items() if patient != first]
     assert mean(found.get(patient, patient) == found.get(first) for patient, first in proven) >= 0.95
-    # The other links are the point of the job: identifiers can neither prove nor refute them.
-    assert mean(person[source] == person[target] for source, target in edges.collect()) >= 0.7
+
+
+def test_strangers_with_common_names_are_not_matched(spark, medium_dir):
+    parts = """SELECT split_part(trim(full_name), ' ', 1), split_part(trim(full_name), ' ', 2),
+        birth_date, city FROM patients WHERE full_name NOT LIKE '%,%' ORDER BY ALL"""
+    draw = random.Random(1)
+    columns = zip(*sql_rows(parts, medium_dir), strict=True)
+    recombined = zip(*[draw.sample(column, len(column)) for column in columns], strict=True)
+    strangers = [
+        (number, f"{given} {family}", born, town, None)
+        for number, (given, family, born, town) in enumerate(recombined)
+    ]
+    assert identity.similar_patients(register(spark, strangers)).count() <= len(strangers) / 1000
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])

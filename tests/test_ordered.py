@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
-from tests.frames import frame
+from tests.frames import frame, physical_plan
 from wardlake.operators.ordered import (
     GroupTotal,
     LastBefore,
@@ -68,6 +68,13 @@ def test_one_huge_group_is_spread_over_the_tasks(slicing_spark, value):
     assert max(size for _, size in tasks.collect()) < 10_000
 
 
+def test_the_thousands_of_cuts_of_a_large_cluster_keep_the_plan_small(slicing_spark):
+    slicing_spark.conf.set("spark.sql.shuffle.partitions", "2000")
+    ranked = with_rank(slicing_spark.range(20_000), "id", "rank")
+    assert len(physical_plan(ranked)) < 100_000
+    assert ranked.where("id + rank = 20000").count() == 20_000
+
+
 def test_percentiles_are_interpolated_exactly(slicing_spark):
     draw = random.Random(3)
     samples = {"one": [7], "two": [1, 2], None: [draw.randrange(90) for _ in range(500)]}

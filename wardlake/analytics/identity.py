@@ -67,15 +67,20 @@ def _birth_date(text: Column) -> Column:
 
 
 def _particulars(register: DataFrame) -> DataFrame:
-    """The name, birth date and town of every version that has a given and a family name."""
-    given_first = F.regexp_replace("full_name", r"\A([^,]*),(.*)\z", "$2 $1")
-    return register.select(
-        "patient_id",
-        "updated_at",
-        _plain_words(given_first).alias("name"),
-        _birth_date(F.col("birth_date")).alias("born"),
-        empty_to_null(_plain_words(F.col("city"))).alias("town"),
-    ).where(F.col("name").contains(" "))
+    """The different full names, birth dates and towns of each id, and when each was last saved."""
+    given_first = F.regexp_replace("full_name", r"\A([^,]*+),(.*)\z", "$2 $1")
+    # Grouping comes first, so that the many equal versions are not parsed over and over.
+    return (
+        register.groupBy("patient_id", "full_name", "birth_date", "city")
+        .agg(F.max("updated_at").alias("updated_at"))
+        .select(
+            "patient_id",
+            "updated_at",
+            _plain_words(given_first).alias("name"),
+            _birth_date(F.col("birth_date")).alias("born"),
+            empty_to_null(_plain_words(F.col("city"))).alias("town"),
+        )
+    )
 
 
 def _outer_words(name: Column) -> tuple[Column, Column]:
@@ -126,7 +131,7 @@ def similar_patients(register: DataFrame) -> DataFrame:
 
     Any version of an id can give the link. The score compares the latest ones.
     """
-    people = materialize(_particulars(register))
+    people = materialize(_particulars(register)).where(F.col("name").contains(" "))
     signed = _signatures(people)
     unambiguous = F.min("identity").eqNullSafe(F.max("identity"))
     shared = materialize(

@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.money import sum_or_zero
 from wardlake.operators.joins import stack
 from wardlake.plans.specs import DATASET_RULES
-from wardlake.sources.datasets import from_records, read_dataset
+from wardlake.sources.datasets import read_dataset
 
 # The dataset in which each kind of id is at home.
 OWNERS = {
@@ -33,39 +33,34 @@ def count_orphans(
 ) -> DataFrame:
     """Per foreign key, its rows, its nulls, and the rows and ids that its owner lacks.
 
-    Each child table is scanned once and reduced to counts per id; all keys share one join.
+    Each table is scanned once. Counting how often each of them holds each id takes the place of
+    all the joins, so an id with very many rows costs no more than any other.
     """
-    used = stack(
-        tables[child]
-        .unpivot([], list(columns), "child_column", "id")
-        .withColumn("child_table", F.lit(child))
-        for child, columns in foreign_keys.items()
-    )
-    known = stack(
-        tables[owner].select(F.lit(column).alias("child_column"), F.col(column).alias("id"))
-        for column, owner in owners.items()
-    )
-    checked = (
-        used.groupBy("child_table", "child_column", "id")
-        .count()
-        .join(known.distinct().withColumn("known", F.lit(True)), ["child_column", "id"], "left")
-    )
-    links = [
-        {"child_table": child, "child_column": column}
-        for child, columns in foreign_keys.items()
-        for column in columns
-    ]
-    listed = from_records(used.sparkSession, links, "child_table string, child_column string")
-    rows, is_orphan = F.col("count"), F.isnotnull("id") & F.isnull("known")
-    return (
-        stack([checked, listed])
-        .groupBy("child_table", "child_column")
-        .agg(
+
+    def ids_in(table: str) -> DataFrame:
+        owned = [column for column, owner in owners.items() if owner == table]
+        ids = tables[table].unpivot([], [*owned, *foreign_keys.get(table, ())], "column", "id")
+        return ids.withColumn("table", F.lit(table))
+
+    def check(child: str, column: str) -> Column:
+        rows = F.when(F.col("column") == column, F.col(child))
+        is_orphan = F.isnotnull("id") & (F.col(owners[column]) == 0)
+        return F.struct(
+            F.lit(child).alias("child_table"),
+            F.lit(column).alias("child_column"),
             sum_or_zero(rows).alias("child_rows"),
             sum_or_zero(F.when(F.isnull("id"), rows)).alias("null_rows"),
             sum_or_zero(F.when(is_orphan, rows)).alias("orphan_rows"),
-            F.count_if(is_orphan).alias("orphan_ids"),
+            F.count_if(is_orphan & (rows > 0)).alias("orphan_ids"),
         )
+
+    checks = [check(child, column) for child in foreign_keys for column in foreign_keys[child]]
+    return (
+        stack(map(ids_in, tables))
+        .groupBy("column", "id")
+        .agg(*[F.count_if(F.col("table") == table).alias(table) for table in tables])
+        .agg(F.array(*checks).alias("checks"))
+        .select(F.inline("checks"))
     )
 
 

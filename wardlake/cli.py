@@ -104,7 +104,7 @@ def _run_stream(args: argparse.Namespace) -> int:
         make_job, datasets = STREAMS[args.name]
         job = make_job(*[stream_dataset(spark, args.data, name) for name in datasets], warehouse)
     if args.every:
-        job.start(processingTime=args.every).awaitTermination()
+        job.run(processingTime=args.every)
     else:
         job.catch_up()
     return 0

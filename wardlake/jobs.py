@@ -56,6 +56,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         incremental.silver_upsert,
         incremental.daily_trends_refresh,
         publishing.gated_batch_publish,
+        publishing.gold_after_batches,
     ),
     "Audits": (
         gates.bronze_gate_report,

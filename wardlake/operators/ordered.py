@@ -14,8 +14,8 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from wardlake.functions.planning import computed_once
 from wardlake.scratch import Snapshot, snapshot
 from wardlake.session import shuffle_partitions
 
@@ -150,8 +150,8 @@ def scan_groups(
     return carried.select(*df.columns, *results)
 
 
-def _cut_points(stored: Snapshot, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """Positions at which to cut the large groups, as a constant sorted array, if any are needed."""
+def _cut_points(stored: Snapshot, keys: Sequence[str], order: Sequence[str]) -> Snapshot | None:
+    """The positions at which to cut the large groups, if any: about `MAX_SLICES` at most."""
     spark = stored.rows.sparkSession
     slices = min(2 * shuffle_partitions(spark), MAX_SLICES)
     least_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
@@ -159,48 +159,43 @@ def _cut_points(stored: Snapshot, keys: Sequence[str], order: Sequence[str]) ->
     if stored.count <= slice_rows:
         return None
 
-    positions = stored.rows.select(*keys, *order)
     stride = min(SAMPLES_PER_SLICE, slice_rows)
-    # The positions pass through Python as text, which keeps times and decimals exactly.
-    as_text = ArrayType(StructType([StructField(name, StringType()) for name in positions.columns]))
-    found = (
-        positions.sample(stride / slice_rows, seed=0)
+    cuts = snapshot(
+        stored.rows.select(*keys, *order)
+        .sample(stride / slice_rows, seed=0)
         .withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_nth") % stride == 0)
-        .agg(F.to_json(F.sort_array(F.collect_set(F.struct(*keys, *order))).cast(as_text)))
-        .first()[0]
+        .drop("_nth")
     )
-    if found == "[]":
-        return None
-    return F.from_json(F.lit(found), as_text).cast(ArrayType(positions.schema))
+    return cuts if cuts.count else None
 
 
 def _with_slices(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Column
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], cut_points: Snapshot
 ) -> DataFrame:
     """Number the slices in order. The rows exactly on a cut form a slice of their own."""
-    position = F.struct(*keys, *order)
-    # A binary search. Spark works out its steps, like the cuts themselves, once while planning.
-    powers = F.lit([1 << bit for bit in range(MAX_SLICES.bit_length() + 1)])
-    halving_steps = F.reverse(F.slice(powers, 1, F.length(F.bin(F.size(cuts)))))
-    cuts_passed = F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda n, step: F.when(F.get(cuts, n + step - 1) <= position, n + step).otherwise(n),
-    )
-    passed = F.col("_passed")
-    behind, ahead = F.get(cuts, passed - 1), F.get(cuts, passed)
-    on_cut = position.eqNullSafe(behind)
+    position, passed = F.struct(*keys, *order), F.col("_passed")
+    cuts = cut_points.rows.agg(F.sort_array(F.collect_set(position))).scalar()
+
+    # A binary search for the number of cuts at or before each row.
+    df = df.withColumn("_passed", F.lit(0))
+    for bit in reversed(range(cut_points.count.bit_length())):
+        further = passed + (1 << bit)
+        reached = F.get(cuts, further - 1) <= position
+        df = df.withColumn("_passed", F.when(reached, further).otherwise(passed))
+    df = df.withColumn("_passed", computed_once(passed))
 
     def is_in_own_group(cut: Column) -> Column:
         group = F.struct(*[cut[key].alias(key) for key in keys])
         return cut.isNotNull() & (group == F.struct(*keys))
 
-    return df.withColumn("_passed", cuts_passed).withColumns(
+    behind, ahead = F.get(cuts, passed - 1), F.get(cuts, passed)
+    on_cut = position.eqNullSafe(behind)
+    is_cut = is_in_own_group(behind) | is_in_own_group(ahead)
+    return df.withColumns(
         {
-            "_group": F.struct(*keys),
-            "_is_cut": is_in_own_group(behind) | is_in_own_group(ahead),
-            "_slice": 2 * passed - on_cut.cast("int"),
+            "_group": F.when(is_cut, F.struct(*keys)),
+            "_slice": F.when(is_cut, 2 * passed - on_cut.cast("int")),
             # A position shared by very many rows is always a cut; they stay spread as they were.
             "_tie_share": F.when(on_cut, F.spark_partition_id()),
         }
@@ -212,7 +207,7 @@ def _carries(rows: DataFrame, order: Sequence[str], scans: Mapping[str, Scan]) -
     position = F.struct(*order)
     slices = Window.partitionBy("_group").orderBy("_slice")
     return (
-        rows.where("_is_cut")
+        rows.where(F.isnotnull("_slice"))
         .groupBy("_group", "_slice")
         .agg(*[scan.summary(position).alias(f"_{name}") for name, scan in scans.items()])
         .withColumns(

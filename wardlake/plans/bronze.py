@@ -119,6 +119,6 @@ def standardize_column_names(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Unite all archived exports in one table, however their headers are spelled or ordered."""
-    lines = csv_exports.archive_lines(read_dataset(spark, data_dir, "appointment_files"))
-    united = csv_exports.parse_by_header(lines, list(EXPORT_COLUMNS))
+    archive = read_dataset(spark, data_dir, "appointment_files")
+    united = csv_exports.parse_by_header(archive, list(EXPORT_COLUMNS))
     return (warehouse or Warehouse.temporary(spark)).publish("bronze", "united_exports", united)

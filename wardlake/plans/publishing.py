@@ -5,6 +5,8 @@ order. A backlog is therefore judged in one pass and merged in one rewrite, with
 and the same counts as if its batches had been published one by one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from wardlake.operators.joins import stack
 from wardlake.operators.merge import plan_upsert
 from wardlake.operators.quality import check_rules
 from wardlake.parallel import run_together
+from wardlake.plans.gold import GOLD_TABLES, gold_table, store_gold
 from wardlake.plans.incremental import start_silver
 from wardlake.plans.silver import silver_rows, silver_table
 from wardlake.plans.specs import APPOINTMENT_FEED, FeedSpec
@@ -103,3 +106,15 @@ def gated_batch_publish(
     start_silver(spark, data_dir, warehouse)
     batches = read_dataset(spark, data_dir, "appointment_updates")
     return publish_batches(batches, APPOINTMENT_FEED, warehouse)
+
+
+def gold_after_batches(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Publish the passing batches, rebuild gold from stored silver, and rank the doctors anew."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    gated_batch_publish(spark, data_dir, warehouse)
+    silver = silver_table(warehouse, APPOINTMENT_FEED).read()
+    builds = [partial(store_gold, name, silver, APPOINTMENT_FEED, warehouse) for name in GOLD_TABLES]
+    run_together(spark, *builds)
+    return gold_table(warehouse, APPOINTMENT_FEED, "entity_kpis").read()

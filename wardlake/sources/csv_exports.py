@@ -1,8 +1,8 @@
 """CSV exports whose headers cannot be trusted.
 
-Spark's CSV source maps columns by position and cannot refuse a single file. These readers give
-every line the header of its own file instead, in frames with the columns `file_name`, `header`,
-`line` and `is_header`. Lines end in LF or CRLF; no field holds a line break.
+Spark's CSV source maps columns by position and cannot refuse a single file. These readers judge
+every line by the header of its own file instead. Lines end in LF or CRLF; no field holds a line
+break.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.labels import first_match
 from wardlake.functions.parsing import READERS
+from wardlake.functions.planning import computed_once
 from wardlake.functions.text import empty_to_null, is_blank, standard_name
 from wardlake.operators.joins import lookup
 from wardlake.scratch import Snapshot, snapshot
@@ -80,7 +81,10 @@ def _export_name(path: Column) -> Column:
 
 
 def with_first_line(numbered: DataFrame) -> DataFrame:
-    """Take each file's first line as its header, and skip blank lines."""
+    """Take each file's first line as its header, and skip blank lines.
+
+    Columns: file_name, header, line, is_header.
+    """
     headers = (
         numbered.where("in_first_split")
         .groupBy("path")
@@ -92,21 +96,10 @@ def with_first_line(numbered: DataFrame) -> DataFrame:
     return lookup(filled, headers, ["path"]).select("file_name", "header", "line", is_header)
 
 
-def archive_lines(archive: DataFrame) -> DataFrame:
-    """Split an archive table into lines; a file's header is its first line that is not blank."""
-    lines = F.filter(F.split("csv_text", r"\r?\n"), lambda line: ~is_blank(line))
-    return (
-        archive.select("file_name", lines.alias("lines"))
-        .withColumn("header", F.get("lines", 0))
-        .select("file_name", "header", F.posexplode("lines").alias("line_no", "line"))
-        .select("file_name", "header", "line", (F.col("line_no") == 0).alias("is_header"))
-    )
-
-
 def parse_declared(
     lines: DataFrame, columns: Mapping[str, str] = EXPORT_COLUMNS
 ) -> tuple[DataFrame, DataFrame]:
-    """Read lines under a declared schema; return the typed records and the refused lines.
+    """Split the output of `with_first_line` into records of a declared schema and refused lines.
 
     A refused line has a `reason`: `unknown_header` for any header but the declared one,
     `refused_file` for the records below it, `field_count`, or `wrong_type`.
@@ -126,8 +119,11 @@ def parse_declared(
             "wrong_type": reduce(or_, [F.isnotnull(n) & v.isNull() for n, v in typed.items()]),
         }
     )
-    # As a generator the parser runs once per line; a projection would be copied into each filter.
-    parsed = lines.where(~(F.col("is_header") & known_header)).select("*", F.inline(F.array(record)))
+    parsed = (
+        lines.where(~(F.col("is_header") & known_header))
+        .withColumn("record", computed_once(record))
+        .select(*lines.columns, "record.*")
+    )
     records = parsed.where(reason.isNull()).select(
         "file_name", *[value.alias(name) for name, value in typed.items()]
     )
@@ -135,7 +131,7 @@ def parse_declared(
     return records, refused
 
 
-def _fields(line: str) -> Column:
+def _fields(line: Column) -> Column:
     """All fields of a line, still quoted, however many there are."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
@@ -145,25 +141,29 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def parse_by_header(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Pick the columns `names`, as text, by the standardized headings of each line's own file.
+def parse_by_header(archive: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Pick the columns `names`, as text, from each file of an archive by its standardized headings.
 
-    The leftmost of equal headings counts, and a missing one gives nulls. Records with another
-    number of fields than their header are left out.
+    A file's header is its first line that is not blank. The leftmost of equal headings counts, and
+    a missing one gives nulls. Records with another number of fields than the header are left out.
     """
-    # Lines are spread evenly first, since a single export may hold a large part of them.
-    records = lines.where(~F.col("is_header")).hint("rebalance")
-    parts = F.struct(
-        F.transform(_fields("header"), standard_name).alias("headings"),
-        _fields("line").alias("fields"),
+    lines, headings = F.col("lines"), F.col("headings")
+    places = F.array(*[F.array_position(headings, name).cast("int") - 1 for name in names])
+    records = (
+        archive.withColumn("lines", F.filter(F.split("csv_text", r"\r?\n"), lambda x: ~is_blank(x)))
+        .withColumn("headings", F.transform(_fields(F.get(lines, 0)), standard_name))
+        .select("file_name", lines, F.size(headings).alias("width"), places.alias("places"))
+        .select("file_name", "width", "places", F.posexplode_outer(lines).alias("line_no", "line"))
+        .where(F.col("line_no") > 0)
     )
-
-    def value(name: str) -> Column:
-        field = F.get("fields", F.array_position("headings", name).cast("int") - 1)
-        return empty_to_null(_unquoted(field)).alias(name)
-
+    values = [
+        empty_to_null(_unquoted(F.get("fields", F.col("places")[index]))).alias(name)
+        for index, name in enumerate(names)
+    ]
+    # Records are spread evenly before they are parsed, since one export may hold most of them.
     return (
-        records.select("file_name", F.inline(F.array(parts)))
-        .where(F.size("fields") == F.size("headings"))
-        .select("file_name", *map(value, names))
+        records.hint("rebalance")
+        .withColumn("fields", computed_once(_fields(F.col("line"))))
+        .where(F.size("fields") == F.col("width"))
+        .select("file_name", *values)
     )

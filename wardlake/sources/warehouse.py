@@ -62,7 +62,7 @@ class Table:
         def save(writer: DataFrameWriter) -> None:
             writer.save(folder, "parquet", "overwrite", self.partition, partitionOverwriteMode="static")
 
-        rows, _ = self._write(self._grouped(df), save)
+        rows, _ = self._write(df, save)
         if audit:
             audit(self.spark.read.schema(df.schema).parquet(folder))
         storage.touch(self.spark, f"{folder}/.edition-{edition}")
@@ -90,7 +90,7 @@ class Table:
             return self.overwrite(df)
         if not partitions:
             return 0
-        rows, filled = self._insert(self._grouped(df), overwrite=True)
+        rows, filled = self._insert(df, overwrite=True)
         # A dynamic overwrite passes over the partitions for which it has no rows.
         for emptied in set(partitions) - filled:
             self._empty_partition(emptied)
@@ -115,10 +115,6 @@ class Table:
     def _folder(self, edition: int) -> str:
         return f"{self.path}/{'odd' if edition % 2 else 'even'}"
 
-    def _grouped(self, df: DataFrame) -> DataFrame:
-        """Give small partitions one file each and spread large ones over many tasks."""
-        return df.hint("rebalance", self.partition) if self.partition else df
-
     def _insert(self, df: DataFrame, overwrite: bool) -> tuple[int, set]:
         in_order = df.select(*[df[f"`{name}`"] for name in self.spark.table(self.name).columns])
         written = self._write(in_order, lambda writer: writer.insertInto(self.name, overwrite))
@@ -136,6 +132,8 @@ class Table:
         """Run `save` and return the number of rows and the partitions that they went to."""
         figures = [F.count("*").alias("rows")]
         if self.partition:
+            # Gives small partitions one file each and spreads large ones over many tasks.
+            df = df.hint("rebalance", self.partition)
             figures.append(F.collect_set(self.partition).alias("partitions"))
         observation = Observation()
         save(df.observe(observation, *figures).write)

@@ -28,8 +28,7 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume with a trigger such as `processingTime="1 minute"`."""
-        spark = self.stream.sparkSession
-        with preferring(spark, STATE_SETTINGS | listing_settings(spark)):
+        with preferring(self.stream.sparkSession, STATE_SETTINGS):
             return (
                 self.stream.writeStream.outputMode("update")
                 .foreachBatch(self.apply)
@@ -38,13 +37,19 @@ class StreamJob:
                 .start()
             )
 
-    def create_tables(self) -> None:
-        """Apply a batch without rows, so that the job's tables exist before anything arrives."""
-        self.apply(from_records(self.stream.sparkSession, [], self.stream.schema), 0)
+    def run(self, **trigger: str | bool) -> None:
+        """Start or resume, and wait until the query ends."""
+        spark = self.stream.sparkSession
+        with preferring(spark, listing_settings(spark)):
+            self.start(**trigger).awaitTermination()
 
     def catch_up(self) -> None:
         """Resume from the checkpoint, process all that has arrived since, and stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.run(availableNow=True)
+
+    def create_tables(self) -> None:
+        """Apply a batch without rows, so that the job's tables exist before anything arrives."""
+        self.apply(from_records(self.stream.sparkSession, [], self.stream.schema), 0)
 
 
 def batch_name(number: int) -> str:
