@@ -27,7 +27,8 @@ def spark(tmp_path_factory):
             " -XX:+UseParallelGC -XX:+UseTransparentHugePages"
         ),
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

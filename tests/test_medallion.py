@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from tests.awkward_data import write_datasets
 from tests.comparison import assert_rows
@@ -52,6 +53,19 @@ def test_a_run_stores_all_layers_and_accounts_for_its_rows(spark, warehouse, log
     assert "removed 1 invalid rows and 1 duplicates" in logged.text
 
 
+def test_tasks_that_die_halfway_and_run_again_double_nothing(spark, warehouse):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    rows = feed(spark, *GOOD)
+    run = MedallionRun(warehouse)
+    run.execute(rows.mapInArrow(die_on_first_attempt, rows.schema))
+    assert_rows(describe_layers(warehouse, APPOINTMENT_FEED), GOOD_TOTALS)
+    assert_rows(outcomes(run), [(5, 3, 2, 2, "success", "None")])
+
+
 def test_faulty_deliveries_are_logged_and_leave_the_last_good_tables(spark, warehouse):
     deliveries = [[], GOOD, [message(7), WITHOUT_ID], [message(7), UNKNOWN_STATUS]]
     runs = run_deliveries([feed(spark, *rows) for rows in deliveries], APPOINTMENT_FEED, warehouse)

@@ -1,7 +1,7 @@
 """Change some rows of a partitioned Parquet table, rewriting only the partitions they touch.
 
-All of these can be repeated: a batch that is applied again, wholly or after a failure halfway,
-leaves the same table.
+All of these can be repeated: a batch that is applied again leaves the same table. The new
+partitions are written aside in full before Spark swaps them in, one by one.
 """
 
 from collections.abc import Sequence

@@ -10,7 +10,7 @@ from wardlake.operators.joins import stack
 from wardlake.operators.lineage import LINEAGE_COLUMNS, with_lineage
 from wardlake.parallel import run_together
 from wardlake.plans.specs import APPOINTMENT_FEED, FeedSpec
-from wardlake.scratch import materialize, new_folder
+from wardlake.scratch import ScratchFolder, materialize
 from wardlake.sources import csv_exports
 from wardlake.sources.csv_exports import EXPORT_COLUMNS
 from wardlake.sources.datasets import read_dataset
@@ -85,7 +85,9 @@ def load_exports(lines: DataFrame, batch_id: str, warehouse: Warehouse) -> None:
     def store(table: Table, rows: DataFrame) -> int:
         return table.replace_partitions(with_lineage(rows, EXPORT_SOURCE, batch_id), [batch_id])
 
-    run_together(warehouse.spark, lambda: store(bronze, records), lambda: store(quarantine, refused))
+    run_together(
+        warehouse.spark, lambda: store(bronze, records), lambda: store(quarantine, refused)
+    )
     numbered.discard()
 
 
@@ -108,9 +110,10 @@ def bronze_csv_ingest(
 ) -> DataFrame:
     """Unpack the archived CSV exports and load the standard ones into bronze."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    folder = new_folder(spark, "exports")
-    csv_exports.unpack_exports(read_dataset(spark, data_dir, "appointment_files"), folder)
-    load_exports(csv_exports.read_lines(spark, folder), "archive", warehouse)
+    folder = ScratchFolder(spark, "exports")
+    csv_exports.unpack_exports(read_dataset(spark, data_dir, "appointment_files"), folder.path)
+    load_exports(csv_exports.read_lines(spark, folder.path), "archive", warehouse)
+    folder.remove()
     bronze, _ = export_tables(warehouse)
     return bronze.read().select("file_name", *EXPORT_COLUMNS, "_layer")
 

@@ -76,6 +76,7 @@ def publish_batches(batches: DataFrame, spec: FeedSpec, warehouse: Warehouse) ->
     accepted = cleaned.join(verdicts.where(published), BATCH, "left_semi")
 
     def report() -> DataFrame:
+        # This window has one row per batch.
         grown_by = F.sum("inserted_rows").over(Window.orderBy(BATCH))
         counted = verdicts.join(_effects(accepted, stored, spec), BATCH, "left").na.fill(0)
         return materialize(counted.withColumn("silver_rows", stored.count() + grown_by))

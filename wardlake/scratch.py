@@ -28,13 +28,19 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Make an empty, uniquely named folder that lasts until the application ends."""
-    path = f"{shared_root(spark)}/wardlake-{purpose}-{uuid.uuid4().hex}"
-    file_system, hadoop_path = storage.resolve(spark, path)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
-    return path
+class ScratchFolder:
+    """A new, uniquely named folder on shared storage that lasts until the application ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.path = f"{shared_root(spark)}/wardlake-{purpose}-{uuid.uuid4().hex}"
+        self._file_system, self._made = storage.resolve(spark, self.path)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Free the space now."""
+        self._file_system.cancelDeleteOnExit(self._made)
+        self._file_system.delete(self._made, True)
 
 
 @dataclass(frozen=True)
@@ -44,7 +50,7 @@ class Snapshot:
     rows: DataFrame
     count: int
     metrics: dict[str, Any]
-    _folder: str
+    _folder: ScratchFolder
 
     def advance(self, successor: DataFrame, **metrics: Column) -> "Snapshot":
         """Store the next state of an iteration, then free the space of this one."""
@@ -54,21 +60,19 @@ class Snapshot:
 
     def discard(self) -> None:
         """Delete the folder made for this snapshot; `rows` cannot be read afterwards."""
-        file_system, hadoop_path = storage.resolve(self.rows.sparkSession, self._folder)
-        file_system.cancelDeleteOnExit(hadoop_path)
-        file_system.delete(hadoop_path, True)
+        self._folder.remove()
 
 
 def snapshot(df: DataFrame, **metrics: Column) -> Snapshot:
     """Compute `df` once and store it. `metrics` are aggregates taken in the same job."""
     spark = df.sparkSession
-    folder = new_folder(spark, "snapshot")
+    folder = ScratchFolder(spark, "snapshot")
     observation = Observation()
     figures = [metric.alias(name) for name, metric in metrics.items()]
     observed = df.observe(observation, F.count("*").alias("_rows"), *figures)
-    observed.write.mode("append").parquet(folder)
-    seen = dict(observation.get)
-    return Snapshot(spark.read.schema(df.schema).parquet(folder), seen.pop("_rows"), seen, folder)
+    observed.write.mode("append").parquet(folder.path)
+    rows, seen = spark.read.schema(df.schema).parquet(folder.path), dict(observation.get)
+    return Snapshot(rows, seen.pop("_rows"), seen, folder)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The warehouse: one catalog database per layer, holding Parquet tables under one root."""
 
+import atexit
 import logging
 import uuid
 from collections.abc import Callable, Collection
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake import scratch, storage
+from wardlake import storage
+from wardlake.scratch import ScratchFolder
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +62,8 @@ class Table:
         folder = self._folder(edition)
 
         def save(writer: DataFrameWriter) -> None:
-            writer.save(folder, "parquet", "overwrite", self.partition, partitionOverwriteMode="static")
+            whole = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+            whole.parquet(folder, partitionBy=self.partition)
 
         rows, _ = self._write(df, save)
         if audit:
@@ -180,11 +183,20 @@ class Warehouse:
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse on shared scratch storage that lasts until the application ends."""
         name = f"hospital_{uuid.uuid4().hex[:12]}"
-        return cls(spark, scratch.new_folder(spark, "warehouse"), name)
+
+        def drop_databases() -> None:
+            if SparkSession.getActiveSession():
+                for layer in LAYERS:
+                    spark.sql(f"DROP DATABASE IF EXISTS {name}_{layer} CASCADE")
+
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(drop_databases)
+        return cls(spark, ScratchFolder(spark, "warehouse").path, name)
 
     def table(self, layer: str, name: str, partition: str | None = None) -> Table:
         """A table of a layer, whose database is created if it is missing."""
-        database, folder = f"{self.name}_{layer}", storage.qualify(self.spark, f"{self.root}/{layer}")
+        database = f"{self.name}_{layer}"
+        folder = storage.qualify(self.spark, f"{self.root}/{layer}")
         if not self.spark.catalog.databaseExists(database):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_sql_text(folder)}")
         return Table(self.spark, f"{database}.{name}", f"{folder}/{name}", partition)

@@ -14,6 +14,7 @@ from wardlake.functions.money import decimals_to_double
 from wardlake.operators.cleaning import convert_types, standardize_labels
 from wardlake.operators.joins import join_following, lookup, stack
 from wardlake.operators.merge import append_unseen, plan_replace
+from wardlake.parallel import run_together
 from wardlake.plans.cleaned import completed
 from wardlake.plans.specs import APPOINTMENT_RULES
 from wardlake.sources.warehouse import MONTH, Table, Warehouse
@@ -31,18 +32,17 @@ def match_table(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "visit_bill_matches", partition=MONTH)
 
 
-def _months_in_reach(batch: DataFrame) -> tuple[list[int], list[int]]:
+def _months_in_reach(batch: DataFrame) -> tuple[set[int], set[int]]:
     """The months of the visits that a batch can affect, and of the lines that those can match."""
     times = F.array("visit_date", "billed_at", F.col("billed_at") - BILLING_PERIOD)
-    visit_months, months_after = (
+    months = (
         batch.select(F.explode(times).alias("at"))
-        .agg(
-            F.collect_set(year_month("at")),
-            F.collect_set(year_month(F.add_months(month_start("at"), 1))),
-        )
-        .first()
+        .select(month_start("at").alias("month"))
+        .distinct()
+        .select(year_month("month"), year_month(F.add_months("month", 1)))
+        .collect()
     )
-    return visit_months, visit_months + months_after
+    return {month for month, _ in months}, {month for pair in months for month in pair}
 
 
 def match_bills(messages: DataFrame, bill_lines: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -52,15 +52,18 @@ def match_bills(messages: DataFrame, bill_lines: DataFrame, warehouse: Warehouse
 
     def match_batch(batch: DataFrame, _: int) -> None:
         new_lines = batch.dropna(subset="bill_id").select(*LINE_COLUMNS)
-        append_unseen(known_lines, new_lines.withColumn(MONTH, year_month("billed_at")), "bill_id")
-
-        visit_months, line_months = _months_in_reach(batch)
+        by_month = new_lines.withColumn(MONTH, year_month("billed_at"))
+        _, (visit_months, line_months) = run_together(
+            warehouse.spark,
+            lambda: append_unseen(known_lines, by_month, "bill_id"),
+            lambda: _months_in_reach(batch),
+        )
         affected = batch.dropna(subset="ingest_seq").select(*MESSAGE_COLUMNS)
         if matches.exists():
-            earlier = matches.read().where(F.col(MONTH).isin(visit_months)).select(*MESSAGE_COLUMNS)
+            earlier = matches.read_partitions(visit_months).select(*MESSAGE_COLUMNS)
             billed = new_lines.select("appointment_id").distinct()
             affected = affected.union(lookup(earlier, billed, ["appointment_id"], "left_semi"))
-        lines = known_lines.read().where(F.col(MONTH).isin(line_months)).drop(MONTH)
+        lines = known_lines.read_partitions(line_months).drop(MONTH)
         matched = join_following(
             affected.distinct(), lines, "appointment_id", "visit_date", "billed_at", BILLING_PERIOD
         )
@@ -80,8 +83,11 @@ def match_bills(messages: DataFrame, bill_lines: DataFrame, warehouse: Warehouse
 def stream_visit_billing_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay visits and bill lines together, and surface the visits not billed in seven days."""
     warehouse = Warehouse.temporary(spark)
-    feed = Backlog.of_dataset(spark, data_dir, "raw_appointments")
-    billing = Backlog.of_dataset(spark, data_dir, "billing")
+    feed, billing = run_together(
+        spark,
+        lambda: Backlog.of_dataset(spark, data_dir, "raw_appointments"),
+        lambda: Backlog.of_dataset(spark, data_dir, "billing"),
+    )
     replay(match_bills(feed.stream(), billing.stream(), warehouse), feed, billing)
     return decimals_to_double(match_table(warehouse).read()).select(
         "ingest_seq", "bill_id", "appointment_id", "visit_date", "billed_at", "amount"

@@ -84,5 +84,5 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     archive = read_dataset(spark, data_dir, "appointment_files")
     files = Backlog(archive, epoch_micros(F.col("delivered_at")), csv_exports.unpack_exports)
-    replay(land_exports(files.inbox, warehouse), files)
+    replay(land_exports(files.inbox.path, warehouse), files)
     return account_for_exports(warehouse)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake import storage
-from wardlake.scratch import new_folder
+from wardlake.scratch import ScratchFolder
 from wardlake.sources.datasets import read_dataset
 from wardlake.sources.warehouse import Warehouse
 from wardlake.streaming.job import StreamJob
@@ -40,13 +40,13 @@ class Backlog:
         write: Callable[[DataFrame, str, list[str]], None] = _write_parquet,
     ):
         self._spark, self._schema = rows.sparkSession, rows.schema
-        self._waiting = new_folder(self._spark, "backlog")
-        self.inbox = new_folder(self._spark, "inbox")
+        self._waiting = ScratchFolder(self._spark, "backlog")
+        self.inbox = ScratchFolder(self._spark, "inbox")
         shares = [number / DELIVERIES for number in range(1, DELIVERIES)]
         borders = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
         self.is_empty = not borders
         delivery = sum((F.when(arrival > border, 1).otherwise(0) for border in borders), F.lit(0))
-        write(rows.withColumn("delivery", delivery), self._waiting, ["delivery"])
+        write(rows.withColumn("delivery", delivery), self._waiting.path, ["delivery"])
 
     @classmethod
     def of_dataset(cls, spark: SparkSession, data_dir: str, name: str) -> "Backlog":
@@ -56,13 +56,13 @@ class Backlog:
     def stream(self) -> DataFrame:
         """The Parquet files in the inbox as a stream with the dataset's schema."""
         reader = self._spark.readStream.schema(self._schema)
-        return reader.parquet(self.inbox, recursiveFileLookup=True)
+        return reader.parquet(self.inbox.path, recursiveFileLookup=True)
 
     def deliver(self, number: int) -> None:
         """Put one delivery into the inbox."""
-        waiting = f"{self._waiting}/delivery={number}"
+        waiting = f"{self._waiting.path}/delivery={number}"
         if storage.exists(self._spark, waiting):
-            storage.move(self._spark, waiting, f"{self.inbox}/{number}")
+            storage.move(self._spark, waiting, f"{self.inbox.path}/{number}")
 
 
 def replay(job: StreamJob, *backlogs: Backlog) -> None:
@@ -73,6 +73,8 @@ def replay(job: StreamJob, *backlogs: Backlog) -> None:
         for backlog in backlogs:
             backlog.deliver(number)
         job.catch_up()
+    for backlog in backlogs:
+        backlog.inbox.remove()
 
 
 def replay_dataset(

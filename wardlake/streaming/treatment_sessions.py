@@ -11,9 +11,10 @@ from wardlake.operators.cleaning import standardize_labels
 from wardlake.operators.joins import lookup, stack
 from wardlake.operators.merge import append_unseen, plan_replace
 from wardlake.operators.sessions import number_sessions
+from wardlake.parallel import run_together
 from wardlake.plans.cleaned import completed
 from wardlake.plans.specs import TREATMENT_RULES
-from wardlake.scratch import snapshot
+from wardlake.scratch import Snapshot, snapshot
 from wardlake.sources.warehouse import MONTH, Table, Warehouse
 from wardlake.streaming.job import StreamJob
 from wardlake.streaming.replay import replay_dataset
@@ -62,6 +63,20 @@ def _sessions_near(sessions: Table, batch: DataFrame) -> DataFrame:
     )
 
 
+def _stretches(batch: DataFrame, sessions: Table) -> tuple[Snapshot, DataFrame | None]:
+    """Per patient, the stretch of time to form anew; and the stored sessions that lie in it."""
+    covered = [batch.groupBy("patient_id").agg(*_span("performed_at", "performed_at"))]
+    obsolete = _sessions_near(sessions, batch) if sessions.exists() else None
+    if obsolete is not None:
+        covered.append(obsolete.select("patient_id", "first_at", "last_at"))
+    stretches = snapshot(
+        stack(covered).groupBy("patient_id").agg(*_span("first_at", "last_at")),
+        first_month=year_month(F.min("first_at")),
+        last_month=year_month(F.max("last_at")),
+    )
+    return stretches, obsolete
+
+
 def maintain_sessions(treatments: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep the table of sessions, open ones included.
 
@@ -72,15 +87,11 @@ def maintain_sessions(treatments: DataFrame, warehouse: Warehouse) -> StreamJob:
     known = warehouse.table("silver", "streamed_treatments", partition=MONTH)
 
     def update_sessions(batch: DataFrame, _: int) -> None:
-        append_unseen(known, batch.withColumn(MONTH, year_month("performed_at")), "treatment_id")
-        covered = [batch.groupBy("patient_id").agg(*_span("performed_at", "performed_at"))]
-        obsolete = _sessions_near(sessions, batch) if sessions.exists() else None
-        if obsolete is not None:
-            covered.append(obsolete.select("patient_id", "first_at", "last_at"))
-        stretches = snapshot(
-            stack(covered).groupBy("patient_id").agg(*_span("first_at", "last_at")),
-            first_month=year_month(F.min("first_at")),
-            last_month=year_month(F.max("last_at")),
+        by_month = batch.withColumn(MONTH, year_month("performed_at"))
+        _, (stretches, obsolete) = run_together(
+            warehouse.spark,
+            lambda: append_unseen(known, by_month, "treatment_id"),
+            lambda: _stretches(batch, sessions),
         )
         months = stretches.metrics["first_month"], stretches.metrics["last_month"]
         candidates = known.read().where(F.col(MONTH).between(*months))
