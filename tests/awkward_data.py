@@ -19,12 +19,14 @@ from pyspark.sql.types import StructType
 from wardlake.sources.csv_exports import EXPORT_COLUMNS
 from wardlake.sources.datasets import SCHEMAS
 
-DEPARTMENTS = [" eye CARE ", "Eye Care", "eye  care", "EYE CARE\t", "o'neil-b", "ÉVR ñu", "", " ", None]
+BLANKS = ["", " ", None]
+DEPARTMENTS = [" eye CARE ", "Eye Care", "eye  care", "EYE CARE\t", "o'neil-b", "ÉVR ñu", *BLANKS]
 TOWNS = ["želume", " ŽELUME", "north isk", "", None]
 STATUSES = ["completed"] * 5 + [" Completed ", "CANCELLED", "no_show", "No_Show ", None]
 ODD_STATUSES = ["completed\t", "no show", ""]
 INSURERS = ["self-pay", " SELF-PAY ", "Dol Cover", "", None]
-AMOUNTS = ["10", "10.00", " 10 ", "1e1", "+.5", "0.005", "0.001", "42.735", "35.965", "\t7.", "999.99"]
+TENS = ["10", "10.00", " 10 ", "1e1"]
+AMOUNTS = [*TENS, "+.5", "0.005", "0.001", "42.735", "35.965", "\t7.", "999.99"]
 BAD_AMOUNTS = ["0", "-0.0", "-3", "NaN", "Infinity", "1e999", "1d", "0x1p3", "1,250.00", "", None]
 RATINGS = ["1", "4.0", "4.5", " 5 ", "2.345", "0", "-1.005", "10", "NaN", "4/5", "", None, None]
 WHOLE_NUMBERS = ["0", "+17", "18", " 59 ", "60", "-1", "2147483647", "2147483648", "34.0", "", None]
@@ -44,7 +46,9 @@ BAD_TIMES = [
 FAR_TIMES = ["1970-01-01 00:00:00", "1969-12-31 23:50:00", "1500-06-01 12:00:00"]
 MONEY = [Decimal(text) for text in ("10.00", "10.00", "0.50", "42.74", "0.00", "-10.00")] + [None]
 # The second day has no 02:30 in New York, where clocks jump forward.
-DAYS = [datetime(2025, 3, 9) + timedelta(n) for n in (-9, 0, 1, 7, 14, 21, 28, 30, 35, 61, 240, 297)]
+DAY_OFFSETS = (-9, 0, 1, 7, 14, 21, 28, 30, 35, 61, 240, 297)
+DAYS = [datetime(2025, 3, 9) + timedelta(offset) for offset in DAY_OFFSETS]
+BIRTH_DATES = ["1980-02-29", "1981-02-29", " 1980-01-01", "1980-1-1", None]
 SECONDS = [0, 0, 1, 899, 900, 3600, 7201, 9000, 21599, 21600, 43200, 61200, 75599, 75600, 86399]
 
 
@@ -118,7 +122,7 @@ class Generator:
         text = io.StringIO()
         writer = csv.writer(text, lineterminator=line_end)
         writer.writerow(headings)
-        ids = ["7", "+7", "-7", "", " 7", "7.0", "seven", "9223372036854775807", "9223372036854775808"]
+        ids = ["7", "+7", "-7", "", " 7", "7.0", "seven", str(2**63 - 1), str(2**63)]
         notes = ["", " ", 'a,"b"', '"', "back\\slash\\", "#é", "x" * 5000 + ',"']
         for _ in range(25):
             record = self.message(0) | {"doctor_id": self.pick(ids), "notes": self.pick(notes)}
@@ -137,7 +141,9 @@ class Generator:
             "_hidden 100%+é/a=b.csv": self.export(names, names, "\r\n").rstrip("\r\n"),
             "blank first line.csv": " \n" + self.export(names, names, "\n"),
             "respelled.csv": self.export(spelled, shuffled, "\r\n"),
-            "twice.csv": self.export(["City", "city ", "", "AGE"], ["city", "age", "x", "age"], "\n"),
+            "twice.csv": self.export(
+                ["City", "city ", "", "AGE"], ["city", "age", "x", "age"], "\n"
+            ),
             "header only.csv": ",".join(names),
             "other header only.csv": "a,b\n",
             "empty.csv": "",
@@ -154,12 +160,16 @@ class Generator:
             versions[key] = {
                 "patient_id": key[0],
                 "full_name": self.pick(["ada ULM", " Ulm, Ada", "A. Ulm", " ", "Solo", None]),
-                "birth_date": self.pick(["1980-02-29", "1981-02-29", " 1980-01-01", "1980-1-1", None]),
+                "birth_date": self.pick(BIRTH_DATES),
                 "gender": self.pick(["F ", "", None]),
                 "city": self.pick(TOWNS),
-                "email": self.pick([None, " ", f"p{key[0]}@example.org", f" P{key[0] // 3}@Example.org"]),
+                "email": self.pick(
+                    [None, " ", f"p{key[0]}@example.org", f" P{key[0] // 3}@Example.org"]
+                ),
                 "insurer": self.pick(INSURERS),
-                "insurance_no": self.pick([None, "", f"zq-{key[0]}", "p30@example.org"[: key[0] * 5]]),
+                "insurance_no": self.pick(
+                    [None, "", f"zq-{key[0]}", "p30@example.org"[: key[0] * 5]]
+                ),
                 "updated_at": key[1],
             }
         chain = [

@@ -13,7 +13,8 @@ from wardlake.sources.datasets import SCHEMAS, from_records
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     """A frame of tuples."""
     columns = StructType.fromDDL(schema)
-    return from_records(spark, [dict(zip(columns.names, row, strict=True)) for row in rows], columns)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return from_records(spark, records, columns)
 
 
 def evaluate(spark: SparkSession, expression: Column, data_type: str, values) -> list:

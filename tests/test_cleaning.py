@@ -72,7 +72,9 @@ def test_without_version_columns_row_order_does_not_decide(spark):
 
 
 def test_without_version_columns_the_later_load_wins(spark):
-    versions = [message(1, bill_amount=str(day), received_at=LATER.replace(day=day)) for day in (1, 9, 5)]
+    versions = [
+        message(1, bill_amount=str(day), received_at=LATER.replace(day=day)) for day in (1, 9, 5)
+    ]
     loads = feed(spark, *versions).drop("ingest_seq").withColumnRenamed("received_at", "_loaded_at")
     assert clean(loads, APPOINTMENT_RULES).first().bill_amount == 9.0
 
@@ -123,7 +125,8 @@ def test_all_rows_of_a_load_share_one_stamp(spark):
 
 def test_a_state_that_returns_opens_a_new_version(spark):
     states = ["a", "a", None, None, "a"]
-    versions = frame(spark, "id int, at int, state string", [(1, *step) for step in enumerate(states)])
+    rows = [(1, at, state) for at, state in enumerate(states)]
+    versions = frame(spark, "id int, at int, state string", rows)
     assert_rows(
         state_history(versions.union(versions), "id", ["at"], ["state"]),
         [(1, 1, "a", 0, 2, False), (1, 2, None, 2, 4, False), (1, 3, "a", 4, None, True)],

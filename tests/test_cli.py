@@ -1,5 +1,6 @@
 """The command line, run within the session of the tests."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +13,8 @@ from wardlake import cli
 from wardlake.definitions import sql_definition
 from wardlake.jobs import JOBS
 
-EXAMPLES = Path(__file__).parents[1] / "examples"
+ROOT = Path(__file__).parents[1]
+EXAMPLES = ROOT / "examples"
 
 
 @pytest.fixture
@@ -29,11 +31,17 @@ def test_list_describes_every_job(capsys, logged):
     assert [words[0] for words in described if len(words) > 3] == list(JOBS)
 
 
+def test_the_guide_covers_every_job():
+    guide = (ROOT / "docs" / "jobs.md").read_text("utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE) == list(JOBS)
+
+
 def test_a_catalog_table_without_version_columns_runs_through(spark, warehouse, wardlake, capsys):
     raw = feed(spark, message(1), message(1), message(2)).drop("received_at", "ingest_seq")
     warehouse.publish("bronze", "raw_appointments", raw)
     assert wardlake("run", "--table", f"{warehouse.name}_bronze.raw_appointments") == 0
-    assert wardlake("sql", f"SELECT total_revenue, tier FROM {warehouse.name}_gold.entity_kpis") == 0
+    question = f"SELECT total_revenue, tier FROM {warehouse.name}_gold.entity_kpis"
+    assert wardlake("sql", question) == 0
     assert "20.0|Gold" in capsys.readouterr().out
 
 
@@ -44,7 +52,8 @@ def test_csv_files_run_through_with_inferred_types(spark, warehouse, wardlake, t
         "A1,D1,eye care,Completed,12.5,2025-03-10 09:00:00\n"
     )
     assert wardlake("run", "--csv", export) == 0
-    assert_rows(spark.table(f"{warehouse.name}_gold.entity_kpis"), [("D1", 1, 12.5, 12.5, 1, "Gold")])
+    doctors = spark.table(f"{warehouse.name}_gold.entity_kpis")
+    assert_rows(doctors, [("D1", 1, 12.5, 12.5, 1, "Gold")])
 
 
 def test_a_failed_gate_shows_in_the_exit_status_unless_it_only_reports(wardlake, tmp_path):
@@ -61,7 +70,7 @@ def test_another_feed_needs_only_a_configuration_file(spark, warehouse, wardlake
     assert_rows(payers.select("payer", "total_revenue"), sql_rows(exact, small_dir))
 
 
-def test_a_job_stores_its_table_and_writes_its_result(spark, warehouse, wardlake, small_dir, tmp_path):
+def test_a_job_stores_its_table_and_its_result(spark, warehouse, wardlake, small_dir, tmp_path):
     assert wardlake("job", "daily_trends", "--data", small_dir, "--output", tmp_path / "out") == 0
     for result in (
         spark.read.parquet(str(tmp_path / "out")),

@@ -65,7 +65,8 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
         assert row.bill_lines == len(amounts)
         slack = 0.001 * len(amounts) + 1
         for name, share in estimates.QUANTILES.items():
-            first, last = bisect.bisect_left(amounts, row[name]) + 1, bisect.bisect(amounts, row[name])
+            first = bisect.bisect_left(amounts, row[name]) + 1
+            last = bisect.bisect_right(amounts, row[name])
             assert first <= last
             assert first - slack <= share * len(amounts) <= last + slack
     assert not groups

@@ -78,6 +78,7 @@ def test_page_rank_equals_the_power_method(spark, dead_ends):
         scores = (1 - damping) / size + damping * scores @ moves
 
     edges = [(*pair, int(weight)) for pair, weight in np.ndenumerate(weights) if weight]
-    ranked = page_rank(frame(spark, "source long, target long, weight long", edges), iterations, damping)
+    graph = frame(spark, "source long, target long, weight long", edges)
+    ranked = page_rank(graph, iterations, damping)
     columns = (np.arange(size), weights.sum(axis=0), weights.sum(axis=1), scores)
     assert_rows(ranked, list(zip(*[column.tolist() for column in columns], strict=True)))

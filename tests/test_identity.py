@@ -81,7 +81,7 @@ def test_particulars_alone_find_the_persons_that_identifiers_prove(spark, medium
     edges = links.select("patient_id", "match_id").toDF("source", "target")
     found = dict(connected_components(edges).collect())
     proven = [(patient, first) for patient, first in person.items() if patient != first]
-    assert mean(found.get(patient, patient) == found.get(first) for patient, first in proven) >= 0.95
+    assert mean(found.get(later, later) == found.get(first) for later, first in proven) >= 0.95
 
 
 def test_strangers_with_common_names_are_not_matched(spark, medium_dir):

@@ -23,7 +23,8 @@ ORIGIN = datetime(1970, 1, 1)
 
 def draw_rows(seed, count):
     pick = random.Random(seed).choice
-    times = [ORIGIN + SPAN * n / 2 + timedelta(microseconds=m) for n in range(-8, 8) for m in (0, 1)]
+    steps = [ORIGIN + SPAN * n / 2 for n in range(-8, 8)]
+    times = [step + timedelta(microseconds=delay) for step in steps for delay in (0, 1)]
     return [(n, pick([1, 1, 1, 2, 3, None]), pick([*times, None])) for n in range(count)]
 
 

@@ -105,8 +105,9 @@ def test_a_gate_can_tolerate_a_share_of_faults(spark, warehouse):
 
 
 def test_a_stopped_run_resumes_where_it_was_even_with_a_new_catalog(spark, warehouse):
+    stopping = MedallionRun(warehouse, delivery="monday", stop_after="entity_kpis")
     with pytest.raises(RunStopped):
-        MedallionRun(warehouse, delivery="monday", stop_after="entity_kpis").execute(feed(spark, *GOOD))
+        stopping.execute(feed(spark, *GOOD))
     assert not gold.gold_table(warehouse, APPOINTMENT_FEED, "category_kpis").exists()
 
     later = replace(warehouse, name=f"{warehouse.name}_later")

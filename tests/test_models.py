@@ -117,7 +117,8 @@ def test_no_show_risk_ranks_and_is_calibrated(spark, medium_dir):
 
 
 def test_predicted_ratings_beat_the_constant_fill(spark, medium_dir):
-    rated = ratings.rating_imputation(spark, medium_dir).where("NOT in_training").toPandas().dropna()
+    held_out = ratings.rating_imputation(spark, medium_dir).where("NOT in_training")
+    rated = held_out.toPandas().dropna()
 
     def error(guess):
         return math.sqrt(((rated.given_rating - guess) ** 2).mean())

@@ -38,7 +38,13 @@ def test_scans_equal_plain_windows(slicing_spark, data_type):
     rows = [(pick(GROUPS), at, n, pick([None] * 6 + [n])) for n, at in enumerate(places)]
     df = frame(slicing_spark, f"key string, at {data_type}, n int, rare int", rows)
     n, rare = F.col("n"), F.col("rare")
-    scans = {"a": SumBefore(rare), "b": GroupTotal(n), "c": LastBefore(rare), "d": Next(n), "e": Rank()}
+    scans = {
+        "sum": SumBefore(rare),
+        "total": GroupTotal(n),
+        "last": LastBefore(rare),
+        "next": Next(n),
+        "rank": Rank(),
+    }
 
     in_order = Window.partitionBy("key").orderBy("at")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)

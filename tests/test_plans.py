@@ -38,7 +38,8 @@ def test_a_gate_scans_once_for_all_its_rules(spark, small_dir):
 
 
 def test_paid_lines_are_filtered_in_the_scan(spark, small_dir):
-    (pushed,) = re.findall("PushedFilters: .*", physical_plan(billing.receivables_aging(spark, small_dir)))
+    plan = physical_plan(billing.receivables_aging(spark, small_dir))
+    (pushed,) = re.findall("PushedFilters: .*", plan)
     assert "IsNull(paid_on)" in pushed
 
 
@@ -58,7 +59,8 @@ def test_a_lookup_in_an_aggregate_splits_the_partition_of_a_hot_key(spark, how):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = session.range(0, 100_000, numPartitions=8).selectExpr("id", "if(id % 9 = 0, id, 0) AS key")
+    key = F.expr("if(id % 9 = 0, id, 0)")
+    rows = session.range(0, 100_000, numPartitions=8).withColumn("key", key)
     joined = lookup(rows, rows.groupBy("key").agg(F.min("id").alias("first")), ["key"], how)
     few = joined.where("id + first = 1")
     few.collect()

@@ -52,7 +52,8 @@ def test_rule_counts_its_violations(rows, rule, violations, passed):
 def test_an_empty_table_breaks_only_the_rule_against_that(spark):
     report = check_rules(frame(spark, SCHEMA, []), [NotEmpty(), NoDuplicates("id")])
     assert_rows(
-        report, [("not_empty", None, 0, 1, False, False), ("no_duplicates", "id", 0, 0, True, False)]
+        report,
+        [("not_empty", None, 0, 1, False, False), ("no_duplicates", "id", 0, 0, True, False)],
     )
 
 

@@ -116,7 +116,7 @@ def test_a_correction_takes_back_what_the_older_version_added(spark, warehouse,
     assert figures.read().isEmpty()
 
 
-def test_a_late_treatment_unites_two_sessions_across_the_turn_of_a_month(spark, warehouse, tmp_path):
+def test_a_late_treatment_unites_sessions_of_two_months(spark, warehouse, tmp_path):
     times = [datetime(2025, 1, 31, 22) + timedelta(hours=hours) for hours in range(4)]
     given = {"patient_id": 1, "status": "completed", "charge": Decimal(5)}
     treatments = [given | {"treatment_id": n, "performed_at": at} for n, at in enumerate(times)]
@@ -151,7 +151,8 @@ def test_a_visit_is_unbilled_until_its_line_arrives(spark, warehouse, tmp_path):
 
 def test_faults_that_would_fail_a_gate_raise_an_alert(spark, warehouse, tmp_path, logged):
     inbox = Inbox(spark, tmp_path, "appointment_updates")
-    inbox.deliver(message(1, status="moved"), message(2, received_at=datetime(2025, 7, 1), doctor_id=None))
+    merely_invalid = message(2, received_at=datetime(2025, 7, 1), doctor_id=None)
+    inbox.deliver(message(1, status="moved"), merely_invalid)
     monitors.monitor_quality(inbox.stream, warehouse).catch_up()
     assert "1 hours hold rows that would fail a gate" in logged.text
 
@@ -160,7 +161,8 @@ def test_a_limited_memory_still_drops_repeats_and_keeps_late_reports(spark, ware
     inbox = Inbox(spark, tmp_path, "raw_appointments")
     job = monitors.monitor_waits(inbox.stream, warehouse, remember_for="1 day")
     first = message(1, wait_time_mins="10")
-    for delivery in ([first], [first, message(2, wait_time_mins="5", visit_date="2020-01-01 00:00:00")]):
+    late = message(2, wait_time_mins="5", visit_date="2020-01-01 00:00:00")
+    for delivery in ([first], [first, late]):
         inbox.deliver(*delivery)
         job.catch_up()
     periods = monitors.wait_periods_table(warehouse).read()

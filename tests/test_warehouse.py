@@ -45,7 +45,7 @@ def test_overwrites_replace_rows_and_schema_and_may_read_the_table(spark, wareho
 
 
 def test_a_write_that_breaks_off_leaves_the_table(spark, warehouse, table):
-    failing = spark.range(99).select(F.raise_error("disk full").cast("int").alias("id"), F.lit(1).alias("part"))
+    failing = spark.range(99).selectExpr("int(raise_error('disk full')) AS id", "1 AS part")
     with pytest.raises(SparkRuntimeException):
         table.overwrite(failing)
     assert_rows(table.read(), STORED)

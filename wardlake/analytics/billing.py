@@ -117,26 +117,29 @@ def outlying_bills(visits: DataFrame, factor: int = 4) -> DataFrame:
 
 
 def billing_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the bill lines by department and month, with subtotals and a grand total."""
+    """State what was billed, refunded and paid: per month, per department and in all."""
     return roll_up_billing(cleaned.bill_lines(spark, data_dir))
 
 
 def billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find unbilled visits, wrong amounts, and bills without a completed visit."""
+    """Check that every completed visit was billed to the cent, and nothing else was."""
     return reconcile(cleaned.visits(spark, data_dir), cleaned.bill_lines(spark, data_dir))
 
 
 def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Age the unpaid bill lines per payer at the reporting date."""
+    """Tell how much each payer owed on the `REPORTING_DATE`, and for how long."""
     return age_receivables(cleaned.bill_lines(spark, data_dir, only=is_open()))
 
 
 def insurer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute monthly visit revenue to the insurer that each patient had at the time."""
+    """Total monthly revenue by who insured the patient on the day of the visit.
+
+    The current register would credit old visits to an insurer that the patient joined later.
+    """
     versions = cleaned.patient_versions(spark, data_dir)
     return revenue_by_insurer(cleaned.visits(spark, data_dir), versions)
 
 
 def bill_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find visits billed far above what is usual, such as by a misplaced decimal point."""
+    """List the visits billed at over four times their department's median, as likely typos."""
     return outlying_bills(cleaned.visits(spark, data_dir))

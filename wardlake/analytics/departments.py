@@ -100,15 +100,18 @@ def revenue_anomalies(visits: DataFrame, weeks: int = 8, factor: int = 2) -> Dat
 
 
 def visit_load_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each department's load by weekend and time of day, for staffing."""
+    """Split each department's work into weekday and weekend shifts, as a basis for rotas."""
     return load_by_time(cleaned.visits(spark, data_dir))
 
 
 def attendance_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give no-show and cancellation rates for every mix of city, age group and gender."""
+    """Tell who cancels or stays away, by any mix of town, age group and gender."""
     return attendance_rates(cleaned.visits(spark, data_dir))
 
 
 def department_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a department earned far more or less than usual."""
+    """Compare each department's day with the same weekday of the eight weeks before.
+
+    A day without any revenue is listed too, since that often means a delivery was lost.
+    """
     return revenue_anomalies(cleaned.visits(spark, data_dir))

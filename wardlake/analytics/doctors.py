@@ -137,7 +137,10 @@ def clashing_visits(visits: DataFrame, slot: timedelta = timedelta(minutes=15))
 
 
 def doctor_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every registered doctor on visits, revenue, rating and admissions."""
+    """Give each doctor of the staff register a scorecard and a rank in their department.
+
+    Unlike the gold table, it also lists those who saw nobody.
+    """
     return score_doctors(
         cleaned.doctors(spark, data_dir),
         cleaned.visits(spark, data_dir),
@@ -146,30 +149,39 @@ def doctor_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_doctors_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the three highest-earning doctors per department and month, with their shares."""
+    """Name each department's top three earners, month by month.
+
+    Their share of the revenue shows how much a department depends on a few doctors.
+    """
     return top_earners(cleaned.visits(spark, data_dir))
 
 
 def doctor_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank and tier all doctors month by month, and show who moved up or down."""
+    """Build the monthly league table of doctors, with promotions and relegations between tiers."""
     return monthly_tiers(cleaned.visits(spark, data_dir))
 
 
 def doctor_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow every doctor's daily revenue."""
+    """Break the daily trend down by doctor, and add the revenue of the past week."""
     return daily_series(cleaned.visits(spark, data_dir))
 
 
 def doctor_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the silver table's stand-in rating shifts each doctor's mean."""
+    """Set each doctor's mean rating as given against the one that the gold table shows.
+
+    Silver fills in missing ratings, which pulls rarely rated doctors towards the stand-in.
+    """
     return rating_shift(cleaned.unfilled_visits(spark, data_dir), APPOINTMENT_RULES.fill["rating"])
 
 
 def wait_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact median and tail waiting times per doctor."""
+    """Tell how long each doctor's patients wait: typically, on a bad day and at worst."""
     return waiting_times(cleaned.visits(spark, data_dir))
 
 
 def doctor_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find visits that begin less than 15 minutes from others of the same doctor."""
+    """List the visits that begin less than 15 minutes from another of the same doctor.
+
+    Cancelled bookings free their slot and do not count.
+    """
     return clashing_visits(cleaned.visits(spark, data_dir))

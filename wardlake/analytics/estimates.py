@@ -118,7 +118,7 @@ def frequent_ids(df: DataFrame, columns: Sequence[str], share: float = 0.002) ->
 
 
 def approx_total_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct patients per department and month, per department and overall."""
+    """Sketch how many different patients came, per month, per department and in all."""
     return estimate_patients(cleaned.visits(spark, data_dir))
 
 
@@ -132,11 +132,14 @@ def approx_active_patients(
 
 
 def approx_bill_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper quantiles of bill amounts per department."""
+    """Sketch each department's typical and highest bill amounts, apart for visits and stays."""
     return estimate_quantiles(cleaned.bill_lines(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot shared accounts and placeholder ids by their outsized share of the raw feed."""
+    """Sketch which doctor and patient ids are too frequent to be one person.
+
+    Such ids distort figures per doctor or patient, and are the hot keys of every join.
+    """
     raw = read_dataset(spark, data_dir, "raw_appointments")
     return frequent_ids(raw, ["doctor_id", "patient_id"])

@@ -111,11 +111,13 @@ def _signatures(people: DataFrame) -> DataFrame:
         )
 
     residents = people.where(in_full & F.isnotnull("town"))
+    either_order = [F.least(*shortened), F.greatest(*shortened)]
+    initial = F.substring(given, 1, 1)
     return stack(
         [
-            sign(variants, "similar_name", [born, F.least(*shortened), F.greatest(*shortened)], born),
-            sign(dated, "initial", [born, F.substring(given, 1, 1), family], F.when(in_full, given)),
-            sign(residents, "name_and_town", [name, "town"], born),
+            sign(variants, "similar_name", [born, *either_order], identity=born),
+            sign(dated, "initial", [born, initial, family], identity=F.when(in_full, given)),
+            sign(residents, "name_and_town", [name, "town"], identity=born),
         ]
     )
 
@@ -188,10 +190,16 @@ def unlinked_matches(register: DataFrame) -> DataFrame:
 
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unite patient ids through chains of shared emails and insurance numbers."""
+    """Map every patient id to a person, so that someone registered twice is counted once.
+
+    A shared email or insurance number joins two ids, also by way of others.
+    """
     return identity_clusters(read_dataset(spark, data_dir, "patients"))
 
 
 def fuzzy_patient_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ids of one person that share no identifier, from names, birth dates and towns."""
+    """Suggest the double registrations that emails and insurance numbers cannot reveal.
+
+    Columns: patient_id, match_id, evidence, score, person_id.
+    """
     return unlinked_matches(read_dataset(spark, data_dir, "patients"))

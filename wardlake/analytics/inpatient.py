@@ -155,7 +155,9 @@ def trace_transfers(stays: DataFrame) -> DataFrame:
     """For each stay, the admission that began its chain of transfers, unless that is a loop."""
     links = materialize(
         stays.select(
-            F.col("admission_id").alias("node"), F.col("transfer_from").alias("parent"), "admitted_at"
+            F.col("admission_id").alias("node"),
+            F.col("transfer_from").alias("parent"),
+            "admitted_at",
         )
     )
     origins = links.select(F.col("node").alias("root"), "admitted_at")
@@ -169,17 +171,20 @@ def trace_transfers(stays: DataFrame) -> DataFrame:
 
 
 def admissions_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count admissions per department, with each department's share."""
+    """Tell how the inpatient stays are spread over the departments."""
     return count_admissions(cleaned.stays(spark, data_dir))
 
 
 def readmissions_30d(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark the finished stays after which the patient was admitted again within 30 days."""
+    """Look from each discharge to the patient's next admission, and flag it within 30 days.
+
+    A quick return hints at a discharge that came too early. Transfers are no returns.
+    """
     return mark_readmissions(cleaned.stays(spark, data_dir))
 
 
 def stay_length_and_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give length of stay, treatments and billed amount per diagnosis."""
+    """Compare diagnoses by how long their stays last and what a day of them is billed."""
     return cost_by_diagnosis(
         cleaned.stays(spark, data_dir),
         cleaned.bill_lines(spark, data_dir, only=F.isnotnull("admission_id")),
@@ -188,15 +193,18 @@ def stay_length_and_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_bed_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count occupied beds per department at every midnight."""
+    """Give each department's midnight head count for every day, to plan its beds by."""
     return bed_census(cleaned.stays(spark, data_dir))
 
 
 def visit_before_admission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each admission to the patient's last completed visit in the two weeks before."""
+    """Look back two weeks from each admission for the outpatient visits that led up to it."""
     return preceding_visits(cleaned.stays(spark, data_dir), cleaned.visits(spark, data_dir))
 
 
 def transfer_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every stay back through its transfers to the admission that began the spell."""
+    """Name the admission with which each stay's run of transfers began, and how long it is.
+
+    Lets a patient who was moved between wards be counted as one case.
+    """
     return trace_transfers(cleaned.stays(spark, data_dir))

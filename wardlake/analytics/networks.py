@@ -47,10 +47,16 @@ def referral_scores(visits: DataFrame, iterations: int = 20, damping: float = 0.
 
 
 def supervisor_team_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll doctors' visits and revenue up the supervision hierarchy, at any depth."""
+    """Credit each doctor with the visits and revenue of everyone who reports to them.
+
+    Indirect reports count however far down they are, and once each even if supervision is circular.
+    """
     return team_totals(cleaned.doctors(spark, data_dir), cleaned.visits(spark, data_dir))
 
 
 def doctor_referral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the doctors most central in the flow of patients from one doctor to the next."""
+    """Score doctors by how often patients come to them from other sought-after doctors.
+
+    No referrals are recorded, so a patient's next visit to a different doctor stands for one.
+    """
     return referral_scores(cleaned.visits(spark, data_dir))

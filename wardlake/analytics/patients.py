@@ -125,7 +125,7 @@ def cohort_retention(visits: DataFrame) -> DataFrame:
 
 
 def total_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count patients exactly: registered, seen in a visit, admitted, and never served."""
+    """Count the patient ids in the register, in visits and in stays, and how they overlap."""
     return count_patients(
         read_dataset(spark, data_dir, "patients"),
         cleaned.visits(spark, data_dir),
@@ -134,7 +134,10 @@ def total_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw one profile per registered patient from all six datasets."""
+    """Put all that the datasets know of each registered patient into one row.
+
+    The main doctor is the one seen most often.
+    """
     return profile_patients(
         cleaned.patients(spark, data_dir),
         cleaned.doctors(spark, data_dir),
@@ -146,10 +149,13 @@ def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each patient's completed visits into episodes more than 30 days apart."""
+    """Cut each patient's visits into courses of care wherever they pause for over 30 days.
+
+    Shows what a whole course takes in visits, doctors and money.
+    """
     return episodes_of_care(cleaned.visits(spark, data_dir))
 
 
 def patient_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow monthly cohorts of new patients and show how many return."""
+    """Measure what share of each month's new patients is seen again in the months after."""
     return cohort_retention(cleaned.visits(spark, data_dir))

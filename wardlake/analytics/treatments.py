@@ -62,10 +62,10 @@ def frequent_bundles(
 
 
 def treatment_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each treatment's monthly volume and revenue."""
+    """Tell for each treatment and month how often it was given and whether its revenue grew."""
     return monthly_treatments(cleaned.treatments(spark, data_dir))
 
 
 def treatment_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sets of treatments, of any size, that are often given together in one stay."""
+    """List the combinations of treatments that recur in stays, as candidates for packages."""
     return frequent_bundles(cleaned.treatments(spark, data_dir, only=F.isnotnull("admission_id")))

@@ -49,10 +49,9 @@ def arrival_lags(raw: DataFrame) -> DataFrame:
     """Per load day, its messages by the number of days since the visit that they report."""
     load_date = F.col("received_at").cast("date")
     visit_day = read_timestamp(F.col("visit_date")).cast("date")
+    days_late = F.datediff(load_date, visit_day)
     per_lag = (
-        raw.select(
-            "ingest_seq", load_date.alias("load_date"), F.datediff(load_date, visit_day).alias("lag")
-        )
+        raw.select("ingest_seq", load_date.alias("load_date"), days_late.alias("lag"))
         .distinct()
         .groupBy("load_date", "lag")
         .count()
@@ -73,15 +72,24 @@ def arrival_lags(raw: DataFrame) -> DataFrame:
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove whole-row duplicates from the feed, including content that was sent anew."""
+    """Reduce the feed to its different contents and count the copies of each.
+
+    A message that was sent anew under another number counts as a copy.
+    """
     return distinct_contents(read_dataset(spark, data_dir, "raw_appointments"))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the appointments delivered more than once, telling repeats from conflicts."""
+    """Count the rows, messages and contents of every appointment that came more than once.
+
+    One content means harmless repeats; several mean that the appointment was corrected.
+    """
     return repeated_keys(read_dataset(spark, data_dir, "raw_appointments"), "appointment_id")
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late messages arrive, to see how far back the gold tables need refreshing."""
+    """Sort each day's messages by how long ago their visit took place.
+
+    The greatest lag tells how many days of gold figures a load can still change.
+    """
     return arrival_lags(read_dataset(spark, data_dir, "raw_appointments"))

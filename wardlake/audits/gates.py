@@ -53,14 +53,20 @@ def silver_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze gate's verdict on the main feed and on each later batch."""
+    """Judge the main feed and each later batch, on its own, by the bronze rules.
+
+    Tells which deliveries a run would refuse, without loading any of them.
+    """
     batches = _later_deliveries(spark, data_dir)
     later = check_rules(batches, APPOINTMENT_FEED.bronze_gate.rules, ["delivery"])
     return _by_delivery(bronze_gate_report(spark, data_dir), later)
 
 
 def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver gate's verdict on the main feed and on each later batch, cleaned alone."""
+    """Clean the main feed and each later batch on its own, and judge it by the silver rules.
+
+    A delivery of which nothing is left is still listed, and fails for being empty.
+    """
     batches = _later_deliveries(spark, data_dir)
     later = check_rules(
         clean(batches, APPOINTMENT_FEED.rules, within=["delivery"]),
@@ -72,7 +78,10 @@ def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check all six datasets as they arrive, before any cleaning, in one scan each."""
+    """Hold each raw dataset against its `ARRIVAL_RULES`, in one scan.
+
+    Nothing is cleaned first, so the counts show the state in which the sources deliver.
+    """
 
     def report(dataset: str) -> DataFrame:
         rules = (NotEmpty(), NoDuplicates(DATASET_RULES[dataset].key), *ARRIVAL_RULES[dataset])

@@ -65,5 +65,8 @@ def count_orphans(
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the links between the six datasets as delivered."""
+    """Count the patient, doctor, appointment and admission ids that are unknown at home.
+
+    Such rows drop out of every inner join without a trace.
+    """
     return count_orphans({name: read_dataset(spark, data_dir, name) for name in DATASET_RULES})

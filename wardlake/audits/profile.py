@@ -10,7 +10,7 @@ from wardlake.functions.parsing import READERS
 from wardlake.functions.text import is_blank
 from wardlake.operators.joins import stack
 from wardlake.plans.specs import APPOINTMENT_RULES
-from wardlake.sources.datasets import from_records, read_dataset
+from wardlake.sources.datasets import read_dataset
 
 
 def profile_text(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -21,9 +21,10 @@ def profile_text(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     names = [name for name, data_type in df.dtypes if data_type == "string"]
     column, value, rows = F.col("column_name"), F.col("value"), F.col("count")
     counted = df.unpivot([], names, "column_name", "value").groupBy(column, value).count()
-    listed = from_records(df.sparkSession, [{"column_name": n} for n in names], "column_name string")
+    # Gives the columns of an empty table their rows.
+    listed = df.sparkSession.range(1).select(F.explode(F.lit(names)).alias("column_name"))
     unreadable = F.coalesce(
-        *[F.when(column == name, READERS[target](value).isNull()) for name, target in types.items()],
+        *[F.when(column == name, READERS[kind](value).isNull()) for name, kind in types.items()],
         F.lit(False),
     )
     lost_rows = sum_or_zero(F.when(value.isNotNull() & unreadable, rows))

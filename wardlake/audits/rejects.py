@@ -87,5 +87,8 @@ def rejected_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per load month where appointment rows leave between bronze and gold."""
+    """Account for each month's messages as invalid, superseded or kept.
+
+    Explains why silver and gold hold fewer rows than bronze.
+    """
     return trace_layers(read_dataset(spark, data_dir, "raw_appointments"))

@@ -55,5 +55,5 @@ def summarize_runs(run_log: DataFrame) -> DataFrame:
 
 
 def run_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the run log per site."""
+    """Tell from the run log which sites fail often, run long or lose many rows."""
     return summarize_runs(read_dataset(spark, data_dir, "run_logs"))

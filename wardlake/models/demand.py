@@ -54,7 +54,8 @@ def _expected_visits(history: DataFrame, start: date, days: int) -> DataFrame:
 
     weekday, year_total = F.weekday("event_date"), F.col("past_year")
     network_share = F.get(F.lit([visits / past_year for visits in by_weekday]), weekday)
-    share = (F.get("by_weekday", weekday) + PRIOR_VISITS * network_share) / (year_total + PRIOR_VISITS)
+    steadied = F.get("by_weekday", weekday) + PRIOR_VISITS * network_share
+    share = steadied / (year_total + PRIOR_VISITS)
     horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))
     return (
         history.groupBy("department")
@@ -98,5 +99,5 @@ def forecast_demand(visits: DataFrame, start: date = FORECAST_STARTS, days: int
 
 
 def department_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each department's daily number of completed visits four weeks ahead."""
+    """Tell each department how many visits to expect on the 28 days from `FORECAST_STARTS`."""
     return forecast_demand(cleaned.visits(spark, data_dir))

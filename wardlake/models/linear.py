@@ -53,7 +53,9 @@ def fit_and_score(
     cells = examples.rows.groupBy(*features).agg(
         F.count("target").alias("weight"), F.avg("target").alias("target")
     )
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features")
+    hasher = FeatureHasher(
+        numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features"
+    )
     hashed = hasher.transform(materialize(cells))
     learner = (LogisticRegression if logistic else LinearRegression)(
         labelCol="target",

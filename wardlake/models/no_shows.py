@@ -63,5 +63,5 @@ def predict_no_shows(visits: DataFrame, training_ends: date = TRAINING_ENDS) ->
 
 
 def no_show_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from past visits how likely each later appointment is to end as a no-show."""
+    """Rate each booking from `TRAINING_ENDS` on by its risk of a no-show, to aim reminders."""
     return predict_no_shows(cleaned.visits(spark, data_dir))

@@ -62,5 +62,5 @@ def predict_ratings(unfilled_visits: DataFrame, training_ends: date = TRAINING_E
 
 
 def rating_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate visit ratings with a learned model, as a better fill than a constant."""
+    """Predict every completed visit's rating, so that gaps need not be filled with a constant."""
     return predict_ratings(cleaned.unfilled_visits(spark, data_dir))

@@ -63,5 +63,5 @@ def segment_patients(visits: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group patients into five segments by their visits, bills and no-shows."""
+    """Sort patients into five kinds by their use of the clinics, to address each in its way."""
     return segment_patients(cleaned.visits(spark, data_dir))

@@ -51,8 +51,9 @@ def predict_stay_lengths(
         fallback=math.log(USUAL_DAYS + OFFSET_DAYS),
     )
     predicted = F.greatest(F.exp("score") - OFFSET_DAYS, F.lit(0.0)).alias("predicted_days")
+    admitted_since = scored.where(F.col("admitted_at") >= border)
     later = snapshot(
-        scored.where(F.col("admitted_at") >= border).select("admission_id", "actual_days", predicted),
+        admitted_since.select("admission_id", "actual_days", predicted),
         stays=F.count("actual_days"),
         error=F.round(F.avg(F.abs(F.col("predicted_days") - F.col("actual_days"))), 3),
     )
@@ -61,6 +62,6 @@ def predict_stay_lengths(
 
 
 def stay_length_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict at admission how long a stay will last, for bed planning."""
+    """Estimate on the day of admission how long a bed will be taken."""
     versions = cleaned.patient_versions(spark, data_dir)
     return predict_stay_lengths(cleaned.stays(spark, data_dir), versions)

@@ -97,7 +97,8 @@ class MedallionRun:
 
         def gold_step(name: str) -> None:
             table = gold_table(warehouse, spec, name)
-            self._step("gold", name, table, partial(store_gold, name, silver.read(), spec, warehouse))
+            build = partial(store_gold, name, silver.read(), spec, warehouse)
+            self._step("gold", name, table, build)
 
         self._resuming = self._step("bronze", "bronze", bronze, build_bronze).reused
         self._resuming = self._step("silver", "silver", silver, build_silver).reused
@@ -133,7 +134,9 @@ def run_deliveries(
     for run_no, delivery in enumerate(deliveries, start=1):
         run = MedallionRun(warehouse, spec)
         run.attempt(delivery)
-        published = daily.read().agg(sum_or_zero("daily_records")).first()[0] if daily.exists() else 0
+        published = 0
+        if daily.exists():
+            (published,) = daily.read().agg(sum_or_zero("daily_records")).first()
         outcomes.append(
             run.log.stored_summary().select(
                 F.lit(run_no).alias("run_no"),

@@ -116,6 +116,6 @@ def gold_after_batches(
     warehouse = warehouse or Warehouse.temporary(spark)
     gated_batch_publish(spark, data_dir, warehouse)
     silver = silver_table(warehouse, APPOINTMENT_FEED).read()
-    builds = [partial(store_gold, name, silver, APPOINTMENT_FEED, warehouse) for name in GOLD_TABLES]
-    run_together(spark, *builds)
+    rebuild = partial(store_gold, silver=silver, spec=APPOINTMENT_FEED, warehouse=warehouse)
+    run_together(spark, *[partial(rebuild, name) for name in GOLD_TABLES])
     return gold_table(warehouse, APPOINTMENT_FEED, "entity_kpis").read()

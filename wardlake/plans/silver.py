@@ -99,7 +99,7 @@ def silver_visits(
 def clean_patients(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Build the table of current patients from the versions in the register."""
+    """Store the patient register as it stands now: the latest version of each id, cleaned."""
     patients = current_patients(read_dataset(spark, data_dir, "patients"))
     return (warehouse or Warehouse.temporary(spark)).publish("silver", "current_patients", patients)
 
@@ -107,7 +107,10 @@ def clean_patients(
 def appointment_history(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Keep each appointment's successive valid states, with the period in which they held."""
+    """Store every state that an appointment went through, and from when to when it held.
+
+    Silver has only the last one; this table tells what was known on an earlier day.
+    """
     rules = APPOINTMENT_RULES
     messages = valid_rows(read_dataset(spark, data_dir, "raw_appointments"), rules)
     history = state_history(

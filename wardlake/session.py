@@ -35,7 +35,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """Have Spark list many files in a few tasks, and not in one task for each."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
+    tasks = shuffle_partitions(spark)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
 
 
 @contextmanager
