@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlake.parallel import run_together
 from wardlake.scratch import CHECKPOINT_SETTING, shared_root, snapshot
-from wardlake.session import preferring
+from wardlake.session import overriding, preferring
 
 
 def folder_of(stored):
@@ -52,3 +52,11 @@ def test_preferred_settings_yield_to_the_session_and_do_not_last(spark):
         assert session.conf.get("chosen") == "by the session"
         assert session.conf.get("open") == "by the job"
     assert session.conf.get("open", None) is None
+
+
+def test_overridden_settings_come_back_even_after_a_failure(spark):
+    session = spark.newSession()
+    session.conf.set("chosen", "by the session")
+    with pytest.raises(KeyError, match="by the job"), overriding(session, {"chosen": "by the job"}):
+        raise KeyError(session.conf.get("chosen"))
+    assert session.conf.get("chosen") == "by the session"

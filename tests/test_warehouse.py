@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.frames import frame
-from wardlake.operators.merge import append_unseen, plan_replace, plan_upsert
+from wardlake.operators.merge import append_unseen, plan_upsert, replace_keys
 
 SCHEMA = "id int, version int, part int"
 STORED = [(1, 1, 10), (2, 1, 20), (3, 1, 30), (4, 1, 30)]
@@ -117,7 +117,7 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse
 
 def test_replacing_swaps_all_rows_of_a_key_and_deletes_obsolete_ones(spark, table):
     rows = frame(spark, SCHEMA, [(3, 5, 30), (3, 6, 30)])
-    plan_replace(table, rows, ["id"], obsolete=frame(spark, SCHEMA, STORED[:1])).commit()
+    replace_keys(table, rows, ["id"], obsolete=frame(spark, SCHEMA, STORED[:1]))
     assert_rows(table.read(), [(2, 1, 20), (3, 5, 30), (3, 6, 30), (4, 1, 30)])
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions import labels
 from wardlake.functions.parsing import convert
+from wardlake.functions.planning import computed_once
 from wardlake.functions.text import lower_label, title_label, upper_label
 from wardlake.operators.dedup import latest_per_key, one_per_key
 from wardlake.operators.lineage import LINEAGE_COLUMNS
@@ -146,7 +147,11 @@ def add_age_group(df: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def valid_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """Every valid version, typed."""
-    return drop_invalid(convert_types(raw, rules), rules)
+    typed = convert_types(raw, rules)
+    for name in _present(raw, rules.positive):
+        if name in rules.types:
+            typed = typed.withColumn(name, computed_once(F.col(name)))
+    return drop_invalid(typed, rules)
 
 
 def invalid_rows(

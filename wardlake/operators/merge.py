@@ -84,18 +84,29 @@ def plan_upsert(table: Table, updates: DataFrame, key: str, version: Sequence[st
     return _plan(table, [key], changes)
 
 
-def plan_replace(
+def upsert(table: Table, updates: DataFrame, key: str, version: Sequence[str]) -> None:
+    """Plan and commit an upsert. The first rows of a table need no plan."""
+    if table.exists():
+        plan_upsert(table, updates, key, version).commit()
+    else:
+        table.overwrite(updates)
+
+
+def replace_keys(
     table: Table, rows: DataFrame, keys: Sequence[str], obsolete: DataFrame | None = None
-) -> Merge:
+) -> None:
     """Let `rows` take the place of all stored rows with their keys, and delete `obsolete` ones.
 
-    A key must always belong to the same partition.
+    A key must always belong to the same partition. `rows` is computed only once.
     """
+    if not table.exists():
+        table.overwrite(rows)
+        return
     changes = [rows.withColumn(CHANGE_TYPE, F.lit("replaced"))]
     if obsolete is not None:
         deleted = F.lit("deleted").alias(CHANGE_TYPE)
         changes.append(obsolete.select(*keys, table.partition, deleted))
-    return _plan(table, keys, stack(changes))
+    _plan(table, keys, stack(changes)).commit()
 
 
 def append_unseen(table: Table, rows: DataFrame, key: str) -> int:

@@ -13,7 +13,7 @@ from wardlake.functions.dates import month_start, year_month
 from wardlake.functions.money import decimals_to_double
 from wardlake.operators.cleaning import convert_types, standardize_labels
 from wardlake.operators.joins import join_following, lookup, stack
-from wardlake.operators.merge import append_unseen, plan_replace
+from wardlake.operators.merge import append_unseen, replace_keys
 from wardlake.parallel import run_together
 from wardlake.plans.cleaned import completed
 from wardlake.plans.specs import APPOINTMENT_RULES
@@ -68,7 +68,7 @@ def match_bills(messages: DataFrame, bill_lines: DataFrame, warehouse: Warehouse
             affected.distinct(), lines, "appointment_id", "visit_date", "billed_at", BILLING_PERIOD
         )
         rows = matched.withColumn(MONTH, year_month("visit_date"))
-        plan_replace(matches, rows, ["ingest_seq"]).commit()
+        replace_keys(matches, rows, ["ingest_seq"])
 
     typed = standardize_labels(convert_types(messages, APPOINTMENT_RULES), APPOINTMENT_RULES)
     both = stack(
@@ -83,10 +83,11 @@ def match_bills(messages: DataFrame, bill_lines: DataFrame, warehouse: Warehouse
 def stream_visit_billing_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay visits and bill lines together, and surface the visits not billed in seven days."""
     warehouse = Warehouse.temporary(spark)
+    message_columns = [*MESSAGE_COLUMNS, "status"]
     feed, billing = run_together(
         spark,
-        lambda: Backlog.of_dataset(spark, data_dir, "raw_appointments"),
-        lambda: Backlog.of_dataset(spark, data_dir, "billing"),
+        lambda: Backlog.of_dataset(spark, data_dir, "raw_appointments", message_columns),
+        lambda: Backlog.of_dataset(spark, data_dir, "billing", LINE_COLUMNS),
     )
     replay(match_bills(feed.stream(), billing.stream(), warehouse), feed, billing)
     return decimals_to_double(match_table(warehouse).read()).select(

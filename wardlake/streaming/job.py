@@ -1,12 +1,12 @@
 """A stream, what to do with each of its micro-batches, and where its progress is kept."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.session import listing_settings, preferring
+from wardlake.session import listing_settings, overriding, preferring
 from wardlake.sources.datasets import from_records
 
 # State goes to RocksDB, where it can outgrow the heap, and each micro-batch saves only its changes.
@@ -20,15 +20,20 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Spark hands a micro-batch over again after a failure, so `apply` must be repeatable."""
+    """Spark hands a micro-batch over again after a failure, so `apply` must be repeatable.
+
+    `settings` hold for this query in place of the session's.
+    """
 
     stream: DataFrame
     apply: Callable[[DataFrame, int], object]
     checkpoint: str
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume with a trigger such as `processingTime="1 minute"`."""
-        with preferring(self.stream.sparkSession, STATE_SETTINGS):
+        spark = self.stream.sparkSession
+        with preferring(spark, STATE_SETTINGS), overriding(spark, self.settings):
             return (
                 self.stream.writeStream.outputMode("update")
                 .foreachBatch(self.apply)

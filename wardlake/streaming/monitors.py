@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from wardlake.functions.dates import year_month
 from wardlake.functions.text import lower_label, title_label
 from wardlake.operators.cleaning import convert_types
-from wardlake.operators.merge import plan_replace
+from wardlake.operators.merge import replace_keys
 from wardlake.operators.quality import NoNulls, Positive, ValidValues
 from wardlake.plans.specs import APPOINTMENT_RULES, KNOWN_STATUSES
+from wardlake.scratch import snapshot
 from wardlake.sources.warehouse import MONTH, Table, Warehouse
 from wardlake.streaming.job import StreamJob
 from wardlake.streaming.replay import replay_dataset
@@ -27,6 +28,9 @@ MONITORED_RULES = {
     "bad_amounts": Positive("bill_amount", missing_fails=True),
     "bad_statuses": ValidValues("status", KNOWN_STATUSES),
 }
+# Every task counts its own rows first, so a few state stores do for one row per hour.
+HOURLY_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
+REPORT_COLUMNS = ["ingest_seq", "department", "visit_date", "wait_time_mins"]
 
 
 def hourly_quality_table(warehouse: Warehouse) -> Table:
@@ -57,12 +61,13 @@ def monitor_quality(messages: DataFrame, warehouse: Warehouse) -> StreamJob:
     table = hourly_quality_table(warehouse)
 
     def store(changed: DataFrame, number: int) -> None:
-        merge = plan_replace(table, changed, ["hour_start"])
-        if alerts := merge.changes.where("alert").count():
+        stored = snapshot(changed, alerts=F.count_if("alert"))
+        if alerts := stored.metrics["alerts"]:
             log.warning("Delivery %d: %d hours hold rows that would fail a gate", number, alerts)
-        merge.commit()
+        replace_keys(table, stored.rows, ["hour_start"])
+        stored.discard()
 
-    return StreamJob(hours, store, warehouse.checkpoint("hourly_quality"))
+    return StreamJob(hours, store, warehouse.checkpoint("hourly_quality"), HOURLY_SETTINGS)
 
 
 def monitor_waits(
@@ -77,7 +82,7 @@ def monitor_waits(
     reports = (
         convert_types(messages, APPOINTMENT_RULES)
         .where(F.isnotnull("visit_date") & (F.col("wait_time_mins") >= 0))
-        .select("ingest_seq", "department", "visit_date", "wait_time_mins")
+        .select(*REPORT_COLUMNS)
     )
     if remember_for is None:
         once = reports.dropDuplicates(["ingest_seq"])
@@ -107,7 +112,7 @@ def monitor_waits(
     table = wait_periods_table(warehouse)
     return StreamJob(
         periods,
-        lambda changed, _: plan_replace(table, changed, ["period_start", "department"]).commit(),
+        lambda changed, _: replace_keys(table, changed, ["period_start", "department"]),
         warehouse.checkpoint("wait_periods"),
     )
 
@@ -120,5 +125,5 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_wait_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the appointment feed and track waiting times over sliding 24-hour periods."""
-    warehouse = replay_dataset(spark, data_dir, "raw_appointments", monitor_waits)
+    warehouse = replay_dataset(spark, data_dir, "raw_appointments", monitor_waits, REPORT_COLUMNS)
     return wait_periods_table(warehouse).read().drop(MONTH)

@@ -1,6 +1,6 @@
 """Backfill a streaming job from a stored dataset, handed over in deliveries as it once arrived."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +49,12 @@ class Backlog:
         write(rows.withColumn("delivery", delivery), self._waiting.path, ["delivery"])
 
     @classmethod
-    def of_dataset(cls, spark: SparkSession, data_dir: str, name: str) -> "Backlog":
-        """The backlog of one of the raw datasets in `ARRIVAL_ORDER`."""
-        return cls(read_dataset(spark, data_dir, name), F.col(ARRIVAL_ORDER[name]))
+    def of_dataset(
+        cls, spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)
+    ) -> "Backlog":
+        """The backlog of a dataset in `ARRIVAL_ORDER`, or of the `columns` that a job reads."""
+        rows = read_dataset(spark, data_dir, name).select(*columns)
+        return cls(rows, F.col(ARRIVAL_ORDER[name]))
 
     def stream(self) -> DataFrame:
         """The Parquet files in the inbox as a stream with the dataset's schema."""
@@ -82,8 +85,10 @@ def replay_dataset(
     data_dir: str,
     name: str,
     make_job: Callable[[DataFrame, Warehouse], StreamJob],
+    columns: Sequence[str] = ("*",),
 ) -> Warehouse:
     """Replay a raw dataset through a job, and return the temporary warehouse that it filled."""
-    warehouse, backlog = Warehouse.temporary(spark), Backlog.of_dataset(spark, data_dir, name)
+    warehouse = Warehouse.temporary(spark)
+    backlog = Backlog.of_dataset(spark, data_dir, name, columns)
     replay(make_job(backlog.stream(), warehouse), backlog)
     return warehouse

@@ -9,7 +9,7 @@ from wardlake.functions.dates import year_month
 from wardlake.functions.money import decimals_to_double, sum_or_zero
 from wardlake.operators.cleaning import standardize_labels
 from wardlake.operators.joins import lookup, stack
-from wardlake.operators.merge import append_unseen, plan_replace
+from wardlake.operators.merge import append_unseen, replace_keys
 from wardlake.operators.sessions import number_sessions
 from wardlake.parallel import run_together
 from wardlake.plans.cleaned import completed
@@ -20,6 +20,7 @@ from wardlake.streaming.job import StreamJob
 from wardlake.streaming.replay import replay_dataset
 
 SESSION_GAP = timedelta(hours=1)
+TREATMENT_COLUMNS = ["treatment_id", "patient_id", "performed_at", "charge"]
 
 
 def session_table(warehouse: Warehouse) -> Table:
@@ -99,18 +100,16 @@ def maintain_sessions(treatments: DataFrame, warehouse: Warehouse) -> StreamJob:
             F.col("performed_at").between(F.col("first_at"), F.col("last_at"))
         )
         formed = form_sessions(inside).withColumn(MONTH, year_month("last_at"))
-        plan_replace(sessions, formed, ["patient_id", "last_at"], obsolete).commit()
+        replace_keys(sessions, formed, ["patient_id", "last_at"], obsolete)
         stretches.discard()
 
     given = completed(standardize_labels(treatments, TREATMENT_RULES), "patient_id", "performed_at")
-    return StreamJob(
-        given.select("treatment_id", "patient_id", "performed_at", "charge"),
-        update_sessions,
-        warehouse.checkpoint("treatment_sessions"),
-    )
+    checkpoint = warehouse.checkpoint("treatment_sessions")
+    return StreamJob(given.select(*TREATMENT_COLUMNS), update_sessions, checkpoint)
 
 
 def stream_treatment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the treatments and group each patient's into sessions more than an hour apart."""
-    warehouse = replay_dataset(spark, data_dir, "treatments", maintain_sessions)
+    columns = [*TREATMENT_COLUMNS, "status"]
+    warehouse = replay_dataset(spark, data_dir, "treatments", maintain_sessions, columns)
     return decimals_to_double(session_table(warehouse).read().drop(MONTH))

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.money import decimals_to_double, rounded_mean, rounded_sum
 from wardlake.operators.cleaning import count_invalid
-from wardlake.operators.merge import plan_upsert
+from wardlake.operators.merge import plan_upsert, upsert
 from wardlake.parallel import run_together
 from wardlake.plans.gold import counted_rows
-from wardlake.plans.incremental import plan_silver_merge
 from wardlake.plans.silver import silver_rows, silver_table
 from wardlake.plans.specs import APPOINTMENT_FEED, FeedSpec
 from wardlake.sources.warehouse import MONTH, Table, Warehouse
@@ -43,11 +42,12 @@ def maintain_silver(
     messages: DataFrame, warehouse: Warehouse, spec: FeedSpec = APPOINTMENT_FEED
 ) -> StreamJob:
     """Merge each micro-batch into silver and log its invalid rows."""
+    silver, key, version = silver_table(warehouse, spec), spec.rules.key, spec.rules.version_order
 
     def merge_batch(batch: DataFrame, number: int) -> None:
         _, (rows, invalid) = run_together(
             warehouse.spark,
-            lambda: plan_silver_merge(batch, spec, warehouse).commit(),
+            lambda: upsert(silver, silver_rows(batch, spec), key, version),
             count_invalid(batch, spec.rules).first,
         )
         log.info("Delivery %d: %d of %d rows are invalid", number, invalid, rows)
@@ -96,5 +96,7 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_department_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the appointment feed into the live table of daily department revenue."""
-    warehouse = replay_dataset(spark, data_dir, "raw_appointments", maintain_category_days)
+    identity = ["appointment_id", "doctor_id", "received_at", "ingest_seq"]
+    columns = [*identity, "department", "status", "bill_amount", "visit_date"]
+    warehouse = replay_dataset(spark, data_dir, "raw_appointments", maintain_category_days, columns)
     return category_days_table(warehouse, APPOINTMENT_FEED).read().drop(MONTH)
