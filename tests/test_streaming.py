@@ -157,16 +157,16 @@ def test_faults_that_would_fail_a_gate_raise_an_alert(spark, warehouse, tmp_path
     assert "1 hours hold rows that would fail a gate" in logged.text
 
 
-def test_a_limited_memory_still_drops_repeats_and_keeps_late_reports(spark, warehouse, tmp_path):
+def test_a_period_counts_the_reports_of_two_months_once_each(spark, warehouse, tmp_path):
     inbox = Inbox(spark, tmp_path, "raw_appointments")
-    job = monitors.monitor_waits(inbox.stream, warehouse, remember_for="1 day")
-    first = message(1, wait_time_mins="10")
-    late = message(2, wait_time_mins="5", visit_date="2020-01-01 00:00:00")
-    for delivery in ([first], [first, late]):
+    job = monitors.monitor_waits(inbox.stream, warehouse)
+    february = message(1, wait_time_mins="10", visit_date="2025-02-01 17:59:59")
+    january = message(2, wait_time_mins="5", visit_date="2025-01-31 18:00:00")
+    for delivery in ([february, february], [january], [february]):
         inbox.deliver(*delivery)
         job.catch_up()
     periods = monitors.wait_periods_table(warehouse).read()
-    assert_rows(periods.select("reports", "max_wait"), [(1, 10), (1, 5)] * 4)
+    assert_rows(periods.select("reports", "avg_wait"), [(1, 10.0), (1, 5.0)] * 3 + [(2, 7.5)])
 
 
 def test_no_export_is_loaded_twice_after_a_crash(warehouse, tmp_path):

@@ -69,9 +69,17 @@ def _conversions(df: DataFrame, rules: CleaningRules) -> dict[str, Column]:
     }
 
 
-def convert_types(df: DataFrame, rules: CleaningRules) -> DataFrame:
-    """Give columns their target types. An unreadable value becomes null and stops nothing."""
-    return df.withColumns(_conversions(df, rules))
+def convert_types(df: DataFrame, rules: CleaningRules, filtered: Sequence[str] = ()) -> DataFrame:
+    """Give columns their target types. An unreadable value becomes null and stops nothing.
+
+    Naming the columns that are `filtered` on next keeps Spark from parsing them twice.
+    """
+    conversions = _conversions(df, rules)
+    typed = df.withColumns(conversions)
+    for name in filtered:
+        if name in conversions:
+            typed = typed.withColumn(name, computed_once(F.col(name)))
+    return typed
 
 
 def is_valid(typed: DataFrame, rules: CleaningRules) -> Column:
@@ -147,11 +155,7 @@ def add_age_group(df: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def valid_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """Every valid version, typed."""
-    typed = convert_types(raw, rules)
-    for name in _present(raw, rules.positive):
-        if name in rules.types:
-            typed = typed.withColumn(name, computed_once(F.col(name)))
-    return drop_invalid(typed, rules)
+    return drop_invalid(convert_types(raw, rules, filtered=rules.positive), rules)
 
 
 def invalid_rows(

@@ -7,9 +7,10 @@ partitions are written aside in full before Spark swaps them in, one by one.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.dates import month_start, year_month
 from wardlake.operators.dedup import one_per_key
 from wardlake.operators.joins import lookup, stack
 from wardlake.scratch import Snapshot, snapshot
@@ -121,3 +122,19 @@ def append_unseen(table: Table, rows: DataFrame, key: str) -> int:
         known = table.read_partitions(partitions).where(F.col(key).between(lowest, highest))
         unseen = unseen.join(known.select(key), key, "left_anti")
     return table.append(unseen)
+
+
+def months_in_reach(batch: DataFrame, *times: Column | str) -> tuple[set[int], set[int]]:
+    """The months in which a batch's `times` lie, and those together with the month after each.
+
+    A result that begins in one of the former, and spans less than a month, rests on the latter.
+    """
+    months = (
+        batch.select(F.explode(F.array(*times)).alias("at"))
+        .select(month_start("at").alias("month"))
+        .dropna()
+        .distinct()
+        .select(year_month("month"), year_month(F.add_months("month", 1)))
+        .collect()
+    )
+    return {month for month, _ in months}, {month for pair in months for month in pair}

@@ -39,6 +39,8 @@ EXPORT_COLUMNS = {
 
 # A comma and the field after it, which is either quoted as a whole or runs to the next comma.
 _FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+# The blank lines at the start of a file, and the line after them.
+_UP_TO_HEADER = r"\A(?: *+\r?\n)*+([^\n]*+)"
 
 
 def unpack_exports(archive: DataFrame, folder: str, split_by: Sequence[str] = ()) -> None:
@@ -147,22 +149,23 @@ def parse_by_header(archive: DataFrame, names: Sequence[str]) -> DataFrame:
     A file's header is its first line that is not blank. The leftmost of equal headings counts, and
     a missing one gives nulls. Records with another number of fields than the header are left out.
     """
-    lines, headings = F.col("lines"), F.col("headings")
-    places = F.array(*[F.array_position(headings, name).cast("int") - 1 for name in names])
-    records = (
-        archive.withColumn("lines", F.filter(F.split("csv_text", r"\r?\n"), lambda x: ~is_blank(x)))
-        .withColumn("headings", F.transform(_fields(F.get(lines, 0)), standard_name))
-        .select("file_name", lines, F.size(headings).alias("width"), places.alias("places"))
-        .select("file_name", "width", "places", F.posexplode_outer(lines).alias("line_no", "line"))
-        .where(F.col("line_no") > 0)
+    header = _without_carriage_return(F.regexp_extract("csv_text", _UP_TO_HEADER, 1))
+    body = F.regexp_replace("csv_text", _UP_TO_HEADER, "")
+    places = F.array(*[F.array_position("headings", name).cast("int") - 1 for name in names])
+    lines = (
+        archive.withColumn("headings", F.transform(_fields(header), standard_name))
+        .withColumns({"width": F.size("headings"), "places": places})
+        .select("file_name", "width", "places", F.explode(F.split(body, "\n")).alias("line"))
     )
     values = [
         empty_to_null(_unquoted(F.get("fields", F.col("places")[index]))).alias(name)
         for index, name in enumerate(names)
     ]
-    # Records are spread evenly before they are parsed, since one export may hold most of them.
+    # Lines are spread evenly before they are parsed, since one export may hold most of them.
     return (
-        records.hint("rebalance")
+        lines.hint("rebalance")
+        .withColumn("line", _without_carriage_return(F.col("line")))
+        .where(~is_blank("line"))
         .withColumn("fields", computed_once(_fields(F.col("line"))))
         .where(F.size("fields") == F.col("width"))
         .select("file_name", *values)

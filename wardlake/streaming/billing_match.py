@@ -9,11 +9,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import month_start, year_month
+from wardlake.functions.dates import year_month
 from wardlake.functions.money import decimals_to_double
 from wardlake.operators.cleaning import convert_types, standardize_labels
 from wardlake.operators.joins import join_following, lookup, stack
-from wardlake.operators.merge import append_unseen, replace_keys
+from wardlake.operators.merge import append_unseen, months_in_reach, replace_keys
 from wardlake.parallel import run_together
 from wardlake.plans.cleaned import completed
 from wardlake.plans.specs import APPOINTMENT_RULES
@@ -32,19 +32,6 @@ def match_table(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "visit_bill_matches", partition=MONTH)
 
 
-def _months_in_reach(batch: DataFrame) -> tuple[set[int], set[int]]:
-    """The months of the visits that a batch can affect, and of the lines that those can match."""
-    times = F.array("visit_date", "billed_at", F.col("billed_at") - BILLING_PERIOD)
-    months = (
-        batch.select(F.explode(times).alias("at"))
-        .select(month_start("at").alias("month"))
-        .distinct()
-        .select(year_month("month"), year_month(F.add_months("month", 1)))
-        .collect()
-    )
-    return {month for month, _ in months}, {month for pair in months for month in pair}
-
-
 def match_bills(messages: DataFrame, bill_lines: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep the table of matches; a message counts as unbilled until a line for it arrives."""
     matches = match_table(warehouse)
@@ -53,10 +40,11 @@ def match_bills(messages: DataFrame, bill_lines: DataFrame, warehouse: Warehouse
     def match_batch(batch: DataFrame, _: int) -> None:
         new_lines = batch.dropna(subset="bill_id").select(*LINE_COLUMNS)
         by_month = new_lines.withColumn(MONTH, year_month("billed_at"))
+        earliest_visit = F.col("billed_at") - BILLING_PERIOD
         _, (visit_months, line_months) = run_together(
             warehouse.spark,
             lambda: append_unseen(known_lines, by_month, "bill_id"),
-            lambda: _months_in_reach(batch),
+            lambda: months_in_reach(batch, "visit_date", "billed_at", earliest_visit),
         )
         affected = batch.dropna(subset="ingest_seq").select(*MESSAGE_COLUMNS)
         if matches.exists():
@@ -70,10 +58,11 @@ def match_bills(messages: DataFrame, bill_lines: DataFrame, warehouse: Warehouse
         rows = matched.withColumn(MONTH, year_month("visit_date"))
         replace_keys(matches, rows, ["ingest_seq"])
 
-    typed = standardize_labels(convert_types(messages, APPOINTMENT_RULES), APPOINTMENT_RULES)
+    typed = convert_types(messages, APPOINTMENT_RULES, filtered=["visit_date"])
+    labelled = standardize_labels(typed, APPOINTMENT_RULES)
     both = stack(
         [
-            completed(typed, "appointment_id", "visit_date").select(*MESSAGE_COLUMNS),
+            completed(labelled, "appointment_id", "visit_date").select(*MESSAGE_COLUMNS),
             bill_lines.dropna(subset=["appointment_id", "billed_at"]).select(*LINE_COLUMNS),
         ]
     )

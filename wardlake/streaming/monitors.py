@@ -1,10 +1,10 @@
 """Windowed figures for operators to watch: rule violations and waiting times.
 
-Windows stay open for late rows. Their state grows with the calendar and not with the traffic,
-and each micro-batch stores only the windows that it changed.
+Windows stay open for late rows, and each micro-batch stores only the months that it changed.
 """
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from wardlake.functions.dates import year_month
 from wardlake.functions.text import lower_label, title_label
 from wardlake.operators.cleaning import convert_types
-from wardlake.operators.merge import replace_keys
+from wardlake.operators.merge import append_unseen, months_in_reach, replace_keys
 from wardlake.operators.quality import NoNulls, Positive, ValidValues
+from wardlake.parallel import run_together
 from wardlake.plans.specs import APPOINTMENT_RULES, KNOWN_STATUSES
 from wardlake.scratch import snapshot
 from wardlake.sources.warehouse import MONTH, Table, Warehouse
@@ -28,8 +29,9 @@ MONITORED_RULES = {
     "bad_amounts": Positive("bill_amount", missing_fails=True),
     "bad_statuses": ValidValues("status", KNOWN_STATUSES),
 }
-# Every task counts its own rows first, so a few state stores do for one row per hour.
+# Every task counts its own rows first, so a few state stores are enough for the hours.
 HOURLY_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
+WAIT_PERIOD, WAIT_STEP = timedelta(hours=24), timedelta(hours=6)
 REPORT_COLUMNS = ["ingest_seq", "department", "visit_date", "wait_time_mins"]
 
 
@@ -44,7 +46,10 @@ def wait_periods_table(warehouse: Warehouse) -> Table:
 
 
 def monitor_quality(messages: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Count violations per hour of arrival, and warn of those that would fail a gate."""
+    """Count violations per hour of arrival, and warn of those that would fail a gate.
+
+    The state has one row per hour, so it grows with the calendar and not with the traffic.
+    """
     labelled = messages.withColumn("status", lower_label("status"))
     violations = [rule.violations(labelled).alias(name) for name, rule in MONITORED_RULES.items()]
     hours = (
@@ -70,51 +75,49 @@ def monitor_quality(messages: DataFrame, warehouse: Warehouse) -> StreamJob:
     return StreamJob(hours, store, warehouse.checkpoint("hourly_quality"), HOURLY_SETTINGS)
 
 
-def monitor_waits(
-    messages: DataFrame, warehouse: Warehouse, remember_for: str | None = None
-) -> StreamJob:
+def total_periods(reports: DataFrame) -> DataFrame:
+    """The number, mean and maximum of the waits per department and sliding period."""
+    period, step = (f"{span.total_seconds():.0f} seconds" for span in (WAIT_PERIOD, WAIT_STEP))
+    # Sliding windows copy their input, so they are given the totals of each step.
+    steps = reports.groupBy(F.window("visit_date", step)["start"].alias("at"), "department").agg(
+        F.count("*").alias("reports"),
+        F.sum("wait_time_mins").alias("minutes"),
+        F.max("wait_time_mins").alias("max_wait"),
+    )
+    period_start = F.window("at", period, step)["start"].alias("period_start")
+    return steps.groupBy(period_start, title_label("department").alias("department")).agg(
+        F.sum("reports").alias("reports"),
+        (F.sum("minutes") / F.sum("reports")).alias("avg_wait"),
+        F.max("max_wait").alias("max_wait"),
+    )
+
+
+def monitor_waits(messages: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Track reported waits per department over 24 hours, starting every six.
 
-    To count each message once, the state store keeps its number. If the sender promises to
-    redeliver only within some time, pass that as `remember_for`, such as "30 days", and older
-    numbers are forgotten. It runs on the processing clock, so late reports still count.
+    A table of the reports counts each message once. Spark's deduplication of streams would keep
+    every number in its state for good, and send all copies of a message through one task.
     """
+    known = warehouse.table("silver", "wait_reports", partition=MONTH)
+    periods = wait_periods_table(warehouse)
+
+    def restate(batch: DataFrame, _: int) -> None:
+        earliest_start = F.col("visit_date") - (WAIT_PERIOD - WAIT_STEP)
+        _, (period_months, report_months) = run_together(
+            warehouse.spark,
+            lambda: append_unseen(known, batch, "ingest_seq"),
+            lambda: months_in_reach(batch, "visit_date", earliest_start),
+        )
+        totals = total_periods(known.read_partitions(report_months))
+        by_month = totals.withColumn(MONTH, year_month("period_start"))
+        periods.replace_partitions(by_month.where(F.col(MONTH).isin(period_months)), period_months)
+
     reports = (
-        convert_types(messages, APPOINTMENT_RULES)
+        convert_types(messages, APPOINTMENT_RULES, filtered=["visit_date", "wait_time_mins"])
         .where(F.isnotnull("visit_date") & (F.col("wait_time_mins") >= 0))
-        .select(*REPORT_COLUMNS)
-    )
-    if remember_for is None:
-        once = reports.dropDuplicates(["ingest_seq"])
-    else:
-        once = (
-            reports.withColumn("seen_at", F.current_timestamp())
-            .withWatermark("seen_at", remember_for)
-            .dropDuplicatesWithinWatermark(["ingest_seq"])
-            .drop("seen_at")
-        )
-    figures = {
-        "reports": F.count("*"),
-        "avg_wait": F.avg("wait_time_mins"),
-        "max_wait": F.max("wait_time_mins"),
-    }
-    periods = (
-        once.withColumn("department", title_label("department"))
-        .groupBy(F.window("visit_date", "24 hours", "6 hours"), "department")
-        .agg(*[figure.alias(name) for name, figure in figures.items()])
-        .select(
-            F.col("window.start").alias("period_start"),
-            "department",
-            *figures,
-            year_month("window.start").alias(MONTH),
-        )
-    )
-    table = wait_periods_table(warehouse)
-    return StreamJob(
-        periods,
-        lambda changed, _: replace_keys(table, changed, ["period_start", "department"]),
-        warehouse.checkpoint("wait_periods"),
+        .select(*REPORT_COLUMNS, year_month("visit_date").alias(MONTH))
     )
+    return StreamJob(reports, restate, warehouse.checkpoint("wait_periods"))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
