@@ -94,11 +94,11 @@ def test_neighbours_lie_strictly_within_the_distance(probes):
     assert_rows(counted.select("id", "neighbours"), expected)
 
 
-def test_join_following_pairs_each_event_once_and_keeps_lone_rows(probes):
+def test_join_following_pairs_each_event_once(probes):
     expected = []
     for probe in PROBES:
         inside = [e for time, e in related(probe, EVENTS) if probe[2] <= time <= probe[2] + SPAN]
-        expected += [(probe[0], event) for event in inside or [None]]
+        expected += [(probe[0], event) for event in inside]
     events = event_frame(probes.sparkSession, EVENTS)
     paired = join_following(probes, events, "key", "at", "event_at", SPAN)
     assert_rows(paired.select("id", "event"), expected)

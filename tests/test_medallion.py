@@ -13,7 +13,7 @@ from wardlake.operators.quality import NoNulls, QualityGateError
 from wardlake.plans import gold, medallion
 from wardlake.plans.bronze import BronzeLoad, track_loads
 from wardlake.plans.medallion import MedallionRun, RunStopped, describe_layers, run_deliveries
-from wardlake.plans.specs import APPOINTMENT_FEED, APPOINTMENT_RULES
+from wardlake.plans.specs import APPOINTMENT_FEED, APPOINTMENT_RULES, KNOWN_STATUSES
 from wardlake.sources.datasets import read_dataset
 
 GOOD = [
@@ -104,6 +104,20 @@ def test_a_gate_can_tolerate_a_share_of_faults(spark, warehouse):
     assert_rows(outcomes(run), [(6, 3, 2, 3, "success", "None")])
 
 
+def test_unknown_statuses_can_be_quarantined_up_to_a_limit(spark, warehouse):
+    rules = replace(APPOINTMENT_RULES, allowed={"status": KNOWN_STATUSES})
+    spec = replace(APPOINTMENT_FEED, rules=rules, reject_limit=0.4)
+    MedallionRun(warehouse, spec).execute(feed(spark, *GOOD, UNKNOWN_STATUS))
+    assert_rows(describe_layers(warehouse, spec), [("bronze", 6, 5, None), *GOOD_TOTALS[1:]])
+    assert_rows(
+        spark.table(f"{warehouse.name}_quarantine.appointments").select("ingest_seq", "reasons"),
+        [(4, ["non_positive_amount"]), (6, ["unknown_status"])],
+    )
+    with pytest.raises(QualityGateError) as failure:
+        MedallionRun(warehouse, spec).execute(feed(spark, message(1, status=None), UNKNOWN_STATUS))
+    assert failure.value.violations == {"valid_rows()": 1}
+
+
 def test_a_stopped_run_resumes_where_it_was_even_with_a_new_catalog(spark, warehouse):
     stopping = MedallionRun(warehouse, delivery="monday", stop_after="entity_kpis")
     with pytest.raises(RunStopped):

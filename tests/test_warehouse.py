@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows
 from tests.frames import frame
 from wardlake.operators.merge import append_unseen, plan_upsert, replace_keys
+from wardlake.sources.warehouse import Warehouse
 
 SCHEMA = "id int, version int, part int"
 STORED = [(1, 1, 10), (2, 1, 20), (3, 1, 30), (4, 1, 30)]
@@ -94,6 +96,21 @@ def test_another_application_can_open_all_tables_for_sql(spark, warehouse, table
     assert_rows(spark.sql(f"SELECT id FROM {later.name}_silver.records WHERE part = 20"), [(2,)])
 
 
+def test_a_temporary_warehouse_leaves_a_lasting_catalog_as_it_found_it(spark, table):
+    get = spark.conf.get
+
+    def as_if_lasting(name, *default):
+        return "hive" if name == "spark.sql.catalogImplementation" else get(name, *default)
+
+    with patch.object(spark.conf, "get", as_if_lasting), patch("atexit.register") as at_exit:
+        temporary = Warehouse.temporary(spark)
+    temporary.publish("gold", "figures", spark.range(1))
+    (clean_up,) = at_exit.call_args.args
+    clean_up()
+    assert not spark.catalog.databaseExists(f"{temporary.name}_gold")
+    assert_rows(table.read(), STORED)
+
+
 def test_the_root_may_have_any_name(spark, warehouse):
     lake = replace(warehouse, root=f"{warehouse.root}/St. Mary's ward")
     for count in (1, 2):

@@ -1,32 +1,22 @@
 """The rows that do not reach silver or gold, and why."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import month_start
-from wardlake.operators.cleaning import clean, count_invalid, invalid_rows
+from wardlake.operators.cleaning import clean, count_invalid
 from wardlake.operators.joins import stack
+from wardlake.plans import silver
 from wardlake.plans.cleaned import is_completed
-from wardlake.plans.specs import APPOINTMENT_FEED, APPOINTMENT_RULES, FeedSpec
+from wardlake.plans.specs import APPOINTMENT_FEED, APPOINTMENT_RULES
 from wardlake.sources.datasets import read_dataset
 from wardlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def find_rejects(sources: Mapping[str, DataFrame], spec: FeedSpec) -> DataFrame:
-    """The invalid rows of several tables as delivered, with `source_table` and all `reasons`."""
-    return stack(
-        invalid_rows(raw, spec.rules, {spec.amount: "amount"}).withColumn(
-            "source_table", F.lit(name)
-        )
-        for name, raw in sources.items()
-    )
-
-
 def count_reasons(rejects: DataFrame) -> DataFrame:
     """Rows per source and reason; a row with several reasons counts under each."""
     reasons = rejects.select("source_table", F.explode("reasons").alias("reason"))
@@ -58,9 +48,10 @@ def trace_layers(raw: DataFrame) -> DataFrame:
 
 
 def _appointment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    names = ("raw_appointments", "appointment_updates")
-    sources = {name: read_dataset(spark, data_dir, name) for name in names}
-    return find_rejects(sources, APPOINTMENT_FEED)
+    return stack(
+        silver.rejects(read_dataset(spark, data_dir, name), APPOINTMENT_FEED, name)
+        for name in ("raw_appointments", "appointment_updates")
+    )
 
 
 def rejected_visits(

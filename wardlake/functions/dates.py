@@ -1,6 +1,6 @@
 """Calendar arithmetic on wall-clock times, whatever the session's time zone."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,4 +35,5 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(moment: Column) -> Column:
     """Wall-clock microseconds since 1970."""
-    return (seconds_between(wall_clock(date(1970, 1, 1)), moment) * 1_000_000).cast("bigint")
+    elapsed = moment - wall_clock(date(1970, 1, 1))
+    return F.call_function("div", elapsed, F.lit(timedelta(microseconds=1)))

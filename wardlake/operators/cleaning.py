@@ -29,6 +29,7 @@ class CleaningRules:
         types: Target type per column, out of `functions.parsing.READERS`.
         required: Columns without which a row is invalid.
         positive: Columns that must be above 0 for a row to be valid.
+        allowed: The labels that a valid row may have in a column, once standardized; or null.
         fill: Stand-in per column for null and NaN.
         title_case, lower_case, upper_case: Labels to strip and bring to that case.
         time_column, age_column: Where the derived calendar columns and age group come from.
@@ -40,6 +41,7 @@ class CleaningRules:
     types: Mapping[str, str] = field(default_factory=dict)
     required: tuple[str, ...] = ()
     positive: tuple[str, ...] = ()
+    allowed: Mapping[str, Sequence[str]] = field(default_factory=dict)
     fill: Mapping[str, float | str] = field(default_factory=dict)
     title_case: tuple[str, ...] = ()
     lower_case: tuple[str, ...] = ()
@@ -53,7 +55,7 @@ class CleaningRules:
         named = {self.key, self.time_column, self.age_column}.union(
             self.version_order, self.types, self.required, self.positive, self.fill
         )
-        named.update(self.title_case, self.lower_case, self.upper_case)
+        named.update(self.allowed, self.title_case, self.lower_case, self.upper_case)
         return sorted(named - {None, *df.columns})
 
 
@@ -69,6 +71,20 @@ def _conversions(df: DataFrame, rules: CleaningRules) -> dict[str, Column]:
     }
 
 
+def _standard_labels(df: DataFrame, rules: CleaningRules) -> dict[str, Column]:
+    styles = {
+        title_label: rules.title_case,
+        lower_label: rules.lower_case,
+        upper_label: rules.upper_case,
+    }
+    return {name: style(name) for style, names in styles.items() for name in _present(df, names)}
+
+
+def _is_unknown(df: DataFrame, rules: CleaningRules, name: str) -> Column:
+    label = _standard_labels(df, rules).get(name, F.col(name))
+    return label.isNotNull() & ~label.isin(*rules.allowed[name])
+
+
 def convert_types(df: DataFrame, rules: CleaningRules, filtered: Sequence[str] = ()) -> DataFrame:
     """Give columns their target types. An unreadable value becomes null and stops nothing.
 
@@ -83,9 +99,10 @@ def convert_types(df: DataFrame, rules: CleaningRules, filtered: Sequence[str] =
 
 
 def is_valid(typed: DataFrame, rules: CleaningRules) -> Column:
-    """True for the rows of `typed` that have all required and positive values."""
+    """True for the rows of `typed` whose required, positive and allowed columns are in order."""
     tests = [F.isnotnull(name) for name in _present(typed, rules.required)]
     tests += [F.col(name) > 0 for name in _present(typed, rules.positive)]
+    tests += [~_is_unknown(typed, rules, name) for name in _present(typed, rules.allowed)]
     return reduce(and_, tests, F.lit(True))
 
 
@@ -118,14 +135,7 @@ def keep_latest(df: DataFrame, rules: CleaningRules, within: Sequence[str] = ())
 
 def standardize_labels(df: DataFrame, rules: CleaningRules) -> DataFrame:
     """Remove differences of padding and case from labels."""
-    styles = {
-        title_label: rules.title_case,
-        lower_label: rules.lower_case,
-        upper_label: rules.upper_case,
-    }
-    return df.withColumns(
-        {name: style(name) for style, names in styles.items() for name in _present(df, names)}
-    )
+    return df.withColumns(_standard_labels(df, rules))
 
 
 def add_calendar(df: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -158,24 +168,37 @@ def valid_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     return drop_invalid(convert_types(raw, rules, filtered=rules.positive), rules)
 
 
-def invalid_rows(
-    raw: DataFrame, rules: CleaningRules, wording: Mapping[str, str] | None = None
-) -> DataFrame:
-    """All other rows, as delivered, with an array of every rule they break in `reasons`.
-
-    A reason is `missing_`, `unreadable_` or `non_positive_` and the column's name or `wording`.
-    """
+def _faults(raw: DataFrame, rules: CleaningRules, wording: Mapping[str, str]) -> dict[str, Column]:
     conversions = _conversions(raw, rules)
     faults = {}
     for name in _present(raw, (*rules.required, *rules.positive)):
-        word, value = (wording or {}).get(name, name), conversions.get(name, F.col(name))
+        word, value = wording.get(name, name), conversions.get(name, F.col(name))
         faults[f"missing_{word}"] = F.isnull(name)
         if name in conversions:
             faults[f"unreadable_{word}"] = F.isnotnull(name) & value.isNull()
         if name in rules.positive:
             faults[f"non_positive_{word}"] = value <= 0
+    for name in _present(raw, rules.allowed):
+        faults[f"unknown_{wording.get(name, name)}"] = _is_unknown(raw, rules, name)
+    return faults
+
+
+def is_invalid(raw: DataFrame, rules: CleaningRules) -> Column:
+    """True for the rows of `raw` that validation would remove."""
+    return reduce(or_, _faults(raw, rules, {}).values(), F.lit(False))
+
+
+def invalid_rows(
+    raw: DataFrame, rules: CleaningRules, wording: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The invalid rows as delivered, with an array of every rule they break in `reasons`.
+
+    A reason is `missing_`, `unreadable_`, `non_positive_` or `unknown_`, followed by the column's
+    name or its `wording`.
+    """
+    faults = _faults(raw, rules, wording or {})
     reasons = F.array(*[F.when(fault, reason) for reason, fault in faults.items()])
-    rejected = raw.where(reduce(or_, faults.values(), F.lit(False)))
+    rejected = raw.where(is_invalid(raw, rules))
     return rejected.withColumn("reasons", F.array_compact(reasons).cast("array<string>"))
 
 

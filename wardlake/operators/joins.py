@@ -134,19 +134,16 @@ def join_following(
 ) -> DataFrame:
     """Pair each row with its key's events from its time to `span` later, both included.
 
-    A row without such an event stays, with nulls. Time is cut into periods of that length, which
-    are part of the join key, so a row only meets the events of its own and the next period.
+    Time is cut into periods of that length, which are part of the join key, so a row only meets
+    the events of its own and the next period. Rows without an event are left out, since in an
+    outer join Spark could neither broadcast a small `df` nor split the events of a hot key.
     """
     length = _micros(span)
-    own = _period(epoch_micros(F.col(event_at)), length)
-    offered = (
-        events.dropna(subset=[key, event_at])
-        .withColumnRenamed(key, "_event_key")
-        .withColumn("_period", F.explode(F.array(own - length, own)))
+    own = _period(epoch_micros(F.col(at)), length)
+    asking = df.withColumn("_period", F.explode(F.array(own, own + length)))
+    offered = events.withColumn("_period", _period(epoch_micros(F.col(event_at)), length))
+    return (
+        asking.join(offered, [key, "_period"])
+        .where(F.col(event_at).between(F.col(at), F.col(at) + span))
+        .drop("_period")
     )
-    matches = [
-        F.col(key) == F.col("_event_key"),
-        _period(epoch_micros(F.col(at)), length) == F.col("_period"),
-        F.col(event_at).between(F.col(at), F.col(at) + span),
-    ]
-    return df.join(offered, matches, "left").drop("_event_key", "_period")

@@ -45,8 +45,8 @@ class Merge:
         if not self.table.exists():
             return written
         touched = self.table.read_partitions(self.partitions)
-        kept = lookup(touched, self.changes.select(*self.keys), self.keys, "left_anti")
-        return kept.unionByName(written)
+        outdated = self.changes.where(F.col(CHANGE_TYPE) != "inserted").select(*self.keys)
+        return lookup(touched, outdated.distinct(), self.keys, "left_anti").unionByName(written)
 
     def commit(self, keep_changes: bool = False) -> None:
         """Rewrite the touched partitions. `changes` stays readable only if asked for."""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import read_number
+from wardlake.operators.cleaning import CleaningRules, is_invalid
 from wardlake.operators.joins import lookup
 
 log = logging.getLogger(__name__)
@@ -108,6 +109,18 @@ class ValidValues(ColumnRule):
         return F.count_if(F.coalesce(outside, F.lit(self.missing_fails)))
 
 
+@dataclass(frozen=True)
+class ValidRows(Rule):
+    """Cleaning by `rules` would reject no row."""
+
+    name = "valid_rows"
+    rules: CleaningRules
+
+    def violations(self, df: DataFrame) -> Column:
+        return F.count_if(is_invalid(df, self.rules))
+
+
+# The rules that a configuration file can name.
 RULE_KINDS = {kind.name: kind for kind in (NotEmpty, NoNulls, Positive, NoDuplicates, ValidValues)}
 
 

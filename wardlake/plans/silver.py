@@ -14,6 +14,7 @@ from wardlake.operators.cleaning import (
     CleaningRules,
     clean,
     count_invalid,
+    invalid_rows,
     standardize_labels,
     valid_rows,
 )
@@ -55,6 +56,12 @@ def silver_rows(raw: DataFrame, spec: FeedSpec, within: Sequence[str] = ()) -> D
     return clean(raw, spec.rules, within).withColumn(MONTH, year_month("event_date"))
 
 
+def rejects(raw: DataFrame, spec: FeedSpec, source_table: str) -> DataFrame:
+    """The invalid rows of `raw` as the quarantine keeps them: whole, with all `reasons`."""
+    invalid = invalid_rows(raw, spec.rules, wording={spec.amount: "amount"})
+    return invalid.withColumn("source_table", F.lit(source_table))
+
+
 def _account(raw: DataFrame, rules: CleaningRules, store: Callable[[], int]) -> LoadCounts:
     """Run `store` and count what cleaning removed.
 
@@ -74,6 +81,8 @@ def store_silver(raw: DataFrame, spec: FeedSpec, warehouse: Warehouse) -> LoadCo
 
     The gate reads the written files before they are published, so the feed is cleaned only once.
     """
+    if spec.reject_limit is not None:
+        warehouse.table("quarantine", spec.table).overwrite(rejects(raw, spec, spec.dataset))
     table, rows = silver_table(warehouse, spec), silver_rows(raw, spec)
     return _account(raw, spec.rules, partial(table.overwrite, rows, audit=spec.silver_gate.check))
 

@@ -13,6 +13,7 @@ from wardlake.operators.quality import (
     NotEmpty,
     Positive,
     Rule,
+    ValidRows,
     ValidValues,
 )
 
@@ -35,6 +36,8 @@ class FeedSpec:
         statuses: The statuses that the silver gate accepts.
         counted_status: The status of the rows that count in gold.
         bronze_checks, silver_checks: Rules to use in place of a gate's standard ones.
+        reject_limit: If set, a run keeps its invalid rows in the quarantine, and a delivery with
+            more than this share of them fails the bronze gate.
         enforce_gates: Whether a failed gate stops the run or is only reported.
         gold_prefix: Sets the gold tables apart from those of other feeds.
         log_table: The gold table with one row per run.
@@ -54,6 +57,7 @@ class FeedSpec:
     counted_status: str = "completed"
     bronze_checks: tuple[Rule, ...] = ()
     silver_checks: tuple[Rule, ...] = ()
+    reject_limit: float | None = None
     enforce_gates: bool = True
     gold_prefix: str = ""
     log_table: str = "pipeline_logs"
@@ -65,8 +69,10 @@ class FeedSpec:
     @property
     def bronze_gate(self) -> Gate:
         """By default, a delivery must have rows, and each of them a key."""
-        standard = (NotEmpty(), NoNulls(self.rules.key))
-        return Gate("bronze", self.bronze_checks or standard, self.enforce_gates)
+        checks = self.bronze_checks or (NotEmpty(), NoNulls(self.rules.key))
+        if self.reject_limit is not None:
+            checks += (ValidRows(self.rules, tolerance=self.reject_limit),)
+        return Gate("bronze", checks, self.enforce_gates)
 
     @property
     def silver_gate(self) -> Gate:

@@ -17,6 +17,7 @@ from wardlake.operators.merge import append_unseen, months_in_reach, replace_key
 from wardlake.parallel import run_together
 from wardlake.plans.cleaned import completed
 from wardlake.plans.specs import APPOINTMENT_RULES
+from wardlake.scratch import snapshot
 from wardlake.sources.warehouse import MONTH, Table, Warehouse
 from wardlake.streaming.job import StreamJob
 from wardlake.streaming.replay import Backlog, replay
@@ -32,32 +33,40 @@ def match_table(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "visit_bill_matches", partition=MONTH)
 
 
-def match_bills(messages: DataFrame, bill_lines: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Keep the table of matches; a message counts as unbilled until a line for it arrives."""
-    matches = match_table(warehouse)
-    known_lines = warehouse.table("silver", "streamed_bill_lines", partition=MONTH)
+def _update_matches(batch: DataFrame, matches: Table, known_lines: Table) -> None:
+    """Store a batch's lines, then match its messages and the earlier ones that these lines bill."""
+    new_messages = batch.dropna(subset="ingest_seq").select(*MESSAGE_COLUMNS)
+    new_lines = batch.dropna(subset="bill_id").select(*LINE_COLUMNS)
+    by_month = new_lines.withColumn(MONTH, year_month("billed_at"))
+    earliest_visit = F.col("billed_at") - BILLING_PERIOD
+    _, (visit_months, line_months) = run_together(
+        matches.spark,
+        lambda: append_unseen(known_lines, by_month, "bill_id"),
+        lambda: months_in_reach(batch, "visit_date", "billed_at", earliest_visit),
+    )
 
-    def match_batch(batch: DataFrame, _: int) -> None:
-        new_lines = batch.dropna(subset="bill_id").select(*LINE_COLUMNS)
-        by_month = new_lines.withColumn(MONTH, year_month("billed_at"))
-        earliest_visit = F.col("billed_at") - BILLING_PERIOD
-        _, (visit_months, line_months) = run_together(
-            warehouse.spark,
-            lambda: append_unseen(known_lines, by_month, "bill_id"),
-            lambda: months_in_reach(batch, "visit_date", "billed_at", earliest_visit),
-        )
-        affected = batch.dropna(subset="ingest_seq").select(*MESSAGE_COLUMNS)
-        if matches.exists():
-            earlier = matches.read_partitions(visit_months).select(*MESSAGE_COLUMNS)
-            billed = new_lines.select("appointment_id").distinct()
-            affected = affected.union(lookup(earlier, billed, ["appointment_id"], "left_semi"))
-        lines = known_lines.read_partitions(line_months).drop(MONTH)
-        matched = join_following(
+    affected = new_messages
+    if matches.exists():
+        earlier = matches.read_partitions(visit_months).select(*MESSAGE_COLUMNS)
+        billed = new_lines.select("appointment_id").distinct()
+        affected = affected.union(lookup(earlier, billed, ["appointment_id"], "left_semi"))
+    lines = known_lines.read_partitions(line_months).drop(MONTH)
+    paired = snapshot(
+        join_following(
             affected.distinct(), lines, "appointment_id", "visit_date", "billed_at", BILLING_PERIOD
         )
-        rows = matched.withColumn(MONTH, year_month("visit_date"))
-        replace_keys(matches, rows, ["ingest_seq"])
+    )
+    matched = paired.rows.select("ingest_seq").distinct()
+    unbilled = new_messages.dropDuplicates(["ingest_seq"]).join(matched, "ingest_seq", "left_anti")
+    rows = stack([paired.rows, unbilled]).withColumn(MONTH, year_month("visit_date"))
+    replace_keys(matches, rows, ["ingest_seq"])
+    paired.discard()
 
+
+def match_bills(messages: DataFrame, bill_lines: DataFrame, warehouse: Warehouse) -> StreamJob:
+    """Keep the table of matches; a message counts as unbilled until a line for it arrives."""
+    matches = match_table(warehouse)
+    known_lines = warehouse.table("silver", "streamed_bill_lines", partition=MONTH)
     typed = convert_types(messages, APPOINTMENT_RULES, filtered=["visit_date"])
     labelled = standardize_labels(typed, APPOINTMENT_RULES)
     both = stack(
@@ -66,7 +75,11 @@ def match_bills(messages: DataFrame, bill_lines: DataFrame, warehouse: Warehouse
             bill_lines.dropna(subset=["appointment_id", "billed_at"]).select(*LINE_COLUMNS),
         ]
     )
-    return StreamJob(both, match_batch, warehouse.checkpoint("visit_bill_matches"))
+    return StreamJob(
+        both,
+        lambda batch, _: _update_matches(batch, matches, known_lines),
+        warehouse.checkpoint("visit_bill_matches"),
+    )
 
 
 def stream_visit_billing_match(spark: SparkSession, data_dir: str) -> DataFrame:
