@@ -159,6 +159,14 @@ def test_segments_are_tight_and_stable(spark, medium_dir, logged):
     assert f"Segment 0: {sum(patients.segment == 0)} patients" in logged.text
 
 
+@pytest.mark.parametrize("kinds", [1, 2])
+def test_there_are_no_more_segments_than_kinds_of_patients(spark, kinds):
+    rows = [(patient, "completed", 0.1 + patient % kinds) for patient in range(30)]
+    visits = frame(spark, "patient_id long, status string, bill_amount double", rows)
+    found = segments.segment_patients(visits).select("revenue", "segment").distinct().collect()
+    assert sorted(segment for _, segment in found) == list(range(kinds))
+
+
 def test_no_show_risk_ignores_how_later_visits_ended(spark, small_dir):
     visits = cleaned.visits(spark, small_dir).where("status <> 'cancelled'")
     outcome = {"status": "no_show", "bill_amount": 1.0, "rating": 1.0, "wait_time_mins": 0}

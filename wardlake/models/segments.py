@@ -20,6 +20,11 @@ log = logging.getLogger(__name__)
 STARTS = 4
 
 
+def _spread(axis: Column) -> Column:
+    """Aggregate: the standard deviation, or null if there is only rounding noise to measure."""
+    return F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis))
+
+
 def segment_patients(visits: DataFrame, segments: int = 5) -> DataFrame:
     """Cluster patients by visits, revenue and share of no-shows.
 
@@ -39,9 +44,10 @@ def segment_patients(visits: DataFrame, segments: int = 5) -> DataFrame:
             (F.count_if(F.col("status") == "no_show") / F.count("*")).alias("no_show_share"),
         ),
         **{f"mean_{name}": F.avg(axis) for name, axis in axes.items()},
-        **{f"spread_{name}": F.stddev_pop(axis) for name, axis in axes.items()},
+        **{f"spread_{name}": _spread(axis) for name, axis in axes.items()},
     )
-    if not patients.count:
+    if not any(patients.metrics[f"spread_{name}"] for name in axes):
+        log.info("Segment 0: %d patients, all alike", patients.count)
         return patients.rows.withColumn("segment", F.lit(0))
 
     def scaled(name: str) -> Column:
