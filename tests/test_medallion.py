@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 
 from tests.awkward_data import write_datasets
 from tests.comparison import assert_rows
@@ -97,6 +98,21 @@ def test_any_other_failure_is_logged_and_raised(warehouse):
     assert_rows(outcomes(run), [(0, 0, 0, 0, "failed", "The source is down")])
 
 
+def test_gold_counts_nothing_unless_all_its_tables_were_built(spark, warehouse):
+    run = MedallionRun(warehouse, replace(APPOINTMENT_FEED, entity="no_such_column"))
+    with pytest.raises(AnalysisException):
+        run.execute(feed(spark, *GOOD))
+    assert_rows(outcomes(run).drop("error"), [(5, 3, 0, 2, "failed")])
+
+
+def test_resuming_is_no_way_around_a_gate(spark, warehouse):
+    faulty = feed(spark, *GOOD, WITHOUT_ID)
+    lenient = MedallionRun(warehouse, APPOINTMENT_FEED.reporting_only(), "monday", "bronze")
+    with pytest.raises(RunStopped):
+        lenient.execute(faulty)
+    assert not MedallionRun(warehouse, APPOINTMENT_FEED, "monday").attempt(faulty)
+
+
 def test_a_gate_can_tolerate_a_share_of_faults(spark, warehouse):
     spec = replace(APPOINTMENT_FEED, bronze_checks=(NoNulls("appointment_id", tolerance=0.2),))
     run = MedallionRun(warehouse, spec)

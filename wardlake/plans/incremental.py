@@ -22,7 +22,7 @@ def plan_silver_merge(updates: DataFrame, spec: FeedSpec, warehouse: Warehouse)
 
 
 def refresh_daily(updates: DataFrame, spec: FeedSpec, warehouse: Warehouse) -> DataFrame:
-    """Merge raw updates into silver and bring the stored daily table in line.
+    """Merge raw updates into silver and keep the stored daily table in line with it.
 
     Only the months that a visit entered or left are totalled again; running totals follow from
     the daily figures. Returns the new table with `restated` set on the days that changed.

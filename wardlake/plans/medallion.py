@@ -39,8 +39,8 @@ class MedallionRun:
     passed, so a faulty delivery never replaces a good table.
 
     Args:
-        delivery: A name for this input. Another attempt under the same name keeps the tables
-            that were finished, even if the earlier process was killed. Without a name,
+        delivery: A name for this input. Another attempt with the same name and spec keeps the
+            tables that were finished, even if the earlier process was killed. Without a name,
             everything is built anew.
         stop_after: The table after which the run breaks off, to rehearse a recovery.
     """
@@ -54,7 +54,7 @@ class MedallionRun:
     ):
         self._warehouse = warehouse
         self._spec = spec
-        self._delivery = delivery
+        self._tag = None if delivery is None else repr((delivery, spec))
         self._stop_after = stop_after
         self._resuming = delivery is not None
         self.log = RunLog(warehouse, spec)
@@ -111,10 +111,10 @@ class MedallionRun:
     def _step(self, layer: str, name: str, table: Table, build: Callable[[], int]) -> Step:
         """Build a table, unless it and all layers below it are left from this very delivery."""
         began = time.monotonic()
-        reused = self._resuming and table.is_marked(self._delivery)
+        reused = self._resuming and table.is_marked(self._tag)
         rows = table.read().count() if reused else build()
-        if self._delivery is not None:
-            table.mark(self._delivery)
+        if self._tag is not None:
+            table.mark(self._tag)
         step = Step(layer, name, rows, time.monotonic() - began, reused)
         self.log.record(step)
         if name == self._stop_after:

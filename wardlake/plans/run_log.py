@@ -61,7 +61,7 @@ class RunLog:
             "secs": int((ended - self._started).total_seconds()),
             "bronze": bronze,
             "silver": silver,
-            "gold": rows.get("daily_trends", 0),
+            "gold": rows["daily_trends"] if failure is None else 0,
             "dropped": bronze - silver,
             "status": "success" if failure is None else "failed",
             "error": NO_ERROR if failure is None else str(failure) or type(failure).__name__,
