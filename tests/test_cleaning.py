@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
@@ -123,7 +124,9 @@ def test_all_rows_of_a_load_share_one_stamp(spark):
     assert (source, layer, batch_id) == ("front_desk", "bronze", f"{loaded_at:%Y%m%d_%H%M%S}")
 
 
-def test_a_state_that_returns_opens_a_new_version(spark):
+@pytest.mark.parametrize("session", ["spark", "slicing_spark"])
+def test_a_state_that_returns_opens_a_new_version(request, session):
+    spark = request.getfixturevalue(session)
     states = ["a", "a", None, None, "a"]
     rows = [(1, at, state) for at, state in enumerate(states)]
     versions = frame(spark, "id int, at int, state string", rows)

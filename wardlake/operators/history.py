@@ -1,11 +1,19 @@
 """From a log of full versions to the periods in which each state held."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.ordered import LastBefore, Next, Rank, scan_groups
+from wardlake.operators.joins import lookup
+from wardlake.operators.ordered import (
+    LastBefore,
+    Next,
+    Rank,
+    large_groups,
+    scan_groups,
+    scan_small_groups,
+)
 
 
 def state_history(
@@ -18,14 +26,24 @@ def state_history(
     Columns: the key, version_no, the tracked columns, valid_from, valid_to, is_current.
     """
     state, since = F.struct(*tracked), F.col(order[0])
-    distinct = versions.select(key, *order, *tracked).distinct()
-    compared = scan_groups(distinct, [key], order, previous=LastBefore(state))
-    openings = compared.where(~state.eqNullSafe(F.col("previous"))).drop("previous")
-    return scan_groups(openings, [key], order, version_no=Rank(), valid_to=Next(since)).select(
-        key,
-        "version_no",
-        *tracked,
-        since.alias("valid_from"),
-        "valid_to",
-        F.isnull("valid_to").alias("is_current"),
-    )
+
+    def periods(rows: DataFrame, scan: Callable[..., DataFrame]) -> DataFrame:
+        compared = scan(rows, [key], order, previous=LastBefore(state))
+        openings = compared.where(~state.eqNullSafe(F.col("previous"))).drop("previous")
+        return scan(openings, [key], order, version_no=Rank(), valid_to=Next(since)).select(
+            key,
+            "version_no",
+            *tracked,
+            since.alias("valid_from"),
+            "valid_to",
+            F.isnull("valid_to").alias("is_current"),
+        )
+
+    # For ordinary keys both scans share one shuffle. Only the others are stored and sliced.
+    versions = versions.select(key, *order, *tracked)
+    busy = large_groups(versions, [key])
+    if not busy.count:
+        return periods(versions, scan_small_groups)
+    ordinary = periods(lookup(versions, busy.rows, [key], "left_anti"), scan_small_groups)
+    sliced = periods(lookup(versions, busy.rows, [key], "left_semi").distinct(), scan_groups)
+    return ordinary.union(sliced)

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlake.functions.planning import computed_once
@@ -128,6 +128,14 @@ class Rank(Scan):
         return (F.coalesce(carry, F.lit(0)) + F.rank().over(rows)).cast("int")
 
 
+def scan_small_groups(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
+) -> DataFrame:
+    """`scan_groups` as one plain window, for groups that are known to fit a task."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumns({name: scan.result(F.lit(None), window) for name, scan in scans.items()})
+
+
 def scan_groups(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
 ) -> DataFrame:
@@ -139,10 +147,7 @@ def scan_groups(
     stored = snapshot(df)
     cuts = _cut_points(stored, keys, order)
     if cuts is None:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return stored.rows.withColumns(
-            {name: scan.result(F.lit(None), window) for name, scan in scans.items()}
-        )
+        return scan_small_groups(stored.rows, keys, order, **scans)
     rows = _with_slices(stored.rows, keys, order, cuts)
     carried = rows.join(F.broadcast(_carries(rows, order, scans)), ["_group", "_slice"], "left")
     window = Window.partitionBy(*keys, "_slice", "_tie_share").orderBy(*order)
@@ -150,12 +155,23 @@ def scan_groups(
     return carried.select(*df.columns, *results)
 
 
+def large_groups(df: DataFrame, keys: Sequence[str]) -> Snapshot:
+    """The keys of the groups that a sample shows to be too large for `scan_small_groups`."""
+    least_rows = _min_slice_rows(df.sparkSession)
+    samples = min(SAMPLES_PER_SLICE, least_rows)
+    sampled = df.select(*keys).sample(samples / least_rows, seed=0).groupBy(*keys).count()
+    return snapshot(sampled.where(F.col("count") >= samples).drop("count"))
+
+
+def _min_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
 def _cut_points(stored: Snapshot, keys: Sequence[str], order: Sequence[str]) -> Snapshot | None:
     """The positions at which to cut the large groups, if any: about `MAX_SLICES` at most."""
     spark = stored.rows.sparkSession
     slices = min(2 * shuffle_partitions(spark), MAX_SLICES)
-    least_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(least_rows, stored.count // slices + 1)
+    slice_rows = max(_min_slice_rows(spark), stored.count // slices + 1)
     if stored.count <= slice_rows:
         return None
 
