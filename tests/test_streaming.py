@@ -149,12 +149,12 @@ def test_a_visit_is_unbilled_until_its_line_arrives(spark, warehouse, tmp_path):
     assert_rows(matches.read().select("ingest_seq", "bill_id"), [(1, 8)])
 
 
-def test_faults_that_would_fail_a_gate_raise_an_alert(spark, warehouse, tmp_path, logged):
+def test_faults_that_could_fail_a_gate_raise_an_alert(spark, warehouse, tmp_path, logged):
     inbox = Inbox(spark, tmp_path, "appointment_updates")
     merely_invalid = message(2, received_at=datetime(2025, 7, 1), doctor_id=None)
     inbox.deliver(message(1, status="moved"), merely_invalid)
     monitors.monitor_quality(inbox.stream, warehouse).catch_up()
-    assert "1 hours hold rows that would fail a gate" in logged.text
+    assert "1 hours hold rows that could fail a gate" in logged.text
 
 
 def test_a_period_counts_the_reports_of_two_months_once_each(spark, warehouse, tmp_path):

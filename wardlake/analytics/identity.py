@@ -105,7 +105,7 @@ def _signatures(people: DataFrame) -> DataFrame:
     def sign(rows: DataFrame, evidence: str, parts: list, identity: Column) -> DataFrame:
         return rows.select(
             F.lit(EVIDENCE.index(evidence)).alias("evidence"),
-            F.xxhash64(*parts).alias("signature"),
+            F.xxhash64(F.lit(evidence), *parts).alias("signature"),
             F.when(identity.isNotNull(), F.xxhash64(identity)).alias("identity"),
             "patient_id",
         )
@@ -137,15 +137,17 @@ def similar_patients(register: DataFrame) -> DataFrame:
     signed = _signatures(people)
     unambiguous = F.min("identity").eqNullSafe(F.max("identity"))
     shared = materialize(
-        signed.groupBy("evidence", "signature")
+        signed.groupBy("signature")
         .agg(
+            F.min("evidence").alias("evidence"),
             F.min("patient_id").alias("match_id"),
             (unambiguous & (F.min("patient_id") < F.max("patient_id"))).alias("links"),
         )
         .where("links")
     )
     links = (
-        lookup(signed, shared, ["evidence", "signature"], "inner")
+        signed.select("signature", "patient_id")
+        .join(shared, "signature")
         .where(F.col("patient_id") != F.col("match_id"))
         .groupBy("patient_id", "match_id")
         .agg(F.get(F.lit(EVIDENCE), F.min("evidence")).alias("evidence"))

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from wardlake.functions.dates import month_start
 from wardlake.functions.money import decimals_to_double, sum_or_zero
 from wardlake.functions.text import is_blank
+from wardlake.operators.cleaning import standardize_labels
 from wardlake.plans import cleaned
 from wardlake.plans.cleaned import completed
 from wardlake.plans.gold import with_trend
+from wardlake.plans.specs import TREATMENT_RULES
 from wardlake.scratch import snapshot
 from wardlake.session import shuffle_partitions
+from wardlake.sources.datasets import read_dataset
 
 
 def monthly_treatments(treatments: DataFrame) -> DataFrame:
@@ -36,7 +39,8 @@ def frequent_bundles(
 ) -> DataFrame:
     """All sets of two or more treatments that enough stays have in common, by parallel FP-growth.
 
-    A stay's basket is a set of names, so the catalogue of treatments bounds its size.
+    A stay's basket is a set of names, so repeated rows do no harm and the catalogue of treatments
+    bounds its size.
     """
     baskets = snapshot(
         completed(treatments, "admission_id")
@@ -68,4 +72,5 @@ def treatment_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def treatment_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the combinations of treatments that recur in stays, as candidates for packages."""
-    return frequent_bundles(cleaned.treatments(spark, data_dir, only=F.isnotnull("admission_id")))
+    with_repeats = read_dataset(spark, data_dir, "treatments")
+    return frequent_bundles(standardize_labels(with_repeats, TREATMENT_RULES))

@@ -46,7 +46,7 @@ def wait_periods_table(warehouse: Warehouse) -> Table:
 
 
 def monitor_quality(messages: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Count violations per hour of arrival, and warn of those that would fail a gate.
+    """Count violations per hour of arrival, and warn of those that could fail a gate.
 
     The state has one row per hour, so it grows with the calendar and not with the traffic.
     """
@@ -68,7 +68,7 @@ def monitor_quality(messages: DataFrame, warehouse: Warehouse) -> StreamJob:
     def store(changed: DataFrame, number: int) -> None:
         stored = snapshot(changed, alerts=F.count_if("alert"))
         if alerts := stored.metrics["alerts"]:
-            log.warning("Delivery %d: %d hours hold rows that would fail a gate", number, alerts)
+            log.warning("Delivery %d: %d hours hold rows that could fail a gate", number, alerts)
         replace_keys(table, stored.rows, ["hour_start"])
         stored.discard()
 
