@@ -43,6 +43,8 @@ def test_a_catalog_table_without_version_columns_runs_through(spark, warehouse,
     question = f"SELECT total_revenue, tier FROM {warehouse.name}_gold.entity_kpis"
     assert wardlake("sql", question) == 0
     assert "20.0|Gold" in capsys.readouterr().out
+    assert wardlake("report", "top_doctors_by_department") == 0
+    assert "Eye Care| 2025-03-01" in capsys.readouterr().out
 
 
 def test_csv_files_run_through_with_inferred_types(spark, warehouse, wardlake, tmp_path):

@@ -117,6 +117,11 @@ def test_sums_and_means_are_those_of_the_written_decimals(spark, x):
     assert tuple(totals) == (Decimal("3.02"), Decimal("1.01"))
 
 
+def test_a_run_of_twenty_nines_loses_no_other_amount(spark, x):
+    amounts = frame(spark, "x double", [(float("9" * 20),), (0.01,)])
+    assert amounts.agg(money.rounded_sum(x)).first()[0] == Decimal("100000000000000000000.01")
+
+
 def test_nothing_sums_to_zero_and_has_no_mean(spark, x):
     totals = frame(spark, "x double", []).agg(money.rounded_sum(x), money.rounded_mean(x)).first()
     assert tuple(totals) == (0, None)

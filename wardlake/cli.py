@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.jobs import JOBS, TOPICS
 from wardlake.plans.medallion import MedallionRun
 from wardlake.plans.specs import APPOINTMENT_FEED, FeedSpec
+from wardlake.reports import REPORTS, run_report
 from wardlake.session import build_session
 from wardlake.sources.datasets import read_csv, read_dataset, stream_dataset
 from wardlake.sources.warehouse import Warehouse
@@ -86,6 +87,12 @@ def _run_job(args: argparse.Namespace) -> int:
     return 0
 
 
+def _run_report(args: argparse.Namespace) -> int:
+    """Draw a report from the stored silver tables."""
+    _present(run_report(args.name, _warehouse(build_session(), args)), args)
+    return 0
+
+
 def _run_sql(args: argparse.Namespace) -> int:
     """Run a SQL statement over the tables of a warehouse."""
     spark = build_session()
@@ -148,6 +155,11 @@ def _parser() -> argparse.ArgumentParser:
     _add_warehouse(job, required=False)
     _add_output(job)
 
+    report = command("report", _run_report)
+    report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    _add_warehouse(report)
+    _add_output(report)
+
     sql = command("sql", _run_sql)
     sql.add_argument("statement")
     _add_warehouse(sql)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# 18 digits before the point and 10 after it; a sum widens this to Spark's limit of 38.
-EXACT = DecimalType(28, 10)
+# 21 digits before the point and 10 after it; a sum widens this to Spark's limit of 38.
+EXACT = DecimalType(31, 10)
 
 
 def exact(number: Column | str) -> Column:

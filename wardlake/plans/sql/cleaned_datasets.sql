@@ -33,8 +33,8 @@ WITH messages AS (
              WHEN hour(visit_date) BETWEEN 17 AND 20 THEN 'Evening'
              ELSE 'Night' END AS time_of_day,
         CASE WHEN age < 18 THEN 'Child' WHEN age < 60 THEN 'Adult' ELSE 'Senior' END AS age_group,
-        bill_amount::VARCHAR::DECIMAL(28, 10) AS exact_amount,
-        rating::VARCHAR::DECIMAL(28, 10) AS exact_rating
+        bill_amount::VARCHAR::DECIMAL(31, 10) AS exact_amount,
+        rating::VARCHAR::DECIMAL(31, 10) AS exact_rating
     FROM filled
 ), delivered_visits AS (
     SELECT * FROM versions
