@@ -135,6 +135,15 @@ def test_predicted_stays_beat_the_median(spark, medium_dir):
     assert errors[0] <= 0.75 * errors[1]
 
 
+def test_the_forecast_beats_the_mean_of_the_past_year(spark, medium_dir):
+    days = demand.department_demand_forecast(spark, medium_dir).toPandas()
+    past_year = """SELECT department, count(*) / 364 FROM completed
+        WHERE DATE '2025-12-04' - event_date BETWEEN 1 AND 364 GROUP BY department"""
+    flat = days.department.map(dict(sql_rows(past_year, medium_dir))).fillna(0)
+    errors = [(days.actual_visits - guess).abs().sum() for guess in (days.forecast, flat)]
+    assert errors[0] <= 0.9 * errors[1]
+
+
 def test_the_forecast_follows_the_week_and_the_recent_level(spark):
     start = date(2025, 12, 1)
     days = [start + timedelta(offset) for offset in range(-364, 28)]
