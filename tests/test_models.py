@@ -1,4 +1,4 @@
-"""Models are judged on rows that they did not learn from, and must not peek at them."""
+"""Models are scored on rows that they did not learn from, and must not peek at them."""
 
 import math
 from datetime import date, datetime, timedelta

@@ -57,7 +57,7 @@ def test_an_empty_table_breaks_only_the_rule_against_that(spark):
     )
 
 
-def test_a_listed_group_without_rows_is_judged_too(spark, rows):
+def test_a_listed_group_without_rows_is_checked_too(spark, rows):
     groups = frame(spark, "status string", [("done",), ("lost",), (None,)])
     report = check_rules(rows, [NotEmpty()], by=["status"], groups=groups)
     assert_rows(

@@ -14,6 +14,7 @@ from wardlake.plans import cleaned
 from wardlake.plans.cleaned import completed, is_completed
 from wardlake.plans.gold import with_trend
 from wardlake.plans.specs import APPOINTMENT_RULES
+from wardlake.scratch import materialize
 
 
 def score_doctors(doctors: DataFrame, visits: DataFrame, stays: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def _monthly_revenue(visits: DataFrame, *keys: str) -> DataFrame:
 def top_earners(visits: DataFrame, places: int = 3) -> DataFrame:
     """The doctors in the first `places` of each department and month, ties included."""
     league = ["department", "visit_month"]
-    earnings = _monthly_revenue(visits, *league, "doctor_id")
+    earnings = materialize(_monthly_revenue(visits, *league, "doctor_id"))
     # With a limit on the rank, Spark keeps only each task's leaders for the shuffle.
     rank = F.rank().over(Window.partitionBy(*league).orderBy(F.desc("revenue")))
     leaders = earnings.withColumn("revenue_rank", rank).where(F.col("revenue_rank") <= places)

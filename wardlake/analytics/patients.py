@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.dates import month_start
 from wardlake.functions.money import decimals_to_double, exact_sum
 from wardlake.operators.joins import lookup, stack
+from wardlake.operators.ordered import split_large_groups
 from wardlake.operators.sessions import number_sessions
 from wardlake.plans import cleaned
 from wardlake.plans.cleaned import completed
@@ -86,21 +87,28 @@ def profile_patients(
 
 def episodes_of_care(visits: DataFrame, gap_days: int = 30) -> DataFrame:
     """Group each patient's visits into episodes that lie more than `gap_days` apart."""
-    needed = ["patient_id", "event_date", "doctor_id", "bill_amount"]
-    dated = materialize(completed(visits, "patient_id", "event_date").select(*needed))
-    # Episodes are worked out on days alone, of which even a shared patient id has few.
-    days = dated.select("patient_id", "event_date").distinct()
-    numbered = number_sessions(days, "patient_id", "event_date", "event_date", timedelta(gap_days))
-    episodes = (
-        lookup(dated, numbered, ["patient_id", "event_date"])
-        .groupBy("patient_id", F.col("session_no").alias("episode_no"))
-        .agg(
-            F.min("event_date").alias("first_date"),
-            F.max("event_date").alias("last_date"),
-            F.count("*").alias("visits"),
-            F.count_distinct("doctor_id").alias("doctors"),
-            exact_sum("bill_amount").alias("revenue"),
-        )
+
+    def number(rows: DataFrame) -> DataFrame:
+        return number_sessions(rows, "patient_id", "event_date", "event_date", timedelta(gap_days))
+
+    day = ["patient_id", "event_date"]
+    dated = materialize(completed(visits, *day).select(*day, "doctor_id", "bill_amount"))
+    ordinary, shared = split_large_groups(dated, "patient_id")
+    episodes = _total_episodes(number(ordinary))
+    if shared is None:
+        return episodes
+    # An id that many patients share has too many visits for one task, but only few days.
+    days = number(shared.select(*day).distinct())
+    return episodes.union(_total_episodes(lookup(shared, days, day)))
+
+
+def _total_episodes(numbered: DataFrame) -> DataFrame:
+    episodes = numbered.groupBy("patient_id", F.col("session_no").alias("episode_no")).agg(
+        F.min("event_date").alias("first_date"),
+        F.max("event_date").alias("last_date"),
+        F.count("*").alias("visits"),
+        F.count_distinct("doctor_id").alias("doctors"),
+        exact_sum("bill_amount").alias("revenue"),
     )
     return decimals_to_double(episodes)
 

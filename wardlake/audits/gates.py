@@ -53,7 +53,7 @@ def silver_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the main feed and each later batch, on its own, by the bronze rules.
+    """Check the main feed and each later batch, on its own, by the bronze rules.
 
     Tells which deliveries a run would refuse, without loading any of them.
     """
@@ -63,7 +63,7 @@ def bronze_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the main feed and each later batch on its own, and judge it by the silver rules.
+    """Clean the main feed and each later batch on its own, and check it by the silver rules.
 
     A delivery of which nothing is left is still listed, and fails for being empty.
     """

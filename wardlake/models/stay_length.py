@@ -1,4 +1,4 @@
-"""How long a stay will last, as judged at admission."""
+"""How long a stay will last, as seen at admission."""
 
 import logging
 import math

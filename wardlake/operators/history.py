@@ -5,14 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import lookup
 from wardlake.operators.ordered import (
     LastBefore,
     Next,
     Rank,
-    large_groups,
     scan_groups,
     scan_small_groups,
+    split_large_groups,
 )
 
 
@@ -40,10 +39,6 @@ def state_history(
         )
 
     # For ordinary keys both scans share one shuffle. Only the others are stored and sliced.
-    versions = versions.select(key, *order, *tracked)
-    busy = large_groups(versions, [key])
-    if not busy.count:
-        return periods(versions, scan_small_groups)
-    ordinary = periods(lookup(versions, busy.rows, [key], "left_anti"), scan_small_groups)
-    sliced = periods(lookup(versions, busy.rows, [key], "left_semi").distinct(), scan_groups)
-    return ordinary.union(sliced)
+    ordinary, busy = split_large_groups(versions.select(key, *order, *tracked), key)
+    history = periods(ordinary, scan_small_groups)
+    return history if busy is None else history.union(periods(busy.distinct(), scan_groups))

@@ -21,7 +21,7 @@ from wardlake.session import shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.wardlake.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 100_000
-# Bounds the number of cut points, and with it the carry table that is broadcast.
+# Bounds the number of cut points, and the tables of carries and of keys that are broadcast.
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 32
 
@@ -155,12 +155,20 @@ def scan_groups(
     return carried.select(*df.columns, *results)
 
 
-def large_groups(df: DataFrame, keys: Sequence[str]) -> Snapshot:
-    """The keys of the groups that a sample shows to be too large for `scan_small_groups`."""
+def split_large_groups(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """Part the rows whose group fits a task from those whose group does not, if there are any.
+
+    A job can then save its costlier way for the few large groups. `df` is read more than once,
+    and its `key` must not be null.
+    """
     least_rows = _min_slice_rows(df.sparkSession)
     samples = min(SAMPLES_PER_SLICE, least_rows)
-    sampled = df.select(*keys).sample(samples / least_rows, seed=0).groupBy(*keys).count()
-    return snapshot(sampled.where(F.col("count") >= samples).drop("count"))
+    sampled = df.select(key).sample(samples / least_rows, seed=0).groupBy(key).count()
+    large = snapshot(sampled.where(F.col("count") >= samples).select(key))
+    if not large.count:
+        return df, None
+    keys = F.broadcast(large.rows) if large.count <= MAX_SLICES else large.rows
+    return df.join(keys, key, "left_anti"), df.join(keys, key, "left_semi")
 
 
 def _min_slice_rows(spark: SparkSession) -> int:

@@ -129,7 +129,7 @@ def check_rules(
 ) -> DataFrame:
     """Report every rule, for the whole of `df` or for each value of the `by` columns.
 
-    `groups` lists the values of `by` to report, so that one without any row is judged too.
+    `groups` lists the values of `by` to report, so that one without any row is checked too.
     Rules about a column that `df` lacks are left out.
 
     Columns: the `by` columns, rule_name, column_name, rows_checked, violations, passed and

@@ -11,9 +11,9 @@ def number_sessions(
 ) -> DataFrame:
     """Add `session_no`, counted from 1 per key; a pause of more than `gap` opens a session.
 
-    `blocks` holds the activity already summed per key and clock period, such as an hour or a
-    day, with its `first` and `last` time. No period may be longer than `gap`. The calendar then
-    bounds the window of even the busiest key.
+    A block is activity within one clock period, such as an hour or a day, with its `first` and
+    `last` time. No period may be longer than `gap`. All blocks of a key pass through one task, so
+    sum a busy key's activity per period first; the calendar then bounds its blocks.
     """
     in_order = Window.partitionBy(key).orderBy(first)
     paused_since = F.lag(last).over(in_order).cast("timestamp_ntz")

@@ -1,7 +1,7 @@
 """Publish batches into silver in order, holding back whole any batch that fails a gate.
 
 A batch's verdict does not depend on the table, and merging keeps the latest version whatever the
-order. A backlog is therefore judged in one pass and merged in one rewrite, with the same table
+order. A backlog is therefore gated in one pass and merged in one rewrite, with the same table
 and the same counts as if its batches had been published one by one.
 """
 
@@ -27,7 +27,7 @@ from wardlake.sources.warehouse import Warehouse
 BATCH = "batch_id"
 
 
-def _judge(batches: DataFrame, cleaned: DataFrame, spec: FeedSpec) -> DataFrame:
+def _verdicts(batches: DataFrame, cleaned: DataFrame, spec: FeedSpec) -> DataFrame:
     """One row per batch with its size and verdict."""
     bronze = (
         check_rules(batches, spec.bronze_gate.rules, [BATCH])
@@ -71,7 +71,7 @@ def publish_batches(batches: DataFrame, spec: FeedSpec, warehouse: Warehouse) ->
     silver = silver_table(warehouse, spec)
     stored = silver.read()
     cleaned = materialize(silver_rows(batches, spec, within=[BATCH]))
-    verdicts = materialize(_judge(batches, cleaned, spec))
+    verdicts = materialize(_verdicts(batches, cleaned, spec))
     published = F.col("verdict") == "published"
     accepted = cleaned.join(verdicts.where(published), BATCH, "left_semi")
 

@@ -1,6 +1,6 @@
 """CSV exports whose headers cannot be trusted.
 
-Spark's CSV source maps columns by position and cannot refuse a single file. These readers judge
+Spark's CSV source maps columns by position and cannot refuse a single file. These readers parse
 every line by the header of its own file instead. Lines end in LF or CRLF; no field holds a line
 break.
 """
