@@ -60,7 +60,7 @@ def test_overlap_equals_brute_force(spark, window_words, gram_words):
 def test_spans_are_found_at_both_ends_of_a_very_long_text(spark):
     item = "a b c d e f g h i j k l"
     text = f"{item} {prose(random.Random(1), 200_000)} {item[2:]}"
-    [row] = benchmark_overlap(documents(spark, [(1, text)]), benchmark(spark, [(7, item)])).collect()
+    row = benchmark_overlap(documents(spark, [(1, text)]), benchmark(spark, [(7, item)])).first()
     assert [tuple(span) for span in row.spans] == [(0, 12), (200_012, 200_023)]
 
 

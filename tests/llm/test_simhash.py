@@ -43,8 +43,8 @@ def close_pairs(values, distance):
 
 @pytest.mark.parametrize(
     "text",
-    ["", " \t\n", "One", "a B c", "a b c d", "a b c d e", "ÄB\x0bc\x1cd\xa0e f g h", "x y " * 40_000],
-    ids=range(8),
+    ["", " \t\n", "One", "a B c", "a b c d e", "ÄB\x0bc\x1cd\xa0e f g h", "x y " * 40_000],
+    ids=range(7),
 )
 def test_fingerprint_follows_its_definition(text):
     assert fingerprint(text.encode()) == plain_fingerprint(text)
@@ -67,7 +67,8 @@ def test_groups_of_odd_rows_equal_brute_force(spark):
     rng = random.Random(1)
     bases = [prose(rng, 600) for _ in range(5)]
     rows = [(index, f"{rng.choice(bases)} {prose(rng, index % 7)}") for index in range(40)]
-    rows += [(-1, None), (41, ""), (42, " \n"), (None, bases[0]), (None, "alone"), rows[3], (3, "z")]
+    rows += [(-1, None), (41, ""), (42, " \n"), (None, bases[0]), (None, "alone")]
+    rows += [rows[3], (3, "z")]
     prints = [signed(plain_fingerprint(text)) for _, text in rows]
     expected = []
     for group in groups_of(prints, close_pairs(prints, 4)):

@@ -1,5 +1,6 @@
 """Feed Arrow batches to NumPy code in portions of bounded size."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -72,6 +73,25 @@ def map_batches(
     return df.mapInArrow(convert, fields)
 
 
+def map_rows(
+    df: DataFrame, compute: Callable[[Iterator[dict]], Iterable[tuple]], schema: StructType | str
+) -> DataFrame:
+    """Run a generator over the rows of each partition, for work that is sequential by nature."""
+
+    def convert(batches: Batches) -> Iterator[Iterable]:
+        held, size = [], 0
+        for row in compute(row for batch in batches for row in batch.to_pylist()):
+            held.append(row)
+            size += sum(map(sys.getsizeof, row))
+            if size >= PORTION_BYTES:
+                yield zip(*held, strict=True)
+                held, size = [], 0
+        if held:
+            yield zip(*held, strict=True)
+
+    return map_batches(df, convert, schema)
+
+
 def portions(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the `sizes` of a portion stay in the limit; a larger row stands alone."""
     bounds, start = bounds_of(sizes.fill_null(0).to_numpy().clip(0)), 0
@@ -105,8 +125,8 @@ def convert_columns(
     passing = [index for index, name in enumerate(df.columns) if name.lower() not in replaced]
     weighed = df.select("*", *inputs, F.octet_length(inputs[0]) if size is None else size)
     neutral = [f"_{index}" for index in range(len(weighed.columns))]
-    sent = weighed.toDF(*neutral).select(*[neutral[i] for i in passing], *neutral[len(df.columns) :])
-    kept = len(passing)
+    needed = [neutral[index] for index in passing] + neutral[len(df.columns) :]
+    sent, kept = weighed.toDF(*neutral).select(*needed), len(passing)
 
     def convert(batches: Batches) -> Iterator[list]:
         for batch in batches:

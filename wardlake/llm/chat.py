@@ -9,7 +9,7 @@ import hashlib
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby, pairwise, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -17,14 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.batches import (
-    Batches,
-    bounds_of,
-    convert_columns,
-    flat_values,
-    lists_of,
-    map_batches,
-)
+from wardlake.llm.batches import bounds_of, convert_columns, flat_values, lists_of, map_rows
 from wardlake.llm.bpe import Tokenizer
 from wardlake.operators.joins import lookup
 from wardlake.operators.ordered import GroupTotal, SumBefore, scan_groups
@@ -33,7 +26,6 @@ from wardlake.scratch import materialize
 PART_BYTES = 1 << 22
 # Rows that tie in turn and role are told apart by so many characters when parts are cut.
 TIE_CHARS = 32
-DIGESTS_PER_BATCH = 4096
 
 
 def _default_marks() -> dict[str, tuple[str, str]]:
@@ -106,7 +98,8 @@ class ChatFormat:
         ids = np.insert(text_ids, text_bounds[:-1], [self.reserved_ids[mark] for mark in marks])
 
         # Prefix sums of the lengths place the marks and texts; those of the steps give the mask.
-        places = bounds_of(np.column_stack([np.ones(len(marks), int), np.diff(text_bounds)]).ravel())
+        lengths = np.column_stack([np.ones(len(marks), int), np.diff(text_bounds)])
+        places = bounds_of(lengths.ravel())
         steps = np.zeros(len(ids) + 1, np.int8)
         np.add.at(steps, places[:-1], np.diff(np.column_stack(learned).ravel(), prepend=0))
         mask = np.cumsum(steps[:-1]) > 0
@@ -199,16 +192,8 @@ def _digest(conv_id: int | None, parts: Iterator[dict]) -> tuple:
     return conv_id, *counts.values(), *[running.hexdigest() for running in hashes.values()]
 
 
-def _digest_in_order(batches: Batches) -> Iterator[list]:
-    parts = chain.from_iterable(batch.to_pylist() for batch in batches)
-    done = []
-    for conv_id, own in groupby(parts, itemgetter("conv_id")):
-        done.append(_digest(conv_id, own))
-        if len(done) == DIGESTS_PER_BATCH:
-            yield list(zip(*done, strict=True))
-            done = []
-    if done:
-        yield list(zip(*done, strict=True))
+def _digest_in_order(parts: Iterator[dict]) -> Iterator[tuple]:
+    return starmap(_digest, groupby(parts, itemgetter("conv_id")))
 
 
 def chat_digests(examples: DataFrame, chat: ChatFormat) -> DataFrame:
@@ -235,7 +220,7 @@ def chat_digests(examples: DataFrame, chat: ChatFormat) -> DataFrame:
         "whole",
     )
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_batches(in_order, _digest_in_order, parts.drop("part", "whole").schema).select(
+    return map_rows(in_order, _digest_in_order, parts.drop("part", "whole").schema).select(
         "conv_id",
         "n_turns",
         F.col("transcript").alias("turns_sha256"),

@@ -7,7 +7,9 @@ the hash of its text, so a row without an id, or with the id of another text, is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.scratch import materialize
+from wardlake.functions.planning import computed_once
+from wardlake.operators.joins import lookup
+from wardlake.scratch import Snapshot, materialize, snapshot
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
@@ -17,6 +19,24 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
 
+def register_copies(docs: DataFrame, **details: Column) -> Snapshot:
+    """Store one row per doc_id, with the smallest id that has the same text as its `original`.
+
+    Rows without an id or a text are left out. Of different texts under one id, the one with the
+    smallest hash stands for it. Columns: doc_id, text_hash, the `details`, original.
+    """
+    facts = F.struct(
+        "text_hash",
+        F.unhex(F.sha2("text", 256)).alias("digest"),
+        *[detail.alias(name) for name, detail in details.items()],
+    )
+    rows = keyed_texts(docs).dropna().select("doc_id", computed_once(facts).alias("facts"))
+    by_id = rows.groupBy("doc_id").agg(F.min("facts").alias("facts"))
+    chosen = snapshot(by_id.select("doc_id", "facts.*"))
+    originals = chosen.rows.groupBy("digest").agg(F.min("doc_id").alias("original"))
+    return chosen.advance(lookup(chosen.rows, originals, ["digest"]).drop("digest"))
+
+
 def is_named_in(docs: DataFrame, keys: DataFrame) -> Column:
     """The condition that joins documents with a table of their keys."""
     same_text = F.xxhash64(docs["text"]) == keys["text_hash"]

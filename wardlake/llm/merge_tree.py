@@ -100,7 +100,8 @@ def merge_words(symbols: np.ndarray, bounds: np.ndarray, merges: Merges) -> np.n
     merged = np.empty(len(symbols), np.int64)
     for width in np.unique(widths).tolist():
         words = np.flatnonzero(widths == width)
-        places, filled = ramp(bounds[words], lengths[words]), np.arange(width) < lengths[words, None]
+        places = ramp(bounds[words], lengths[words])
+        filled = np.arange(width) < lengths[words, None]
         padded = np.full(filled.shape, GAP, np.int64)
         padded[filled] = symbols[places]
         if width <= WIDEST_IN_STEP:

@@ -12,12 +12,21 @@ import tokenizers
 # The pattern by which a ByteLevel pre-tokenizer cuts words.
 BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Any character but Latin, Greek, Cyrillic, common punctuation, kana, common Han and Hangul. For
-# those, case, class and composition are the same in all Unicode versions that are in use.
-UNSETTLED = re.compile(
-    "[^\x00-ſΆ-ώЀ-џ -⁆€"
-    "　-〩ぁ-ゔァ-ヾ一-龥가-힣！-～]"
-)
+# Code points whose case, class and composition are the same in all Unicode versions in use.
+SETTLED = {
+    "Latin": (0x0000, 0x017F),
+    "Greek": (0x0386, 0x03CE),
+    "Cyrillic": (0x0400, 0x045F),
+    "punctuation": (0x2000, 0x2046),
+    "currencies": (0x20A0, 0x20AC),
+    "CJK punctuation": (0x3000, 0x3029),
+    "hiragana": (0x3041, 0x3094),
+    "katakana": (0x30A1, 0x30FE),
+    "Han": (0x4E00, 0x9FA5),
+    "Hangul": (0xAC00, 0xD7A3),
+    "full width": (0xFF01, 0xFF5E),
+}
+UNSETTLED = re.compile("[^" + "".join(f"{a:c}-{z:c}" for a, z in SETTLED.values()) + "]")
 
 
 def _steps(setting: dict | None, sequence_key: str) -> list[dict]:
@@ -65,7 +74,8 @@ class WordSplitter:
 
     def __init__(self, settings: dict):
         self._normalizers = list(map(_normalizer, _steps(settings["normalizer"], "normalizers")))
-        self._word = regex.compile(_word_pattern(_steps(settings["pre_tokenizer"], "pretokenizers")))
+        cutters = _steps(settings["pre_tokenizer"], "pretokenizers")
+        self._word = regex.compile(_word_pattern(cutters))
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         self._library = tokenizers.Tokenizer.from_str(json.dumps(settings | no_model))
 
