@@ -4,11 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.llm import bpe
+from wardlake.llm.archive_reader import read_index, read_records
+from wardlake.llm.archive_writer import write_archives, written_archives
 from wardlake.llm.chat import ChatFormat, chat_digests, format_chats
 from wardlake.llm.decontamination import benchmark_overlap
+from wardlake.llm.embedding_dedup import embedding_groups
+from wardlake.llm.line_dedup import remove_duplicate_lines
+from wardlake.llm.quality import resample_by_quality
 from wardlake.llm.simhash import simhash_groups
+from wardlake.llm.suffix_dedup import remove_repeats
+from wardlake.llm.toxicity import fit_toxicity, score_toxicity
+from wardlake.scratch import ScratchFolder
 from wardlake.sources.datasets import read_dataset
 
+HELD_OUT_ONE_IN = 5
 CORPUS_TOKENIZER = "word_bpe_49k.json"
 CHAT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -17,6 +26,18 @@ def _count(values: str) -> Column:
     return F.size(values).cast("long")
 
 
+def documents_without_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the blocks of lines that an earlier document has too."""
+    docs = read_dataset(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_duplicate_lines(docs, count_as="n_lines_removed")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight against the good ones, and whether the sample keeps it."""
+    tables = [read_dataset(spark, data_dir, name) for name in ("documents", "labels")]
+    return resample_by_quality(*tables).select("doc_id", "log_weight", "kept")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id among its near duplicates."""
     groups = simhash_groups(read_dataset(spark, data_dir, "documents"))
@@ -42,6 +63,24 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_report(read_dataset(spark, data_dir, "documents"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates, its group, and whether it stands for that group."""
+    return embedding_groups(read_dataset(spark, data_dir, "embeddings"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learned without the labels of a held-out fifth."""
+    docs, labels = [read_dataset(spark, data_dir, name) for name in ("documents", "labels")]
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN == 0
+    return score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        _count("passages").alias("n_passages"),
+    )
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from the benchmark, and from which items."""
     tables = [read_dataset(spark, data_dir, name) for name in ("documents", "benchmark")]
@@ -55,7 +94,31 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and describe each record as it is read back from the archives."""
+    folder = ScratchFolder(spark, "archives").path
+    write_archives(read_dataset(spark, data_dir, "pages"), folder)
+    return read_records(read_index(written_archives(spark, folder))).select(
+        "page_id",
+        "payload_bytes",
+        F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
 def chat_report(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back from their tokens, and give digests of what is read."""
     chat = ChatFormat(bpe.Tokenizer.from_file(CHAT_TOKENIZER))
     return chat_digests(format_chats(turns, chat), chat)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of the rest."""
+    return remove_repeats(read_dataset(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        _count("spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
