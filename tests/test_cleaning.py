@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.frames import feed, frame, message
+from wardlake.functions.columns import MissingColumnsError
 from wardlake.operators.cleaning import clean, count_invalid, invalid_rows, valid_rows
 from wardlake.operators.history import state_history
 from wardlake.operators.lineage import with_lineage
@@ -52,9 +53,13 @@ def test_the_weekend_is_saturday_and_sunday(spark):
     )
 
 
-def test_absent_columns_are_passed_over_and_further_ones_kept(spark):
+def test_optional_columns_are_passed_over_and_further_ones_kept(spark):
     schema = "appointment_id string, doctor_id int, bill_amount int, visit_date date, ward string"
     raw = frame(spark, schema, [("A-1", 1, 5, date(2025, 1, 2), " west ")])
+    with pytest.raises(MissingColumnsError):
+        clean(raw, APPOINTMENT_RULES)
+    needed = ["department", "city", "status", "gender", "wait_time_mins"]
+    raw = raw.selectExpr("*", *[f"string(NULL) AS {name}" for name in needed])
     visit = clean(raw, APPOINTMENT_RULES).first().asDict()
     assert (visit["bill_amount"], visit["ward"]) == (5.0, " west ")
     assert visit["visit_date"] == datetime(2025, 1, 2)

@@ -114,12 +114,17 @@ def test_sums_and_means_are_those_of_the_written_decimals(spark, x):
     # As doubles, these add up to just below 3.015 and would be rounded down.
     amounts = frame(spark, "x double", [(1.005,)] * 3 + [(None,)])
     totals = amounts.agg(money.rounded_sum(x), money.rounded_mean(x)).first()
-    assert tuple(totals) == (Decimal("3.02"), Decimal("1.01"))
+    assert tuple(totals) == (3.02, 1.01)
 
 
-def test_a_run_of_twenty_nines_loses_no_other_amount(spark, x):
-    amounts = frame(spark, "x double", [(float("9" * 20),), (0.01,)])
-    assert amounts.agg(money.rounded_sum(x)).first()[0] == Decimal("100000000000000000000.01")
+@pytest.mark.parametrize("large", [float("9" * 15), 1e16, float("9" * 20), 1e21, 1e300])
+def test_a_large_amount_loses_no_other(spark, x, large):
+    amounts = frame(spark, "x double", [(large,), (0.03,), (-large,)])
+    assert tuple(amounts.agg(money.rounded_sum(x), money.rounded_mean(x)).first()) == (0.03, 0.01)
+
+
+def test_a_mean_is_finite_where_its_sum_is_not(spark, x):
+    assert frame(spark, "x double", [(1e308,)] * 2).agg(money.rounded_mean(x)).first()[0] == 1e308
 
 
 def test_nothing_sums_to_zero_and_has_no_mean(spark, x):

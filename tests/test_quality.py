@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparison import assert_rows
 from tests.frames import frame
+from wardlake.functions.columns import MissingColumnsError
 from wardlake.operators.quality import (
     Gate,
     NoDuplicates,
@@ -66,14 +67,20 @@ def test_a_listed_group_without_rows_is_checked_too(spark, rows):
     )
 
 
-def test_rules_about_absent_columns_are_left_out(rows):
-    report = check_rules(rows, [NoNulls("ward"), NotEmpty()])
-    assert_rows(report.select("rule_name"), [("not_empty",)])
+def test_a_rule_about_an_absent_column_is_an_error_unless_that_is_optional(rows):
+    rules = (NoNulls("ward"), NotEmpty())
+    with pytest.raises(MissingColumnsError, match="ward"):
+        Gate("bronze", rules, enforced=False).check(rows)
+    assert Gate("bronze", rules, optional=("ward",)).check(rows)
+
+
+def test_a_rule_finds_its_column_in_any_case(rows):
+    assert_rows(check_rules(rows, [Positive("AMOUNT")]).select("violations"), [(1,)])
 
 
 def test_a_gate_that_can_check_nothing_is_an_error(rows):
     with pytest.raises(ValueError, match="None of the rules"):
-        Gate("bronze", (NoNulls("ward"),)).check(rows)
+        Gate("bronze", (NoNulls("ward"),), optional=("ward",)).check(rows)
 
 
 def test_a_gate_checks_every_rule_before_it_raises(rows, logged):

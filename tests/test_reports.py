@@ -1,4 +1,4 @@
-"""Reports on stored silver equal those on raw data, where all rows have a patient."""
+"""Reports on stored silver equal those on raw data."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -14,10 +14,7 @@ from wardlake.reports import REPORTS, run_report
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    tables = awkward_tables(seed=2)
-    for name in ("admissions", "billing", "treatments"):
-        tables[name] = [row for row in tables[name] if row["patient_id"] is not None]
-    return write_datasets(tmp_path, tables)
+    return write_datasets(tmp_path, awkward_tables(seed=2))
 
 
 def test_every_report_gives_the_result_of_its_job(spark, warehouse, data_dir):

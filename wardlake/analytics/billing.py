@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import month_start
 from wardlake.functions.labels import first_match, rollup_grain
-from wardlake.functions.money import decimals_to_double, exact, exact_sum, sum_or_zero
+from wardlake.functions.money import decimals_to_double, exact_sum, exactly, sum_or_zero
 from wardlake.operators.joins import as_of_join, lookup
 from wardlake.operators.ordered import exact_percentiles
 from wardlake.plans import cleaned
@@ -40,7 +40,7 @@ def reconcile(visits: DataFrame, bill_lines: DataFrame) -> DataFrame:
     """Compare each appointment that was completed or billed with the sum of its bill lines."""
     charged = visits.select(
         "appointment_id",
-        F.round(exact("bill_amount"), 2).alias("visit_amount"),
+        exactly(lambda amount: F.round(amount, 2), "bill_amount").alias("visit_amount"),
         F.coalesce(is_completed(), F.lit(False)).alias("completed"),
     )
     billed = (
@@ -91,7 +91,7 @@ def revenue_by_insurer(visits: DataFrame, patient_versions: DataFrame) -> DataFr
     """Monthly visit revenue under the insurer that the register named at the time of the visit."""
     dated = completed(visits, "visit_date").select("patient_id", "visit_date", "bill_amount")
     cover = patient_versions.select("patient_id", "updated_at", "insurer")
-    return decimals_to_double(
+    return (
         as_of_join(dated, cover, "patient_id", "visit_date", "updated_at")
         .groupBy("insurer", month_start("visit_date").alias("visit_month"))
         .agg(
@@ -107,13 +107,12 @@ def outlying_bills(visits: DataFrame, factor: int = 4) -> DataFrame:
     bills = materialize(
         completed(visits).select("appointment_id", "doctor_id", "department", "bill_amount")
     )
-    amounts = bills.withColumn("bill_amount", exact("bill_amount"))
-    medians = exact_percentiles(amounts, ["department"], "bill_amount", median_amount=0.5)
+    medians = exact_percentiles(bills, ["department"], "bill_amount", median_amount=0.5)
     outliers = lookup(bills, medians.drop("values"), ["department"], "inner").where(
-        exact("bill_amount") > F.col("median_amount") * factor
+        exactly(lambda amount, median: amount > median * factor, "bill_amount", "median_amount")
     )
     times_median = F.try_divide("bill_amount", "median_amount")
-    return decimals_to_double(outliers).withColumn("times_median", times_median)
+    return outliers.withColumn("times_median", times_median)
 
 
 def billing_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """When departments are busy, who fails to come, and which days stand out."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.labels import first_match
-from wardlake.functions.money import decimals_to_double, exact_sum, rounded_sum, sum_or_zero
+from wardlake.functions.money import exact_sum, exactly, rounded_sum, sum_or_zero
 from wardlake.operators.joins import stack
 from wardlake.plans import cleaned
 from wardlake.plans.cleaned import completed, is_completed
@@ -21,7 +21,7 @@ def load_by_time(visits: DataFrame) -> DataFrame:
         F.avg(F.when(is_completed() & (wait >= 0), wait)).alias("avg_wait"),
     )
     share = F.col("visits") / F.sum("visits").over(Window.partitionBy("department"))
-    return decimals_to_double(shifts.withColumn("department_share", share))
+    return shifts.withColumn("department_share", share)
 
 
 def attendance_rates(visits: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def _revenue_on_every_day(visits: DataFrame) -> DataFrame:
     return (
         stack([earned, every_day])
         .groupBy("department", "event_date")
-        .agg(sum_or_zero("revenue").cast("decimal(30,2)").alias("revenue"))
+        .agg(sum_or_zero("revenue").alias("revenue"))
     )
 
 
@@ -84,16 +84,19 @@ def revenue_anomalies(visits: DataFrame, weeks: int = 8, factor: int = 2) -> Dat
     # In descending order, the weeks that have no row are the zeros missing from the end.
     history = F.sort_array(F.collect_list("revenue").over(same_weekdays), asc=False)
     upper, lower = (F.zeroifnull(F.get("history", n)) for n in ((weeks - 1) // 2, weeks // 2))
-    revenue, baseline = F.col("revenue"), F.col("baseline")
+
+    def far_above(larger: str, smaller: str) -> Column:
+        return exactly(lambda high, low: high > low * factor, larger, smaller)
+
     flags = {
-        "no_baseline": baseline == 0,
-        "high": revenue > baseline * factor,
-        "low": revenue * factor < baseline,
+        "no_baseline": F.col("baseline") == 0,
+        "high": far_above("revenue", "baseline"),
+        "low": far_above("baseline", "revenue"),
     }
-    return decimals_to_double(
+    return (
         _revenue_on_every_day(visits)
         .withColumn("history", history)
-        .withColumn("baseline", (upper + lower) / 2)
+        .withColumn("baseline", exactly(lambda high, low: high / 2 + low / 2, upper, lower))
         .withColumn("flag", first_match(flags, "normal"))
         .drop("history")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import month_start
 from wardlake.functions.labels import first_match, tier
-from wardlake.functions.money import decimals_to_double, rounded_mean, rounded_sum
+from wardlake.functions.money import exact_sum, rounded_mean, rounded_sum
 from wardlake.operators.joins import count_neighbours, lookup
 from wardlake.operators.ordered import exact_percentiles, with_rank
 from wardlake.plans import cleaned
@@ -32,7 +32,7 @@ def score_doctors(doctors: DataFrame, visits: DataFrame, stays: DataFrame) -> Da
         .join(admitted, "doctor_id", "left")
         .na.fill(0, ["completed_visits", "no_shows", "revenue", "admissions"])
     )
-    return decimals_to_double(with_rank(scores, "revenue", "department_rank", ["department"]))
+    return with_rank(scores, "revenue", "department_rank", ["department"])
 
 
 def _monthly_revenue(visits: DataFrame, *keys: str) -> DataFrame:
@@ -51,9 +51,9 @@ def top_earners(visits: DataFrame, places: int = 3) -> DataFrame:
     # With a limit on the rank, Spark keeps only each task's leaders for the shuffle.
     rank = F.rank().over(Window.partitionBy(*league).orderBy(F.desc("revenue")))
     leaders = earnings.withColumn("revenue_rank", rank).where(F.col("revenue_rank") <= places)
-    totals = earnings.groupBy(*league).agg(F.sum("revenue").alias("league_revenue"))
+    totals = earnings.groupBy(*league).agg(exact_sum("revenue").alias("league_revenue"))
     return (
-        decimals_to_double(lookup(leaders, totals, league))
+        lookup(leaders, totals, league)
         .withColumn("revenue_share", F.try_divide("revenue", "league_revenue"))
         .drop("league_revenue")
     )
@@ -70,7 +70,7 @@ def monthly_tiers(visits: DataFrame) -> DataFrame:
         "Same": tier(rank) == tier(previous),
         "Up": rank < previous,
     }
-    return decimals_to_double(
+    return (
         with_rank(earnings, "revenue", "revenue_rank", ["visit_month"])
         .withColumn("tier", tier(rank))
         .withColumn("prev_rank", F.when(follows_directly, F.lag(rank).over(months)))
@@ -87,14 +87,13 @@ def daily_series(visits: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("daily_records"), rounded_sum("bill_amount").alias("daily_revenue"))
     )
     week = Window.partitionBy("doctor_id").orderBy(F.unix_date("event_date")).rangeBetween(-6, 0)
-    series = with_trend(days, "daily_revenue", "event_date", by=["doctor_id"]).select(
+    return with_trend(days, "daily_revenue", "event_date", by=["doctor_id"]).select(
         *days.columns,
         "running_total",
-        F.sum("daily_revenue").over(week).alias("revenue_7d"),
+        exact_sum("daily_revenue", week).alias("revenue_7d"),
         "prev",
         "trend",
     )
-    return decimals_to_double(series)
 
 
 def rating_shift(unfilled_visits: DataFrame, stand_in: float) -> DataFrame:
@@ -120,8 +119,8 @@ def waiting_times(visits: DataFrame) -> DataFrame:
     ).select(
         "doctor_id",
         F.col("values").alias("visits"),
-        F.col("median_wait").cast("double"),
-        F.col("p90_wait").cast("double"),
+        "median_wait",
+        "p90_wait",
         F.col("max_wait").cast("int"),
     )
 

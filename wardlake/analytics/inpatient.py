@@ -35,7 +35,8 @@ def count_admissions(stays: DataFrame) -> DataFrame:
         F.count_distinct("patient_id").alias("patients"),
         F.count_if(F.isnull("discharged_at")).alias("open_stays"),
     )
-    all_stays = stays.agg(F.count("*")).scalar()
+    # This window has one row per department.
+    all_stays = F.sum("admissions").over(Window.partitionBy())
     percent = rounded_ratio(exact(F.col("admissions") * 100), F.col("all_stays"))
     return departments.withColumn("all_stays", all_stays).select(
         *departments.columns, percent.cast("double").alias("percent_of_all")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.money import decimals_to_double, exact_sum
+from wardlake.functions.money import Total
 from wardlake.operators.graph import page_rank, subtree_totals
 from wardlake.operators.ordered import LastBefore, scan_groups
 from wardlake.plans import cleaned
@@ -12,20 +12,20 @@ from wardlake.plans.cleaned import completed
 
 def team_totals(doctors: DataFrame, visits: DataFrame) -> DataFrame:
     """Size, completed visits and revenue of each doctor's team: they and all below them."""
-    earned = (
-        completed(visits)
-        .groupBy("doctor_id")
-        .agg(F.count("*").alias("visits"), exact_sum("bill_amount").alias("revenue"))
-    )
+    sums = {"team_visits": F.count("*")} | Total.of("bill_amount")._asdict()
+    earned = completed(visits).groupBy("doctor_id").agg(*[sums[name].alias(name) for name in sums])
     members = doctors.join(earned, "doctor_id", "left").select(
         F.col("doctor_id").alias("node"),
         F.col("supervisor_id").alias("parent"),
         F.lit(1).cast("bigint").alias("team_size"),
-        F.zeroifnull("visits").alias("team_visits"),
-        F.zeroifnull("revenue").alias("team_revenue"),
+        *[F.zeroifnull(name).alias(name) for name in sums],
+    )
+    return subtree_totals(members, ["team_size", *sums]).select(
+        F.col("node").alias("doctor_id"),
+        "team_size",
+        "team_visits",
+        Total(F.col("exact"), F.col("huge")).value().alias("team_revenue"),
     )
-    teams = subtree_totals(members, ["team_size", "team_visits", "team_revenue"])
-    return decimals_to_double(teams.withColumnRenamed("node", "doctor_id"))
 
 
 def handovers(visits: DataFrame) -> DataFrame:

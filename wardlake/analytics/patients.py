@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import month_start
-from wardlake.functions.money import decimals_to_double, exact_sum
-from wardlake.operators.joins import lookup, stack
+from wardlake.functions.money import exact_sum
+from wardlake.operators.joins import lookup, lookup_known, stack
 from wardlake.operators.ordered import split_large_groups
 from wardlake.operators.sessions import number_sessions
 from wardlake.plans import cleaned
@@ -69,7 +69,7 @@ def profile_patients(
         F.col("doctor_id").alias("main_doctor_id"), F.col("department").alias("main_department")
     )
     return (
-        lookup(profiles, departments, ["main_doctor_id"])
+        lookup_known(profiles, departments, "main_doctor_id", spread_by=["patient_id"])
         .na.fill(0, ["visits", "admissions", "treatments", "billed"])
         .select(
             "patient_id",
@@ -103,14 +103,13 @@ def episodes_of_care(visits: DataFrame, gap_days: int = 30) -> DataFrame:
 
 
 def _total_episodes(numbered: DataFrame) -> DataFrame:
-    episodes = numbered.groupBy("patient_id", F.col("session_no").alias("episode_no")).agg(
+    return numbered.groupBy("patient_id", F.col("session_no").alias("episode_no")).agg(
         F.min("event_date").alias("first_date"),
         F.max("event_date").alias("last_date"),
         F.count("*").alias("visits"),
         F.count_distinct("doctor_id").alias("doctors"),
         exact_sum("bill_amount").alias("revenue"),
     )
-    return decimals_to_double(episodes)
 
 
 def cohort_retention(visits: DataFrame) -> DataFrame:

@@ -1,23 +1,46 @@
-"""Decimal arithmetic, so that totals do not depend on the order in which tasks add them."""
+"""Decimal arithmetic, so that totals do not depend on the order in which tasks add them.
 
+No amount is too large. Those below 10^16 are added as the decimals that they were written as. From
+there on a double holds no fractions, so the others are added as doubles, in the same aggregate.
+Finished figures are doubles, which keep every cent up to 7 * 10^13.
+"""
+
+from collections.abc import Callable
 from decimal import Decimal
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# 21 digits before the point and 10 after it; a sum widens this to Spark's limit of 38.
-EXACT = DecimalType(31, 10)
+HUGE = 10**16
+# A sum widens this to Spark's limit of 38 digits, which has room for 10^12 values below `HUGE`.
+EXACT = DecimalType(28, 10)
+# Huge values are added in this unit, so that a mean is finite even where its sum is not.
+HUGE_UNIT = 2.0**64
+
+
+def _column(number: Column | str) -> Column:
+    return F.col(number) if isinstance(number, str) else number
 
 
 def exact(number: Column | str) -> Column:
-    """The decimal that a number was written as: 0.1 stays one tenth."""
-    return (F.col(number) if isinstance(number, str) else number).cast(EXACT)
+    """The decimal that a number was written as: 0.1 stays one tenth. Null for a `huge` one."""
+    return F.when(F.abs(number) < HUGE, _column(number).cast(EXACT))
 
 
-def exact_sum(number: Column | str) -> Column:
-    """Aggregate: the exact sum, 0 if there is nothing to add."""
-    return sum_or_zero(exact(number))
+def huge(number: Column | str) -> Column:
+    """A number that is too large to be `exact`, in `HUGE_UNIT`s. Null for any other."""
+    return F.when(F.abs(number) >= HUGE, _column(number) / HUGE_UNIT)
+
+
+def exactly(formula: Callable[..., Column], *numbers: Column | str) -> Column:
+    """Apply a formula to the numbers as decimals, or as they are if any of them is huge."""
+    all_exact = reduce(and_, [F.abs(number) < HUGE for number in numbers])
+    roughly = formula(*map(_column, numbers))
+    return F.when(all_exact, formula(*map(exact, numbers))).otherwise(roughly)
 
 
 def sum_or_zero(number: Column | str) -> Column:
@@ -25,11 +48,6 @@ def sum_or_zero(number: Column | str) -> Column:
     return F.coalesce(F.sum(number), F.lit(0))
 
 
-def rounded_sum(number: Column | str, places: int = 2) -> Column:
-    """Aggregate: the exact sum, rounded half up."""
-    return F.round(exact_sum(number), places)
-
-
 def rounded_ratio(total: Column, count: Column, places: int = 2) -> Column:
     """A decimal total over a count, rounded half up; null for a count of 0.
 
@@ -41,9 +59,42 @@ def rounded_ratio(total: Column, count: Column, places: int = 2) -> Column:
     return F.round((total - total % step) / divisor, places)
 
 
+class Total(NamedTuple):
+    """A sum in its two parts, each of which can be added up further."""
+
+    exact: Column
+    huge: Column
+
+    @classmethod
+    def of(cls, number: Column | str, over: WindowSpec | None = None) -> "Total":
+        """Aggregate a number, in a group or `over` a window."""
+        sums = [F.sum(part(number)) for part in (exact, huge)]
+        return cls(*[F.coalesce(part.over(over) if over else part, F.lit(0)) for part in sums])
+
+    def value(self, places: int | None = None) -> Column:
+        """The sum, rounded half up if `places` are given."""
+        ordinary = self.exact if places is None else F.round(self.exact, places)
+        return ordinary.cast("double") + self.huge * HUGE_UNIT
+
+    def mean(self, count: Column, places: int = 2) -> Column:
+        """The sum over a count, rounded half up; null for a count of 0."""
+        ordinary = rounded_ratio(self.exact, count, places)
+        return ordinary.cast("double") + F.try_divide(self.huge, count) * HUGE_UNIT
+
+
+def exact_sum(number: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate or window function: the exact sum, 0 if there is nothing to add."""
+    return Total.of(number, over).value()
+
+
+def rounded_sum(number: Column | str, places: int = 2) -> Column:
+    """Aggregate: the exact sum, rounded half up."""
+    return Total.of(number).value(places)
+
+
 def rounded_mean(number: Column | str, places: int = 2) -> Column:
     """Aggregate: the exact mean, rounded half up; null without values."""
-    return rounded_ratio(exact_sum(number), F.count(number), places)
+    return Total.of(number).mean(F.count(number), places)
 
 
 def decimals_to_double(df: DataFrame) -> DataFrame:

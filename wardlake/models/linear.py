@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import lookup
+from wardlake.operators.joins import lookup, lookup_known
 from wardlake.scratch import materialize, snapshot
 
 HASHED_FEATURES = 1 << 14
@@ -102,7 +102,8 @@ def add_id_effect(
         .agg((F.sum(residual) / (F.sum(weight) + prior_weight)).alias("_effect"))
     )
     shifted = F.col("score") + F.zeroifnull("_effect")
-    return lookup(scored, effects, [key]).withColumn("score", shifted).drop("_effect")
+    with_effect = lookup_known(scored, effects, key, spread_by=scored.columns)
+    return with_effect.withColumn("score", shifted).drop("_effect")
 
 
 def band(quantity: Column, width: int, highest: int) -> Column:

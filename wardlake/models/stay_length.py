@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardlake.analytics.inpatient import in_days, stay_seconds
 from wardlake.functions.dates import wall_clock
 from wardlake.models.linear import fit_and_score
-from wardlake.operators.joins import lookup
+from wardlake.operators.joins import lookup_known
 from wardlake.plans import cleaned
 from wardlake.scratch import snapshot
 
@@ -39,7 +39,7 @@ def predict_stay_lengths(
     age = F.datediff(F.col("admitted_at").cast("date"), "birth_date") / 365.25
     days, border = in_days(stay_seconds()), wall_clock(training_ends)
     scored = fit_and_score(
-        lookup(stays, births, ["patient_id"]),
+        lookup_known(stays, births, "patient_id", spread_by=["admission_id"]),
         keep=["admission_id", "admitted_at", days.alias("actual_days")],
         target=F.when(F.col("discharged_at") < border, F.log(days + OFFSET_DAYS)),
         features={

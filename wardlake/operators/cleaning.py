@@ -1,10 +1,11 @@
 """The steps from raw rows to clean ones, directed by a set of rules.
 
-Every step passes over the columns that a dataset lacks and leaves further columns as they are.
+Column names match in any case, and further columns stay as they are. A step fails if the dataset
+lacks a column that its rules name, unless they call that column optional.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import and_, or_
 
@@ -12,12 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions import labels
+from wardlake.functions.columns import column_types, present_columns, quoted
 from wardlake.functions.parsing import convert
 from wardlake.functions.planning import computed_once
 from wardlake.functions.text import lower_label, title_label, upper_label
 from wardlake.operators.dedup import latest_per_key, one_per_key
 from wardlake.operators.lineage import LINEAGE_COLUMNS
 
+CALENDAR_COLUMNS = ("event_hour", "event_month", "event_date", "is_weekend", "time_of_day")
+DERIVED_COLUMNS = (*LINEAGE_COLUMNS, *CALENDAR_COLUMNS, "age_group")
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -34,6 +39,7 @@ class CleaningRules:
         title_case, lower_case, upper_case: Labels to strip and bring to that case.
         time_column, age_column: Where the derived calendar columns and age group come from.
         unknown_label: A label of its own for a missing time of day or age group.
+        optional: The columns that a dataset may lack; their rules are then skipped.
     """
 
     key: str
@@ -49,25 +55,35 @@ class CleaningRules:
     time_column: str | None = None
     age_column: str | None = None
     unknown_label: str | None = None
+    optional: tuple[str, ...] = ()
 
-    def absent_from(self, df: DataFrame) -> list[str]:
-        """The columns that these rules name and `df` lacks."""
+    @property
+    def columns(self) -> list[str]:
+        """All columns that these rules name."""
         named = {self.key, self.time_column, self.age_column}.union(
             self.version_order, self.types, self.required, self.positive, self.fill
         )
         named.update(self.allowed, self.title_case, self.lower_case, self.upper_case)
-        return sorted(named - {None, *df.columns})
+        return sorted(named - {None})
 
+    def needing_only(self, *columns: str) -> "CleaningRules":
+        """The same rules for a job that reads just these columns of the dataset."""
+        return replace(self, optional=tuple(sorted(set(self.columns) - set(columns))))
 
-def _present(df: DataFrame, names: Iterable[str]) -> list[str]:
-    return [name for name in names if name in df.columns]
+    def present(self, df: DataFrame, names: Iterable[str | None]) -> list[str]:
+        """Those of the names that `df` has; raises if it lacks one that is not optional."""
+        return present_columns(df, filter(None, names), self.optional)
+
+    def absent_from(self, df: DataFrame) -> list[str]:
+        """The optional columns that these rules name and `df` lacks."""
+        return sorted(set(self.columns) - set(self.present(df, self.columns)))
 
 
 def _conversions(df: DataFrame, rules: CleaningRules) -> dict[str, Column]:
+    stored = column_types(df)
     return {
-        name: convert(F.col(name), data_type, rules.types[name])
-        for name, data_type in df.dtypes
-        if name in rules.types
+        name: convert(F.col(name), stored[name.lower()], rules.types[name])
+        for name in rules.present(df, rules.types)
     }
 
 
@@ -77,7 +93,7 @@ def _standard_labels(df: DataFrame, rules: CleaningRules) -> dict[str, Column]:
         lower_label: rules.lower_case,
         upper_label: rules.upper_case,
     }
-    return {name: style(name) for style, names in styles.items() for name in _present(df, names)}
+    return {name: style(name) for style in styles for name in rules.present(df, styles[style])}
 
 
 def _is_unknown(df: DataFrame, rules: CleaningRules, name: str) -> Column:
@@ -100,9 +116,9 @@ def convert_types(df: DataFrame, rules: CleaningRules, filtered: Sequence[str] =
 
 def is_valid(typed: DataFrame, rules: CleaningRules) -> Column:
     """True for the rows of `typed` whose required, positive and allowed columns are in order."""
-    tests = [F.isnotnull(name) for name in _present(typed, rules.required)]
-    tests += [F.col(name) > 0 for name in _present(typed, rules.positive)]
-    tests += [~_is_unknown(typed, rules, name) for name in _present(typed, rules.allowed)]
+    tests = [F.isnotnull(name) for name in rules.present(typed, rules.required)]
+    tests += [F.col(name) > 0 for name in rules.present(typed, rules.positive)]
+    tests += [~_is_unknown(typed, rules, name) for name in rules.present(typed, rules.allowed)]
     return reduce(and_, tests, F.lit(True))
 
 
@@ -113,7 +129,7 @@ def drop_invalid(typed: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def fill_missing(df: DataFrame, rules: CleaningRules) -> DataFrame:
     """Put the stand-in values in place of null and NaN."""
-    values = {name: rules.fill[name] for name in _present(df, rules.fill)}
+    values = {name: rules.fill[name] for name in rules.present(df, rules.fill)}
     return df.na.fill(values) if values else df
 
 
@@ -126,10 +142,11 @@ def keep_latest(df: DataFrame, rules: CleaningRules, within: Sequence[str] = ())
     keys = [*within, rules.key]
     if not rules.version_order:
         return one_per_key(df, keys)
-    order: list[Column | str] = list(_present(df, rules.version_order))
+    order: list[Column | str] = list(rules.present(df, rules.version_order))
     if len(order) < len(rules.version_order):
-        content = F.to_json(F.struct(*[name for name in df.columns if name not in LINEAGE_COLUMNS]))
-        order += [*_present(df, ["_loaded_at"]), F.xxhash64(content)]
+        own = [name.lower() for name in df.columns if name not in LINEAGE_COLUMNS]
+        content = F.to_json(F.struct(*[F.col(quoted(name)).alias(name) for name in own]))
+        order += [*present_columns(df, ["_loaded_at"], LINEAGE_COLUMNS), F.xxhash64(content)]
     return latest_per_key(df, keys, order)
 
 
@@ -140,24 +157,18 @@ def standardize_labels(df: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def add_calendar(df: DataFrame, rules: CleaningRules) -> DataFrame:
     """Add the hour, month, day, weekend flag and part of the day of the time column."""
-    if rules.time_column not in df.columns:
+    if not rules.present(df, [rules.time_column]):
         return df
     moment = F.col(rules.time_column)
     hour, day = F.hour(moment), moment.cast("date")
-    return df.withColumns(
-        {
-            "event_hour": hour,
-            "event_month": F.month(day),
-            "event_date": day,
-            "is_weekend": F.weekday(day) >= 5,
-            "time_of_day": labels.time_of_day(hour, rules.unknown_label),
-        }
-    )
+    part_of_day = labels.time_of_day(hour, rules.unknown_label)
+    values = hour, F.month(day), day, F.weekday(day) >= 5, part_of_day
+    return df.withColumns(dict(zip(CALENDAR_COLUMNS, values, strict=True)))
 
 
 def add_age_group(df: DataFrame, rules: CleaningRules) -> DataFrame:
     """Add the age group of the age column."""
-    if rules.age_column not in df.columns:
+    if not rules.present(df, [rules.age_column]):
         return df
     group = labels.age_group(F.col(rules.age_column), rules.unknown_label)
     return df.withColumn("age_group", group)
@@ -171,14 +182,14 @@ def valid_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
 def _faults(raw: DataFrame, rules: CleaningRules, wording: Mapping[str, str]) -> dict[str, Column]:
     conversions = _conversions(raw, rules)
     faults = {}
-    for name in _present(raw, (*rules.required, *rules.positive)):
+    for name in rules.present(raw, (*rules.required, *rules.positive)):
         word, value = wording.get(name, name), conversions.get(name, F.col(name))
         faults[f"missing_{word}"] = F.isnull(name)
         if name in conversions:
             faults[f"unreadable_{word}"] = F.isnotnull(name) & value.isNull()
         if name in rules.positive:
             faults[f"non_positive_{word}"] = value <= 0
-    for name in _present(raw, rules.allowed):
+    for name in rules.present(raw, rules.allowed):
         faults[f"unknown_{wording.get(name, name)}"] = _is_unknown(raw, rules, name)
     return faults
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.money import sum_or_zero
-from wardlake.operators.joins import lookup, stack
+from wardlake.operators.joins import lookup, lookup_known, stack
 from wardlake.scratch import materialize, snapshot
 
 # PageRank iterations that are chained in one plan before the scores are stored.
@@ -54,7 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _known_parents(nodes: DataFrame) -> DataFrame:
     """Set `parent` to null where it names no node."""
     known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("_known"))
-    checked = lookup(nodes, known, ["parent"])
+    checked = lookup_known(nodes, known, "parent", spread_by=["node"])
     return checked.withColumn("parent", F.when(F.col("_known"), F.col("parent"))).drop("_known")
 
 
@@ -106,10 +106,10 @@ def subtree_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
         receivers_before = state.metrics["receivers"]
         linked = state.rows.where(F.col("parent").isNotNull())
         further = linked.select(F.col("node").alias("parent"), F.col("parent").alias("further"))
-        kept = lookup(state.rows, further, ["parent"]).select("node", "further", *values)
+        kept = lookup_known(state.rows, further, "parent", spread_by=["node"])
         handed_up = linked.select(F.col("parent").alias("node"), *values, F.lit(1).alias("handed"))
         doubled = (
-            stack([kept, handed_up])
+            stack([kept.select("node", "further", *values), handed_up])
             .groupBy("node")
             .agg(F.max("further").alias("parent"), (F.count("handed") > 0).alias("receives"), *sums)
         )

@@ -28,6 +28,16 @@ def lookup(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "lef
     return df.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def lookup_known(df: DataFrame, other: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """A left `lookup` in which a null key matches nothing.
+
+    Rows without a key are dealt out by the `spread_by` columns, and do not crowd one partition.
+    """
+    lot = F.when(F.isnull(key), F.xxhash64(*spread_by)).otherwise(0)
+    known = other.dropna(subset=key).withColumn("_lot", F.isnull(key).cast("bigint"))
+    return lookup(df.withColumn("_lot", lot), known, [key, "_lot"]).drop("_lot")
+
+
 def _micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 

@@ -15,6 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardlake.functions.money import exactly
 from wardlake.functions.planning import computed_once
 from wardlake.scratch import Snapshot, snapshot
 from wardlake.session import shuffle_partitions
@@ -252,7 +253,7 @@ def exact_percentiles(
     """Per group, the number of `values` and one linearly interpolated percentile per fraction.
 
     Works on the count of each distinct value, so no task holds all values of a group.
-    Integers and decimals give exact decimals.
+    The result is the double that is nearest to the exact percentile.
     """
     number, count = F.col(value), F.col("count")
     histogram = df.where(number.isNotNull()).groupBy(*keys, value).count()
@@ -262,7 +263,7 @@ def exact_percentiles(
         place = (F.col("values") - 1) * F.lit(Decimal(str(fraction)))
         lower = F.max(F.when(F.col("below") <= F.floor(place), number))
         upper = F.max(F.when(F.col("below") <= F.ceil(place), number))
-        return lower + (upper - lower) * (place % 1)
+        return exactly(lambda low, high: low + (high - low) * (place % 1), lower, upper)
 
     return placed.groupBy(*keys, "values").agg(
         *[percentile(fraction).alias(name) for name, fraction in fractions.items()]

@@ -9,6 +9,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.columns import column_types, present_columns
 from wardlake.functions.parsing import read_number
 from wardlake.operators.cleaning import CleaningRules, is_invalid
 from wardlake.operators.joins import lookup
@@ -79,8 +80,8 @@ class Positive(ColumnRule):
     missing_fails: bool = False
 
     def violations(self, df: DataFrame) -> Column:
-        value = F.col(self.column)
-        number = read_number(value) if dict(df.dtypes)[self.column] == "string" else value
+        value, is_text = F.col(self.column), column_types(df)[self.column.lower()] == "string"
+        number = read_number(value) if is_text else value
         missing = number.isNull() | F.isnan(number)
         return F.count_if((missing | (number <= 0)) if self.missing_fails else number <= 0)
 
@@ -124,18 +125,24 @@ class ValidRows(Rule):
 RULE_KINDS = {kind.name: kind for kind in (NotEmpty, NoNulls, Positive, NoDuplicates, ValidValues)}
 
 
+def applicable(df: DataFrame, rules: Sequence[Rule], optional: Sequence[str] = ()) -> list[Rule]:
+    """The rules without those about `optional` columns that `df` lacks; any other lack raises."""
+    present = present_columns(df, filter(None, [rule.subject() for rule in rules]), optional)
+    return [rule for rule in rules if rule.subject() in (None, *present)]
+
+
 def check_rules(
     df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = (), groups: DataFrame | None = None
 ) -> DataFrame:
     """Report every rule, for the whole of `df` or for each value of the `by` columns.
 
     `groups` lists the values of `by` to report, so that one without any row is checked too.
-    Rules about a column that `df` lacks are left out.
+    A rule about a column that `df` lacks is an error.
 
     Columns: the `by` columns, rule_name, column_name, rows_checked, violations, passed and
     gate_passed, which is true if all rules of the group passed.
     """
-    rules = [rule for rule in rules if rule.subject() in (None, *df.columns)]
+    rules = applicable(df, rules)
     if not rules:
         raise ValueError(f"None of the rules applies to the columns {df.columns}")
     counts = df.groupBy(*by).agg(
@@ -168,16 +175,20 @@ def _outcome(rule: Rule, violations: Column) -> Column:
 
 @dataclass(frozen=True)
 class Gate:
-    """The rules that guard a layer. A gate that is not `enforced` only reports."""
+    """The rules that guard a layer. A gate that is not `enforced` only reports.
+
+    Rules about `optional` columns are skipped where those are absent.
+    """
 
     layer: str
     rules: tuple[Rule, ...]
     enforced: bool = True
+    optional: tuple[str, ...] = ()
 
     def check(self, df: DataFrame) -> bool:
         """Evaluate and log every rule, then give the verdict or raise `QualityGateError`."""
         broken = {}
-        for outcome in check_rules(df, self.rules).collect():
+        for outcome in check_rules(df, applicable(df, self.rules, self.optional)).collect():
             label = f"{outcome.rule_name}({outcome.column_name or ''})"
             log.log(
                 logging.INFO if outcome.passed else logging.WARNING,

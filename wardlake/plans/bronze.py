@@ -92,7 +92,7 @@ def load_exports(lines: DataFrame, batch_id: str, warehouse: Warehouse) -> None:
 
 
 def scan_raw_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the appointment feed as delivered, under its declared schema."""
+    """Read the appointment feed as delivered, further columns included."""
     return read_dataset(spark, data_dir, APPOINTMENT_FEED.dataset)
 
 

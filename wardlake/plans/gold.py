@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions import labels
-from wardlake.functions.money import decimals_to_double, rounded_mean, rounded_sum
+from wardlake.functions.money import exact_sum, rounded_mean, rounded_sum
 from wardlake.operators.ordered import with_rank
 from wardlake.plans import cleaned
 from wardlake.plans.specs import APPOINTMENT_FEED, FeedSpec
+from wardlake.scratch import scratch_scope
 from wardlake.sources.warehouse import Table, Warehouse
 
 
 def counted_rows(silver: DataFrame, spec: FeedSpec) -> DataFrame:
-    """The silver rows that count towards the key figures: all, if a feed has no status."""
-    if spec.status not in silver.columns:
+    """The silver rows that count in the key figures: all, if an optional status is absent."""
+    if not spec.rules.present(silver, [spec.status]):
         return silver
     return silver.where(F.col(spec.status) == spec.counted_status)
 
@@ -28,7 +29,7 @@ def with_trend(series: DataFrame, value: str, period: str, by: Sequence[str] = (
     """
     in_order = Window.partitionBy(*by).orderBy(period)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    figures = {"running_total": F.sum(value).over(so_far), "prev": F.lag(value).over(in_order)}
+    figures = {"running_total": exact_sum(value, so_far), "prev": F.lag(value).over(in_order)}
     direction = labels.trend(F.col(value), F.col("prev"))
     return series.withColumns(figures).withColumn("trend", direction)
 
@@ -40,16 +41,16 @@ def rank_entities(silver: DataFrame, spec: FeedSpec) -> DataFrame:
         rounded_sum(spec.amount).alias("total_revenue"),
         rounded_mean(spec.amount).alias("avg_amount"),
     ]
-    if spec.rating in silver.columns:
+    if spec.rules.present(silver, [spec.rating]):
         figures.append(rounded_mean(spec.rating).alias("avg_rating"))
     totals = counted_rows(silver, spec).groupBy(spec.entity).agg(*figures)
     ranked = with_rank(totals, "total_revenue", "rank")
-    return decimals_to_double(ranked.withColumn("tier", labels.tier(F.col("rank"))))
+    return ranked.withColumn("tier", labels.tier(F.col("rank")))
 
 
 def total_categories(silver: DataFrame, spec: FeedSpec) -> DataFrame:
     """Volume, revenue in whole units and mean amount per category."""
-    totals = (
+    return (
         counted_rows(silver, spec)
         .groupBy(spec.category)
         .agg(
@@ -58,11 +59,10 @@ def total_categories(silver: DataFrame, spec: FeedSpec) -> DataFrame:
             rounded_mean(spec.amount).alias("avg_amount"),
         )
     )
-    return decimals_to_double(totals)
 
 
 def total_days(silver: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Volume and decimal revenue per day; undated records form one null day."""
+    """Volume and revenue per day; undated records form one null day."""
     return (
         counted_rows(silver, spec)
         .groupBy("event_date")
@@ -72,7 +72,7 @@ def total_days(silver: DataFrame, spec: FeedSpec) -> DataFrame:
 
 def link_days(days: DataFrame) -> DataFrame:
     """Turn the output of `total_days` into the daily gold table."""
-    return decimals_to_double(with_trend(days, "daily_revenue", "event_date"))
+    return with_trend(days, "daily_revenue", "event_date")
 
 
 def follow_days(silver: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -94,7 +94,8 @@ def gold_table(warehouse: Warehouse, spec: FeedSpec, name: str) -> Table:
 
 def store_gold(name: str, silver: DataFrame, spec: FeedSpec, warehouse: Warehouse) -> int:
     """Replace one of the feed's `GOLD_TABLES` and count its rows."""
-    return gold_table(warehouse, spec, name).overwrite(GOLD_TABLES[name](silver, spec))
+    with scratch_scope():
+        return gold_table(warehouse, spec, name).overwrite(GOLD_TABLES[name](silver, spec))
 
 
 def _rebuild(

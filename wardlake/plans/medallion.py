@@ -10,14 +10,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.money import exact, sum_or_zero
+from wardlake.functions.money import exact_sum, sum_or_zero
 from wardlake.operators.joins import stack
 from wardlake.operators.quality import QualityGateError
 from wardlake.parallel import run_together
 from wardlake.plans.bronze import bronze_table, store_bronze
 from wardlake.plans.gold import GOLD_TABLES, gold_table, store_gold
 from wardlake.plans.run_log import RunLog, Step
-from wardlake.plans.silver import silver_table, store_silver
+from wardlake.plans.silver import check_columns, silver_table, store_silver
 from wardlake.plans.specs import APPOINTMENT_FEED, TREATMENT_FEED, FeedSpec
 from wardlake.sources.datasets import read_dataset
 from wardlake.sources.warehouse import Table, Warehouse
@@ -89,6 +89,7 @@ class MedallionRun:
 
         def build_bronze() -> int:
             raw = source if isinstance(source, DataFrame) else source()
+            check_columns(raw, spec)
             spec.bronze_gate.check(raw)
             return store_bronze(raw, spec, warehouse)
 
@@ -155,7 +156,7 @@ def describe_layers(warehouse: Warehouse, spec: FeedSpec) -> DataFrame:
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             records.alias("records"),
-            F.sum(exact(revenue)).cast("double").alias("revenue"),
+            F.when(F.count(revenue) > 0, exact_sum(revenue)).alias("revenue"),
         )
 
     def describe_gold(name: str, records: str, revenue: str) -> DataFrame:
@@ -164,7 +165,7 @@ def describe_layers(warehouse: Warehouse, spec: FeedSpec) -> DataFrame:
     keys = F.count_distinct(spec.rules.key)
     return stack(
         [
-            describe("bronze", bronze_table(warehouse, spec), keys, F.lit(None)),
+            describe("bronze", bronze_table(warehouse, spec), keys, F.lit(None).cast("double")),
             describe("silver", silver_table(warehouse, spec), keys, spec.amount),
             describe_gold("entity_kpis", "total_records", "total_revenue"),
             describe_gold("category_kpis", "total_records", "total_revenue"),

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.dates import year_month
 from wardlake.functions.text import empty_to_null
 from wardlake.operators.cleaning import (
+    DERIVED_COLUMNS,
     CleaningRules,
     clean,
     count_invalid,
@@ -34,6 +35,8 @@ log = logging.getLogger(__name__)
 
 # A change in any of these opens a new version of an appointment.
 TRACKED_COLUMNS = ("doctor_id", "status", "bill_amount", "visit_date")
+# The datasets whose rows still count in reports if they name no patient.
+PATIENT_EVENTS = ("admissions", "billing", "treatments")
 
 
 @dataclass(frozen=True)
@@ -51,11 +54,30 @@ def silver_table(warehouse: Warehouse, spec: FeedSpec) -> Table:
     return warehouse.table("silver", spec.table, partition=MONTH)
 
 
+def _side_table(warehouse: Warehouse, dataset: str) -> Table:
+    return warehouse.table("silver", f"{dataset}_without_patient")
+
+
+def reportable_rows(warehouse: Warehouse, table: str) -> DataFrame:
+    """A silver table together with the rows that it lacks only for want of a patient."""
+    rows = warehouse.table("silver", table).read()
+    if table not in PATIENT_EVENTS:
+        return rows
+    return rows.unionByName(_side_table(warehouse, table).read())
+
+
 def silver_rows(raw: DataFrame, spec: FeedSpec, within: Sequence[str] = ()) -> DataFrame:
     """Clean `raw` into the shape of the silver table."""
     return clean(raw, spec.rules, within).withColumn(MONTH, year_month("event_date"))
 
 
+def check_columns(raw: DataFrame, spec: FeedSpec) -> None:
+    """Raise, before anything is written, if a rule or a gold table would lack its column."""
+    roles = [spec.entity, spec.category, spec.amount, spec.rating, spec.status]
+    delivered = [name for name in roles if name not in DERIVED_COLUMNS]
+    spec.rules.present(raw, [*spec.rules.columns, *delivered])
+
+
 def rejects(raw: DataFrame, spec: FeedSpec, source_table: str) -> DataFrame:
     """The invalid rows of `raw` as the quarantine keeps them: whole, with all `reasons`."""
     invalid = invalid_rows(raw, spec.rules, wording={spec.amount: "amount"})
@@ -132,7 +154,11 @@ def appointment_history(
 def six_datasets_load(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Clean all six datasets into silver tables for SQL, and account for the rows of each."""
+    """Clean all six datasets into silver tables for SQL, and account for the rows of each.
+
+    Stays, bill lines and treatments without a patient count as invalid here. They are cleaned
+    into side tables, since most reports need them.
+    """
     warehouse = warehouse or Warehouse.temporary(spark)
 
     def load(dataset: str, rules: CleaningRules) -> dict:
@@ -142,6 +168,9 @@ def six_datasets_load(
             rows = silver_rows(raw, APPOINTMENT_FEED)
         else:
             table, rows = warehouse.table("silver", dataset), clean(raw, rules)
+        if dataset in PATIENT_EVENTS:
+            unassigned = clean(raw.where(F.isnull("patient_id")), replace(rules, required=()))
+            _side_table(warehouse, dataset).overwrite(unassigned)
         return {"dataset": dataset, **asdict(_account(raw, rules, partial(table.overwrite, rows)))}
 
     return from_records(

@@ -16,6 +16,7 @@ from wardlake.operators.quality import (
     ValidRows,
     ValidValues,
 )
+from wardlake.sources.datasets import OPTIONAL_MESSAGE_COLUMNS
 
 # The statuses that a cleaned visit or treatment may have.
 KNOWN_STATUSES = ("completed", "cancelled", "no_show")
@@ -32,7 +33,8 @@ class FeedSpec:
         table: The name of the bronze and the silver table.
         rules: How rows are cleaned.
         entity, category: What the two KPI tables group by.
-        amount, rating, status: The columns in these roles. A feed needs only the amount.
+        amount, rating, status: The columns in these roles. A feed without a rating or a status
+            lists it among the optional columns of its `rules`.
         statuses: The statuses that the silver gate accepts.
         counted_status: The status of the rows that count in gold.
         bronze_checks, silver_checks: Rules to use in place of a gate's standard ones.
@@ -40,7 +42,7 @@ class FeedSpec:
             more than this share of them fails the bronze gate.
         enforce_gates: Whether a failed gate stops the run or is only reported.
         gold_prefix: Sets the gold tables apart from those of other feeds.
-        log_table: The gold table with one row per run.
+        log_table: The table with one row per run: in gold, or written as `database.table`.
     """
 
     project: str
@@ -72,7 +74,7 @@ class FeedSpec:
         checks = self.bronze_checks or (NotEmpty(), NoNulls(self.rules.key))
         if self.reject_limit is not None:
             checks += (ValidRows(self.rules, tolerance=self.reject_limit),)
-        return Gate("bronze", checks, self.enforce_gates)
+        return Gate("bronze", checks, self.enforce_gates, self.rules.optional)
 
     @property
     def silver_gate(self) -> Gate:
@@ -84,7 +86,8 @@ class FeedSpec:
             NoDuplicates(self.rules.key),
             ValidValues(self.status, self.statuses),
         )
-        return Gate("silver", self.silver_checks or standard, self.enforce_gates)
+        checks = self.silver_checks or standard
+        return Gate("silver", checks, self.enforce_gates, self.rules.optional)
 
     def reporting_only(self) -> "FeedSpec":
         """The same feed with gates that stop nothing."""
@@ -125,6 +128,7 @@ APPOINTMENT_RULES = CleaningRules(
     lower_case=("status", "gender"),
     time_column="visit_date",
     age_column="age",
+    optional=OPTIONAL_MESSAGE_COLUMNS,
 )
 
 PATIENT_RULES = CleaningRules(
@@ -194,6 +198,7 @@ TREATMENT_FEED = FeedSpec(
         required=("treatment_id", "doctor_id"),
         positive=("charge",),
         time_column="performed_at",
+        optional=("rating",),
     ),
     entity="doctor_id",
     category="treatment_name",

@@ -1,7 +1,6 @@
 """The reports that can be drawn from the stored silver tables in place of the raw datasets.
 
-That saves cleaning the data again for every report, and takes in the batches merged since. Silver
-has no stays, bill lines or treatments without a patient, so these do not count here.
+That saves cleaning the data again for every report, and takes in the batches merged since.
 """
 
 from pyspark.sql import DataFrame
@@ -17,6 +16,7 @@ from wardlake.analytics import (
     treatments,
 )
 from wardlake.models import demand, no_shows, segments
+from wardlake.plans.silver import reportable_rows
 from wardlake.sources.warehouse import Warehouse
 
 # Per job: its function of DataFrames, and the silver tables to call that with.
@@ -62,4 +62,4 @@ REPORTS = {
 def run_report(name: str, warehouse: Warehouse) -> DataFrame:
     """Draw one of the `REPORTS` from the tables that `six_datasets_load` stores."""
     report, tables = REPORTS[name]
-    return report(*[warehouse.table("silver", table).read() for table in tables])
+    return report(*[reportable_rows(warehouse, table) for table in tables])

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,6 +15,8 @@ from wardlake import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list["ScratchFolder"]] = ContextVar("scratch_scope")
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the folder that the cluster names for checkpoints.
@@ -29,13 +34,14 @@ def shared_root(spark: SparkSession) -> str:
 
 
 class ScratchFolder:
-    """A new, uniquely named folder on shared storage that lasts until the application ends."""
+    """A new folder on shared storage, kept to the end of its `scratch_scope` or the application."""
 
     def __init__(self, spark: SparkSession, purpose: str):
         self.path = f"{shared_root(spark)}/wardlake-{purpose}-{uuid.uuid4().hex}"
         self._file_system, self._made = storage.resolve(spark, self.path)
         self._file_system.mkdirs(self._made)
         self._file_system.deleteOnExit(self._made)
+        _scope.get([]).append(self)
 
     def remove(self) -> None:
         """Free the space now."""
@@ -43,6 +49,18 @@ class ScratchFolder:
         self._file_system.delete(self._made, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that a block makes when it ends, having stored its result."""
+    token = _scope.set(made := [])
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """Stored rows without lineage, with the figures that were observed while writing them."""
@@ -63,11 +81,8 @@ class Snapshot:
         self._folder.remove()
 
 
-def snapshot(df: DataFrame, **metrics: Column) -> Snapshot:
-    """Compute `df` once and store it. `metrics` are aggregates taken in the same job."""
-    spark = df.sparkSession
-    folder = ScratchFolder(spark, "snapshot")
-    observation = Observation()
+def _store(df: DataFrame, folder: ScratchFolder, metrics: dict[str, Column]) -> Snapshot:
+    spark, observation = df.sparkSession, Observation()
     figures = [metric.alias(name) for name, metric in metrics.items()]
     observed = df.observe(observation, F.count("*").alias("_rows"), *figures)
     observed.write.mode("append").parquet(folder.path)
@@ -75,6 +90,18 @@ def snapshot(df: DataFrame, **metrics: Column) -> Snapshot:
     return Snapshot(rows, seen.pop("_rows"), seen, folder)
 
 
+def snapshot(df: DataFrame, **metrics: Column) -> Snapshot:
+    """Compute `df` once and store it. `metrics` are aggregates taken in the same job."""
+    return _store(df, ScratchFolder(df.sparkSession, "snapshot"), metrics)
+
+
+def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> Snapshot:
+    """Store the result of a computation, and free all that it stored along the way."""
+    folder = ScratchFolder(spark, "snapshot")
+    with scratch_scope():
+        return _store(compute(), folder, {})
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once, for a plan that reads it several times."""
     return snapshot(df).rows

@@ -19,6 +19,7 @@ from wardlake.functions.text import empty_to_null, is_blank, standard_name
 from wardlake.operators.joins import lookup
 from wardlake.scratch import Snapshot, snapshot
 from wardlake.session import listing_settings, preferring, shuffle_partitions
+from wardlake.sources.datasets import paced_reader
 
 # The columns of a standard export, in the order of its header.
 EXPORT_COLUMNS = {
@@ -59,7 +60,7 @@ def _without_carriage_return(line: Column) -> Column:
 
 def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Read the lines of all files under `folder`. A large file is split over many tasks."""
-    reader = spark.readStream if streaming else spark.read
+    reader = paced_reader(spark) if streaming else spark.read
     with preferring(spark, listing_settings(spark)):
         lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
     return lines.select(

@@ -4,10 +4,13 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from wardlake.functions.columns import present_columns
 from wardlake.functions.text import column_name
 
 _APPOINTMENT_MESSAGE = """
@@ -15,6 +18,11 @@ _APPOINTMENT_MESSAGE = """
     status string, gender string, age string, bill_amount string, rating string,
     wait_time_mins string, visit_date string, tip_amount double, notes string,
     received_at timestamp_ntz, ingest_seq bigint"""
+# Not every clinic records these, and a plain table has no versions.
+OPTIONAL_MESSAGE_COLUMNS = ("age", "rating", "tip_amount", "channel", "received_at", "ingest_seq")
+# The most that a stream takes in at once, so that a backlog becomes several micro-batches.
+TRIGGER_BYTES_SETTING = "spark.wardlake.maxBytesPerTrigger"
+DEFAULT_TRIGGER_BYTES = 100 * 2**30
 
 SCHEMAS = {
     "raw_appointments": _APPOINTMENT_MESSAGE,
@@ -44,16 +52,41 @@ SCHEMAS = {
 }
 
 
+def _checked(stored: DataFrame, name: str) -> DataFrame:
+    if name in SCHEMAS:
+        present_columns(stored, StructType.fromDDL(SCHEMAS[name]).names, OPTIONAL_MESSAGE_COLUMNS)
+    return stored
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, under its schema if it has one here."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    """Read `<data_dir>/<name>.parquet`, a file or a folder, with all the columns that it has.
+
+    Lacking a declared column is an error. If the files of a folder differ in their columns, set
+    `spark.sql.parquet.mergeSchema`.
+    """
+    return _checked(spark.read.parquet(f"{data_dir}/{name}.parquet"), name)
+
+
+def paced_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of file streams that keeps to the session's size of a micro-batch."""
+    limit = spark.conf.get(TRIGGER_BYTES_SETTING, str(DEFAULT_TRIGGER_BYTES))
+    return spark.readStream.option("maxBytesPerTrigger", limit)
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the files that appear in the folder `<data_dir>/<name>.parquet` as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.parquet(f"{data_dir}/{name}.parquet", recursiveFileLookup=True)
+    """Read the files that appear in the folder `<data_dir>/<name>.parquet` as a stream.
+
+    It has the columns of all files that are there at the start, or else the declared ones.
+    """
+    folder = f"{data_dir}/{name}.parquet"
+    try:
+        arrived = spark.read.parquet(folder, recursiveFileLookup=True, mergeSchema=True)
+        schema = _checked(arrived, name).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        schema = SCHEMAS[name]
+    return paced_reader(spark).schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlake.scratch import scratch_scope
 from wardlake.session import listing_settings, overriding, preferring
 from wardlake.sources.datasets import from_records
 
@@ -30,13 +31,17 @@ class StreamJob:
     checkpoint: str
     settings: Mapping[str, str] = field(default_factory=dict)
 
+    def _apply_and_tidy(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            self.apply(batch, number)
+
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume with a trigger such as `processingTime="1 minute"`."""
         spark = self.stream.sparkSession
         with preferring(spark, STATE_SETTINGS), overriding(spark, self.settings):
             return (
                 self.stream.writeStream.outputMode("update")
-                .foreachBatch(self.apply)
+                .foreachBatch(self._apply_and_tidy)
                 .option("checkpointLocation", self.checkpoint)
                 .trigger(**trigger)
                 .start()
@@ -54,7 +59,7 @@ class StreamJob:
 
     def create_tables(self) -> None:
         """Apply a batch without rows, so that the job's tables exist before anything arrives."""
-        self.apply(from_records(self.stream.sparkSession, [], self.stream.schema), 0)
+        self._apply_and_tidy(from_records(self.stream.sparkSession, [], self.stream.schema), 0)
 
 
 def batch_name(number: int) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake import storage
 from wardlake.scratch import ScratchFolder
-from wardlake.sources.datasets import read_dataset
+from wardlake.sources.datasets import paced_reader, read_dataset
 from wardlake.sources.warehouse import Warehouse
 from wardlake.streaming.job import StreamJob
 
@@ -58,7 +58,7 @@ class Backlog:
 
     def stream(self) -> DataFrame:
         """The Parquet files in the inbox as a stream with the dataset's schema."""
-        reader = self._spark.readStream.schema(self._schema)
+        reader = paced_reader(self._spark).schema(self._schema)
         return reader.parquet(self.inbox.path, recursiveFileLookup=True)
 
     def deliver(self, number: int) -> None:
