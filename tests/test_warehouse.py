@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.frames import frame
-from wardlake.operators.merge import append_unseen, plan_upsert, replace_keys
+from wardlake.operators.merge import append_unseen, plan_upsert, replace_keys, upsert
+from wardlake.sources.catalog import CatalogEntry
+from wardlake.sources.changes import CHANGE_TYPE
 from wardlake.sources.warehouse import Warehouse
 
 SCHEMA = "id int, version int, part int"
 STORED = [(1, 1, 10), (2, 1, 20), (3, 1, 30), (4, 1, 30)]
+# Where a write can break off once its files are there. From the second on, it counts as published.
+FAILING_STEPS = [
+    "wardlake.storage.touch",
+    "wardlake.sources.catalog.CatalogEntry.point_to_folder",
+    "pyspark.sql.Catalog.recoverPartitions",
+]
 
 
 @pytest.fixture
@@ -118,24 +126,77 @@ def test_the_root_may_have_any_name(spark, warehouse):
     assert reopened(lake).table("gold", "figures").read().count() == 2
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse, table):
-    untouched = files_of(warehouse, 30)
-    updates = frame(spark, SCHEMA, [(1, 2, 20), (3, 0, 30), (4, 1, 40), (5, 1, 50)])
-    merge = plan_upsert(table, updates, "id", ["version"])
-    assert_rows(merge.changes.select("id", "change_type"), [(1, "updated"), (5, "inserted")])
-    assert merge.partitions == [10, 20, 50]
+def test_a_second_root_cannot_take_over_the_names_of_the_first(spark, warehouse, table, tmp_path):
+    rival = replace(warehouse, root=str(tmp_path / "other")).table("silver", "records", "part")
+    for write in (rival.append, rival.overwrite):
+        with pytest.raises(ValueError, match="is not stored in"):
+            write(frame(spark, SCHEMA, [(9, 9, 90)]))
     assert_rows(table.read(), STORED)
 
-    merge.commit()
-    assert_rows(table.read(), [(1, 2, 20), *STORED[1:], (5, 1, 50)])
-    assert files_of(warehouse, 30) == untouched != []
-    assert plan_upsert(table, updates, "id", ["version"]).partitions == []
 
+def test_a_table_that_keeps_its_columns_is_never_absent(spark, warehouse):
+    warehouse.publish("gold", "figures", spark.range(1))
+    with patch.object(CatalogEntry, "_drop") as drop:
+        assert warehouse.publish("gold", "figures", spark.range(2)).count() == 2
+    assert not any(known for call in drop.call_args_list for known in call.args)
+
+
+@pytest.mark.parametrize("step", FAILING_STEPS)
+def test_a_broken_overwrite_and_then_a_failed_audit_leave_good_rows(spark, warehouse, table, step):
+    newer = [(7, 1, 70)]
+    with patch(step, side_effect=ConnectionError), pytest.raises(ConnectionError):
+        table.overwrite(frame(spark, SCHEMA, newer))
+    with pytest.raises(ZeroDivisionError):
+        table.overwrite(frame(spark, SCHEMA, [(9, 9, 90)]), audit=lambda _: 1 / 0)
+    good = STORED if step == FAILING_STEPS[0] else newer
+    assert_rows(spark.table(table.name), good)
+    assert_rows(reopened(warehouse).table("silver", "records").read(), good)
+
+
+@pytest.mark.parametrize("step", FAILING_STEPS)
+def test_a_broken_merge_or_compaction_needs_no_rebuild(spark, warehouse, table, step):
+    updates, merged = frame(spark, SCHEMA, [(1, 2, 20)]), [(1, 2, 20), *STORED[1:]]
+    with patch(step, side_effect=ConnectionError), pytest.raises(ConnectionError):
+        upsert(table, updates, "id", ["version"])
+    assert_rows(table.read(), STORED if step == FAILING_STEPS[0] else merged)
+    upsert(table, updates, "id", ["version"])
+    with patch(step, side_effect=ConnectionError), pytest.raises(ConnectionError):
+        table.compact()
+    assert_rows(table.read(), merged)
+    assert_rows(reopened(warehouse).table("silver", "records").read(), merged)
+
+
+def test_an_upsert_over_all_partitions_writes_only_its_own_rows(spark, warehouse, table):
+    before = set(table.read().inputFiles())
+    updates = frame(spark, SCHEMA, [(1, 2, 20), (3, 0, 30), (4, 1, 40), (5, 1, 30)])
+    merge = plan_upsert(table, updates, "id", ["version"])
+    assert_rows(merge.changes.rows.select("id", CHANGE_TYPE), [(1, "updated"), (5, "inserted")])
+    assert_rows(table.read(), STORED)
 
-def test_replacing_swaps_all_rows_of_a_key_and_deletes_obsolete_ones(spark, table):
-    rows = frame(spark, SCHEMA, [(3, 5, 30), (3, 6, 30)])
-    replace_keys(table, rows, ["id"], obsolete=frame(spark, SCHEMA, STORED[:1]))
-    assert_rows(table.read(), [(2, 1, 20), (3, 5, 30), (3, 6, 30), (4, 1, 30)])
+    merge.commit()
+    assert_rows(spark.sql(f"FROM {table.name}"), [(1, 2, 20), *STORED[1:], (5, 1, 30)])
+    after = set(table.read().inputFiles())
+    assert before < after and spark.read.parquet(*(after - before)).count() == 2
+    upsert(table, updates, "id", ["version"])
+    assert set(table.read().inputFiles()) == after
+
+
+def test_compaction_sheds_replaced_rows_and_keeps_new_columns(spark, warehouse, table):
+    upsert(table, frame(spark, f"{SCHEMA}, note string", [(1, 2, 20, "x")]), "id", ["version"])
+    upsert(table, frame(spark, SCHEMA, [(2, 2, 20)]), "id", ["version"])
+    expected = [(1, 2, 20, "x"), (2, 2, 20, None), (3, 1, 30, None), (4, 1, 30, None)]
+    assert_rows(table.read().select("id", "version", "part", "note"), expected)
+    reopened(warehouse).table("silver", "records").compact()
+    assert_rows(table.read().select("id", "version", "part", "note"), expected)
+    files = table.read().inputFiles()
+    assert len(files) == 2 and spark.read.parquet(*files).count() == len(expected)
+
+
+def test_replacing_swaps_the_rows_of_its_keys_and_deletes_obsolete_ones(spark, table):
+    rows = frame(spark, SCHEMA, [(3, 5, 30), (None, 6, 30)])
+    for _ in range(2):
+        replace_keys(table, rows, ["id"], obsolete=frame(spark, SCHEMA, STORED[::2]))
+    assert_rows(table.read(), [(2, 1, 20), (3, 5, 30), (None, 6, 30), (4, 1, 30)])
 
 
 def test_only_unseen_keys_are_appended(spark, table):

@@ -1,7 +1,7 @@
-"""Change some rows of a partitioned Parquet table, rewriting only the partitions they touch.
+"""Change some rows of a table, writing only those rows.
 
-All of these can be repeated: a batch that is applied again leaves the same table. The new
-partitions are written aside in full before Spark swaps them in, one by one.
+All of these can be repeated: a batch that is applied again leaves the same rows. The changes are
+stored beside the table and published at once; `Table.compact` folds them in later.
 """
 
 from collections.abc import Sequence
@@ -10,104 +10,74 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import month_start, year_month
+from wardlake.functions.dates import year_month
 from wardlake.operators.dedup import one_per_key
 from wardlake.operators.joins import lookup, stack
 from wardlake.scratch import Snapshot, snapshot
+from wardlake.sources.changes import CHANGE_TYPE, OLD_PARTITION
 from wardlake.sources.warehouse import Table
 
-CHANGE_TYPE = "change_type"
-# Where the row that a change replaces is stored.
-_OLD_PARTITION = "_old_partition"
+# Some columns of the stored row that a change replaces; null if there is none.
+REPLACED = "_replaced"
 
 
 @dataclass(frozen=True)
 class Merge:
     """Changes to a table that are worked out but not yet applied.
 
-    A table derived from this one is best refreshed from `merged_rows()` before `commit()`.
-    A job that dies in between finds the same changes again, so the two never drift apart.
+    A job that dies before `commit()` finds the same changes again.
     """
 
     table: Table
-    keys: Sequence[str]
-    partitions: list
-    _changes: Snapshot
-
-    @property
-    def changes(self) -> DataFrame:
-        """The changed rows with their `change_type`."""
-        return self._changes.rows.drop(_OLD_PARTITION)
-
-    def merged_rows(self) -> DataFrame:
-        """All rows of the touched partitions as they will be after the commit."""
-        written = self.changes.where(F.col(CHANGE_TYPE) != "deleted").drop(CHANGE_TYPE)
-        if not self.table.exists():
-            return written
-        touched = self.table.read_partitions(self.partitions)
-        outdated = self.changes.where(F.col(CHANGE_TYPE) != "inserted").select(*self.keys)
-        return lookup(touched, outdated.distinct(), self.keys, "left_anti").unionByName(written)
-
-    def commit(self, keep_changes: bool = False) -> None:
-        """Rewrite the touched partitions. `changes` stays readable only if asked for."""
-        self.table.replace_partitions(self.merged_rows(), self.partitions)
-        if not keep_changes:
-            self._changes.discard()
-
-
-def _plan(table: Table, keys: Sequence[str], changes: DataFrame) -> Merge:
-    places = {table.partition, _OLD_PARTITION}.intersection(changes.columns)
-    stored = snapshot(changes, **{name: F.collect_set(name) for name in places})
-    return Merge(table, keys, sorted(set().union(*stored.metrics.values())), stored)
-
-
-def plan_upsert(table: Table, updates: DataFrame, key: str, version: Sequence[str]) -> Merge:
-    """Insert new keys, and replace stored rows by strictly later versions.
+    key: str
+    changes: Snapshot
 
-    `updates` has one row per key. A row may move to another partition. The table keeps its
-    columns: further ones are left out, and those that the updates lack are null.
-    """
-    if not table.exists():
-        return _plan(table, [key], updates.withColumn(CHANGE_TYPE, F.lit("inserted")))
-    stored = table.read()
+    def commit(self) -> None:
+        """Publish the changes, all or none."""
+        self.table.amend(self.changes.rows.drop(REPLACED), [self.key])
+
+
+def _winners(
+    table: Table, updates: DataFrame, key: str, version: Sequence[str], recall: Sequence[str] = ()
+) -> DataFrame:
+    stored = table.read() if table.exists() else updates.limit(0)
     # With the semi join, the stored keys are scanned but not shuffled for a small batch.
     held = stored.join(updates.select(key), key, "left_semi").select(
-        key, F.struct(*version).alias("_held"), F.col(table.partition).alias(_OLD_PARTITION)
+        key,
+        F.struct(*version, *recall).alias(REPLACED),
+        F.col(table.partition).alias(OLD_PARTITION),
     )
-    is_new = F.isnull("_held")
-    change_type = F.when(is_new, "inserted").otherwise("updated")
-    changes = (
-        stack([updates, stored.limit(0)])
-        .join(held, key, "left")
-        .where(is_new | (F.struct(*version) > F.col("_held")))
-        .select(*stored.columns, _OLD_PARTITION, change_type.alias(CHANGE_TYPE))
-    )
-    return _plan(table, [key], changes)
+    is_new = F.isnull(REPLACED)
+    is_later = F.struct(*version) > F.struct(*[F.col(REPLACED)[n].alias(n) for n in version])
+    winners = updates.join(held, key, "left").where(is_new | is_later)
+    return winners.withColumn(CHANGE_TYPE, F.when(is_new, "inserted").otherwise("updated"))
 
 
 def upsert(table: Table, updates: DataFrame, key: str, version: Sequence[str]) -> None:
-    """Plan and commit an upsert. The first rows of a table need no plan."""
-    if table.exists():
-        plan_upsert(table, updates, key, version).commit()
-    else:
-        table.overwrite(updates)
+    """Insert new keys, and replace stored rows by strictly later versions.
+
+    `updates` has one row per key. A row may move to another partition. The table gains the
+    columns that are new, and those that the updates lack are null in their rows.
+    """
+    table.amend(_winners(table, updates, key, version).drop(REPLACED), [key])
+
+
+def plan_upsert(
+    table: Table, updates: DataFrame, key: str, version: Sequence[str], recall: Sequence[str] = ()
+) -> Merge:
+    """Work out an `upsert`, with the `recall`ed columns of each row that it replaces."""
+    return Merge(table, key, snapshot(_winners(table, updates, key, version, recall)))
 
 
 def replace_keys(
     table: Table, rows: DataFrame, keys: Sequence[str], obsolete: DataFrame | None = None
 ) -> None:
-    """Let `rows` take the place of all stored rows with their keys, and delete `obsolete` ones.
-
-    A key must always belong to the same partition. `rows` is computed only once.
-    """
-    if not table.exists():
-        table.overwrite(rows)
-        return
+    """Store `rows`, one per key, and delete the `obsolete` keys that are not among them."""
     changes = [rows.withColumn(CHANGE_TYPE, F.lit("replaced"))]
     if obsolete is not None:
-        deleted = F.lit("deleted").alias(CHANGE_TYPE)
-        changes.append(obsolete.select(*keys, table.partition, deleted))
-    _plan(table, keys, stack(changes)).commit()
+        gone = lookup(obsolete.select(*keys).distinct(), rows.select(*keys), keys, "left_anti")
+        changes.append(gone.withColumn(CHANGE_TYPE, F.lit("deleted")))
+    table.amend(stack(changes), keys)
 
 
 def append_unseen(table: Table, rows: DataFrame, key: str) -> int:
@@ -124,17 +94,7 @@ def append_unseen(table: Table, rows: DataFrame, key: str) -> int:
     return table.append(unseen)
 
 
-def months_in_reach(batch: DataFrame, *times: Column | str) -> tuple[set[int], set[int]]:
-    """The months in which a batch's `times` lie, and those together with the month after each.
-
-    A result that begins in one of the former, and spans less than a month, rests on the latter.
-    """
-    months = (
-        batch.select(F.explode(F.array(*times)).alias("at"))
-        .select(month_start("at").alias("month"))
-        .dropna()
-        .distinct()
-        .select(year_month("month"), year_month(F.add_months("month", 1)))
-        .collect()
-    )
-    return {month for month, _ in months}, {month for pair in months for month in pair}
+def months_of(batch: DataFrame, *times: Column | str) -> list[int]:
+    """The months in which any of a batch's `times` lie: the partitions that it must read."""
+    moments = batch.select(F.explode(F.array(*times)).alias("at")).dropna()
+    return moments.agg(F.collect_set(year_month("at"))).first()[0]

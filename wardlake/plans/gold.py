@@ -1,6 +1,7 @@
 """The gold layer: key figures of the completed records per entity, category and day."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from wardlake.functions import labels
 from wardlake.functions.money import exact_sum, rounded_mean, rounded_sum
 from wardlake.operators.ordered import with_rank
+from wardlake.parallel import run_together
 from wardlake.plans import cleaned
 from wardlake.plans.specs import APPOINTMENT_FEED, FeedSpec
 from wardlake.scratch import scratch_scope
@@ -98,6 +100,12 @@ def store_gold(name: str, silver: DataFrame, spec: FeedSpec, warehouse: Warehous
         return gold_table(warehouse, spec, name).overwrite(GOLD_TABLES[name](silver, spec))
 
 
+def rebuild_gold(silver: DataFrame, spec: FeedSpec, warehouse: Warehouse) -> None:
+    """Replace all of the feed's `GOLD_TABLES`, side by side."""
+    builds = [partial(store_gold, name, silver, spec, warehouse) for name in GOLD_TABLES]
+    run_together(warehouse.spark, *builds)
+
+
 def _rebuild(
     name: str, spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 ) -> DataFrame:

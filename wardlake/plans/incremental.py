@@ -1,49 +1,68 @@
 """Keep stored silver and gold tables current as later batches arrive."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import year_month
-from wardlake.functions.money import exact
+from wardlake.functions.dates import month_start, year_month
+from wardlake.functions.money import rounded_sum
 from wardlake.operators.joins import lookup
-from wardlake.operators.merge import CHANGE_TYPE, Merge, plan_upsert
-from wardlake.plans.gold import follow_days, gold_table, link_days, total_days
+from wardlake.operators.merge import plan_upsert, upsert
+from wardlake.plans.gold import gold_table, link_days, total_days
 from wardlake.plans.silver import silver_rows, silver_table
 from wardlake.plans.specs import APPOINTMENT_FEED, FeedSpec
-from wardlake.scratch import materialize
+from wardlake.scratch import materialize, scratch_scope
+from wardlake.sources.changes import CHANGE_TYPE, OLD_PARTITION
 from wardlake.sources.datasets import read_dataset
-from wardlake.sources.warehouse import Table, Warehouse
+from wardlake.sources.warehouse import MONTH, Table, Version, Warehouse
+
+log = logging.getLogger(__name__)
+
+BATCH = "batch_id"
 
 
-def plan_silver_merge(updates: DataFrame, spec: FeedSpec, warehouse: Warehouse) -> Merge:
-    """Clean raw updates and work out which silver rows they add or replace."""
+def merge_updates(updates: DataFrame, spec: FeedSpec, warehouse: Warehouse) -> None:
+    """Clean raw updates, and store those that add a silver row or replace one."""
     table, rules = silver_table(warehouse, spec), spec.rules
-    return plan_upsert(table, silver_rows(updates, spec), rules.key, rules.version_order)
+    upsert(table, silver_rows(updates, spec), rules.key, rules.version_order)
 
 
-def refresh_daily(updates: DataFrame, spec: FeedSpec, warehouse: Warehouse) -> DataFrame:
-    """Merge raw updates into silver and keep the stored daily table in line with it.
+def _current_days(silver: Table, daily: Table, spec: FeedSpec) -> DataFrame:
+    """The daily figures, totalled anew only for the months that changed since they were stored."""
+    rows, present = silver.read(), silver.version()
+    earlier = (Version(present.edition, merges) for merges in range(present.merges, -1, -1))
+    reflected = next((version for version in earlier if daily.is_marked(repr(version))), None)
+    if reflected is None:
+        return total_days(rows, spec)
+    months = []
+    if reflected != present:
+        entered_or_left = F.explode(F.array_compact(F.array(MONTH, OLD_PARTITION)))
+        touched = silver.read_changes(reflected).select(entered_or_left).distinct()
+        months = [month for (month,) in touched.collect()]
+    restated = total_days(silver.read_partitions(months), spec)
+    untouched = daily.read().where(~year_month("event_date").isin(months))
+    return untouched.select(*restated.columns).union(restated)
 
-    Only the months that a visit entered or left are totalled again; running totals follow from
-    the daily figures. Returns the new table with `restated` set on the days that changed.
-    """
-    merge = plan_silver_merge(updates, spec, warehouse)
-    daily = gold_table(warehouse, spec, "daily_trends")
-    stored = daily.read()
-    untouched = stored.where(~year_month("event_date").isin(merge.partitions)).select(
-        "event_date", "daily_records", exact("daily_revenue").alias("daily_revenue")
-    )
-    refreshed = link_days(untouched.unionByName(total_days(merge.merged_rows(), spec)))
 
+def refresh_daily(spec: FeedSpec, warehouse: Warehouse) -> DataFrame:
+    """Bring the stored daily table in line with silver, whichever jobs have changed that.
+
+    The table is marked with the version of silver that it shows. Returns its new rows, with
+    `restated` set on the days whose figures changed.
+    """
+    silver, daily = silver_table(warehouse, spec), gold_table(warehouse, spec, "daily_trends")
+    refreshed, shown = link_days(_current_days(silver, daily, spec)), repr(silver.version())
+    stored = daily.read() if daily.exists() else refreshed.limit(0)
     figures = F.struct("daily_records", "daily_revenue")
     marked = materialize(
         lookup(refreshed, stored.select("event_date", figures.alias("before")), ["event_date"])
         .withColumn("restated", ~figures.eqNullSafe(F.col("before")))
         .drop("before")
     )
-    if merge.partitions:
+    if not daily.is_marked(shown):
         daily.overwrite(marked.drop("restated"))
-    merge.commit()
+        daily.mark(shown)
     return marked
 
 
@@ -52,7 +71,7 @@ def start_silver(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> Ta
     silver = silver_table(warehouse, APPOINTMENT_FEED)
     if not silver.exists():
         raw = read_dataset(spark, data_dir, APPOINTMENT_FEED.dataset)
-        silver.overwrite(silver_rows(raw, APPOINTMENT_FEED))
+        silver.overwrite(silver_rows(raw, APPOINTMENT_FEED), tidy=False)
     return silver
 
 
@@ -62,10 +81,10 @@ def silver_upsert(
     """Merge the later batches into the silver table and tell what happened to each visit."""
     warehouse = warehouse or Warehouse.temporary(spark)
     silver = start_silver(spark, data_dir, warehouse)
-    updates = read_dataset(spark, data_dir, "appointment_updates")
-    merge = plan_silver_merge(updates, APPOINTMENT_FEED, warehouse)
-    merge.commit(keep_changes=True)
-    changes = merge.changes.select("appointment_id", CHANGE_TYPE)
+    updates = silver_rows(read_dataset(spark, data_dir, "appointment_updates"), APPOINTMENT_FEED)
+    merge = plan_upsert(silver, updates, "appointment_id", APPOINTMENT_FEED.rules.version_order)
+    merge.commit()
+    changes = merge.changes.rows.select("appointment_id", CHANGE_TYPE)
     return (
         silver.read()
         .join(changes, "appointment_id", "left")
@@ -79,7 +98,7 @@ def silver_upsert(
             "event_date",
             "age_group",
             "ingest_seq",
-            F.coalesce(CHANGE_TYPE, F.lit("unchanged")).alias(CHANGE_TYPE),
+            F.coalesce(CHANGE_TYPE, F.lit("unchanged")).alias("change_type"),
         )
     )
 
@@ -89,9 +108,44 @@ def daily_trends_refresh(
 ) -> DataFrame:
     """Apply the later batches to silver and the daily gold table, and mark the restated days."""
     warehouse = warehouse or Warehouse.temporary(spark)
+    start_silver(spark, data_dir, warehouse)
+    if not gold_table(warehouse, APPOINTMENT_FEED, "daily_trends").exists():
+        refresh_daily(APPOINTMENT_FEED, warehouse)
+    merge_updates(read_dataset(spark, data_dir, "appointment_updates"), APPOINTMENT_FEED, warehouse)
+    return refresh_daily(APPOINTMENT_FEED, warehouse)
+
+
+def merge_in_turn(batches: DataFrame, spec: FeedSpec, warehouse: Warehouse) -> None:
+    """Merge raw rows into silver batch by batch, as the daily job would have."""
+    silver, rules = silver_table(warehouse, spec), spec.rules
+    with scratch_scope():
+        cleaned = materialize(silver_rows(batches, spec, within=[BATCH]))
+        for (name,) in sorted(cleaned.select(BATCH).distinct().collect()):
+            upsert(silver, cleaned.where(F.col(BATCH) == name), rules.key, rules.version_order)
+
+
+def compact_table(table: Table) -> tuple[int, int]:
+    """Fold a table's changes into it, and count its data files before and after."""
+    before = len(table.read().inputFiles())
+    rows = table.compact()
+    after = len(table.read().inputFiles())
+    log.info("Compacted %d rows of %s from %d files into %d", rows, table.name, before, after)
+    return before, after
+
+
+def silver_compaction(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Merge the later batches one at a time, compact silver, and total it by month."""
+    warehouse = warehouse or Warehouse.temporary(spark)
     silver = start_silver(spark, data_dir, warehouse)
-    daily = gold_table(warehouse, APPOINTMENT_FEED, "daily_trends")
-    if not daily.exists():
-        daily.overwrite(follow_days(silver.read(), APPOINTMENT_FEED))
-    updates = read_dataset(spark, data_dir, "appointment_updates")
-    return refresh_daily(updates, APPOINTMENT_FEED, warehouse)
+    merge_in_turn(read_dataset(spark, data_dir, "appointment_updates"), APPOINTMENT_FEED, warehouse)
+    before, after = compact_table(silver)
+    months = silver.read().groupBy(month_start("event_date").alias("visit_month"))
+    return months.agg(
+        F.count("*").alias("row_count"),
+        rounded_sum("bill_amount").alias("revenue"),
+        F.max("ingest_seq").alias("last_ingest_seq"),
+        F.lit(before).cast("bigint").alias("files_before"),
+        F.lit(after).cast("bigint").alias("files_after"),
+    )

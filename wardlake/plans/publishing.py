@@ -1,34 +1,30 @@
 """Publish batches into silver in order, holding back whole any batch that fails a gate.
 
 A batch's verdict does not depend on the table, and merging keeps the latest version whatever the
-order. A backlog is therefore gated in one pass and merged in one rewrite, with the same table
+order. A backlog is therefore gated in one pass and merged in one step, with the same table
 and the same counts as if its batches had been published one by one.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.labels import first_match
 from wardlake.operators.dedup import latest_per_key
-from wardlake.operators.joins import stack
+from wardlake.operators.joins import lookup, stack
 from wardlake.operators.merge import plan_upsert
 from wardlake.operators.quality import check_rules
 from wardlake.parallel import run_together
-from wardlake.plans.gold import GOLD_TABLES, gold_table, store_gold
-from wardlake.plans.incremental import start_silver
+from wardlake.plans.gold import gold_table, rebuild_gold
+from wardlake.plans.incremental import BATCH, start_silver
 from wardlake.plans.silver import silver_rows, silver_table
 from wardlake.plans.specs import APPOINTMENT_FEED, FeedSpec
-from wardlake.scratch import materialize
+from wardlake.scratch import distill, materialize
 from wardlake.sources.datasets import read_dataset
 from wardlake.sources.warehouse import Warehouse
 
-BATCH = "batch_id"
-
 
-def _verdicts(batches: DataFrame, cleaned: DataFrame, spec: FeedSpec) -> DataFrame:
-    """One row per batch with its size and verdict."""
+def batch_verdicts(batches: DataFrame, cleaned: DataFrame, spec: FeedSpec) -> DataFrame:
+    """One row per batch with its size and verdict; `cleaned` has each batch cleaned alone."""
     bronze = (
         check_rules(batches, spec.bronze_gate.rules, [BATCH])
         .groupBy(BATCH)
@@ -71,7 +67,7 @@ def publish_batches(batches: DataFrame, spec: FeedSpec, warehouse: Warehouse) ->
     silver = silver_table(warehouse, spec)
     stored = silver.read()
     cleaned = materialize(silver_rows(batches, spec, within=[BATCH]))
-    verdicts = materialize(_verdicts(batches, cleaned, spec))
+    verdicts = materialize(batch_verdicts(batches, cleaned, spec))
     published = F.col("verdict") == "published"
     accepted = cleaned.join(verdicts.where(published), BATCH, "left_semi")
 
@@ -83,10 +79,12 @@ def publish_batches(batches: DataFrame, spec: FeedSpec, warehouse: Warehouse) ->
 
     def hold_back() -> None:
         quarantine = warehouse.table("quarantine", f"{spec.table}_batches")
-        failed = verdicts.where(~published)
+        failed = batches.join(verdicts.where(~published).select(BATCH, "verdict"), BATCH)
         if quarantine.exists():
-            failed = failed.join(quarantine.read().select(BATCH).distinct(), BATCH, "left_anti")
-        quarantine.append(batches.join(failed.select(BATCH, "verdict"), BATCH))
+            message = [BATCH, *version]
+            held = quarantine.read().select(*message).distinct()
+            failed = lookup(failed, held, message, "left_anti")
+        quarantine.append(failed)
 
     outcomes, merge, _ = run_together(
         warehouse.spark,
@@ -106,7 +104,7 @@ def gated_batch_publish(
     warehouse = warehouse or Warehouse.temporary(spark)
     start_silver(spark, data_dir, warehouse)
     batches = read_dataset(spark, data_dir, "appointment_updates")
-    return publish_batches(batches, APPOINTMENT_FEED, warehouse)
+    return distill(spark, lambda: publish_batches(batches, APPOINTMENT_FEED, warehouse)).rows
 
 
 def gold_after_batches(
@@ -115,7 +113,5 @@ def gold_after_batches(
     """Publish the passing batches, rebuild gold from stored silver, and rank the doctors anew."""
     warehouse = warehouse or Warehouse.temporary(spark)
     gated_batch_publish(spark, data_dir, warehouse)
-    silver = silver_table(warehouse, APPOINTMENT_FEED).read()
-    rebuild = partial(store_gold, silver=silver, spec=APPOINTMENT_FEED, warehouse=warehouse)
-    run_together(spark, *[partial(rebuild, name) for name in GOLD_TABLES])
+    rebuild_gold(silver_table(warehouse, APPOINTMENT_FEED).read(), APPOINTMENT_FEED, warehouse)
     return gold_table(warehouse, APPOINTMENT_FEED, "entity_kpis").read()

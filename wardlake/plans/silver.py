@@ -102,11 +102,13 @@ def store_silver(raw: DataFrame, spec: FeedSpec, warehouse: Warehouse) -> LoadCo
     """Clean a feed and replace its silver table, which a failed gate leaves as it was.
 
     The gate reads the written files before they are published, so the feed is cleaned only once.
+    The tasks that deduplicate also write, so whole rows are shuffled only once.
     """
     if spec.reject_limit is not None:
         warehouse.table("quarantine", spec.table).overwrite(rejects(raw, spec, spec.dataset))
     table, rows = silver_table(warehouse, spec), silver_rows(raw, spec)
-    return _account(raw, spec.rules, partial(table.overwrite, rows, audit=spec.silver_gate.check))
+    store = partial(table.overwrite, rows, audit=spec.silver_gate.check, tidy=False)
+    return _account(raw, spec.rules, store)
 
 
 def current_patients(register: DataFrame) -> DataFrame:
@@ -171,7 +173,8 @@ def six_datasets_load(
         if dataset in PATIENT_EVENTS:
             unassigned = clean(raw.where(F.isnull("patient_id")), replace(rules, required=()))
             _side_table(warehouse, dataset).overwrite(unassigned)
-        return {"dataset": dataset, **asdict(_account(raw, rules, partial(table.overwrite, rows)))}
+        counts = _account(raw, rules, partial(table.overwrite, rows, tidy=False))
+        return {"dataset": dataset, **asdict(counts)}
 
     return from_records(
         spark,

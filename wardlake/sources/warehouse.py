@@ -3,8 +3,9 @@
 import atexit
 import logging
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake import storage
+from wardlake.functions.columns import quoted
 from wardlake.scratch import ScratchFolder
+from wardlake.sources.catalog import CatalogEntry, sql_text
+from wardlake.sources.changes import BOOKKEEPING, CHANGE_TYPE, MERGE_NO, current_rows_query
 
 log = logging.getLogger(__name__)
 
@@ -21,16 +25,20 @@ LAYERS = ("bronze", "silver", "gold", "quarantine")
 MONTH = "year_month"
 
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", r"\'") + "'"
+class Version(NamedTuple):
+    """How often a table was overwritten, and how many merges followed the last time."""
+
+    edition: int
+    merges: int = 0
 
 
 @dataclass(frozen=True)
 class Table:
     """An external Parquet table. Every write returns its rows, counted by the write itself.
 
-    Parquet has no transactions, so the editions of a table alternate between two folders. An
-    overwrite fills the idle one, and the catalog is pointed there only once it is complete.
+    Parquet has no transactions, so a write fills an idle folder and counts only once an empty
+    marker file follows it. Editions alternate between two folders. A merge adds a folder of
+    changes, and until they are compacted the table's name is a view that applies them.
     """
 
     spark: SparkSession
@@ -38,9 +46,17 @@ class Table:
     path: str
     partition: str | None = None
 
+    def version(self) -> Version:
+        """What the markers say has been published."""
+        markers = storage.names(self.spark, f"{self.path}/*/.edition-*")
+        edition = max((int(name.removeprefix(".edition-")) for name in markers), default=0)
+        return Version(edition, len(self._merge_markers(edition)) if edition else 0)
+
     def exists(self) -> bool:
-        """Tell whether the table was published, by this application or an earlier one."""
-        return self.spark.catalog.tableExists(self.name) or self._rediscover()
+        """Tell whether the table was published, and bring the catalog up to date if it lags."""
+        version = self.version()
+        is_current = self._comment() == self._label(version)
+        return version.edition > 0 and (is_current or self._rediscover(version))
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
@@ -52,26 +68,59 @@ class Table:
         """The rows of some partitions; the files of all others are not even listed."""
         return self.read().where(F.col(self.partition).isin(list(partitions)))
 
-    def overwrite(self, df: DataFrame, audit: Callable[[DataFrame], object] | None = None) -> int:
+    def read_changes(self, since: Version) -> DataFrame:
+        """What was merged after a version of the present edition, with its `BOOKKEEPING`."""
+        published = F.col(MERGE_NO).between(since.merges + 1, self.version().merges)
+        return self.spark.table(self._entry("__changes").name).where(published)
+
+    def overwrite(
+        self, df: DataFrame, audit: Callable[[DataFrame], object] | None = None, tidy: bool = True
+    ) -> int:
         """Replace the rows and the schema.
 
         `audit` is shown the new files before anyone else. If it raises, or if the write fails,
-        the table stays as it was.
+        the table stays as it was. Without `tidy`, the rows are not shuffled into few files.
         """
-        edition = self._edition() + 1
-        folder = self._folder(edition)
+        # The catalog must have left the idle folder before that is filled again.
+        self.exists()
+        version = Version(self.version().edition + 1)
+        folder = self._folder(version.edition)
 
         def save(writer: DataFrameWriter) -> None:
             whole = writer.mode("overwrite").option("partitionOverwriteMode", "static")
             whole.parquet(folder, partitionBy=self.partition)
 
-        rows, _ = self._write(df, save)
+        rows, _ = self._write(self._balanced(df) if tidy else df, save)
         if audit:
             audit(self.spark.read.schema(df.schema).parquet(folder))
-        storage.touch(self.spark, f"{folder}/.edition-{edition}")
-        self._register(folder, df.schema, [self.partition] if self.partition else [])
+        storage.touch(self.spark, f"{folder}/.edition-{version.edition}")
+        self._register_edition(self._entry(), version, df.schema)
+        if version.edition > 1:
+            self._entry("__base").drop()
+            self._entry("__changes").drop()
         return rows
 
+    def amend(self, changes: DataFrame, keys: Sequence[str]) -> int:
+        """Store rows with a `CHANGE_TYPE` that replace or delete those with their `keys`."""
+        if not self.exists():
+            return self.overwrite(changes.where(F.col(CHANGE_TYPE) != "deleted").drop(*BOOKKEEPING))
+        (edition, merges), stored = self.version(), self.spark.table(self.name)
+        version, widened = Version(edition, merges + 1), _widened(stored, changes)
+        folder = f"{self._folder(edition)}/_changes/{MERGE_NO}={version.merges}"
+        rows, _ = self._write(widened, lambda writer: writer.parquet(folder, mode="overwrite"))
+        if rows:
+            marker = f".merge-{version.merges}-{','.join(keys)}"
+            storage.touch(self.spark, f"{self._folder(edition)}/{marker}")
+            if not merges:
+                self._register_edition(self._entry("__base"), version, stored.schema)
+            self._register_changes(version, widened.schema, keys)
+        return rows
+
+    def compact(self) -> int:
+        """Rewrite the current rows into few files, without the versions that were replaced."""
+        rows = self.read()
+        return Table(self.spark, self.name, self.path, self._partition_column()).overwrite(rows)
+
     def append(self, df: DataFrame) -> int:
         """Add rows, matching columns by name.
 
@@ -81,7 +130,7 @@ class Table:
         if not self.exists():
             return self.overwrite(df)
         stored = self.spark.table(self.name)
-        widened = stored.limit(0).unionByName(df, allowMissingColumns=True)
+        widened = _widened(stored, df)
         if added := widened.schema.toNullable()[len(stored.columns) :]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
         rows, _ = self._insert(widened, overwrite=False)
@@ -108,18 +157,21 @@ class Table:
         return storage.exists(self.spark, self._marker(tag)) and self.exists()
 
     def _marker(self, tag: str) -> str:
-        return f"{self._folder(self._edition())}/.mark-{uuid.uuid5(uuid.NAMESPACE_OID, tag).hex}"
+        folder = self._folder(self.version().edition)
+        return f"{folder}/.mark-{uuid.uuid5(uuid.NAMESPACE_OID, tag).hex}"
 
-    def _edition(self) -> int:
-        """How often the table has been published."""
-        markers = storage.names(self.spark, f"{self.path}/*/.edition-*")
-        return max((int(name.removeprefix(".edition-")) for name in markers), default=0)
+    def _merge_markers(self, edition: int) -> list[str]:
+        return storage.names(self.spark, f"{self._folder(edition)}/.merge-*")
 
     def _folder(self, edition: int) -> str:
         return f"{self.path}/{'odd' if edition % 2 else 'even'}"
 
+    def _partition_column(self) -> str | None:
+        folders = storage.names(self.spark, f"{self._folder(self.version().edition)}/*=*")
+        return folders[0].split("=")[0] if folders else self.partition
+
     def _insert(self, df: DataFrame, overwrite: bool) -> tuple[int, set]:
-        in_order = df.select(*[df[f"`{name}`"] for name in self.spark.table(self.name).columns])
+        in_order = self._balanced(df.select(*map(quoted, self.spark.table(self.name).columns)))
         written = self._write(in_order, lambda writer: writer.insertInto(self.name, overwrite))
         if df.sparkSession is not self.spark:
             # A micro-batch belongs to a session of its own, with its own cache of file listings.
@@ -127,16 +179,18 @@ class Table:
         return written
 
     def _empty_partition(self, value: object) -> None:
-        target = f"{self.name} PARTITION ({self.partition} = {_sql_text(str(value))})"
+        target = f"{self.name} PARTITION ({self.partition} = {sql_text(str(value))})"
         nulls = ", ".join("NULL" for name in self.read().columns if name != self.partition)
         self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
 
+    def _balanced(self, df: DataFrame) -> DataFrame:
+        """Give small partitions one file each, and spread large ones over many tasks."""
+        return df.hint("rebalance", self.partition) if self.partition else df
+
     def _write(self, df: DataFrame, save: Callable[[DataFrameWriter], None]) -> tuple[int, set]:
         """Run `save` and return the number of rows and the partitions that they went to."""
         figures = [F.count("*").alias("rows")]
         if self.partition:
-            # Gives small partitions one file each and spreads large ones over many tasks.
-            df = df.hint("rebalance", self.partition)
             figures.append(F.collect_set(self.partition).alias("partitions"))
         observation = Observation()
         save(df.observe(observation, *figures).write)
@@ -144,40 +198,73 @@ class Table:
         log.info("Wrote %d rows for %s", seen["rows"], self.name)
         return seen["rows"], set(seen.get("partitions", ()))
 
-    def _register(self, folder: str, schema: StructType, partition_columns: list[str]) -> None:
-        layout = f"PARTITIONED BY ({', '.join(partition_columns)})" if partition_columns else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet {layout}"
-            f" OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {_sql_text(folder)}"
-        )
-        if partition_columns:
-            self.spark.catalog.recoverPartitions(self.name)
-
-    def _rediscover(self) -> bool:
-        """Enter the published files in a catalog that does not remember earlier applications."""
-        edition = self._edition()
-        if not edition:
-            return False
-        folder = self._folder(edition)
+    def _entry(self, suffix: str = "") -> CatalogEntry:
+        return CatalogEntry(self.spark, self.name + suffix)
+
+    def _label(self, version: Version) -> str:
+        return f"Edition {version.edition} with {version.merges} merges of {self.path}"
+
+    def _comment(self) -> str | None:
+        """The `_label` in the catalog. A name that stands for other files is never taken over."""
+        known = self._entry().describe()
+        if known and not (known.description or "").endswith(f" merges of {self.path}"):
+            raise ValueError(f"{self.name} is not stored in {self.path}; choose other databases")
+        return known and known.description
+
+    def _register_edition(self, entry: CatalogEntry, version: Version, schema: StructType) -> None:
+        partition = self.partition or self._partition_column()
+        folder, label = self._folder(version.edition), self._label(version)
+        entry.point_to_folder(folder, schema, partition, label)
+
+    def _register_changes(self, version: Version, schema: StructType, keys: Sequence[str]) -> None:
+        base, changes, label = self._entry("__base"), self._entry("__changes"), self._label(version)
+        columns = StructType(list(schema)).add(MERGE_NO, "integer")
+        folder = f"{self._folder(version.edition)}/_changes"
+        changes.point_to_folder(folder, columns, MERGE_NO, label)
+        published = f"(SELECT * FROM {changes.name} WHERE {MERGE_NO} <= {version.merges})"
+        stored = self.spark.table(base.name).schema
+        query = current_rows_query(base.name, stored, published, columns, keys)
+        self._entry().point_to_query(query, label)
+
+    def _stored_schema(self, folder: str) -> StructType | None:
         try:
-            schema = self.spark.read.parquet(folder, mergeSchema=True).schema
+            return self.spark.read.parquet(folder, mergeSchema=True).schema
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return False
+                return None
             raise
-        partitions = storage.names(self.spark, f"{folder}/*=*")
-        self._register(folder, schema, sorted({name.split("=")[0] for name in partitions}))
-        return True
+
+    def _rediscover(self, version: Version) -> bool:
+        """Enter the published files in a catalog that does not know them, or not all of them."""
+        folder = self._folder(version.edition)
+        schema = self._stored_schema(folder)
+        if version.merges:
+            latest = self.spark.read.parquet(f"{folder}/_changes/{MERGE_NO}={version.merges}")
+            schema = schema or latest.drop(*BOOKKEEPING).schema
+            keys = self._merge_markers(version.edition)[0].split("-", 2)[2].split(",")
+            self._register_edition(self._entry("__base"), version, schema)
+            self._register_changes(version, latest.schema, keys)
+        elif schema:
+            self._register_edition(self._entry(), version, schema)
+        return schema is not None
+
+
+def _widened(stored: DataFrame, df: DataFrame) -> DataFrame:
+    """The rows of `df` with all stored columns, followed by its new ones."""
+    return stored.limit(0).unionByName(df, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Names the tables: `<name>_<layer>.<table>`, stored under `<root>/<layer>/<table>`."""
+    """Names the tables: `<name>_<layer>.<table>`, stored under `<root>/<layer>/<table>`.
+
+    `databases` gives single layers a database name of their own.
+    """
 
     spark: SparkSession
     root: str
     name: str = "hospital"
+    databases: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -186,20 +273,24 @@ class Warehouse:
 
         def drop_databases() -> None:
             if SparkSession.getActiveSession():
-                for layer in LAYERS:
-                    spark.sql(f"DROP DATABASE IF EXISTS {name}_{layer} CASCADE")
+                for database in spark.catalog.listDatabases(f"{name}_*"):
+                    spark.sql(f"DROP DATABASE {database.name} CASCADE")
 
         if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
             atexit.register(drop_databases)
         return cls(spark, ScratchFolder(spark, "warehouse").path, name)
 
     def table(self, layer: str, name: str, partition: str | None = None) -> Table:
-        """A table of a layer, whose database is created if it is missing."""
-        database = f"{self.name}_{layer}"
+        """A table of a layer, in the layer's database unless its name is `database.table`.
+
+        A missing database is created.
+        """
+        database, _, table = name.rpartition(".")
+        database = database or self.databases.get(layer, f"{self.name}_{layer}")
         folder = storage.qualify(self.spark, f"{self.root}/{layer}")
         if not self.spark.catalog.databaseExists(database):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_sql_text(folder)}")
-        return Table(self.spark, f"{database}.{name}", f"{folder}/{name}", partition)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(folder)}")
+        return Table(self.spark, f"{database}.{table}", f"{folder}/{name}", partition)
 
     def publish(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Overwrite a table and return the stored rows."""

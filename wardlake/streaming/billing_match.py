@@ -1,7 +1,7 @@
 """Match completed visits with their bill lines, whichever of the two arrives first.
 
 Spark's outer join of two streams needs watermarks, which drop late rows. Here both sides are
-kept in tables, and each micro-batch matches anew only the messages that it can affect.
+kept in tables, and each micro-batch stores only the pairs in which it has a part.
 """
 
 from datetime import timedelta
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from wardlake.functions.dates import year_month
 from wardlake.functions.money import decimals_to_double
 from wardlake.operators.cleaning import convert_types, standardize_labels
-from wardlake.operators.joins import join_following, lookup, stack
-from wardlake.operators.merge import append_unseen, months_in_reach, replace_keys
+from wardlake.operators.joins import join_following, stack
+from wardlake.operators.merge import append_unseen, months_of, replace_keys
 from wardlake.parallel import run_together
 from wardlake.plans.cleaned import completed
 from wardlake.plans.specs import APPOINTMENT_RULES
-from wardlake.scratch import snapshot
+from wardlake.scratch import materialize
 from wardlake.sources.warehouse import MONTH, Table, Warehouse
 from wardlake.streaming.job import StreamJob
 from wardlake.streaming.replay import Backlog, replay
@@ -33,42 +33,44 @@ def match_table(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "visit_bill_matches", partition=MONTH)
 
 
+def _pairs(messages: DataFrame, lines: DataFrame) -> DataFrame:
+    sides = messages.select(*MESSAGE_COLUMNS).distinct(), lines.select(*LINE_COLUMNS)
+    return join_following(*sides, "appointment_id", "visit_date", "billed_at", BILLING_PERIOD)
+
+
 def _update_matches(batch: DataFrame, matches: Table, known_lines: Table) -> None:
-    """Store a batch's lines, then match its messages and the earlier ones that these lines bill."""
-    new_messages = batch.dropna(subset="ingest_seq").select(*MESSAGE_COLUMNS)
+    """Pair a batch's messages with all lines, and its lines with the earlier messages."""
+    new_messages = batch.dropna(subset="ingest_seq").select(*MESSAGE_COLUMNS).distinct()
     new_lines = batch.dropna(subset="bill_id").select(*LINE_COLUMNS)
     by_month = new_lines.withColumn(MONTH, year_month("billed_at"))
     earliest_visit = F.col("billed_at") - BILLING_PERIOD
-    _, (visit_months, line_months) = run_together(
+    _, line_months, visit_months = run_together(
         matches.spark,
         lambda: append_unseen(known_lines, by_month, "bill_id"),
-        lambda: months_in_reach(batch, "visit_date", "billed_at", earliest_visit),
+        lambda: months_of(batch, "visit_date", F.col("visit_date") + BILLING_PERIOD),
+        lambda: months_of(batch, "billed_at", earliest_visit),
     )
 
-    affected = new_messages
+    pairs, waiting = _pairs(new_messages, known_lines.read_partitions(line_months)), None
     if matches.exists():
-        earlier = matches.read_partitions(visit_months).select(*MESSAGE_COLUMNS)
         billed = new_lines.select("appointment_id").distinct()
-        affected = affected.union(lookup(earlier, billed, ["appointment_id"], "left_semi"))
-    lines = known_lines.read_partitions(line_months).drop(MONTH)
-    paired = snapshot(
-        join_following(
-            affected.distinct(), lines, "appointment_id", "visit_date", "billed_at", BILLING_PERIOD
-        )
-    )
-    matched = paired.rows.select("ingest_seq").distinct()
-    unbilled = new_messages.dropDuplicates(["ingest_seq"]).join(matched, "ingest_seq", "left_anti")
-    rows = stack([paired.rows, unbilled]).withColumn(MONTH, year_month("visit_date"))
-    replace_keys(matches, rows, ["ingest_seq"])
-    paired.discard()
+        earlier = matches.read_partitions(visit_months).join(billed, "appointment_id", "left_semi")
+        pairs = pairs.unionByName(_pairs(earlier, new_lines.distinct())).distinct()
+        waiting = earlier.where(F.isnull("bill_id"))
+    pairs = materialize(pairs)
+    matched = pairs.select("ingest_seq").distinct()
+    unbilled = new_messages.join(matched, "ingest_seq", "left_anti")
+    rows = stack([pairs, unbilled]).withColumn(MONTH, year_month("visit_date"))
+    answered = None if waiting is None else waiting.join(matched, "ingest_seq", "left_semi")
+    replace_keys(matches, rows, ["ingest_seq", "bill_id"], obsolete=answered)
 
 
 def match_bills(messages: DataFrame, bill_lines: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep the table of matches; a message counts as unbilled until a line for it arrives."""
     matches = match_table(warehouse)
     known_lines = warehouse.table("silver", "streamed_bill_lines", partition=MONTH)
-    typed = convert_types(messages, APPOINTMENT_RULES, filtered=["visit_date"])
-    labelled = standardize_labels(typed, APPOINTMENT_RULES)
+    rules = APPOINTMENT_RULES.needing_only(*MESSAGE_COLUMNS, "status")
+    labelled = standardize_labels(convert_types(messages, rules, filtered=["visit_date"]), rules)
     both = stack(
         [
             completed(labelled, "appointment_id", "visit_date").select(*MESSAGE_COLUMNS),

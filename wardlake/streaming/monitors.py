@@ -1,24 +1,24 @@
 """Windowed figures for operators to watch: rule violations and waiting times.
 
-Windows stay open for late rows, and each micro-batch stores only the months that it changed.
+Windows stay open for late rows, and each micro-batch stores only the windows that it changed.
 """
 
 import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import year_month
 from wardlake.functions.text import lower_label, title_label
 from wardlake.operators.cleaning import convert_types
-from wardlake.operators.merge import append_unseen, months_in_reach, replace_keys
+from wardlake.operators.joins import lookup
+from wardlake.operators.merge import append_unseen, replace_keys
 from wardlake.operators.quality import NoNulls, Positive, ValidValues
-from wardlake.parallel import run_together
 from wardlake.plans.specs import APPOINTMENT_RULES, KNOWN_STATUSES
 from wardlake.scratch import snapshot
 from wardlake.sources.warehouse import MONTH, Table, Warehouse
-from wardlake.streaming.job import StreamJob
+from wardlake.streaming.job import StreamJob, batch_name
 from wardlake.streaming.replay import replay_dataset
 
 log = logging.getLogger(__name__)
@@ -75,17 +75,27 @@ def monitor_quality(messages: DataFrame, warehouse: Warehouse) -> StreamJob:
     return StreamJob(hours, store, warehouse.checkpoint("hourly_quality"), HOURLY_SETTINGS)
 
 
-def total_periods(reports: DataFrame) -> DataFrame:
-    """The number, mean and maximum of the waits per department and sliding period."""
-    period, step = (f"{span.total_seconds():.0f} seconds" for span in (WAIT_PERIOD, WAIT_STEP))
-    # Sliding windows copy their input, so they are given the totals of each step.
-    steps = reports.groupBy(F.window("visit_date", step)["start"].alias("at"), "department").agg(
+def _start(moment: str, length: timedelta) -> Column:
+    spans = [f"{span.total_seconds():.0f} seconds" for span in (length, WAIT_STEP)]
+    return F.window(moment, *spans)["start"]
+
+
+def total_steps(reports: DataFrame) -> DataFrame:
+    """The number, sum and maximum of the waits per department and step of six hours."""
+    step = _start("visit_date", WAIT_STEP).alias("at")
+    return reports.groupBy(step, title_label("department").alias("department")).agg(
         F.count("*").alias("reports"),
         F.sum("wait_time_mins").alias("minutes"),
         F.max("wait_time_mins").alias("max_wait"),
     )
-    period_start = F.window("at", period, step)["start"].alias("period_start")
-    return steps.groupBy(period_start, title_label("department").alias("department")).agg(
+
+
+def total_periods(steps: DataFrame, changed: DataFrame) -> DataFrame:
+    """Combine partial `total_steps` into those sliding periods that hold a `changed` step."""
+    period, start = ["period_start", "department"], _start("at", WAIT_PERIOD)
+    wanted = changed.select(start.alias("period_start"), "department").distinct()
+    shares = lookup(steps.withColumn("period_start", start), wanted, period, "left_semi")
+    return shares.groupBy(*period).agg(
         F.sum("reports").alias("reports"),
         (F.sum("minutes") / F.sum("reports")).alias("avg_wait"),
         F.max("max_wait").alias("max_wait"),
@@ -97,23 +107,26 @@ def monitor_waits(messages: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     A table of the reports counts each message once. Spark's deduplication of streams would keep
     every number in its state for good, and send all copies of a message through one task.
+    A batch totals only its own new reports, and periods are combined from these partial totals.
     """
     known = warehouse.table("silver", "wait_reports", partition=MONTH)
+    steps = warehouse.table("silver", "wait_steps", partition="_batch_id")
     periods = wait_periods_table(warehouse)
 
-    def restate(batch: DataFrame, _: int) -> None:
-        earliest_start = F.col("visit_date") - (WAIT_PERIOD - WAIT_STEP)
-        _, (period_months, report_months) = run_together(
-            warehouse.spark,
-            lambda: append_unseen(known, batch, "ingest_seq"),
-            lambda: months_in_reach(batch, "visit_date", earliest_start),
-        )
-        totals = total_periods(known.read_partitions(report_months))
+    def restate(batch: DataFrame, number: int) -> None:
+        name = batch_name(number)
+        append_unseen(known, batch.withColumn("_batch_id", F.lit(name)), "ingest_seq")
+        # Read back, because an earlier attempt at this batch may have stored some of its reports.
+        (months,) = batch.agg(F.collect_set(MONTH)).first()
+        own = known.read_partitions(months).where(F.col("_batch_id") == name)
+        steps.replace_partitions(total_steps(own).withColumn("_batch_id", F.lit(name)), [name])
+        totals = total_periods(steps.read(), steps.read_partitions([name]))
         by_month = totals.withColumn(MONTH, year_month("period_start"))
-        periods.replace_partitions(by_month.where(F.col(MONTH).isin(period_months)), period_months)
+        replace_keys(periods, by_month, ["period_start", "department"])
 
+    rules = APPOINTMENT_RULES.needing_only(*REPORT_COLUMNS)
     reports = (
-        convert_types(messages, APPOINTMENT_RULES, filtered=["visit_date", "wait_time_mins"])
+        convert_types(messages, rules, filtered=["visit_date", "wait_time_mins"])
         .where(F.isnotnull("visit_date") & (F.col("wait_time_mins") >= 0))
         .select(*REPORT_COLUMNS, year_month("visit_date").alias(MONTH))
     )

@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 from wardlake.functions.dates import year_month
 from wardlake.functions.money import decimals_to_double, sum_or_zero
 from wardlake.operators.cleaning import standardize_labels
-from wardlake.operators.joins import lookup, stack
-from wardlake.operators.merge import append_unseen, replace_keys
+from wardlake.operators.joins import lookup
+from wardlake.operators.merge import append_unseen, months_of, replace_keys
 from wardlake.operators.sessions import number_sessions
 from wardlake.parallel import run_together
 from wardlake.plans.cleaned import completed
 from wardlake.plans.specs import TREATMENT_RULES
-from wardlake.scratch import Snapshot, snapshot
+from wardlake.scratch import Snapshot, materialize, snapshot
 from wardlake.sources.warehouse import MONTH, Table, Warehouse
 from wardlake.streaming.job import StreamJob
 from wardlake.streaming.replay import replay_dataset
 
 SESSION_GAP = timedelta(hours=1)
+# Sessions longer than this have a partition of their own. Any other that a treatment can touch
+# ends in that treatment's month or one next to it.
+LONG_SESSION, LONG_SESSIONS = timedelta(days=7), 0
+PATIENT_DAY = ["patient_id", "day"]
 TREATMENT_COLUMNS = ["treatment_id", "patient_id", "performed_at", "charge"]
 
 
@@ -53,36 +57,41 @@ def form_sessions(treatments: DataFrame) -> DataFrame:
     )
 
 
-def _sessions_near(sessions: Table, batch: DataFrame) -> DataFrame:
-    """The stored sessions that come within the gap of their patient's stretch of the batch."""
-    earliest = F.min("performed_at") - SESSION_GAP
-    latest = F.max("performed_at") + SESSION_GAP
-    reach = batch.groupBy("patient_id").agg(earliest.alias("earliest"), latest.alias("latest"))
-    recent = sessions.read().where(F.col(MONTH) >= batch.agg(year_month(earliest)).first()[0])
-    return lookup(recent, reach, ["patient_id"], "inner").where(
-        (F.col("last_at") >= F.col("earliest")) & (F.col("first_at") <= F.col("latest"))
+def _by_day(spans: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
+    """One row for each `day` that comes within the margin of a span."""
+    ends = F.col("first_at") - margin, F.col("last_at") + margin
+    return spans.withColumn("day", F.explode(F.sequence(*[end.cast("date") for end in ends])))
+
+
+def _sessions_near(sessions: Table, days: DataFrame) -> DataFrame:
+    """The stored sessions that come within the gap of a patient's span of one of the `days`."""
+    reach = F.col("first_at") - SESSION_GAP, F.col("last_at") + SESSION_GAP + LONG_SESSION
+    candidates = sessions.read_partitions([LONG_SESSIONS, *months_of(days, *reach)])
+    spans = days.withColumnsRenamed({"first_at": "earliest", "last_at": "latest"})
+    near = lookup(_by_day(candidates, SESSION_GAP), spans, PATIENT_DAY, "inner").where(
+        (F.col("last_at") + SESSION_GAP >= F.col("earliest"))
+        & (F.col("first_at") - SESSION_GAP <= F.col("latest"))
     )
+    return near.select("patient_id", "first_at", "last_at").distinct()
 
 
 def _stretches(batch: DataFrame, sessions: Table) -> tuple[Snapshot, DataFrame | None]:
-    """Per patient, the stretch of time to form anew; and the stored sessions that lie in it."""
-    covered = [batch.groupBy("patient_id").agg(*_span("performed_at", "performed_at"))]
-    obsolete = _sessions_near(sessions, batch) if sessions.exists() else None
+    """Per patient and day, the stretch of time to form anew; and the stored sessions in it."""
+    day = F.col("performed_at").cast("date").alias("day")
+    covered = batch.groupBy("patient_id", day).agg(*_span("performed_at", "performed_at"))
+    obsolete = materialize(_sessions_near(sessions, covered)) if sessions.exists() else None
     if obsolete is not None:
-        covered.append(obsolete.select("patient_id", "first_at", "last_at"))
-    stretches = snapshot(
-        stack(covered).groupBy("patient_id").agg(*_span("first_at", "last_at")),
-        first_month=year_month(F.min("first_at")),
-        last_month=year_month(F.max("last_at")),
-    )
-    return stretches, obsolete
+        both = covered.unionByName(_by_day(obsolete))
+        covered = both.groupBy(*PATIENT_DAY).agg(*_span("first_at", "last_at"))
+    return snapshot(covered, months=F.collect_set(year_month("day"))), obsolete
 
 
 def maintain_sessions(treatments: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep the table of sessions, open ones included.
 
-    Per patient, a micro-batch forms anew only the stretch of time that its treatments and the
-    sessions next to them cover. It does so from the stored treatments, so repeats count once.
+    A micro-batch forms anew only the stretches of time that its treatments and the sessions next
+    to them cover, and reads only their months. It does so from the stored treatments, so repeats
+    count once.
     """
     sessions = session_table(warehouse)
     known = warehouse.table("silver", "streamed_treatments", partition=MONTH)
@@ -94,16 +103,18 @@ def maintain_sessions(treatments: DataFrame, warehouse: Warehouse) -> StreamJob:
             lambda: append_unseen(known, by_month, "treatment_id"),
             lambda: _stretches(batch, sessions),
         )
-        months = stretches.metrics["first_month"], stretches.metrics["last_month"]
-        candidates = known.read().where(F.col(MONTH).between(*months))
-        inside = lookup(candidates, stretches.rows, ["patient_id"], "inner").where(
+        candidates = known.read_partitions(stretches.metrics["months"])
+        by_day = candidates.withColumn("day", F.col("performed_at").cast("date"))
+        inside = lookup(by_day, stretches.rows, PATIENT_DAY, "inner").where(
             F.col("performed_at").between(F.col("first_at"), F.col("last_at"))
         )
-        formed = form_sessions(inside).withColumn(MONTH, year_month("last_at"))
-        replace_keys(sessions, formed, ["patient_id", "last_at"], obsolete)
-        stretches.discard()
+        is_long = F.col("last_at") > F.col("first_at") + LONG_SESSION
+        partition = F.when(is_long, LONG_SESSIONS).otherwise(year_month("last_at"))
+        formed = materialize(form_sessions(inside).withColumn(MONTH, partition))
+        replace_keys(sessions, formed, ["patient_id", "first_at"], obsolete)
 
-    given = completed(standardize_labels(treatments, TREATMENT_RULES), "patient_id", "performed_at")
+    rules = TREATMENT_RULES.needing_only("status")
+    given = completed(standardize_labels(treatments, rules), "patient_id", "performed_at")
     checkpoint = warehouse.checkpoint("treatment_sessions")
     return StreamJob(given.select(*TREATMENT_COLUMNS), update_sessions, checkpoint)
 

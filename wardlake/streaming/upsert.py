@@ -1,17 +1,21 @@
 """Keep silver, and the department figures on top of it, current as corrections arrive."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.money import decimals_to_double, rounded_mean, rounded_sum
+from wardlake.functions.dates import year_month
+from wardlake.functions.money import Total, exact, huge, sum_or_zero
 from wardlake.operators.cleaning import count_invalid
-from wardlake.operators.merge import plan_upsert, upsert
+from wardlake.operators.joins import lookup
+from wardlake.operators.merge import REPLACED, plan_upsert, replace_keys, upsert
 from wardlake.parallel import run_together
 from wardlake.plans.gold import counted_rows
 from wardlake.plans.silver import silver_rows, silver_table
 from wardlake.plans.specs import APPOINTMENT_FEED, FeedSpec
+from wardlake.scratch import materialize
 from wardlake.sources.warehouse import MONTH, Table, Warehouse
 from wardlake.streaming.job import StreamJob
 from wardlake.streaming.replay import replay_dataset
@@ -24,18 +28,37 @@ def category_days_table(warehouse: Warehouse, spec: FeedSpec) -> Table:
     return warehouse.table("gold", f"{spec.gold_prefix}category_days", partition=MONTH)
 
 
-def total_category_days(silver: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Volume, revenue and mean amount per category and day."""
-    totals = (
-        counted_rows(silver, spec)
-        .groupBy(spec.category, "event_date", MONTH)
+def _deltas(changes: DataFrame, spec: FeedSpec) -> DataFrame:
+    """What the changes add to each category and day, less what the rows they replace had added.
+
+    Huge amounts are counted value by value, as doubles could not be taken back exactly.
+    """
+    roles, sign = [spec.status, spec.category, spec.amount, "event_date"], F.col("sign")
+    added = changes.select(*roles, F.lit(1).alias("sign"))
+    withdrawn = changes.select(*[F.col(REPLACED)[name] for name in roles], F.lit(-1))
+    return (
+        counted_rows(added.union(withdrawn), spec)
+        .groupBy(spec.category, "event_date", huge(spec.amount).alias("huge"))
+        .agg(F.sum(sign).alias("records"), F.sum(exact(sign * F.col(spec.amount))).alias("exact"))
+    )
+
+
+def _total_deltas(deltas: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Volume, revenue and mean amount of each category and day that has records left."""
+    day, records = [spec.category, "event_date"], F.sum("records")
+    total = Total(sum_or_zero("exact"), sum_or_zero(F.col("huge") * F.col("records")))
+    return (
+        deltas.groupBy(*day, "huge")
+        .agg(records.alias("records"), F.sum("exact").alias("exact"))
+        .groupBy(*day)
         .agg(
-            F.count("*").alias("total_records"),
-            rounded_sum(spec.amount).alias("total_revenue"),
-            rounded_mean(spec.amount).alias("avg_amount"),
+            records.alias("total_records"),
+            total.value(places=2).alias("total_revenue"),
+            total.mean(records).alias("avg_amount"),
         )
+        .where(F.col("total_records") > 0)
+        .withColumn(MONTH, year_month("event_date"))
     )
-    return decimals_to_double(totals)
 
 
 def maintain_silver(
@@ -60,17 +83,28 @@ def maintain_category_days(
 ) -> StreamJob:
     """Keep the figures per category and day, from a narrow table of what each record adds.
 
-    The months that a batch touches are totalled again from their merged rows. That takes back
-    whatever a correction undoes, and cannot count a repeated batch twice.
+    A batch stores its signed deltas, and the days that it touches are totalled from the deltas.
+    These are filed under the version of the narrow table that they start from, so a repeated
+    batch replaces its own or finds nothing to change.
     """
-    key, version = spec.rules.key, spec.rules.version_order
-    needed = [key, *version, spec.status, spec.category, spec.amount, "event_date", MONTH]
+    key, version, day = spec.rules.key, spec.rules.version_order, [spec.category, "event_date"]
+    roles = [spec.status, spec.amount, *day]
+    validity = [*spec.rules.required, *spec.rules.positive, *spec.rules.allowed]
+    needed = [key, *version, *roles, *validity, spec.rules.time_column]
+    spec = replace(spec, rules=spec.rules.needing_only(*needed))
     contributions = warehouse.table("silver", f"{spec.table}_contributions", partition=MONTH)
+    history = warehouse.table("silver", f"{spec.table}_deltas", partition="start")
     figures = category_days_table(warehouse, spec)
 
     def restate(batch: DataFrame, _: int) -> None:
-        merge = plan_upsert(contributions, silver_rows(batch, spec).select(*needed), key, version)
-        figures.replace_partitions(total_category_days(merge.merged_rows(), spec), merge.partitions)
+        rows = silver_rows(batch, spec).select(key, *version, *roles, MONTH)
+        merge = plan_upsert(contributions, rows, key, version, recall=roles)
+        start = "edition_{}_merge_{}".format(*contributions.version())
+        deltas = _deltas(merge.changes.rows, spec).withColumn("start", F.lit(start))
+        history.replace_partitions(deltas, [start])
+        touched = history.read_partitions([start]).select(*day)
+        totals = materialize(_total_deltas(lookup(history.read(), touched, day, "left_semi"), spec))
+        replace_keys(figures, totals, day, obsolete=touched)
         merge.commit()
 
     return StreamJob(messages, restate, warehouse.checkpoint(f"{spec.gold_prefix}category_days"))
