@@ -50,8 +50,9 @@ def test_a_catalog_table_without_version_columns_runs_through(spark, warehouse,
 def test_csv_files_run_through_with_inferred_types(spark, warehouse, wardlake, tmp_path):
     export = tmp_path / "export.csv"
     export.write_text(
-        "Appointment ID,Doctor ID,Department,Status,Bill amount,Visit date\n"
-        "A1,D1,eye care,Completed,12.5,2025-03-10 09:00:00\n"
+        "Appointment ID,Doctor ID,Department,Status,Bill amount,Visit date,"
+        "City,Gender,Wait time (mins)\n"
+        "A1,D1,eye care,Completed,12.5,2025-03-10 09:00:00,Isk,f,5\n"
     )
     assert wardlake("run", "--csv", export) == 0
     doctors = spark.table(f"{warehouse.name}_gold.entity_kpis")
@@ -72,6 +73,14 @@ def test_another_feed_needs_only_a_configuration_file(spark, warehouse, wardlake
     assert_rows(payers.select("payer", "total_revenue"), sql_rows(exact, small_dir))
 
 
+def test_a_configuration_file_names_the_databases(spark, warehouse, wardlake, tmp_path):
+    config, marts, runs = tmp_path / "site.toml", f"m_{warehouse.name}", f"o_{warehouse.name}.runs"
+    config.write_text(f'log_table = "{runs}"\n[databases]\ngold = "{marts}"')
+    data_dir = write_datasets(tmp_path, {"raw_appointments": [message(1)]})
+    assert wardlake("run", "--data", data_dir, "--config", config) == 0
+    assert spark.table(f"{marts}.entity_kpis").count() == spark.table(runs).count() == 1
+
+
 def test_a_job_stores_its_table_and_its_result(spark, warehouse, wardlake, small_dir, tmp_path):
     assert wardlake("job", "daily_trends", "--data", small_dir, "--output", tmp_path / "out") == 0
     for result in (
@@ -93,5 +102,6 @@ def test_a_stream_catches_up_with_its_folder(spark, warehouse, wardlake, tmp_pat
         rows = [message(number, appointment_id=1), message(-number, doctor_id=None)]
         pq.write_table(arrow_table("raw_appointments", rows), inbox / f"{number}.parquet")
         assert wardlake("stream", "silver", "--data", tmp_path) == 0
+    assert wardlake("compact", "silver", "appointments") == 0
     assert_rows(spark.table(f"{warehouse.name}_silver.appointments").select("ingest_seq"), [(2,)])
     assert "Delivery 1: 1 of 2 rows are invalid" in logged.text

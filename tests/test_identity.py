@@ -1,14 +1,14 @@
 """Matching patients by their particulars. All persons here are made up for the tests."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from statistics import mean
 
 import pytest
 
 from tests.comparison import sql_rows
 from tests.frames import feed
-from wardlake.analytics import identity
+from wardlake.analytics import matching
 from wardlake.definitions import sql_definition
 from wardlake.operators.graph import connected_components
 from wardlake.sources.datasets import read_dataset
@@ -31,6 +31,16 @@ REGISTER = [
     (41, "Fynjov Rustav", "1990-01-01", "Isk", " FYN@example.org"),
     (50, None, None, None, " "),
     (51, " ", None, None, " "),
+    (60, "Hulwyr Zordol", "1971-03-04", "Ost", None),
+    (61, "Hulwyr Zordol", "1971-04-03", "Ost", None),
+    (62, "Hulwyr Zordol", "1977-03-04", "Ost", None),
+    (65, "Cevquo Yalbra", "1960-01-01", "Ost", None),
+    (66, "Cevquo Yabra", None, "Ost", None),
+    (70, "Tim Gruber", "1955-06-07", "Isk", None),
+    (71, "Tom Gruber", "1955-06-07", "Ulm", None),
+    (80, "Obymav Ephtav", "1940-02-02", "Wyk", None),
+    (81, "Obymav Ephtav", "1999-09-09", "Wyk", None),
+    (82, "Obymav Ephtav", None, "Wyk", None),
 ]
 
 
@@ -42,17 +52,17 @@ def register(spark, rows):
 
 @pytest.fixture(scope="module")
 def matches(spark):
-    found = identity.unlinked_matches(register(spark, REGISTER * 2)).collect()
+    found = matching.unlinked_matches(register(spark, REGISTER * 2)).collect()
     return {(match.patient_id, match.match_id): match for match in found}
 
 
 def involved(matches):
-    return {patient for pair in matches for patient in pair}
+    return {patient for pair, match in matches.items() if not match.ambiguous for patient in pair}
 
 
 def test_word_order_accents_date_patterns_and_a_dropped_letter_are_bridged(matches):
     assert matches[2, 1].evidence == matches[3, 1].evidence == "similar_name"
-    assert matches[2, 1].score == 1.0 > matches[3, 1].score > 0.75
+    assert 1 >= matches[2, 1].score >= matches[3, 1].score >= matching.ACCEPT_SCORE
     assert matches[2, 1].person_id == matches[3, 1].person_id == 1
 
 
@@ -60,6 +70,16 @@ def test_an_initial_or_the_town_can_stand_in(matches):
     assert (matches[11, 10].evidence, matches[12, 10].evidence) == ("initial", "name_and_town")
 
 
+def test_swapped_mistyped_and_missing_dates_are_bridged(matches):
+    assert matches[61, 60].evidence == matches[62, 60].evidence == "similar_birth_date"
+    assert [matches[pair].person_id for pair in [(61, 60), (62, 60), (66, 65)]] == [60, 60, 65]
+
+
+def test_another_given_name_and_a_choice_of_namesakes_are_left_to_a_clerk(matches):
+    flagged = {pair: match.person_id for pair, match in matches.items() if match.ambiguous}
+    assert flagged == dict.fromkeys([(22, 20), (22, 21), (71, 70), (82, 80), (82, 81)])
+
+
 def test_twins_namesakes_and_nameless_rows_stay_apart(matches):
     assert not involved(matches) & {4, 20, 21, 22, 30, 31, 50, 51}
 
@@ -70,35 +90,44 @@ def test_ids_that_share_an_identifier_are_not_news(matches):
 
 def test_a_placeholder_name_gives_one_link_per_id_and_not_all_pairs(spark):
     unknown = [(number, "John Doe", "1970-01-01", "Isk", None) for number in range(3000)]
-    links = identity.similar_patients(register(spark, unknown)).select("patient_id", "match_id")
+    links = matching.similar_patients(register(spark, unknown)).select("patient_id", "match_id")
     assert sorted(links.collect()) == [(number, 0) for number in range(1, 3000)]
 
 
 def test_particulars_alone_find_the_persons_that_identifiers_prove(spark, medium_dir):
     clusters = sql_rows(sql_definition("patient_identity_clusters"), medium_dir)
     person = {patient: person_id for patient, person_id, _ in clusters}
-    links = identity.similar_patients(read_dataset(spark, medium_dir, "patients"))
-    edges = links.select("patient_id", "match_id").toDF("source", "target")
+    links = matching.similar_patients(read_dataset(spark, medium_dir, "patients"))
+    edges = links.where("NOT ambiguous").select("patient_id", "match_id").toDF("source", "target")
     found = dict(connected_components(edges).collect())
     proven = [(patient, first) for patient, first in person.items() if patient != first]
     assert mean(found.get(later, later) == found.get(first) for later, first in proven) >= 0.95
 
 
-def test_strangers_with_common_names_are_not_matched(spark, medium_dir):
-    parts = """SELECT split_part(trim(full_name), ' ', 1), split_part(trim(full_name), ' ', 2),
-        birth_date, city FROM patients WHERE full_name NOT LIKE '%,%' ORDER BY ALL"""
+@pytest.mark.parametrize("size", [5000, 50_000])
+def test_false_links_stay_rare_and_doubles_are_found_at_any_size(spark, medium_dir, size):
+    parts = """SELECT split_part(trim(full_name), ' ', 1), split_part(trim(full_name), ' ', 2), city
+        FROM patients WHERE full_name NOT SIMILAR TO '.*[,.].*| *' ORDER BY ALL"""
     draw = random.Random(1)
-    columns = zip(*sql_rows(parts, medium_dir), strict=True)
-    recombined = zip(*[draw.sample(column, len(column)) for column in columns], strict=True)
+    columns = [draw.choices(column, k=size) for column in zip(*sql_rows(parts, medium_dir))]
+    births = [str(date(1940, 1, 1) + timedelta(draw.randrange(25_000))) for _ in range(size)]
     strangers = [
         (number, f"{given} {family}", born, town, None)
-        for number, (given, family, born, town) in enumerate(recombined)
+        for number, (given, family, town, born) in enumerate(zip(*columns, births, strict=True))
+    ]
+    doubles = [
+        (size + n, name[:-1] if n % 3 else name, born, town if n % 5 else "Ulm", None)
+        for n, name, born, town, _ in strangers[:500]
     ]
-    assert identity.similar_patients(register(spark, strangers)).count() <= len(strangers) / 1000
+    links = matching.similar_patients(register(spark, strangers + doubles)).where("NOT ambiguous")
+    gaps = [link.patient_id - link.match_id for link in links.collect()]
+    assert gaps.count(size) >= 0.95 * len(doubles)
+    assert len(gaps) - gaps.count(size) <= size / 2500
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
 def test_each_match_is_listed_once_from_the_greater_id(spark, request, data):
-    found = identity.fuzzy_patient_matching(spark, request.getfixturevalue(data)).collect()
+    found = matching.fuzzy_patient_matching(spark, request.getfixturevalue(data)).collect()
     assert len({(match.patient_id, match.match_id) for match in found}) == len(found)
-    assert all(m.patient_id > m.match_id >= m.person_id and 0 <= m.score <= 1 for m in found)
+    assert all(m.patient_id > m.match_id and 0 <= m.score <= 1 for m in found)
+    assert all(m.match_id >= m.person_id for m in found if not m.ambiguous)

@@ -5,10 +5,19 @@ from datetime import date
 import pytest
 
 from tests.awkward_data import write_datasets
-from tests.comparison import assert_rows
-from tests.frames import message
-from wardlake.plans.incremental import daily_trends_refresh, silver_upsert
-from wardlake.plans.publishing import gated_batch_publish
+from tests.comparison import assert_matches_sql, assert_rows
+from tests.frames import feed, message
+from wardlake.definitions import sql_definition
+from wardlake.plans.incremental import (
+    daily_trends_refresh,
+    refresh_daily,
+    silver_compaction,
+    silver_upsert,
+    start_silver,
+)
+from wardlake.plans.publishing import gated_batch_publish, publish_batches
+from wardlake.plans.rollback import batch_rollback
+from wardlake.plans.specs import APPOINTMENT_FEED
 
 MAIN = [
     message(1, visit_date="2025-01-05 09:00:00"),
@@ -70,3 +79,40 @@ def test_failed_batches_are_held_back_whole_and_once(spark, warehouse, data_dir)
     assert_rows(held_back.select("ingest_seq"), [(13,), (14,), (15,)])
     silver = spark.table(f"{warehouse.name}_silver.appointments")
     assert_rows(silver.select("ingest_seq"), [(11,), (2,), (3,), (16,)])
+
+
+def test_a_failed_batch_that_comes_again_with_more_rows_keeps_them_all(spark, warehouse, data_dir):
+    gated_batch_publish(spark, data_dir, warehouse)
+    again = feed(spark, UPDATES[4], message(17, batch_id="c"), dataset="appointment_updates")
+    publish_batches(again, APPOINTMENT_FEED, warehouse)
+    held_back = spark.table(f"{warehouse.name}_quarantine.appointments_batches")
+    assert_rows(held_back.select("ingest_seq"), [(13,), (14,), (15,), (17,)])
+
+
+@pytest.mark.parametrize("job", [silver_upsert, gated_batch_publish, silver_compaction])
+def test_the_refresh_takes_in_what_other_jobs_merged(spark, warehouse, data_dir, job):
+    start_silver(spark, data_dir, warehouse)
+    refresh_daily(APPOINTMENT_FEED, warehouse)
+    job(spark, data_dir, warehouse)
+    refreshed = daily_trends_refresh(spark, data_dir, warehouse)
+    assert_matches_sql(refreshed, sql_definition("daily_trends_refresh"), data_dir)
+    assert "channel" in spark.table(f"{warehouse.name}_silver.appointments").columns
+
+
+def test_after_a_rollback_no_layer_shows_the_withdrawn_batches(spark, warehouse, tmp_path):
+    overruled = message(20, batch_id="c", appointment_id=1, bill_amount="99")
+    tables = {"raw_appointments": MAIN, "appointment_updates": [*UPDATES, overruled]}
+    data_dir = write_datasets(tmp_path, tables)
+    assert_rows(
+        batch_rollback(spark, data_dir, warehouse).select("withdrawn_seq", "action", "ingest_seq"),
+        [(20, "restored", 11), (14, "removed", None), (15, "removed", None)],
+    )
+    assert batch_rollback(spark, data_dir, warehouse).isEmpty()
+
+    def stored(table, column):
+        return sorted(row[column] for row in spark.table(f"{warehouse.name}_{table}").collect())
+
+    assert stored("bronze.appointments_by_batch", "ingest_seq") == [1, 2, 3, 11, 12, 16]
+    assert stored("silver.appointments", "ingest_seq") == [2, 3, 11, 16]
+    assert stored("gold.entity_kpis", "total_revenue") == [35.0]
+    assert stored("gold.daily_trends", "running_total") == [5.0, 25.0, 35.0]

@@ -11,7 +11,7 @@ from wardlake.operators.ordered import MIN_SLICE_ROWS_SETTING
 
 DEFINED_JOBS = [name for name in JOBS if has_sql_definition(name)]
 # Columns that differ from run to run.
-OPEN_COLUMNS = ("run_id", "secs", "_loaded_at", "_batch_id")
+OPEN_COLUMNS = ("run_id", "secs", "_loaded_at", "_batch_id", "files_before", "files_after")
 SETTINGS = {
     "small_dir": {},
     # As for large data, groups are cut into slices and nothing is small enough to broadcast.

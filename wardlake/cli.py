@@ -10,12 +10,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.jobs import JOBS, TOPICS
+from wardlake.plans.incremental import compact_table
 from wardlake.plans.medallion import MedallionRun
-from wardlake.plans.specs import APPOINTMENT_FEED, FeedSpec
+from wardlake.plans.specs import APPOINTMENT_FEED, FeedSpec, configured
 from wardlake.reports import REPORTS, run_report
 from wardlake.session import build_session
-from wardlake.sources.datasets import read_csv, read_dataset, stream_dataset
-from wardlake.sources.warehouse import Warehouse
+from wardlake.sources.datasets import TRIGGER_BYTES_SETTING, read_csv, read_dataset, stream_dataset
+from wardlake.sources.warehouse import LAYERS, Warehouse
 from wardlake.streaming import billing_match, ingest, monitors, treatment_sessions, upsert
 
 GATE_FAILED = 3
@@ -33,8 +34,13 @@ STREAMS = {
 CSV_STREAM = "exports"
 
 
+def _setup(spark: SparkSession, args: argparse.Namespace) -> tuple[FeedSpec, Warehouse]:
+    config = tomllib.loads(args.config.read_text("utf-8")) if args.config else {}
+    return configured(config, APPOINTMENT_FEED, Warehouse(spark, args.warehouse, args.prefix))
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.prefix)
+    return _setup(spark, args)[1]
 
 
 def _present(result: DataFrame, args: argparse.Namespace) -> None:
@@ -55,12 +61,10 @@ def _list_jobs(_: argparse.Namespace) -> int:
 
 def _run_layers(args: argparse.Namespace) -> int:
     """Take a delivery through bronze, silver and gold. A failed gate gives exit status 3."""
-    spec = APPOINTMENT_FEED
-    if args.config:
-        spec = FeedSpec.from_config(tomllib.loads(args.config.read_text("utf-8")))
+    spark = build_session()
+    spec, warehouse = _setup(spark, args)
     if args.report_only:
         spec = spec.reporting_only()
-    spark = build_session()
 
     def source() -> DataFrame:
         if args.table:
@@ -69,7 +73,7 @@ def _run_layers(args: argparse.Namespace) -> int:
             return read_csv(spark, args.csv, args.schema)
         return read_dataset(spark, args.data, spec.dataset)
 
-    run = MedallionRun(_warehouse(spark, args), spec, args.delivery)
+    run = MedallionRun(warehouse, spec, args.delivery)
     passed = run.attempt(source)
     run.log.stored_summary().show(vertical=True, truncate=False)
     return 0 if passed else GATE_FAILED
@@ -101,10 +105,18 @@ def _run_sql(args: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(args: argparse.Namespace) -> int:
+    """Fold the merged changes into a table and unite its small files."""
+    compact_table(_warehouse(build_session(), args).table(args.layer, args.table))
+    return 0
+
+
 def _run_stream(args: argparse.Namespace) -> int:
     """Keep a table current from the files that arrive in a folder."""
     spark = build_session()
     warehouse = _warehouse(spark, args)
+    if args.max_bytes:
+        spark.conf.set(TRIGGER_BYTES_SETTING, args.max_bytes)
     if args.name == CSV_STREAM:
         job = ingest.land_exports(args.data, warehouse)
     else:
@@ -120,6 +132,7 @@ def _run_stream(args: argparse.Namespace) -> int:
 def _add_warehouse(command: argparse.ArgumentParser, required: bool = True) -> None:
     command.add_argument("--warehouse", required=required, help="the folder that holds the tables")
     command.add_argument("--prefix", default="hospital", help="how the database names begin")
+    command.add_argument("--config", type=Path, help="a TOML file that names databases or a feed")
 
 
 def _add_output(command: argparse.ArgumentParser) -> None:
@@ -144,7 +157,6 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--table", help="a raw table in the catalog")
     source.add_argument("--csv", help="CSV files with a header")
     run.add_argument("--schema", help="the columns of the CSV files, as in 'id bigint, ...'")
-    run.add_argument("--config", type=Path, help="a TOML file that describes another feed")
     run.add_argument("--delivery", help="a name under which a broken run can be resumed")
     run.add_argument("--report-only", action="store_true", help="go on after a failed gate")
     _add_warehouse(run)
@@ -165,10 +177,16 @@ def _parser() -> argparse.ArgumentParser:
     _add_warehouse(sql)
     _add_output(sql)
 
+    compact = command("compact", _compact)
+    compact.add_argument("layer", choices=LAYERS)
+    compact.add_argument("table")
+    _add_warehouse(compact)
+
     stream = command("stream", _run_stream)
     stream.add_argument("name", choices=[*STREAMS, CSV_STREAM])
     stream.add_argument("--data", required=True, help="a folder of datasets, or of CSV exports")
     stream.add_argument("--every", help="keep running at this interval, as in '1 minute'")
+    stream.add_argument("--max-bytes", type=int, help="the most input for one micro-batch")
     _add_warehouse(stream)
     return parser
 

@@ -2,7 +2,8 @@
 
 The statements lie in the `sql` folder of each job's package, named like the job. They are written
 to be obviously right and not to be fast; the tests compare the jobs with them. A statement may use
-the tables of `cleaned_datasets.sql` and the `SHORTHANDS`, as in `${title: department}`.
+the tables of `cleaned_datasets.sql` and the `SHORTHANDS`, as in `${title: department}`, and the
+statement of another job, as in `@{total_patients}`.
 """
 
 import re
@@ -50,6 +51,7 @@ def _expand(use: re.Match) -> str:
 def standalone(statement: str) -> str:
     """Complete a statement so that it needs only the raw datasets, as views under their names."""
     shared = files("wardlake.plans").joinpath("sql", "cleaned_datasets.sql").read_text("utf-8")
+    statement = re.sub(r"@\{(\w+)\}", lambda use: f"({_statement(use[1])})", statement)
     return re.sub(r"\$\{(\w+):([^}]*)\}", _expand, f"{shared}SELECT * FROM (\n{statement})")
 
 
@@ -58,6 +60,10 @@ def _statement_files() -> dict[str, Traversable]:
     return {file.name.removesuffix(".sql"): file for folder in folders for file in folder.iterdir()}
 
 
+def _statement(job: str) -> str:
+    return _statement_files()[job].read_text("utf-8")
+
+
 def has_sql_definition(job: str) -> bool:
     """Tell whether SQL can state the job's result; estimates and models have no fixed one."""
     return job in _statement_files()
@@ -65,4 +71,4 @@ def has_sql_definition(job: str) -> bool:
 
 def sql_definition(job: str) -> str:
     """The standalone statement for the job of that name."""
-    return standalone(_statement_files()[job].read_text("utf-8"))
+    return standalone(_statement(job))

@@ -34,6 +34,16 @@ def read_integer(text: Column) -> Column:
     return _cast_if(text, _INTEGER, "int")
 
 
+def read_long(text: Column) -> Column:
+    """Digits with an optional sign and padding that fit 64 bits."""
+    return _cast_if(text, _INTEGER, "bigint")
+
+
+def read_boolean(text: Column) -> Column:
+    """Exactly `true` or `false`, in any case."""
+    return _cast_if(text, r"(?i)\A(?:true|false)\z", "boolean")
+
+
 def read_id(text: Column) -> Column:
     """Digits with an optional sign, and no padding, that fit 64 bits."""
     return _cast_if(text, r"\A[+-]?\d++\z", "bigint")

@@ -11,13 +11,24 @@ from wardlake.analytics import (
     estimates,
     identity,
     inpatient,
+    matching,
     networks,
     patients,
     treatments,
 )
 from wardlake.audits import feed, gates, integrity, profile, rejects, runs
 from wardlake.models import demand, no_shows, ratings, segments, stay_length
-from wardlake.plans import bronze, gold, incremental, medallion, publishing, silver, silver_steps
+from wardlake.plans import (
+    bronze,
+    gold,
+    incremental,
+    medallion,
+    publishing,
+    reporting,
+    rollback,
+    silver,
+    silver_steps,
+)
 from wardlake.streaming import billing_match, ingest, monitors, treatment_sessions, upsert
 
 Job = Callable[..., DataFrame]
@@ -28,12 +39,14 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         medallion.medallion_restart,
         medallion.configured_treatment_run,
         medallion.run_summary,
+        reporting.stored_reports_run,
     ),
     "Bronze": (
         bronze.scan_raw_visits,
         bronze.bronze_ingest,
         bronze.bronze_csv_ingest,
         bronze.standardize_column_names,
+        bronze.csv_inferred_ingest,
     ),
     "Cleaning steps": (
         silver_steps.typed_messages,
@@ -57,6 +70,8 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         incremental.daily_trends_refresh,
         publishing.gated_batch_publish,
         publishing.gold_after_batches,
+        rollback.batch_rollback,
+        incremental.silver_compaction,
     ),
     "Audits": (
         gates.bronze_gate_report,
@@ -96,7 +111,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         patients.care_episodes,
         patients.patient_retention,
         identity.patient_identity_clusters,
-        identity.fuzzy_patient_matching,
+        matching.fuzzy_patient_matching,
     ),
     "Billing": (
         billing.billing_rollup,

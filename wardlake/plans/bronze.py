@@ -1,21 +1,25 @@
 """The bronze layer: deliveries as they came, stamped with their lineage."""
 
+import logging
 from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import stack
+from wardlake.functions.text import is_blank
+from wardlake.operators.joins import lookup, stack
 from wardlake.operators.lineage import LINEAGE_COLUMNS, with_lineage
 from wardlake.parallel import run_together
 from wardlake.plans.specs import APPOINTMENT_FEED, FeedSpec
 from wardlake.scratch import ScratchFolder, materialize
-from wardlake.sources import csv_exports
+from wardlake.sources import csv_exports, inference
 from wardlake.sources.csv_exports import EXPORT_COLUMNS
 from wardlake.sources.datasets import read_dataset
 from wardlake.sources.warehouse import Table, Warehouse
 
+log = logging.getLogger(__name__)
+
 EXPORT_SOURCE = "clinic_exports"
 
 
@@ -118,6 +122,50 @@ def bronze_csv_ingest(
     return bronze.read().select("file_name", *EXPORT_COLUMNS, "_layer")
 
 
+def load_inferred(folder: str, warehouse: Warehouse) -> DataFrame:
+    """Replace a bronze table by the CSV files under a folder, in the types that their values allow.
+
+    Returns per file and column the type that it needs, the stored type, and its stored values.
+    """
+    lines = csv_exports.read_lines(warehouse.spark, folder).where(~is_blank("line"))
+    numbered = csv_exports.number_lines(lines)
+    parsed = csv_exports.named_fields(csv_exports.with_first_line(numbered.rows))
+    records = numbered.advance(parsed, headers=F.count_if("is_header"))
+    fits = materialize(inference.fitting_types(records.rows))
+    overall = inference.type_name(F.bit_and("fit")).alias("stored_type")
+    stored_types = fits.groupBy("column_name").agg(overall)
+    types = dict(sorted(stored_types.collect()))
+
+    table = warehouse.table("bronze", "inferred_exports")
+    columns = [F.col("file_name").alias("_file_name"), *inference.typed_columns(types)]
+    typed = records.rows.where(~F.col("is_header")).select(*columns)
+    written = table.overwrite(with_lineage(typed, EXPORT_SOURCE))
+    log.info("Read %d records and wrote %d", numbered.count - records.metrics["headers"], written)
+    records.discard()
+
+    counts = F.create_map(*[part for name in types for part in (F.lit(name), F.count(name))])
+    by_file = table.read().groupBy(F.col("_file_name").alias("file_name"))
+    filled = by_file.agg(counts.cast("map<string, bigint>").alias("filled"))
+    return lookup(lookup(fits, stored_types, ["column_name"]), filled, ["file_name"]).select(
+        "file_name",
+        "column_name",
+        inference.type_name("fit").alias("file_type"),
+        "stored_type",
+        F.zeroifnull(F.col("filled")[F.col("column_name")]).alias("filled_rows"),
+    )
+
+
+def csv_inferred_ingest(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load the archived CSV exports without a schema, and show which files widen a column."""
+    folder = ScratchFolder(spark, "exports")
+    csv_exports.unpack_exports(read_dataset(spark, data_dir, "appointment_files"), folder.path)
+    report = load_inferred(folder.path, warehouse or Warehouse.temporary(spark))
+    folder.remove()
+    return report
+
+
 def standardize_column_names(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from wardlake.operators.quality import (
     ValidValues,
 )
 from wardlake.sources.datasets import OPTIONAL_MESSAGE_COLUMNS
+from wardlake.sources.warehouse import Warehouse
 
 # The statuses that a cleaned visit or treatment may have.
 KNOWN_STATUSES = ("completed", "cancelled", "no_show")
@@ -93,18 +94,24 @@ class FeedSpec:
         """The same feed with gates that stop nothing."""
         return replace(self, enforce_gates=False)
 
-    @classmethod
-    def from_config(cls, config: Mapping[str, Any]) -> "FeedSpec":
-        """Build a spec from parsed TOML or JSON whose keys are the attribute names.
-
-        A check is written as its rule's name and attributes: `{rule = "no_nulls", column = "id"}`.
-        """
-        values = _with_tuples(config)
-        values["rules"] = CleaningRules(**_with_tuples(config["rules"]))
-        for gate in ("bronze_checks", "silver_checks"):
-            checks = map(_with_tuples, config.get(gate, ()))
-            values[gate] = tuple(RULE_KINDS[check.pop("rule")](**check) for check in checks)
-        return cls(**values)
+
+def configured(
+    config: Mapping[str, Any], spec: FeedSpec, warehouse: Warehouse
+) -> tuple[FeedSpec, Warehouse]:
+    """Apply parsed TOML or JSON whose keys are the attributes of a spec, and `databases`.
+
+    A configuration with `rules` describes a feed of its own; any other adjusts the given one.
+    A check is written as its rule's name and attributes: `{rule = "no_nulls", column = "id"}`.
+    """
+    values = _with_tuples(config)
+    warehouse = replace(warehouse, databases=values.pop("databases", warehouse.databases))
+    for gate in values.keys() & {"bronze_checks", "silver_checks"}:
+        checks = map(_with_tuples, values[gate])
+        values[gate] = tuple(RULE_KINDS[check.pop("rule")](**check) for check in checks)
+    if "rules" not in values:
+        return replace(spec, **values), warehouse
+    values["rules"] = CleaningRules(**_with_tuples(values["rules"]))
+    return FeedSpec(**values), warehouse
 
 
 def _with_tuples(config: Mapping[str, Any]) -> dict[str, Any]:

@@ -144,6 +144,30 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
+def named_fields(lines: DataFrame) -> DataFrame:
+    """Turn the output of `with_first_line` into a `record` per line: standard name to field.
+
+    The leftmost of equal headings counts, and those without a standard name are left out, as are
+    lines with another number of fields than the header. A header's own record holds only nulls.
+    """
+    headings, fields = F.col("headings"), F.col("fields")
+
+    def entry(name: Column, place: Column) -> Column:
+        value = F.when(~F.col("is_header"), empty_to_null(_unquoted(F.get(fields, place))))
+        counts = (name != "") & (F.array_position(headings, name) == place + 1)
+        return F.when(counts, F.struct(name, value))
+
+    headers = lines.where("is_header").select("header").distinct()
+    named = headers.withColumn("headings", F.transform(_fields(F.col("header")), standard_name))
+    record = F.map_from_entries(F.array_compact(F.transform(headings, entry)))
+    return (
+        lookup(lines, named, ["header"])
+        .withColumn("fields", computed_once(_fields(F.col("line"))))
+        .where(F.size(fields) == F.size(headings))
+        .select("file_name", "is_header", record.alias("record"))
+    )
+
+
 def parse_by_header(archive: DataFrame, names: Sequence[str]) -> DataFrame:
     """Pick the columns `names`, as text, from each file of an archive by its standardized headings.
 
