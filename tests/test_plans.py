@@ -1,17 +1,20 @@
 """The properties of physical plans on which the jobs depend at scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import physical_plan
-from wardlake.analytics import billing, doctors
-from wardlake.operators.joins import lookup
+from wardlake.analytics import billing, doctors, inpatient
+from wardlake.operators.joins import lookup, lookup_known
 from wardlake.operators.quality import check_rules
 from wardlake.plans import cleaned, gold
 from wardlake.plans.incremental import start_silver
+from wardlake.plans.silver import silver_visits
 from wardlake.plans.specs import APPOINTMENT_FEED
+from wardlake.sources.warehouse import Table
 
 
 def count_nodes(plan, name):
@@ -32,6 +35,27 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, small_dir):
     assert not set(re.findall(r"(\w+):", columns)) & {"notes", "city", "age", "visit_date"}
 
 
+def test_a_full_silver_build_shuffles_its_rows_once(spark, warehouse, small_dir):
+    with patch.object(Table, "_write", autospec=True, side_effect=Table._write) as write:
+        silver_visits(spark, small_dir, warehouse)
+    assert count_nodes(physical_plan(write.call_args.args[1]), "Exchange") == 1
+
+
+def test_the_share_of_admissions_needs_no_second_scan(spark, small_dir):
+    plan = physical_plan(inpatient.admissions_by_department(spark, small_dir))
+    assert count_nodes(plan, "Scan") == 1
+
+
+def test_rows_without_a_key_are_spread_over_all_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(800).selectExpr("id", "if(id = 0, id, NULL) AS key")
+    joined = lookup_known(rows, rows.selectExpr("key", "1 AS found"), "key", spread_by=["id"])
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")).collect()
+    assert max(task[1] for task in tasks) < 200 and sum(task[2] for task in tasks) == 1
+
+
 def test_a_gate_scans_once_for_all_its_rules(spark, small_dir):
     report = check_rules(cleaned.visits(spark, small_dir), APPOINTMENT_FEED.silver_gate.rules)
     assert count_nodes(physical_plan(report), "Scan") == 1

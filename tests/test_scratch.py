@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardlake.parallel import run_together
-from wardlake.scratch import CHECKPOINT_SETTING, shared_root, snapshot
+from wardlake.scratch import CHECKPOINT_SETTING, distill, shared_root, snapshot
 from wardlake.session import overriding, preferring
 
 
@@ -22,6 +22,17 @@ def test_a_snapshot_lies_in_the_shared_folder_and_knows_its_figures(spark):
     assert folder_of(stored).parent == Path(spark.conf.get(CHECKPOINT_SETTING))
 
 
+def test_only_the_result_of_a_distilled_computation_stays(spark):
+    def compute():
+        (helper,) = run_together(spark, lambda: snapshot(spark.range(5)))
+        used.append(folder_of(helper))
+        return helper.rows.where("id > 2")
+
+    used = []
+    assert distill(spark, compute).rows.count() == 2
+    assert not used[0].exists()
+
+
 def test_advancing_frees_the_earlier_state(spark):
     first = snapshot(spark.range(5))
     folder = folder_of(first)

@@ -19,9 +19,10 @@ from wardlake.functions.money import decimals_to_double
 from wardlake.plans.silver import silver_table
 from wardlake.plans.specs import APPOINTMENT_FEED
 from wardlake.sources.csv_exports import EXPORT_COLUMNS
-from wardlake.sources.datasets import SCHEMAS, stream_dataset
+from wardlake.sources.datasets import SCHEMAS, TRIGGER_BYTES_SETTING, stream_dataset
 from wardlake.sources.warehouse import MONTH
 from wardlake.streaming import billing_match, ingest, monitors, treatment_sessions, upsert
+from wardlake.streaming.job import StreamJob
 
 FEED = ["raw_appointments"]
 # Per SQL definition: the job, the datasets that it reads and the table that it keeps.
@@ -103,6 +104,34 @@ def test_order_redelivery_and_a_crash_change_nothing(
     assert_rows(decimals_to_double(kept_table(warehouse).read()).select(*columns), expected)
 
 
+@pytest.mark.parametrize("definition", list(STREAMS)[1:])
+def test_a_few_late_rows_write_a_small_multiple_of_themselves(
+    spark, warehouse, tmp_path, small_dir, logged, definition
+):
+    make_job, datasets, _ = STREAMS[definition]
+    inboxes = [Inbox(spark, tmp_path, dataset) for dataset in datasets]
+    job = make_job(*[inbox.stream for inbox in inboxes], warehouse)
+    tables = [pq.read_table(f"{small_dir}/{dataset}.parquet").to_pylist() for dataset in datasets]
+    for is_late in (False, True):
+        for inbox, rows in zip(inboxes, tables, strict=True):
+            inbox.deliver(*[row for n, row in enumerate(rows) if (n % 70 == 0) == is_late])
+        logged.clear()
+        job.catch_up()
+    written = sum(entry.args[0] for entry in logged.records if entry.msg.startswith("Wrote"))
+    assert 0 < written <= 5 * sum(len(rows[::70]) for rows in tables)
+
+
+def test_a_backlog_is_taken_in_several_micro_batches(spark, tmp_path):
+    session, sizes = spark.newSession(), []
+    session.conf.set(TRIGGER_BYTES_SETTING, "1")
+    inbox = Inbox(session, tmp_path, "raw_appointments")
+    for number in range(3):
+        inbox.deliver(message(number))
+    progress = str(tmp_path / "progress")
+    StreamJob(inbox.stream, lambda batch, _: sizes.append(batch.count()), progress).catch_up()
+    assert sizes == [1, 1, 1]
+
+
 def test_a_correction_takes_back_what_the_older_version_added(spark, warehouse, tmp_path):
     inbox = Inbox(spark, tmp_path, "raw_appointments")
     job = upsert.maintain_category_days(inbox.stream, warehouse)
