@@ -263,7 +263,8 @@ def exact_percentiles(
         place = (F.col("values") - 1) * F.lit(Decimal(str(fraction)))
         lower = F.max(F.when(F.col("below") <= F.floor(place), number))
         upper = F.max(F.when(F.col("below") <= F.ceil(place), number))
-        return exactly(lambda low, high: low + (high - low) * (place % 1), lower, upper)
+        between = exactly(lambda low, high: low + (high - low) * (place % 1), lower, upper)
+        return between.cast("double")
 
     return placed.groupBy(*keys, "values").agg(
         *[percentile(fraction).alias(name) for name, fraction in fractions.items()]
