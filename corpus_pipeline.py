@@ -5,6 +5,8 @@ all that the stage before it kept. All but the last return the columns of their
 ones included. An empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from wardlake.llm.line_dedup import remove_duplicate_lines
 from wardlake.llm.quality import drop_low_quality
 from wardlake.llm.queries import token_report
 from wardlake.llm.simhash import drop_near_duplicates
-from wardlake.scratch import snapshot
+from wardlake.scratch import distill
 from wardlake.sources.datasets import read_dataset
 
 
@@ -65,7 +67,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages, each stored as Parquet on shared storage."""
     docs, stored = read_dataset(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        stored = stored.advance(result) if stored else snapshot(result)
-        docs = stored.rows
+        result = distill(spark, partial(stage, spark, docs, sf_dir))
+        if stored:
+            stored.discard()
+        docs, stored = result.rows, result
     return docs
