@@ -98,8 +98,9 @@ def test_any_other_failure_is_logged_and_raised(warehouse):
     assert_rows(outcomes(run), [(0, 0, 0, 0, "failed", "The source is down")])
 
 
-def test_gold_counts_nothing_unless_all_its_tables_were_built(spark, warehouse):
-    run = MedallionRun(warehouse, replace(APPOINTMENT_FEED, entity="no_such_column"))
+def test_gold_counts_nothing_unless_all_its_tables_were_built(spark, warehouse, monkeypatch):
+    monkeypatch.setitem(gold.GOLD_TABLES, "entity_kpis", lambda rows, _: rows.select("no_such"))
+    run = MedallionRun(warehouse)
     with pytest.raises(AnalysisException):
         run.execute(feed(spark, *GOOD))
     assert_rows(outcomes(run).drop("error"), [(5, 3, 0, 2, "failed")])
