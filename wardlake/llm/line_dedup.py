@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.columns import quoted
 from wardlake.llm.batches import byte_strings, convert_columns
 from wardlake.llm.documents import DOCUMENT_KEY, register_copies, with_detail
 from wardlake.operators.joins import lookup
@@ -185,5 +186,5 @@ def remove_duplicate_lines(
         marked = marked.where(count <= F.zeroifnull(line_breaks))
     if count_as:
         marked = marked.withColumn(count_as, count)
-    names = [f"`{name.replace('`', '``')}`" for name in marked.columns if name != deleted]
+    names = [quoted(name) for name in marked.columns if name != deleted]
     return convert_columns(marked, ["text", deleted], _delete, "text string").select(*names)
