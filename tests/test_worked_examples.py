@@ -98,6 +98,19 @@ def test_standard_column_names_take_the_leftmost_heading(run):
     assert_rows(united.select("notes", "doctor_id", "age"), [('a,"b"', "7", None), (None,) * 3])
 
 
+def test_inferred_types_widen_over_files_and_null_no_value(run):
+    first = "N,Big,Day,At,Flag,Mixed,Empty,?\n 7,1,2025-01-01,2025-01-01 00:00:00,TRUE,1,,x"
+    files = records("file_name csv_text", ("a", first), ("b", "n,big,mixed\n1e3, 3000000000,NaN"))
+    expected = [
+        *[("a", "n", "int", "double", 1), ("b", "n", "double", "double", 1)],
+        *[("a", "big", "int", "bigint", 1), ("b", "big", "bigint", "bigint", 1)],
+        *[("a", "mixed", "int", "string", 1), ("b", "mixed", "string", "string", 1)],
+        *[("a", "day", "date", "date", 1), ("a", "at", "timestamp", "timestamp", 1)],
+        *[("a", "flag", "boolean", "boolean", 1), ("a", "empty", "string", "string", 0)],
+    ]
+    assert_rows(run("csv_inferred_ingest", appointment_files=files), expected)
+
+
 def test_patient_summary_breaks_a_tie_by_the_smaller_doctor(run):
     old, new = datetime(2024, 1, 1), datetime(2025, 1, 1)
     versions = (1, "ulm", new), (1, "isk", old), (2, None, old)

@@ -13,7 +13,8 @@ WITH headers AS (
     SELECT file_name, column_name, count(cell) AS filled_rows, CASE count(cell)
         WHEN 0 THEN 'string'
         WHEN count(${integer: cell}) THEN 'int'
-        WHEN count(try_cast(cell AS BIGINT)) FILTER (cell ~ '\s*[+-]?\d+\s*') THEN 'bigint'
+        WHEN count(try_cast(cell AS BIGINT)) FILTER (regexp_full_match(cell, '\s*[+-]?\d+\s*'))
+            THEN 'bigint'
         WHEN count(${number: cell}) THEN 'double'
         WHEN count(${date: cell}) THEN 'date'
         WHEN count(${time: cell}) THEN 'timestamp'
