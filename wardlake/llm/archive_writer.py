@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from wardlake import storage
 from wardlake.llm.archive_reader import ARCHIVE_FOLDER, INDEX_FOLDER
 from wardlake.llm.batches import map_rows
+from wardlake.llm.documents import stored_decisions
 from wardlake.llm.file_systems import resolve
 from wardlake.llm.warc import format_record, index_line, target_uri
 from wardlake.operators.joins import lookup
-from wardlake.scratch import snapshot
+from wardlake.scratch import materialize, scratch_scope
 
 MIN_REVISIT_BYTES = 1000
 # An archive ends at this size, or when the index that its task holds in memory reaches its own.
@@ -114,18 +115,15 @@ def write_archives(
         F.length(payload).alias("payload_bytes"),
         F.unhex(F.sha2(payload, 256)).alias("content"),
     )
-    key = ["page_id", "content"]
-    large = snapshot(rows.where(F.col("payload_bytes") >= min_revisit_bytes).select(*key))
-    revisits = large.advance(_revisits(large.rows))
-    records = lookup(rows, revisits.rows, key).withColumns(
-        {
-            "payload_digest": F.sha1("payload"),
-            "payload": F.when(F.isnull("refers_to"), F.col("payload")),
-        }
-    )
+    key, is_large = ["page_id", "content"], F.col("payload_bytes") >= min_revisit_bytes
+    stored_payload = F.when(F.isnull("refers_to"), F.col("payload"))
     write = partial(_write, folder, (captured_at or datetime.now()).astimezone(UTC), archive_bytes)
-    map_rows(records, write, MANIFEST_SCHEMA).write.mode("append").parquet(f"{folder}/manifest")
-    revisits.discard()
+    with scratch_scope():
+        revisits = stored_decisions(_revisits(materialize(rows.where(is_large).select(*key))))
+        records = lookup(rows, revisits, key).withColumns(
+            {"payload_digest": F.sha1("payload"), "payload": stored_payload}
+        )
+        map_rows(records, write, MANIFEST_SCHEMA).write.mode("append").parquet(f"{folder}/manifest")
 
 
 def written_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.planning import computed_once
 from wardlake.operators.joins import lookup
-from wardlake.scratch import Snapshot, materialize, snapshot
+from wardlake.scratch import Snapshot, snapshot
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
+# Decisions are broadcast up to this size in memory, reckoned per row and per element of a list.
+MAX_BROADCAST_BYTES = 1 << 26
+ROW_BYTES, ELEMENT_BYTES = 128, 32
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -37,6 +40,16 @@ def register_copies(docs: DataFrame, **details: Column) -> Snapshot:
     return chosen.advance(lookup(chosen.rows, originals, ["digest"]).drop("digest"))
 
 
+def stored_decisions(decisions: DataFrame, lists: str | None = None) -> DataFrame:
+    """Store narrow rows that are to be joined to texts, and measure them.
+
+    Within `MAX_BROADCAST_BYTES` they travel to the texts. Beyond it both sides are shuffled.
+    """
+    stored = snapshot(decisions, elements=F.sum(F.size(lists) if lists else F.lit(0)))
+    size = ROW_BYTES * stored.count + ELEMENT_BYTES * (stored.metrics["elements"] or 0)
+    return stored.rows.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+
+
 def is_named_in(docs: DataFrame, keys: DataFrame) -> Column:
     """The condition that joins documents with a table of their keys."""
     same_text = F.xxhash64(docs["text"]) == keys["text_hash"]
@@ -44,11 +57,8 @@ def is_named_in(docs: DataFrame, keys: DataFrame) -> Column:
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose key is not among the `rejected`.
-
-    The keys are stored first. Spark then knows their size, and moves no text if they are few.
-    """
-    keys = materialize(rejected.select(*DOCUMENT_KEY))
+    """The rows of `docs`, with all their columns, whose key is not among the `rejected`."""
+    keys = stored_decisions(rejected.select(*DOCUMENT_KEY))
     return docs.join(keys, is_named_in(docs, keys), "left_anti")
 
 
@@ -57,5 +67,5 @@ def with_detail(docs: DataFrame, details: DataFrame, column: str) -> tuple[DataF
     name = column
     while name in map(str.lower, docs.columns):
         name += "_"
-    stored = materialize(details.select(*DOCUMENT_KEY, F.col(column).alias(name)))
+    stored = stored_decisions(details.select(*DOCUMENT_KEY, F.col(column).alias(name)), name)
     return docs.join(stored, is_named_in(docs, stored), "left").select(docs["*"], name), name
