@@ -44,7 +44,7 @@ def test_every_rank_is_the_earliest_equal_position(request, session):
     rows = patchwork(random.Random(1), 25, "ab", 30)
     pieces = [(doc_id, 0, text.encode()) for doc_id, text in rows]
     table = frame(request.getfixturevalue(session), "doc_id long, start int, text binary", pieces)
-    runs = repeated_positions(table, 19, 5).rows.collect()
+    runs = repeated_positions(table, 19, 5).collect()
     ranks = {(r.doc_id, p): (r.rank_doc, p + r.shift) for r in runs for p in range(r.start, r.end)}
     first, expected = {}, {}
     for doc_id, text in sorted(rows):
@@ -58,11 +58,12 @@ def test_removal_equals_brute_force(spark):
     rng = random.Random(2)
     rows = patchwork(rng, 60, "abcdé ", 90)
     long, edge = prose(rng, 60_000), prose(rng, 40)
-    texts = [None, "", "a" * 100, "a" * 3000, "xyz" * 90, "short", "short", rows[0][1], long]
+    texts = [None, "", "a" * 100, "a" * 200_000, "xyz" * 90, "short", "short", rows[0][1], long]
     texts += [long[65_000:140_000] + "!" + long[:99], f"<{edge[:100]}>", f"({edge[:100]})"]
     rows += list(enumerate(texts, -100))
-    removed = remove_repeats(with_clashes(documents(spark, rows)))
-    assert_rows(report(removed), plain_removal(rows, 100))
+    removed = remove_repeats(with_clashes(documents(spark, rows + rows[:20])))
+    expected = plain_removal(rows, 100)
+    assert_rows(report(removed), expected + [row for row in expected if row[0] in dict(rows[:20])])
 
 
 def test_rows_without_a_place_in_the_order_stay_whole(spark):

@@ -24,6 +24,7 @@ from wardlake.llm.batches import (
     bounds_of,
     changes,
     flat_bytes,
+    lists_of,
     map_batches,
     map_groups,
     ramp,
@@ -32,28 +33,16 @@ from wardlake.llm.batches import (
 from wardlake.llm.minimizers import stretches
 from wardlake.operators.joins import lookup
 from wardlake.operators.ordered import split_large_groups
-from wardlake.scratch import Snapshot, snapshot
+from wardlake.scratch import snapshot
 
-RANK = ("rank_doc", "shift")
 RUN_SCHEMA = "doc_id long, start int, end int, rank_doc long, shift int"
+PAIR_SCHEMA = """
+    left_doc long, right_doc long, gap long, block int, low int, high int, doc_id long,
+    both_repeat boolean, bases array<int>"""
 # Runs are compared in blocks of this many ranks, one bit for each.
 BLOCK = 64
 
 
-def merge_ranges(ranges: DataFrame, *alike: str) -> DataFrame:
-    """Unite a document's ranges [start, end) that touch or overlap and are equal in `alike`."""
-    keys = ["doc_id", *alike]
-    in_order = Window.partitionBy(*keys).orderBy("start")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        ranges.withColumn("opens", F.col("start") > reached)
-        .withColumn("island", F.count_if("opens").over(in_order))
-        .groupBy(*keys, "island")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .drop("island")
-    )
-
-
 def _cut_seeds(length: int, batches: Batches) -> Iterator[list]:
     """Cut pieces of text into rows of at most `length` prefixes with one minimizer."""
     for portion in text_portions(batches):
@@ -120,39 +109,55 @@ def initial_ranks(pieces: DataFrame, length: int) -> DataFrame:
     return runs if crowded is None else runs.unionByName(_rank_one_by_one(crowded, length))
 
 
-def _rank_pairs(runs: DataFrame, offset: int) -> DataFrame:
-    """Runs of positions p with the `left` rank of p and the `right` rank of p + offset."""
-    own = F.struct(F.col("doc_id").alias("rank_doc"), F.lit(0).alias("shift"))
-    steps = [
-        F.struct(
-            (F.col(edge) - back).alias("start"),
-            F.lit(edge == "start").alias("opens"),
-            F.lit(back).alias("back"),
-            rank.alias("rank"),
-        )
-        for back in (0, offset)
-        for edge, rank in (("start", F.struct(*RANK)), ("end", own))
-    ]
-    in_order = Window.partitionBy("doc_id").orderBy("start", "opens")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def current(back: int) -> Column:
-        latest = F.last(F.when(F.col("back") == back, F.col("rank")), ignorenulls=True)
-        return F.coalesce(latest.over(so_far), own)
-
-    left, right = F.col("left"), F.col("right")
-    return (
-        runs.select("doc_id", F.inline(F.array(*steps)))
-        .select(
-            "doc_id",
-            "start",
-            F.lead("start").over(in_order).alias("end"),
-            current(0).alias("left"),
-            current(offset).alias("right"),
-        )
-        .where((F.col("start") < F.col("end")) & ((left != own) | (right != own)))
-        .withColumn("both_repeat", (left != own) & (right != own))
-    )
+def _rank_pairs(offset: int, runs: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
+    """The runs of pairs (rank of p, rank of p + offset) of which at least one half repeats.
+
+    Rows of the result: left_doc, right_doc, gap, doc_id, both_repeat, start, end, left shift.
+    """
+    docs, start, end, rank_docs, shifts = (column.to_numpy() for column in runs.columns)
+    # The documents are laid out far apart on one axis.
+    origins = (np.arange(len(bounds) - 1) << 33) + (1 << 32)
+    origin = np.repeat(origins, np.diff(bounds))
+    start, end = origin + start, np.maximum.accumulate(origin + end)
+    first = changes(np.cumsum(start > np.roll(end, 1)), rank_docs, shifts)
+    start, end = start[first], end[np.append(first[1:], len(end)) - 1]
+
+    cuts = np.sort(np.concatenate([start, end, start - offset, end - offset]))
+    cuts = cuts[changes(cuts)]
+    nth = cuts[:-1] >> 33
+    own = docs[bounds[nth]]
+
+    def rank_at(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        run = np.searchsorted(start, places, "right") - 1
+        repeats = (run >= 0) & (places < end[run])
+        shift = repeats * shifts[first[run]].astype(np.int64)
+        return repeats, np.where(repeats, rank_docs[first[run]], own), shift
+
+    left, left_doc, shift = rank_at(cuts[:-1])
+    right, right_doc, right_shift = rank_at(cuts[:-1] + offset)
+    ranges = cuts[:-1] - origins[nth], cuts[1:] - origins[nth]
+    pairs = np.stack([left_doc, right_doc, right_shift - shift, own, left & right, *ranges, shift])
+    return pairs[:, left | right]
+
+
+def _pairs_by_block(offset: int, runs: pa.RecordBatch, bounds: np.ndarray) -> list:
+    """Cut the `_rank_pairs` at the blocks of left ranks, and list a document's equal ones once.
+
+    A row stands for the left ranks `block + [low, high)` at the positions `base + [low, high)`.
+    """
+    *key, doc, both_repeat, start, end, shift = _rank_pairs(offset, runs, bounds)
+    in_step = (key[0] == key[1]) & (key[2] == 0)
+    begin, stop = start + shift, end + shift
+    counts = np.where(in_step, 1, (stop - 1) // BLOCK - begin // BLOCK + 1)
+    pair, block = np.repeat(np.arange(len(counts)), counts), BLOCK * ramp(begin // BLOCK, counts)
+    low, high = np.maximum(begin[pair] - block, 0), stop[pair] - block
+    high = np.where(in_step[pair], high, np.minimum(high, BLOCK))
+
+    columns = [*[part[pair] for part in key], block, low, high, doc[pair], both_repeat[pair] > 0]
+    order = np.lexsort(columns)
+    first = changes(*[column[order] for column in columns])
+    bases = lists_of((block - shift[pair])[order].astype(np.int32), np.append(first, len(order)))
+    return [*[column[order[first]] for column in columns], bases]
 
 
 def _set_bits(mask: str) -> Column:
@@ -168,21 +173,8 @@ def _rerank(pairs: DataFrame) -> DataFrame:
     covers them. Equal masks are aggregated before the sort, which bounds a block at 2,080 rows.
     """
     key = ["left_doc", "right_doc", "gap", "block"]
-    shift, block, low, high = map(F.col, ("left.shift", "block", "low", "high"))
-    begin, end = F.col("start") + shift, F.col("end") + shift
-    blocks = F.explode(F.sequence(begin - F.pmod(begin, F.lit(BLOCK)), end - 1, F.lit(BLOCK)))
-    pieces = pairs.withColumn("block", blocks).select(
-        F.col("left.rank_doc").alias("left_doc"),
-        F.col("right.rank_doc").alias("right_doc"),
-        (F.col("right.shift").cast("long") - shift).alias("gap"),
-        block,
-        F.greatest(begin - block, F.lit(0)).alias("low"),
-        F.least(end - block, F.lit(BLOCK)).alias("high"),
-        F.struct("doc_id", (block - shift).alias("base")).alias("place"),
-        "both_repeat",
-    )
-
-    mask = F.col("mask")
+    low, high, mask, base = map(F.col, ("low", "high", "mask", "base"))
+    place = F.struct("doc_id", F.col("bases")[0].alias("base"))
     by_place = Window.partitionBy(*key).orderBy("first")
     covered = F.bit_or(mask).over(by_place.rowsBetween(Window.unboundedPreceding, -1))
     whole = by_place.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -191,8 +183,8 @@ def _rerank(pairs: DataFrame) -> DataFrame:
     bits = F.expr(f"shiftleft(shiftrightunsigned(-1L, {BLOCK} - high + low), low)")
     uncovered = mask.bitwiseAND(F.bitwise_not(F.zeroifnull(covered)))
     firsts = (
-        pieces.groupBy(*key, low, high)
-        .agg(F.min("place").alias("first"), F.max("both_repeat").alias("asks"))
+        pairs.groupBy(*key, low, high)
+        .agg(F.min(place).alias("first"), F.max("both_repeat").alias("asks"))
         .withColumn("mask", bits)
         .withColumn("fresh", uncovered.bitwiseAND(asked))
         .where(F.col("fresh") != 0)
@@ -202,38 +194,47 @@ def _rerank(pairs: DataFrame) -> DataFrame:
         .select(*key, "first", F.inline_outer(F.arrays_zip("from_bit", "to_bit")))
     )
 
-    base = F.col("place.base")
     return (
-        lookup(pieces.where("both_repeat"), firsts, key, "inner")
-        .where(F.col("first") != F.col("place"))
-        .select(
-            "place.doc_id",
-            (base + F.greatest(low, "from_bit")).alias("start"),
-            (base + F.least(high, F.col("to_bit") + 1)).alias("end"),
-            F.col("first.doc_id").alias("rank_doc"),
-            (F.col("first.base") - base).alias("shift"),
-        )
-        .where(F.col("start") < F.col("end"))
+        lookup(pairs.where("both_repeat"), firsts, key, "inner")
+        .withColumn("low", F.greatest(low, "from_bit"))
+        .withColumn("high", F.least(high, F.col("to_bit") + 1))
+        .where(low < high)
+        .withColumn("base", F.explode("bases"))
+        .where(F.col("first") != F.struct("doc_id", base))
+        .transform(_as_runs, F.col("first.doc_id"), F.col("first.base"))
+    )
+
+
+def _as_runs(pairs: DataFrame, rank_doc: Column, rank_base: Column) -> DataFrame:
+    base = F.col("base")
+    return pairs.select(
+        "doc_id",
+        (base + F.col("low")).alias("start"),
+        (base + F.col("high")).alias("end"),
+        rank_doc.alias("rank_doc"),
+        (rank_base - base).alias("shift"),
     )
 
 
-def _double(runs: Snapshot, offset: int) -> Snapshot:
-    pairs = runs.advance(_rank_pairs(runs.rows, offset))
-    # Where the two ranks are themselves `offset` apart, the pair first occurs at the left one.
-    in_step = F.col("left") == F.col("right")
-    settled = pairs.rows.where(in_step).select("doc_id", "start", "end", "left.*")
-    reranked = settled.unionByName(_rerank(pairs.rows.where(~in_step)))
-    return pairs.advance(merge_ranges(reranked, *RANK))
+def _next_ranks(pairs: DataFrame) -> DataFrame:
+    # Where the two ranks are themselves one offset apart, the pair first occurs at the left one.
+    in_step = (F.col("left_doc") == F.col("right_doc")) & (F.col("gap") == 0)
+    settled = pairs.where(in_step).withColumn("base", F.explode("bases"))
+    reranked = _rerank(pairs.where(~in_step))
+    return _as_runs(settled, F.col("left_doc"), F.col("block")).union(reranked)
 
 
-def repeated_positions(pieces: DataFrame, length: int, initial_length: int) -> Snapshot:
+def repeated_positions(pieces: DataFrame, length: int, initial_length: int) -> DataFrame:
     """The runs of positions in the pieces whose next `length` bytes also begin earlier.
 
     The passes end at that length, or as soon as every position is its own rank. Each is stored.
     """
-    ranked = min(initial_length, length)
-    runs = snapshot(merge_ranges(initial_ranks(pieces, ranked), *RANK))
-    while ranked < length and runs.count:
+    ranked, stored = min(initial_length, length), None
+    runs = initial_ranks(pieces, ranked)
+    while ranked < length and (stored is None or stored.count):
         offset = min(ranked, length - ranked)
-        runs, ranked = _double(runs, offset), ranked + offset
+        pair_up = partial(_pairs_by_block, offset)
+        pairs = map_groups(runs, ["doc_id"], pair_up, PAIR_SCHEMA, order=["start"])
+        stored = stored.advance(pairs) if stored else snapshot(pairs)
+        runs, ranked = _next_ranks(stored.rows), ranked + offset
     return runs

@@ -24,8 +24,8 @@ from wardlake.llm.batches import (
 )
 from wardlake.llm.documents import DOCUMENT_KEY, keyed_texts, register_copies, with_detail
 from wardlake.llm.minimizers import stretches
-from wardlake.llm.prefix_doubling import merge_ranges, repeated_positions
-from wardlake.scratch import materialize, snapshot
+from wardlake.llm.prefix_doubling import repeated_positions
+from wardlake.scratch import distill, snapshot
 from wardlake.session import preferring
 
 MIN_BYTES = 100
@@ -53,14 +53,25 @@ def _screen(min_bytes: int, batches: Batches) -> Iterator[list]:
 def _suspect_ranges(docs: DataFrame, min_bytes: int) -> DataFrame:
     """Byte ranges that hold every occurrence of every repeated string."""
     schema = "key long, known boolean, doc_id long, start int, end int"
-    screened = map_batches(docs.dropna(), partial(_screen, min_bytes), schema)
+    # The keys depend on the order of the rows, which must be the same when a task is repeated.
+    in_order = docs.dropna().sortWithinPartitions("doc_id", "text")
+    screened = map_batches(in_order, partial(_screen, min_bytes), schema)
     shared = F.count("*").over(Window.partitionBy("key")) > 1
     return screened.withColumn("suspect", F.col("known") | shared).where("suspect")
 
 
 def _spans_by_document(ranges: DataFrame) -> DataFrame:
-    spans = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return merge_ranges(ranges).groupBy("doc_id").agg(spans.alias("spans"))
+    """Unite each document's ranges [start, end) that touch or overlap, and list them in order."""
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ranges.withColumn("opens", F.col("start") > reached)
+        .withColumn("island", F.count_if("opens").over(in_order))
+        .groupBy("doc_id", "island")
+        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    )
 
 
 def _cut_out(batches: Batches) -> Iterator[list]:
@@ -74,6 +85,22 @@ def _cut_out(batches: Batches) -> Iterator[list]:
         yield list(zip(*pieces, strict=True))
 
 
+def _find_spans(docs: DataFrame, min_bytes: int, initial_bytes: int) -> DataFrame:
+    register = register_copies(docs, n_bytes=F.octet_length("text")).rows
+    is_original = F.col("doc_id") == F.col("original")
+    originals = register.where(is_original).select(*DOCUMENT_KEY)
+    suspects = _spans_by_document(_suspect_ranges(docs, min_bytes))
+    wanted = snapshot(suspects.join(originals, "doc_id"))
+    texts = keyed_texts(docs).join(wanted.rows, list(DOCUMENT_KEY))
+    pieces = wanted.advance(map_batches(texts, _cut_out, "doc_id long, start int, text binary"))
+
+    repeated = repeated_positions(pieces.rows, min_bytes, initial_bytes)
+    covered = _spans_by_document(repeated.withColumn("end", F.col("end") + min_bytes - 1))
+    everything = F.array(F.struct(F.lit(0).alias("start"), F.col("n_bytes").alias("end")))
+    copies = register.where(~is_original & (F.col("n_bytes") >= min_bytes))
+    return originals.join(covered, "doc_id").union(copies.select(*DOCUMENT_KEY, everything))
+
+
 def repeated_spans(
     docs: DataFrame, min_bytes: int = MIN_BYTES, initial_bytes: int = INITIAL_BYTES
 ) -> DataFrame:
@@ -88,26 +115,7 @@ def repeated_spans(
         raise ValueError("Strings need at least one byte")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     with preferring(docs.sparkSession, EARLY_CLEANUP):
-        register = register_copies(docs, n_bytes=F.octet_length("text"))
-        is_original = F.col("doc_id") == F.col("original")
-        originals = register.rows.where(is_original).select(*DOCUMENT_KEY)
-        suspects = _spans_by_document(_suspect_ranges(docs, min_bytes))
-        wanted = snapshot(suspects.join(originals, "doc_id"))
-        texts = keyed_texts(docs).join(wanted.rows, list(DOCUMENT_KEY))
-        pieces = wanted.advance(map_batches(texts, _cut_out, "doc_id long, start int, text binary"))
-
-        repeated = repeated_positions(pieces.rows, min_bytes, initial_bytes)
-        covered = repeated.rows.withColumn("end", F.col("end") + min_bytes - 1)
-        everything = F.array(F.struct(F.lit(0).alias("start"), F.col("n_bytes").alias("end")))
-        copies = register.rows.where(~is_original & (F.col("n_bytes") >= min_bytes))
-        spans = materialize(
-            originals.join(_spans_by_document(covered), "doc_id").unionByName(
-                copies.select(*DOCUMENT_KEY, everything.alias("spans"))
-            )
-        )
-    for used in (register, pieces, repeated):
-        used.discard()
-    return spans
+        return distill(docs.sparkSession, partial(_find_spans, docs, min_bytes, initial_bytes)).rows
 
 
 def _remove(texts: pa.Array, spans: pa.Array) -> list:
