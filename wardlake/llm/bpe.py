@@ -84,10 +84,16 @@ class Tokenizer:
         path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
         return cls(json.loads(path.read_text("utf-8")))
 
+    def _words(self, texts: Sequence[str]) -> pa.ListArray:
+        """Hand each text's words to Arrow in one piece, parted by a byte that UTF-8 never has."""
+        joined = ["\udcff".join(self._split(text)) for text in texts]
+        encoded = [text.encode(errors="surrogateescape") or None for text in joined]
+        return pc.split_pattern(pa.array(encoded, pa.binary()), b"\xff")
+
     def encode_plain(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts and each text's bounds. Special strings count as ordinary text."""
-        words = [pa.array(self._split(text), pa.string()) for text in texts]
-        coded = pa.chunked_array(words, pa.string()).combine_chunks().dictionary_encode()
+        words = self._words(texts)
+        coded = words.flatten().dictionary_encode()
         data, bounds = flat_bytes(coded.dictionary)
         symbols, last = self._inner_ids[data], bounds[1:] - 1
         symbols[last] = self._final_ids[data[last]]
@@ -96,7 +102,7 @@ class Tokenizer:
         bounds, used = bounds_of(merged != GAP)[bounds], coded.indices.to_numpy()
         counts = np.diff(bounds)[used]
         ids = merged[merged != GAP].astype(np.int32)[ramp(bounds[used], counts)]
-        return ids, bounds_of(counts)[bounds_of(list(map(len, words)))]
+        return ids, bounds_of(counts)[words.offsets.to_numpy()]
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Like `encode_plain`, but the string of a special token gives that token."""

@@ -18,6 +18,8 @@ from wardlake.llm.batches import ramp
 GAP = -1
 # Trees up to this width are updated side by side in arrays. Wider ones are too few to repay it.
 WIDEST_IN_STEP = 64
+# So many symbols and their trees stay in the processor's cache.
+SYMBOLS_IN_STEP = 1 << 15
 
 
 class Merges:
@@ -74,23 +76,25 @@ def _merge_alone(row: np.ndarray, merges: Merges) -> None:
                 least, node = min(least, tree[node ^ 1]), node >> 1
 
 
-def _merge_in_step(symbols: np.ndarray, merges: Merges) -> None:
+def _merge_in_step(rows: np.ndarray, merges: Merges) -> None:
     """Merge many padded words of one width in place, one merge of each at a time."""
-    width, words = symbols.shape[1], np.arange(len(symbols))
-    tree, before, after = _plant(symbols, merges)
-    while len(words := words[tree[words, 1] < merges.no_rank * width]):
-        rank, place = np.divmod(tree[words, 1], width)
-        gone = after[words, place]
-        symbols[words, place], symbols[words, gone] = merges.results[rank], GAP
-        after[words, place] = following = after[words, gone]
-        before[words, following] = place
-        leaves = np.stack([before[words, place], place, gone])
-        ranks = merges.ranks(symbols[words, leaves], symbols[words, after[words, leaves]])
-        nodes = width + leaves
-        tree[words, nodes] = ranks * width + leaves
-        for _ in range(width.bit_length() - 1):
-            tree[words, nodes >> 1] = np.minimum(tree[words, nodes], tree[words, nodes ^ 1])
-            nodes >>= 1
+    width, symbols = rows.shape[1], rows.reshape(-1)
+    tree, before, after = (part.reshape(-1) for part in _plant(rows, merges))
+    # Where each unfinished word begins among the symbols; its tree begins at twice that.
+    words = np.arange(0, len(symbols), width)
+    while len(words := words[tree[2 * words + 1] < merges.no_rank * width]):
+        rank, place = np.divmod(tree[2 * words + 1], width)
+        gone = after[words + place]
+        symbols[words + place], symbols[words + gone] = merges.results[rank], GAP
+        after[words + place] = following = after[words + gone]
+        before[words + following] = place
+        owners, leaves = np.tile(words, 3), np.concatenate([before[words + place], place, gone])
+        ranks = merges.ranks(symbols[owners + leaves], symbols[owners + after[owners + leaves]])
+        trees, nodes = 2 * owners, width + leaves
+        tree[at := trees + nodes] = ranks * width + leaves
+        for level in range(1, width.bit_length()):
+            least, at = np.minimum(tree[at], tree[at ^ 1]), trees + (nodes >> level)
+            tree[at] = least
 
 
 def merge_words(symbols: np.ndarray, bounds: np.ndarray, merges: Merges) -> np.ndarray:
@@ -105,7 +109,8 @@ def merge_words(symbols: np.ndarray, bounds: np.ndarray, merges: Merges) -> np.n
         padded = np.full(filled.shape, GAP, np.int64)
         padded[filled] = symbols[places]
         if width <= WIDEST_IN_STEP:
-            _merge_in_step(padded, merges)
+            for block in np.array_split(padded, padded.size // SYMBOLS_IN_STEP + 1):
+                _merge_in_step(block, merges)
         else:
             for row in padded:
                 _merge_alone(row, merges)

@@ -5,6 +5,7 @@ import re
 import unicodedata
 from collections.abc import Callable
 from functools import partial
+from itertools import groupby
 
 import regex
 import tokenizers
@@ -27,6 +28,7 @@ SETTLED = {
     "full width": (0xFF01, 0xFF5E),
 }
 UNSETTLED = re.compile("[^" + "".join(f"{a:c}-{z:c}" for a, z in SETTLED.values()) + "]")
+CLASS_OR_ESCAPE = re.compile(r"(?P<members>\[(?:\\.|[^\]\\])+\]|\\[pP]\{\w+\}|\\[sSdDwW])|\\.")
 
 
 def _steps(setting: dict | None, sequence_key: str) -> list[dict]:
@@ -37,6 +39,24 @@ def _pattern(setting: dict) -> str:
     return setting["Regex"] if "Regex" in setting else regex.escape(setting["String"])
 
 
+def _compile_for_settled(pattern: str) -> re.Pattern:
+    """Spell out each character class for the faster `re` module.
+
+    Settled characters, and all that normalizing makes of them, lie in the basic plane.
+    """
+    basic_plane = "".join(map(chr, range(0x10000)))
+
+    def spell_out(atom: re.Match) -> str:
+        if not atom["members"]:
+            return atom[0]
+        codes = enumerate(map(ord, regex.findall(atom[0], basic_plane)))
+        runs = [[code for _, code in run] for _, run in groupby(codes, lambda nth: nth[1] - nth[0])]
+        ranges = "".join(rf"\u{run[0]:04x}-\u{run[-1]:04x}" for run in runs)
+        return f"[{ranges}]" if runs else r"[^\s\S]"
+
+    return re.compile(CLASS_OR_ESCAPE.sub(spell_out, pattern))
+
+
 def _lower_each(text: str) -> str:
     """Lower character by character, so without the rule for a final sigma."""
     return text.replace("Σ", "σ").lower()
@@ -49,7 +69,8 @@ def _normalizer(step: dict) -> Callable[[str], str]:
         case {"type": "Lowercase"}:
             return _lower_each
         case {"type": "Replace", "pattern": pattern, "content": content}:
-            return partial(regex.compile(_pattern(pattern)).sub, content.replace("\\", r"\\"))
+            found = _compile_for_settled(_pattern(pattern))
+            return partial(found.sub, content.replace("\\", r"\\"))
     raise ValueError(f"Unsupported normalizer: {step}")
 
 
@@ -75,7 +96,7 @@ class WordSplitter:
     def __init__(self, settings: dict):
         self._normalizers = list(map(_normalizer, _steps(settings["normalizer"], "normalizers")))
         cutters = _steps(settings["pre_tokenizer"], "pretokenizers")
-        self._word = regex.compile(_word_pattern(cutters))
+        self._word = _compile_for_settled(_word_pattern(cutters))
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         self._library = tokenizers.Tokenizer.from_str(json.dumps(settings | no_model))
 
