@@ -40,7 +40,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
     tokens = corpus_pipeline.tokenize(spark, docs, folder).collect()
     assert len(tokens) == len(left)
-    assert [row.doc_id for row in tokens if not row.ids] == [25]
+    assert [row.doc_id for row in tokens if not row.token_ids] == [25]
 
 
 def test_empty_tables_give_no_tokens(spark, tmp_path):

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 PORTION_BYTES = 1 << 21
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -62,13 +63,20 @@ def lists_of(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 def map_batches(
     df: DataFrame, compute: Callable[[Batches], Iterable[Sequence]], schema: StructType | str
 ) -> DataFrame:
-    """`mapInArrow` for a function that yields its columns as lists, NumPy or Arrow arrays."""
+    """`mapInArrow` for a function that yields its columns as lists, NumPy or Arrow arrays.
+
+    A session that has chosen no size for Arrow batches is given a small one. Spark's own, which
+    suits short rows, makes both the JVM and the worker hold on to buffers of 64 MB and more.
+    """
+    if df.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(fields)
 
     def convert(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(convert, fields)
 
@@ -113,7 +121,6 @@ def convert_columns(
     compute: Callable[..., Sequence],
     outputs: str,
     size: Column | None = None,
-    portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Replace the `inputs` by the `outputs` that `compute` makes of them, row for row.
 
@@ -130,7 +137,7 @@ def convert_columns(
 
     def convert(batches: Batches) -> Iterator[list]:
         for batch in batches:
-            for portion in portions(batch, batch.columns[-1], portion_bytes):
+            for portion in portions(batch, batch.columns[-1], PORTION_BYTES):
                 yield [*portion.columns[:kept], *compute(*portion.columns[kept:-1])]
 
     converted = map_batches(sent, convert, StructType(sent.schema.fields[:kept] + added.fields))

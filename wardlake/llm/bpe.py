@@ -25,9 +25,6 @@ from wardlake.llm.batches import (
 from wardlake.llm.merge_tree import GAP, Merges, merge_words
 from wardlake.llm.splitting import WordSplitter
 
-# Each distinct word of a portion is merged once, so larger portions save work.
-ENCODING_PORTION_BYTES = 1 << 22
-
 
 def _byte_letters() -> list[str]:
     """How a vocabulary spells each byte: a visible one as itself, the others from U+0100 on."""
@@ -137,9 +134,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def compute(texts: pa.Array) -> list[pa.Array]:
         return [lists_of(*tokenizer.encode(strings(texts)))]
 
-    return convert_columns(
-        docs, ["text"], compute, "token_ids array<int>", portion_bytes=ENCODING_PORTION_BYTES
-    )
+    return convert_columns(docs, ["text"], compute, "token_ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -153,3 +148,16 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         return [tokenizer.decode(*flat_values(ids))]
 
     return convert_columns(encoded, ["token_ids"], compute, "text string", 4 * F.size("token_ids"))
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Replace `text` by its `token_ids` and their `decoded` text, to see what a tokenizer loses.
+
+    This is `encode` and then `decode`, in one Python worker per task instead of two.
+    """
+
+    def compute(texts: pa.Array) -> list:
+        encoded = tokenizer.encode(strings(texts))
+        return [lists_of(*encoded), tokenizer.decode(*encoded)]
+
+    return convert_columns(docs, ["text"], compute, "token_ids array<int>, decoded string")

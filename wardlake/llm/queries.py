@@ -45,22 +45,22 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
-def token_report(docs: DataFrame, with_ids: bool = False) -> DataFrame:
-    """Encode and decode each document, and give its token count with digests of both results."""
+def token_report(docs: DataFrame) -> DataFrame:
+    """Encode and decode each document, and give its tokens with digests of both results."""
     tokenizer = bpe.Tokenizer.from_file(CORPUS_TOKENIZER)
     decimals = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer).withColumns(
-        {"n_tokens": _count("token_ids"), "ids_sha256": F.sha2(decimals, 256)}
-    )
-    copies = {"ids": F.col("token_ids")} if with_ids else {}
-    return bpe.decode(encoded.withColumns(copies), tokenizer).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"), *copies
+    return bpe.round_trip(docs.select("doc_id", "text"), tokenizer).select(
+        "doc_id",
+        _count("token_ids").alias("n_tokens"),
+        F.sha2(decimals, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
     )
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    return token_report(read_dataset(spark, data_dir, "documents"))
+    return token_report(read_dataset(spark, data_dir, "documents")).drop("token_ids")
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
