@@ -50,8 +50,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token `ids`, with digests of them and of their decoded text. Null is empty."""
-    return token_report(docs, with_ids=True)
+    """Each row's `token_ids`, with digests of them and of their decoded text. Null is empty."""
+    return token_report(docs)
 
 
 STAGES = [
