@@ -8,13 +8,9 @@ import pytest
 from tests.comparison import assert_rows
 from tests.frames import frame, physical_plan
 from tests.llm.corpus import CLASHING, documents, prose, with_clashes
-from wardlake.llm.decontamination import (
-    WORD,
-    benchmark_overlap,
-    drop_contaminated,
-    winnow,
-    words_of,
-)
+from wardlake.llm.decontamination import benchmark_overlap, drop_contaminated, winnow, words_of
+
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def words(text: str | None) -> list[str]:

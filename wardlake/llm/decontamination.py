@@ -12,12 +12,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.planning import computed_once
 from wardlake.llm.documents import DOCUMENT_KEY, keyed_texts, without
 from wardlake.operators.joins import lookup
 from wardlake.scratch import materialize, snapshot
 
 # A word is a run of ASCII digits, lower-case ASCII letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 # The fingerprints of a benchmark with more windows than this are joined by a shuffle.
@@ -28,47 +29,46 @@ POSITION_BITS = (1 << 31) - 1
 def words_of(text: Column) -> Column:
     """The words of a text after lowering A to Z; null has none."""
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(WORD), 0)
+    return F.array_remove(F.split(F.coalesce(lowered, F.lit("")), WORD_BREAK), "")
 
 
-def _starts(values: Column, length: Column | int) -> Column:
-    """The values at which a stretch of that length begins."""
-    return F.slice(values, 1, F.greatest(F.size(values) - length + 1, F.lit(0)))
+def _ranked(gram_hash: Column, position: Column) -> Column:
+    """A k-gram's hash with its position in the low bits, so that the leftmost wins a tie."""
+    return gram_hash.bitwiseAND(~POSITION_BITS).bitwiseOR(position)
 
 
-def _gram_hash(words: Column, position: Column, gram_words: Column | int) -> Column:
-    return F.xxhash64(F.slice(words, position + 1, gram_words))
+def _unpacked(pick: Column) -> dict[str, Column]:
+    position = pick.bitwiseAND(POSITION_BITS).cast("int")
+    return {"fingerprint": pick.bitwiseAND(~POSITION_BITS), "at": position}
 
 
-def _ranked_grams(words: Column, gram_words: Column | int) -> Column:
-    """Each k-gram's hash with its position in the low bits, so that the leftmost wins a tie."""
-    return F.transform(
-        _starts(words, gram_words),
-        lambda _, at: _gram_hash(words, at, gram_words).bitwiseAND(~POSITION_BITS).bitwiseOR(at),
-    )
-
-
-def _choice(grams: Column, start: Column, among: Column | int) -> Column:
-    """The position of the smallest k-gram among those from `start` on."""
-    return F.array_min(F.slice(grams, start + 1, among)).bitwiseAND(POSITION_BITS).cast("int")
+def _smallest(names: list[str]) -> Column:
+    return F.least(*names) if len(names) > 1 else F.col(names[0])
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
     """Every `window` of every item, with its `fingerprint` and the words that `lead` up to it."""
     words, length, gram, start = map(F.col, ("words", "length", "gram_words", "start"))
-    chosen = _choice(F.col("grams"), start, length - gram + 1)
+
+    def ranked_gram(at: Column) -> Column:
+        hashes = F.transform(F.slice(words, at + 1, gram), lambda word: F.xxhash64(word))
+        return _ranked(F.xxhash64(hashes), at)
+
+    pick = F.array_min(F.transform(F.sequence(F.lit(0), length - gram), ranked_gram))
     return (
         benchmark.select("item_id", words_of(F.col("text")).alias("words"))
         .where(F.size(words) > 0)
         .withColumn("length", F.least(F.size(words), F.lit(window_words)))
         .withColumn("gram_words", F.least(length, F.lit(gram_words)))
-        .withColumn("grams", _ranked_grams(words, gram))
         .withColumn("start", F.explode_outer(F.sequence(F.lit(0), F.size(words) - length)))
+        .withColumn("words", computed_once(F.slice(words, start + 1, length)))
+        .withColumn("pick", pick)
+        .withColumns(_unpacked(F.col("pick")))
         .select(
             F.col("item_id").cast("string").alias("item_id"),
-            F.array_join(F.slice(words, start + 1, length), " ").alias("window"),
-            _gram_hash(words, chosen, gram).alias("fingerprint"),
-            (chosen - start).alias("lead"),
+            F.array_join(words, " ").alias("window"),
+            "fingerprint",
+            F.col("at").alias("lead"),
             length,
             gram,
         )
@@ -78,25 +78,35 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int, gram_words: int)
 def winnow(docs: DataFrame, schemes: Mapping[int, int]) -> DataFrame:
     """One row per fingerprint of the documents' `words`, and one for a document without any.
 
-    `schemes` maps a k-gram length to the number of k-grams from which one is chosen.
-    Adds: nth, at, gram_words, fingerprint.
-    """
-    words = F.col("words")
-
-    def picks(gram_words: int, among: int) -> Column:
-        grams = F.col(f"grams_{gram_words}")
-        chosen = F.transform(_starts(grams, among), lambda _, start: _choice(grams, start, among))
-        return F.transform(
-            F.array_distinct(chosen),
-            lambda at: F.struct(at.alias("at"), F.lit(gram_words).alias("gram_words")),
-        )
+    `schemes` maps a k-gram length to the number of k-grams from which one is chosen. Each window
+    is a row whose hashes are plain columns. That hashes a word several times, but in one compiled
+    loop, which is far cheaper than functions over arrays, as Spark interprets those.
 
+    Adds: nth (0 in a document's first row), gram_words, fingerprint, at.
+    """
+    words, start = F.col("words"), F.col("start")
+    reach = max(size + among for size, among in schemes.items())
+    # Column 0 lies one word before the window, to tell what the window before it chose.
+    hashes = {f"word_{n}": F.xxhash64(F.get(words, start + (n - 1))) for n in range(reach)}
+    grams, picks = {}, []
+    for size, among in schemes.items():
+        names = [f"gram_{size}_{n}" for n in range(among + 1)]
+        for n, name in enumerate(names):
+            grams[name] = _ranked(F.xxhash64(*list(hashes)[n : n + size]), start + (n - 1))
+        is_new = (start == 0) | (_smallest(names[1:]) != _smallest(names[:-1]))
+        fits = start <= F.size(words) - (size + among - 1)
+        picks.append(F.when(fits & is_new, _smallest(names[1:])))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)))
+    gram_words = F.get(F.lit(list(schemes)), F.col("scheme")).alias("gram_words")
     return (
-        docs.withColumns({f"grams_{size}": _ranked_grams(words, size) for size in schemes})
-        .withColumn("picks", F.concat(*[picks(size, among) for size, among in schemes.items()]))
-        .select(*docs.columns, F.posexplode_outer("picks").alias("nth", "pick"))
-        .select(*docs.columns, F.zeroifnull("nth").alias("nth"), "pick.*")
-        .withColumn("fingerprint", _gram_hash(words, F.col("at"), F.col("gram_words")))
+        docs.withColumn("start", F.explode_outer(starts))
+        .withColumns(hashes)
+        .withColumns(grams)
+        .select(*docs.columns, start, F.posexplode_outer(F.array(*picks)).alias("scheme", "pick"))
+        .select(*docs.columns, (start + F.col("scheme")).alias("nth"), gram_words, "pick")
+        .where(F.isnotnull("pick") | (F.col("nth") == 0))
+        .withColumns(_unpacked(F.col("pick")))
     )
 
 
