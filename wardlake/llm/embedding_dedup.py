@@ -8,7 +8,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise, product
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -109,6 +109,15 @@ def _assign(centroids: np.ndarray, probes: int, vectors: pa.Array) -> list[pa.Ar
     return [lists_of(nearest.ravel().astype(np.int32), count * np.arange(len(vectors) + 1))]
 
 
+def _met_earlier(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Tell for pairs of rows whether they also share a cell with a smaller number."""
+    probed = flat_values(tile["cells"])[0].reshape(len(tile), -1)
+    shared = np.unique(probed[np.bincount(left, minlength=len(tile)) > 0])
+    entered = (probed[:, :, None] == shared[shared < tile["cell"][0].as_py()]).any(1)
+    bits = np.packbits(entered, axis=1)
+    return (bits[left] & bits[right]).any(1)
+
+
 def _block_links(min_cosine: float, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The linked pairs of rows in one tile. A pair counts only in the first cell that it shares."""
     vectors = _matrix(tile["embedding"], tile["width"][0].as_py())
@@ -118,12 +127,8 @@ def _block_links(min_cosine: float, tile: pa.RecordBatch) -> tuple[np.ndarray, n
     close = vectors[ours] @ vectors[theirs].T / np.outer(norms[ours], norms[theirs]) >= min_cosine
     left, right = np.nonzero(np.triu(close, 1) if low == high else close)
     left, right = ours[left], theirs[right]
-
-    probed = flat_values(tile["cells"])[0].reshape(len(tile), -1).T
-    for own, other in product(probed, repeat=2):
-        elsewhere = (own[left] == other[right]) & (own[left] < tile["cell"][0].as_py())
-        left, right = left[~elsewhere], right[~elsewhere]
-    return left, right
+    new = ~_met_earlier(tile, left, right)
+    return left[new], right[new]
 
 
 def _compare(min_cosine: float, rows: pa.RecordBatch, bounds: np.ndarray) -> list[np.ndarray]:
