@@ -1,13 +1,14 @@
 """Blocks of lines leave the later of two aligned documents."""
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparison import assert_rows
 from tests.llm.corpus import CLASHING, documents, prose, with_clashes
+from wardlake.llm import line_dedup
 from wardlake.llm.line_dedup import common_lines, patience_matches, remove_duplicate_lines
 
 
@@ -29,6 +30,23 @@ def test_only_blocks_that_are_long_enough_count():
     assert common_lines("abXcYde", [3, 3, 9, 5, 9, 3, 3], "abcdZe", 6) == [0, 1]
 
 
+def test_blocks_that_moved_or_recur_count_too():
+    assert common_lines("deXabc", [3] * 6, "abcYde", 6) == [0, 1, 3, 4, 5]
+    assert common_lines("XabYabZ", [3] * 7, "UabV", 6) == [1, 2, 4, 5]
+    assert common_lines("XabY", [3] * 4, "UabVabW", 6) == [1, 2]
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(ours=st.text("0123", max_size=14), theirs=st.text("01234", max_size=14))
+def test_only_common_blocks_go_and_too_little_of_each_stays_to_be_one(ours, theirs):
+    widths = list(map(int, ours))
+    spans = combinations(range(len(ours) + 1), 2)
+    blocks = [range(a, z) for a, z in spans if ours[a:z] in theirs and sum(widths[a:z]) >= 4]
+    gone = set(common_lines(ours, widths, theirs, 4))
+    assert gone <= set().union(*blocks)
+    assert all(sum(widths[at] for at in block if at not in gone) < 4 for block in blocks)
+
+
 def test_rare_lines_find_what_aligning_all_pairs_finds(spark):
     rng = random.Random(1)
     texts = [[prose(rng, rng.randint(3, 25)) for _ in range(12)] for _ in range(40)]
@@ -46,13 +64,21 @@ def test_rare_lines_find_what_aligning_all_pairs_finds(spark):
     assert_rows(remove_duplicate_lines(docs, count_as="lost"), expected)
 
 
-def test_a_passage_of_very_many_documents_stays_only_in_the_first(spark):
+def test_a_passage_of_very_many_documents_stays_only_in_the_first(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARE_PAIRS", 20)
     passage = f"{'a' * 60}\n\n{'b' * 60}"
     rows = [(n, f"Hello\nown {n}\n{passage}\nend {n}") for n in range(300)]
     expected = [rows[0], *[(n, f"Hello\nown {n}\nend {n}") for n in range(1, 300)]]
     assert_rows(remove_duplicate_lines(documents(spark, rows)), expected)
 
 
+def test_a_widespread_passage_is_found_though_its_lines_first_occur_apart(spark):
+    first, second = "a" * 60, "b" * 60
+    rows = [(0, first), (1, second), *[(n, f"own {n}\n{first}\n{second}") for n in range(2, 30)]]
+    expected = [*rows[:3], *[(n, f"own {n}") for n in range(3, 30)]]
+    assert_rows(remove_duplicate_lines(documents(spark, rows)), expected)
+
+
 def test_odd_rows_and_further_columns(spark):
     line, many = "é" * 100, "\n".join(map(str, range(50_000)))
     unchanged = [(1, line), (1, line), (None, line), (4, None), (5, ""), (6, ""), (7, many)]

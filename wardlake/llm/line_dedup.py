@@ -8,7 +8,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,10 +18,12 @@ from wardlake.functions.columns import quoted
 from wardlake.llm.batches import byte_strings, convert_columns
 from wardlake.llm.documents import DOCUMENT_KEY, register_copies, with_detail
 from wardlake.operators.joins import lookup
-from wardlake.scratch import snapshot
+from wardlake.scratch import materialize, snapshot
 
 MIN_BLOCK_CHARS = 100
 RARE_LINE_DOCUMENTS = 8
+# The alignments with one earlier document are dealt out to tasks in shares of about this many.
+SHARE_PAIRS = 10_000
 PADDING = " \t\r"
 
 Match = tuple[int, int]
@@ -67,12 +69,50 @@ def patience_matches(ours: Sequence, theirs: Sequence) -> list[Match]:
     return sorted(matches)
 
 
-def common_lines(ours: Sequence, widths: Sequence[int], theirs: Sequence, min_chars: int) -> list:
+def _aligned_lines(ours: Sequence, widths: Sequence[int], theirs: Sequence, min_chars: int) -> set:
     """Our line numbers in the aligned blocks, consecutive on both sides, of `min_chars` or more."""
     matches = enumerate(patience_matches(ours, theirs))
     diagonals = groupby(matches, lambda nth: (nth[1][0] - nth[0], nth[1][1] - nth[0]))
     blocks = ([match[0] for _, match in block] for _, block in diagonals)
-    return [at for block in blocks if sum(widths[i] for i in block) >= min_chars for at in block]
+    return {at for block in blocks if sum(widths[i] for i in block) >= min_chars for at in block}
+
+
+def _openings(lines: Sequence, widths: Sequence[int], min_chars: int) -> dict[int, int]:
+    """By line number, a hash of the shortest block of `min_chars` that a non-blank line opens."""
+    before = [0, *accumulate(widths)]
+    return {
+        at: hash(tuple(lines[at : bisect_left(before, before[at] + min_chars)]))
+        for at, width in enumerate(widths)
+        if width and before[at] + min_chars <= before[-1]
+    }
+
+
+def _block_around(ours: Sequence, theirs: Sequence, match: Match) -> range:
+    """Our line numbers in the longest common block that holds a match."""
+    start, end, shift = match[0], match[0], match[1] - match[0]
+    while min(start, start + shift) > 0 and ours[start - 1] == theirs[start + shift - 1]:
+        start -= 1
+    while end < min(len(ours), len(theirs) - shift) and ours[end] == theirs[end + shift]:
+        end += 1
+    return range(start, end)
+
+
+def common_lines(ours: Sequence, widths: Sequence[int], theirs: Sequence, min_chars: int) -> list:
+    """Our line numbers in the blocks of `min_chars` or more that the two texts have in common.
+
+    An alignment keeps the order of the lines and uses each once, so it passes over a block that
+    has moved or recurs. Those are sought afterwards, among the lines that it left.
+    """
+    common = _aligned_lines(ours, widths, theirs, min_chars)
+    left = {line for at, line in enumerate(ours) if widths[at] and at not in common}
+    if not left.isdisjoint(theirs):
+        width_of = dict(zip(ours, widths, strict=True))
+        their_widths = [width_of.get(line, 0) for line in theirs]
+        places = {block: at for at, block in _openings(theirs, their_widths, min_chars).items()}
+        for at, block in _openings(ours, widths, min_chars).items():
+            if at not in common and block in places:
+                common.update(_block_around(ours, theirs, (at, places[block])))
+    return sorted(common)
 
 
 def _align(min_chars: int, *columns: pa.Array) -> list[list]:
@@ -80,22 +120,38 @@ def _align(min_chars: int, *columns: pa.Array) -> list[list]:
     return [[common_lines(*pair, min_chars) for pair in pairs]]
 
 
-def _shared_lines(outlines: DataFrame) -> DataFrame:
-    """Per document and line that others have too: its `chars` there, `holders` and the `first`."""
-    lines = (
-        outlines.select("doc_id", F.inline(F.arrays_zip("lines", "widths")).alias("line", "width"))
-        .where(F.col("width") > 0)
-        .groupBy("doc_id", "line")
-        .agg(F.sum("width").alias("chars"))
+def _list_lines(min_chars: int, all_lines: pa.Array, all_widths: pa.Array) -> list[list]:
+    """The distinct non-blank lines of each text, each with the blocks that it opens there."""
+    listed = []
+    for lines, widths in zip(all_lines.to_pylist(), all_widths.to_pylist(), strict=True):
+        opened = {line: [] for line, width in zip(lines, widths, strict=True) if width}
+        for at, block in _openings(lines, widths, min_chars).items():
+            opened[lines[at]].append(block)
+        listed.append(list(opened.items()))
+    return [listed]
+
+
+def _shared_lines(outlines: DataFrame, min_chars: int) -> DataFrame:
+    """Per document and `line` that others have too: the `blocks` it opens, and its `holders`."""
+    distinct = F.array_distinct(F.filter("lines", lambda _, at: F.get("widths", at) > 0))
+    holders = (
+        outlines.select(F.explode(distinct).alias("line"))
+        .groupBy("line")
+        .agg(F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
     )
-    holders = lines.groupBy("line").agg(
-        F.count("chars").alias("holders"), F.min("doc_id").alias("first")
+    listed = convert_columns(
+        outlines.select("doc_id", "lines", "widths"),
+        ["lines", "widths"],
+        partial(_list_lines, min_chars),
+        "listed array<struct<line: long, blocks: array<long>>>",
+        size=64 * F.size("lines"),
     )
-    return lookup(lines, holders.where(F.col("holders") > 1), ["line"], "inner")
+    return lookup(listed.select("doc_id", F.inline("listed")), holders, ["line"], "inner")
 
 
-def _overlapping_pairs(shared: DataFrame, min_block_chars: int, rare_documents: int) -> DataFrame:
-    """Pair each `doc_id` with `earlier` ones; a line gives it fewer than `rare_documents`."""
+def _overlapping_pairs(shared: DataFrame, rare_documents: int) -> DataFrame:
+    """Pair each `doc_id` with `earlier` ones: a rare line's holders, and a block's first holder."""
     is_rare = F.col("holders") <= rare_documents
     by_rare_lines = (
         shared.where(is_rare)
@@ -104,13 +160,28 @@ def _overlapping_pairs(shared: DataFrame, min_block_chars: int, rare_documents:
         .select("ids", F.posexplode("ids").alias("before", "doc_id"))
         .select("doc_id", F.explode(F.slice("ids", 1, F.col("before"))).alias("earlier"))
     )
-    by_common_lines = (
-        shared.where(~is_rare & (F.col("first") < F.col("doc_id")))
-        .groupBy("doc_id", F.col("first").alias("earlier"))
-        .agg(F.sum("chars").alias("chars"))
-        .where(F.col("chars") >= min_block_chars)
+    blocks = shared.where(~is_rare).select("doc_id", F.explode("blocks").alias("block"))
+    firsts = blocks.groupBy("block").agg(F.min("doc_id").alias("earlier"))
+    by_common_lines = lookup(blocks, firsts, ["block"]).where(F.col("earlier") < F.col("doc_id"))
+    return by_rare_lines.union(by_common_lines.drop("block")).distinct()
+
+
+def _both_sides(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Each pair's later outline with the earlier lines as `theirs`, salted where those are hot."""
+    needed = pairs.groupBy("earlier").agg(F.ceil(F.count("*") / SHARE_PAIRS).alias("shares"))
+    crowded, shares = materialize(needed.where(F.col("shares") > 1)), F.coalesce("shares", F.lit(1))
+    theirs = (
+        outlines.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("theirs"))
+        .join(crowded, "earlier", "left")
+        .select("earlier", "theirs", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
+    )
+    return (
+        pairs.join(crowded, "earlier", "left")
+        .withColumn("share", F.pmod(F.xxhash64("doc_id"), shares))
+        .join(outlines, "doc_id")
+        .join(theirs, ["earlier", "share"])
+        .select(*DOCUMENT_KEY, "lines", "widths", "theirs")
     )
-    return by_rare_lines.union(by_common_lines.drop("chars")).distinct()
 
 
 def duplicate_lines(
@@ -121,14 +192,16 @@ def duplicate_lines(
     """The numbers of the lines that lie in a block in common with a smaller doc_id.
 
     Lines end at LF and compare without their padding. A line is rare if at most `rare_documents`
-    distinct texts have it, and then pairs each of them with all earlier ones. A passage that is
-    more widespread is aligned with the first text that has its lines, and a whole copy with its
-    original, so a group of any size costs one alignment per member. Blocks of fewer than
-    `min_block_chars` characters, such as a lone greeting, are no duplicates. An alignment keeps
-    the order of the lines: of two blocks that changed places, it finds one.
+    distinct texts have it, and then pairs each of them with all earlier ones. A more widespread
+    line pairs a text with the first one in which it opens the same block, and a whole copy is
+    paired with its original, so a group of any size costs one alignment per member. Blocks of
+    fewer than `min_block_chars` characters, such as a lone greeting, are no duplicates. Of any
+    longer block that an earlier text has, even a moved or recurring one, less than that stays.
 
     Columns: doc_id, text_hash, deleted; only for documents that have any.
     """
+    if min_block_chars < 1:
+        raise ValueError("A block needs at least one character")
     lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(PADDING)))
     outlines = register_copies(
         docs,
@@ -136,15 +209,11 @@ def duplicate_lines(
         widths=F.transform(lines, F.length),
     ).rows
     is_original = F.col("doc_id") == F.col("original")
-    shared = snapshot(_shared_lines(outlines.where(is_original)))
+    shared = snapshot(_shared_lines(outlines.where(is_original), min_block_chars))
     copies = outlines.where(~is_original).select("doc_id", "original")
-    overlapping = _overlapping_pairs(shared.rows, min_block_chars, rare_documents)
-    pairs = shared.advance(overlapping.union(copies))
-
-    theirs = outlines.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("theirs"))
-    sides = pairs.rows.join(outlines, "doc_id").join(theirs, "earlier")
+    pairs = shared.advance(_overlapping_pairs(shared.rows, rare_documents).union(copies))
     aligned = convert_columns(
-        sides.select(*DOCUMENT_KEY, "lines", "widths", "theirs"),
+        _both_sides(pairs.rows, outlines),
         ["lines", "widths", "theirs"],
         partial(_align, min_block_chars),
         "deleted array<int>",
