@@ -94,6 +94,22 @@ def test_a_huge_conversation_is_cut_into_parts_and_loses_nothing(slicing_spark,
     assert_rows(chat_digests(examples, chat).drop("formatted_chars"), plain_digests(rows))
 
 
+def test_turns_without_a_conversation_id_are_cut_into_parts_too(spark, chat):
+    rows = [(conv_id, n, "assistant", f"answer {n}") for conv_id in (None, 1) for n in range(40)]
+    rows.append((2, 0, "user", "short"))
+    examples = format_chats(turns(spark, rows), chat, part_bytes=100)
+    assert [row.conv_id for row in examples.where("whole").collect()] == [2]
+    assert_rows(chat_digests(examples, chat).drop("formatted_chars"), plain_digests(rows))
+
+
+def test_whole_conversations_are_shuffled_once(spark, chat):
+    digests = chat_digests(format_chats(turns(spark, [(1, 0, "user", "Hi")]), chat), chat)
+    plan = digests._jdf.queryExecution().executedPlan().toString()
+    whole, parted = plan.split("\n   +- ")
+    assert whole.count("Exchange hashpartitioning") == 1
+    assert "LocalTableScan <empty>" in parted and "collect_list" not in parted
+
+
 def test_no_turns_give_no_examples(spark, chat):
     assert chat_digests(format_chats(turns(spark, []), chat), chat).count() == 0
 

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from wardlake.llm.batches import bounds_of, convert_columns, flat_values, lists_of, map_rows
 from wardlake.llm.bpe import Tokenizer
 from wardlake.operators.joins import lookup
-from wardlake.operators.ordered import GroupTotal, SumBefore, scan_groups
-from wardlake.scratch import materialize
+from wardlake.operators.ordered import SumBefore, scan_groups
+from wardlake.scratch import materialize, snapshot
 
 PART_BYTES = 1 << 22
 # Rows that tie in turn and role are told apart by so many characters when parts are cut.
@@ -133,18 +133,30 @@ class ChatFormat:
 
 
 def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Number the `part`s of the conversations that outgrow one row; it is null in all others."""
+    """Number the `part`s of about `part_bytes` into which each conversation is cut."""
     place = ["unnumbered", "turn", "role", "tie"]
     placed = turns.withColumn("tie", F.substring("text", 1, TIE_CHARS))
-    size = F.col("bytes")
-    sizes = placed.groupBy("conv_id", *place).agg(F.sum(size).alias("bytes"))
-    summed = scan_groups(sizes, ["conv_id"], place, before=SumBefore(size), total=GroupTotal(size))
-    parts = summed.where(F.col("total") > part_bytes).select(
-        "conv_id", *place, F.floor(F.col("before") / part_bytes).alias("part")
-    )
+    sizes = placed.groupBy("conv_id", *place).agg(F.sum("bytes").alias("bytes"))
+    summed = scan_groups(sizes, ["conv_id"], place, before=SumBefore(F.col("bytes")))
+    parts = summed.select("conv_id", *place, F.floor(F.col("before") / part_bytes).alias("part"))
     return lookup(placed, materialize(parts), ["conv_id", *place])
 
 
+def _assembled(turns: DataFrame, chat: ChatFormat, whole: bool) -> DataFrame:
+    """One example for each conv_id and `part`.
+
+    `whole` is set last and as a constant, so a filter on it skips the other kind altogether.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text")))
+    gathered = turns.groupBy("conv_id", "part").agg(
+        in_order.alias("turns"), F.sum("bytes").alias("bytes")
+    )
+    outputs = "input_ids array<int>, loss_mask array<boolean>, formatted string"
+    return convert_columns(gathered, ["turns"], chat.assemble, outputs, F.col("bytes")).select(
+        "conv_id", "part", F.lit(whole).alias("whole"), "input_ids", "loss_mask", "formatted"
+    )
+
+
 def format_chats(turns: DataFrame, chat: ChatFormat, part_bytes: int = PART_BYTES) -> DataFrame:
     """Turn rows of (conv_id, turn, role, text) into one training example per conversation.
 
@@ -161,15 +173,14 @@ def format_chats(turns: DataFrame, chat: ChatFormat, part_bytes: int = PART_BYTE
         "turn",
         *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
     ).withColumn("bytes", F.octet_length("role") + F.octet_length("text") + 1)
-    in_order = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text")))
-    examples = (
-        _with_parts(filled, part_bytes)
-        .groupBy("conv_id", F.zeroifnull("part").alias("part"), F.isnull("part").alias("whole"))
-        .agg(in_order.alias("turns"), F.sum("bytes").alias("bytes"))
-    )
-    outputs = "input_ids array<int>, loss_mask array<boolean>, formatted string"
-    formatted = convert_columns(examples, ["turns"], chat.assemble, outputs, F.col("bytes"))
-    return formatted.drop("bytes")
+    sizes = filled.groupBy("conv_id").agg(F.sum("bytes").alias("bytes"))
+    oversized = snapshot(sizes.where(F.col("bytes") > part_bytes).select("conv_id"))
+    fitting = lookup(filled, oversized.rows, ["conv_id"], "left_anti")
+    examples = _assembled(fitting.withColumn("part", F.lit(0).cast("long")), chat, whole=True)
+    if not oversized.count:
+        return examples
+    parted = _with_parts(lookup(filled, oversized.rows, ["conv_id"], "left_semi"), part_bytes)
+    return examples.union(_assembled(parted, chat, whole=False))
 
 
 def read_chats(examples: DataFrame, chat: ChatFormat) -> DataFrame:
@@ -183,8 +194,6 @@ def _digest(conv_id: int | None, parts: Iterator[dict]) -> tuple:
     counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
     hashes = {name: hashlib.sha256() for name in ("transcript", "loss_text")}
     for part in parts:
-        if part["whole"]:
-            return conv_id, *itemgetter(*counts, *hashes)(part)
         for name in counts:
             counts[name] += part[name]
         for name, running in hashes.items():
@@ -196,6 +205,20 @@ def _digest_in_order(parts: Iterator[dict]) -> Iterator[tuple]:
     return starmap(_digest, groupby(parts, itemgetter("conv_id")))
 
 
+def _transcripts(examples: DataFrame, chat: ChatFormat) -> DataFrame:
+    """The figures of each example, and the two texts that its digests are taken of."""
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return read_chats(examples.withColumn("formatted", F.length("formatted")), chat).select(
+        "conv_id",
+        "part",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.col("formatted").cast("long").alias("formatted_chars"),
+        F.array_join(lines, "").alias("transcript"),
+        "loss_text",
+    )
+
+
 def chat_digests(examples: DataFrame, chat: ChatFormat) -> DataFrame:
     """Read formatted conversations back and sum each one up, to compare it with its source.
 
@@ -204,23 +227,11 @@ def chat_digests(examples: DataFrame, chat: ChatFormat) -> DataFrame:
 
     Columns: conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars.
     """
-
-    def hashed_if_whole(text: Column) -> Column:
-        return F.when(F.col("whole"), F.sha2(text, 256)).otherwise(text)
-
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    parts = read_chats(examples.withColumn("formatted", F.length("formatted")), chat).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.col("formatted").cast("long").alias("formatted_chars"),
-        hashed_if_whole(F.array_join(lines, "")).alias("transcript"),
-        hashed_if_whole(F.col("loss_text")).alias("loss_text"),
-        "part",
-        "whole",
-    )
+    whole = _transcripts(examples.where("whole"), chat).drop("part")
+    hashed = whole.withColumns({name: F.sha2(name, 256) for name in ("transcript", "loss_text")})
+    parts = _transcripts(examples.where("NOT whole"), chat)
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_rows(in_order, _digest_in_order, parts.drop("part", "whole").schema).select(
+    return hashed.union(map_rows(in_order, _digest_in_order, hashed.schema)).select(
         "conv_id",
         "n_turns",
         F.col("transcript").alias("turns_sha256"),
