@@ -3,6 +3,7 @@
 import random
 from itertools import combinations, pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -47,7 +48,8 @@ def test_only_common_blocks_go_and_too_little_of_each_stays_to_be_one(ours, thei
     assert all(sum(widths[at] for at in block if at not in gone) < 4 for block in blocks)
 
 
-def test_rare_lines_find_what_aligning_all_pairs_finds(spark):
+@pytest.mark.parametrize("least", [1, 100])
+def test_rare_lines_find_what_aligning_all_pairs_finds(spark, least):
     rng = random.Random(1)
     texts = [[prose(rng, rng.randint(3, 25)) for _ in range(12)] for _ in range(40)]
     for _ in range(40):
@@ -56,27 +58,45 @@ def test_rare_lines_find_what_aligning_all_pairs_finds(spark):
     expected = []
     for doc_id, own in enumerate(texts):
         widths = list(map(len, own))
-        gone = {at for other in texts[:doc_id] for at in common_lines(own, widths, other, 100)}
+        gone = {at for other in texts[:doc_id] for at in common_lines(own, widths, other, least)}
         kept = [line for at, line in enumerate(own) if at not in gone]
         expected.append((doc_id, "\n".join(kept), len(gone)))
     docs = documents(spark, enumerate(map("\n".join, texts)))
     assert sum(row[2] for row in expected) > 30
+    assert_rows(remove_duplicate_lines(docs, least, count_as="lost"), expected)
+
+
+def test_short_lines_stay_only_in_their_first_document_whether_rare_or_widespread(spark):
+    rng = random.Random(1)
+    texts = [[prose(rng, 1, rng.choice([5, 400])) for _ in range(10)] for _ in range(60)]
+    seen, expected = set(), []
+    for doc_id, own in enumerate(texts):
+        kept = [line for line in own if line not in seen]
+        expected.append((doc_id, "\n".join(kept), len(own) - len(kept)))
+        seen.update(own)
+    docs = documents(spark, enumerate(map("\n".join, texts)))
     assert_rows(remove_duplicate_lines(docs, count_as="lost"), expected)
 
 
+def test_blank_lines_go_only_as_part_of_a_common_block(spark):
+    rows = [(1, "a\n\nb"), (2, "c\n\nd"), (3, "e\na\n\nb\nf")]
+    assert_rows(remove_duplicate_lines(documents(spark, rows)), [*rows[:2], (3, "e\nf")])
+
+
 def test_a_passage_of_very_many_documents_stays_only_in_the_first(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "SHARE_PAIRS", 20)
     passage = f"{'a' * 60}\n\n{'b' * 60}"
     rows = [(n, f"Hello\nown {n}\n{passage}\nend {n}") for n in range(300)]
-    expected = [rows[0], *[(n, f"Hello\nown {n}\nend {n}") for n in range(1, 300)]]
+    expected = [rows[0], *[(n, f"own {n}\nend {n}") for n in range(1, 300)]]
     assert_rows(remove_duplicate_lines(documents(spark, rows)), expected)
 
 
 def test_a_widespread_passage_is_found_though_its_lines_first_occur_apart(spark):
     first, second = "a" * 60, "b" * 60
     rows = [(0, first), (1, second), *[(n, f"own {n}\n{first}\n{second}") for n in range(2, 30)]]
-    expected = [*rows[:3], *[(n, f"own {n}") for n in range(3, 30)]]
-    assert_rows(remove_duplicate_lines(documents(spark, rows)), expected)
+    docs, later = documents(spark, rows), [(n, f"own {n}") for n in range(3, 30)]
+    assert_rows(remove_duplicate_lines(docs), [*rows[:2], (2, "own 2"), *later])
+    assert_rows(remove_duplicate_lines(docs, min_block_chars=100), [*rows[:3], *later])
 
 
 def test_odd_rows_and_further_columns(spark):

@@ -1,7 +1,8 @@
 """Delete the blocks of lines that a document shares with an earlier one, by aligning the two.
 
-Documents that share a rare line are paired, each pair is aligned with patience diff, and the
-common blocks leave the later document. Only line hashes are shuffled until then.
+Documents that share a rare line are paired, and the holders of a widespread line are paired with
+its first one. Each pair is aligned with patience diff, and the common blocks leave the later
+document. Only line hashes are shuffled until then.
 """
 
 from bisect import bisect_left
@@ -20,7 +21,8 @@ from wardlake.llm.documents import DOCUMENT_KEY, register_copies, with_detail
 from wardlake.operators.joins import lookup
 from wardlake.scratch import materialize, snapshot
 
-MIN_BLOCK_CHARS = 100
+# Every common block counts, unless it is blank.
+MIN_BLOCK_CHARS = 1
 RARE_LINE_DOCUMENTS = 8
 # The alignments with one earlier document are dealt out to tasks in shares of about this many.
 SHARE_PAIRS = 10_000
@@ -194,9 +196,11 @@ def duplicate_lines(
     Lines end at LF and compare without their padding. A line is rare if at most `rare_documents`
     distinct texts have it, and then pairs each of them with all earlier ones. A more widespread
     line pairs a text with the first one in which it opens the same block, and a whole copy is
-    paired with its original, so a group of any size costs one alignment per member. Blocks of
-    fewer than `min_block_chars` characters, such as a lone greeting, are no duplicates. Of any
-    longer block that an earlier text has, even a moved or recurring one, less than that stays.
+    paired with its original, so a group of any size costs one alignment per member.
+
+    By default, every non-blank line that an earlier text has is listed, and a blank line only as
+    part of a common block. A greater `min_block_chars` spares the blocks of fewer characters. Of
+    any longer block that an earlier text has, even a moved or recurring one, less than that stays.
 
     Columns: doc_id, text_hash, deleted; only for documents that have any.
     """
