@@ -94,6 +94,14 @@ def test_a_placeholder_name_gives_one_link_per_id_and_not_all_pairs(spark):
     assert sorted(links.collect()) == [(number, 0) for number in range(1, 3000)]
 
 
+def test_an_undated_double_of_a_common_name_is_flagged_however_low_its_score(spark):
+    names = ["Tim Pelgor", "Athurn Gruber"] * 500
+    others = [(number, name, "1970-01-01", "Isk", None) for number, name in enumerate(names, 3)]
+    pair = [(1, "Tim Gruber", "1955-06-07", "Isk", None), (2, "Tim Gruber", None, "Isk", None)]
+    links = matching.similar_patients(register(spark, pair + others)).where("patient_id = 2")
+    assert [(m.match_id, m.ambiguous, m.score < 0.01) for m in links.collect()] == [(1, True, True)]
+
+
 def test_particulars_alone_find_the_persons_that_identifiers_prove(spark, medium_dir):
     clusters = sql_rows(sql_definition("patient_identity_clusters"), medium_dir)
     person = {patient: person_id for patient, person_id, _ in clusters}
@@ -119,10 +127,21 @@ def test_false_links_stay_rare_and_doubles_are_found_at_any_size(spark, medium_d
         (size + n, name[:-1] if n % 3 else name, born, town if n % 5 else "Ulm", None)
         for n, name, born, town, _ in strangers[:500]
     ]
-    links = matching.similar_patients(register(spark, strangers + doubles)).where("NOT ambiguous")
-    gaps = [link.patient_id - link.match_id for link in links.collect()]
+    # Without an equal birth date, it takes the town to make namesakes candidates.
+    residents = [row for row in strangers[500:] if (row[3] or "").strip()][:400]
+    undated = [(2 * size + n, name, None, town, None) for n, name, _, town, _ in residents[:200]]
+    mistyped = [
+        (2 * size + n, name, f"{born[:3]}{9 - int(born[3])}{born[4:]}", town, None)
+        for n, name, born, town, _ in residents[200:]
+    ]
+    everyone = register(spark, strangers + doubles + undated + mistyped)
+    links = matching.similar_patients(everyone).collect()
+    gaps = [link.patient_id - link.match_id for link in links if not link.ambiguous]
     assert gaps.count(size) >= 0.95 * len(doubles)
-    assert len(gaps) - gaps.count(size) <= size / 2500
+    assert len(gaps) - gaps.count(size) - gaps.count(2 * size) <= size / 2500
+    listed = {link.match_id for link in links if link.patient_id - link.match_id == 2 * size}
+    assert listed == {row[0] for row in residents}
+    assert all(link.ambiguous for link in links if link.score < matching.ACCEPT_SCORE)
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])

@@ -4,7 +4,8 @@ Records that share a signature are candidates. Each is compared with the signatu
 only, so a group gives as many candidates as it has members. A candidate is then weighed in the
 manner of Fellegi and Sunter (1969): how often one person's records differ in just this way,
 against how many strangers in a register of this size would fit as well. Agreement on a common name
-in a large town thus counts for little, and for less the larger the register.
+in a large town thus counts for little, and for less the larger the register. The weight decides
+only whether a link is accepted; every other candidate is listed for a clerk.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,8 +36,8 @@ SAME_TOWN = 0.8
 BIRTH_DATES, SIMILAR_DATES = 25_000, 35
 # Frequencies are taken as if there were so many more ids; a tiny register makes no name common.
 UNSEEN_IDS = 1000
-# From these scores on, a candidate is listed for a clerk, and accepted without one.
-REVIEW_SCORE, ACCEPT_SCORE = 0.5, 0.98
+# From this score on, a candidate is accepted without a clerk.
+ACCEPT_SCORE = 0.98
 
 
 def _plain_words(text: Column) -> Column:
@@ -180,8 +181,8 @@ def similar_patients(register: DataFrame) -> DataFrame:
     - `name_and_town`: similar names in the same town, where a birth date is missing.
 
     A link is `ambiguous` if its score is below `ACCEPT_SCORE`, if the record fits several persons,
-    or if a letter of the given name is replaced, as between Tim and Tom. Below `REVIEW_SCORE` only
-    records that agree in everything are listed, such as those of a placeholder name.
+    or if a letter of the given name is replaced, as between Tim and Tom. No link is left out for
+    its score, which falls as the register grows.
 
     Columns: patient_id, match_id, evidence, score, ambiguous.
     """
@@ -197,7 +198,6 @@ def similar_patients(register: DataFrame) -> DataFrame:
 
     own, other, score = map(F.col, ("own", "other", "score"))
     ids, likeness = (own.patient_id, other.patient_id), _name_likeness(own, other)
-    alike = (likeness == "same") & (own.born == other.born) & (own.town == other.town)
     other_name = (likeness == "replaced") & (own.given != other.given)
     ambiguous = F.col("rivals") | other_name | (score < ACCEPT_SCORE)
     best = F.min(F.struct(ambiguous.alias("ambiguous"), -score, "evidence", score)).alias("best")
@@ -206,7 +206,6 @@ def similar_patients(register: DataFrame) -> DataFrame:
         stack(_candidates(members, keys) for keys in (["signature"], ["signature", "town"]))
         .where(own.patient_id != other.patient_id)
         .withColumn("score", _score(own, other, likeness, people.count))
-        .where((score >= REVIEW_SCORE) | alike)
         .groupBy(F.greatest(*ids).alias("patient_id"), F.least(*ids).alias("match_id"))
         .agg(best)
         .withColumn("evidence", F.get(F.lit(EVIDENCE), F.col("best.evidence")))
