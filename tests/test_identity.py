@@ -102,6 +102,21 @@ def test_an_undated_double_of_a_common_name_is_flagged_however_low_its_score(spa
     assert [(m.match_id, m.ambiguous, m.score < 0.01) for m in links.collect()] == [(1, True, True)]
 
 
+def test_a_group_of_namesakes_is_listed_whole_and_not_in_all_pairs(spark):
+    births = [f"{1940 + n}-{n:02}-{n + 13}" for n in range(1, 11)] + [None] * 10
+    rows = [(number, "Anna Pelgor", born, "Wyk", None) for number, born in enumerate(births)]
+    triplets = enumerate(["Kelbra", "Kolvex", "Kuoixa", "K."], 30)
+    rows += [(number, f"{given} Nimdol", "1980-05-05", "Isk", None) for number, given in triplets]
+    links, groups = matching.similar_patients(register(spark, rows)).collect(), {}
+    assert {link.match_id for link in links if link.patient_id == 10} == set(range(10))
+    assert {link.match_id for link in links if link.patient_id == 33} == {30, 31, 32}
+    for link in links:
+        (group_id,) = link.group_ids
+        groups.setdefault(group_id, set()).update((link.patient_id, link.match_id))
+    assert sorted(groups.values(), key=min) == [set(range(20)), {30, 31, 32, 33}]
+    assert all(link.ambiguous for link in links) and len(links) <= 2 * len(rows)
+
+
 def test_particulars_alone_find_the_persons_that_identifiers_prove(spark, medium_dir):
     clusters = sql_rows(sql_definition("patient_identity_clusters"), medium_dir)
     person = {patient: person_id for patient, person_id, _ in clusters}

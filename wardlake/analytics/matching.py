@@ -1,7 +1,7 @@
 """Find the double registrations that only names, birth dates and towns can reveal.
 
-Records that share a signature are candidates. Each is compared with the signature's first record
-only, so a group gives as many candidates as it has members. A candidate is then weighed in the
+Records that share a signature are candidates. Each is compared with a few fixed members of its
+group, so the candidates grow in proportion to the members. A candidate is then weighed in the
 manner of Fellegi and Sunter (1969): how often one person's records differ in just this way,
 against how many strangers in a register of this size would fit as well. Agreement on a common name
 in a large town thus counts for little, and for less the larger the register. The weight decides
@@ -123,17 +123,24 @@ def _signatures(people: DataFrame) -> DataFrame:
 
 
 def _candidates(members: DataFrame, keys: list[str]) -> DataFrame:
-    """Set each seeking record against the first of the lowest and highest identity in its group."""
-    identity, first_id = F.col("identity"), F.col("own.patient_id")
+    """Set each seeking record against the first of the lowest and highest identity in its group.
+
+    Where identities rival, all their records are also set against the first seeker, and the rows
+    share a `group_id`. That names every member of the group without listing all its pairs.
+    """
+    identity, first_id, seeks = map(F.col, ("identity", "own.patient_id", "seeks"))
     lowest = F.min(F.struct(identity.isNull(), identity, "own"))["own"]
     highest = F.max(F.struct(identity, F.bitwise_not(first_id), "own"))["own"]
     rivals = ~F.min(identity).eqNullSafe(F.max(identity))
     groups = members.groupBy(*keys).agg(
         F.when(rivals, F.array(lowest, highest)).otherwise(F.array(lowest)).alias("others"),
-        rivals.alias("rivals"),
+        F.min(F.when(seeks & first_id.isNotNull(), F.col("own"))).alias("seeker"),
+        # The same records meet under many signatures, and get the same id under each.
+        F.when(rivals, F.bit_xor(F.xxhash64("own"))).alias("group_id"),
     )
-    compared = lookup(members.where("seeks"), groups, keys)
-    return compared.select("evidence", "rivals", "own", F.explode("others").alias("other"))
+    compared = lookup(members, groups, keys).where(seeks | F.col("group_id").isNotNull())
+    partners = F.when(seeks, F.col("others")).otherwise(F.array("seeker"))
+    return compared.select("evidence", "group_id", "own", F.explode(partners).alias("other"))
 
 
 def _name_likeness(own: Column, other: Column) -> Column:
@@ -184,13 +191,18 @@ def similar_patients(register: DataFrame) -> DataFrame:
     or if a letter of the given name is replaced, as between Tim and Tom. No link is left out for
     its score, which falls as the register grows.
 
-    Columns: patient_id, match_id, evidence, score, ambiguous.
+    Records that fit several persons form a group with all of those. The links that have its id
+    among their `group_ids` together name every member, and so every candidate of each such record.
+
+    Columns: patient_id, match_id, evidence, score, ambiguous, group_ids.
     """
     people = snapshot(_particulars(register).withColumn("record", F.monotonically_increasing_id()))
     signed = snapshot(_signatures(people.rows))
     links = (F.min("patient_id") < F.max("patient_id")) & F.max("seeks")
     shared = signed.rows.groupBy("signature").agg(links.alias("links")).where("links")
-    grouped = signed.advance(lookup(signed.rows, shared, ["signature"], "left_semi")).rows
+    # A double letter gives a record the same signature twice, which would cancel out in a group id.
+    memberships = lookup(signed.rows, shared, ["signature"], "left_semi").distinct()
+    grouped = signed.advance(memberships).rows
     involved = people.rows.join(grouped, "record", "left_semi")
     described = _with_frequencies(involved, people.rows, people.count)
     details = F.struct(*described.drop("record").columns).alias("own")
@@ -199,7 +211,7 @@ def similar_patients(register: DataFrame) -> DataFrame:
     own, other, score = map(F.col, ("own", "other", "score"))
     ids, likeness = (own.patient_id, other.patient_id), _name_likeness(own, other)
     other_name = (likeness == "replaced") & (own.given != other.given)
-    ambiguous = F.col("rivals") | other_name | (score < ACCEPT_SCORE)
+    ambiguous = F.col("group_id").isNotNull() | other_name | (score < ACCEPT_SCORE)
     best = F.min(F.struct(ambiguous.alias("ambiguous"), -score, "evidence", score)).alias("best")
     # A group's first record may be a stranger, so each town's part of the group has its own too.
     return (
@@ -207,9 +219,9 @@ def similar_patients(register: DataFrame) -> DataFrame:
         .where(own.patient_id != other.patient_id)
         .withColumn("score", _score(own, other, likeness, people.count))
         .groupBy(F.greatest(*ids).alias("patient_id"), F.least(*ids).alias("match_id"))
-        .agg(best)
+        .agg(best, F.sort_array(F.collect_set("group_id")).alias("group_ids"))
         .withColumn("evidence", F.get(F.lit(EVIDENCE), F.col("best.evidence")))
-        .select("patient_id", "match_id", "evidence", "best.score", "best.ambiguous")
+        .select("patient_id", "match_id", "evidence", "best.score", "best.ambiguous", "group_ids")
     )
 
 
@@ -217,7 +229,8 @@ def unlinked_matches(register: DataFrame) -> DataFrame:
     """The `similar_patients` whom no chain of shared identifiers connects.
 
     `person_id` is the smallest id of the person that the accepted matches form. It is null for
-    an ambiguous match, which joins nobody until a clerk has looked at it.
+    an ambiguous match, which joins nobody until a clerk has looked at it. Of the members of a group
+    whom identifiers connect, one may stand for all.
     """
     spark = register.sparkSession
     persons, matches = run_together(
@@ -236,6 +249,6 @@ def unlinked_matches(register: DataFrame) -> DataFrame:
 def fuzzy_patient_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the double registrations that emails and insurance numbers cannot reveal.
 
-    Columns: patient_id, match_id, evidence, score, ambiguous, person_id.
+    Columns: patient_id, match_id, evidence, score, ambiguous, group_ids, person_id.
     """
     return unlinked_matches(read_dataset(spark, data_dir, "patients"))
