@@ -5,12 +5,15 @@ from datetime import date, datetime, timedelta
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import sql_rows
 from tests.frames import feed
 from wardlake.analytics import matching
 from wardlake.definitions import sql_definition
 from wardlake.operators.graph import connected_components
+from wardlake.operators.joins import lookup
+from wardlake.session import TASK_ROWS_SETTING
 from wardlake.sources.datasets import read_dataset
 
 # Id, name, birth date, town and email.
@@ -159,6 +162,27 @@ def test_false_links_stay_rare_and_doubles_are_found_at_any_size(spark, medium_d
     assert all(link.ambiguous for link in links if link.score < matching.ACCEPT_SCORE)
 
 
+def test_no_task_holds_more_signatures_than_its_share(spark, medium_dir, monkeypatch):
+    expected = matching.similar_patients(read_dataset(spark, medium_dir, "patients")).collect()
+    session, task_rows, largest = spark.newSession(), 4000, []
+    session.conf.set(TASK_ROWS_SETTING, task_rows)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    settings = session.conf.getAll
+
+    def measured_lookup(signed, shared, keys, how="left"):
+        if how == "left_semi":
+            for rows in (signed, signed.select("signature").distinct()):
+                sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("signature").alias("rows"))
+                largest.append(sizes.agg(F.max("rows")).first()[0])
+        return lookup(signed, shared, keys, how)
+
+    monkeypatch.setattr(matching, "lookup", measured_lookup)
+    links = matching.similar_patients(read_dataset(session, medium_dir, "patients")).collect()
+    assert len(largest) == 2 and max(largest) <= 2 * task_rows
+    assert sorted(links) == sorted(expected)
+    assert session.conf.getAll == settings
+
+
 @pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
 def test_each_match_is_listed_once_from_the_greater_id(spark, request, data):
     found = matching.fuzzy_patient_matching(spark, request.getfixturevalue(data)).collect()

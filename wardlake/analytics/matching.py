@@ -18,7 +18,8 @@ from wardlake.functions.text import empty_to_null
 from wardlake.operators.graph import connected_components
 from wardlake.operators.joins import lookup, lookup_known, stack
 from wardlake.parallel import run_together
-from wardlake.scratch import distill, materialize, snapshot
+from wardlake.scratch import Snapshot, distill, materialize, snapshot
+from wardlake.session import bounded_tasks
 from wardlake.sources.datasets import read_dataset
 
 # Accented Latin letters, and the plain letters that a clerk may type for them.
@@ -122,6 +123,22 @@ def _signatures(people: DataFrame) -> DataFrame:
     return stack([by_letter, whole]).dropna(subset="signature")
 
 
+def _memberships(signed: DataFrame) -> DataFrame:
+    """The signatures that several ids share, at least one of which seeks a match."""
+    links = (F.min("patient_id") < F.max("patient_id")) & F.max("seeks")
+    shared = signed.groupBy("signature").agg(links.alias("links")).where("links")
+    # A double letter gives a record the same signature twice, which would cancel out in a group id.
+    return lookup(signed, shared, ["signature"], "left_semi").distinct()
+
+
+def _with_details(memberships: DataFrame, people: Snapshot) -> DataFrame:
+    """Add each record's town, and as `own` its particulars with their frequencies."""
+    involved = people.rows.join(memberships, "record", "left_semi")
+    described = _with_frequencies(involved, people.rows, people.count)
+    details = F.struct(*described.drop("record").columns).alias("own")
+    return memberships.join(described.select("record", "town", details), "record")
+
+
 def _candidates(members: DataFrame, keys: list[str]) -> DataFrame:
     """Set each seeking record against the first of the lowest and highest identity in its group.
 
@@ -178,6 +195,25 @@ def _score(own: Column, other: Column, likeness: Column, count: int) -> Column:
     return F.round(1 / (1 + count / (DOUBLE_SHARE * by_name * by_birth * by_town)), 4)
 
 
+def _best_links(members: DataFrame, count: int) -> DataFrame:
+    """Weigh the candidates among `count` records, and keep the best of each pair of ids."""
+    own, other, score = map(F.col, ("own", "other", "score"))
+    ids, likeness = (own.patient_id, other.patient_id), _name_likeness(own, other)
+    other_name = (likeness == "replaced") & (own.given != other.given)
+    ambiguous = F.col("group_id").isNotNull() | other_name | (score < ACCEPT_SCORE)
+    best = F.min(F.struct(ambiguous.alias("ambiguous"), -score, "evidence", score)).alias("best")
+    # A group's first record may be a stranger, so each town's part of the group has its own too.
+    return (
+        stack(_candidates(members, keys) for keys in (["signature"], ["signature", "town"]))
+        .where(own.patient_id != other.patient_id)
+        .withColumn("score", _score(own, other, likeness, count))
+        .groupBy(F.greatest(*ids).alias("patient_id"), F.least(*ids).alias("match_id"))
+        .agg(best, F.sort_array(F.collect_set("group_id")).alias("group_ids"))
+        .withColumn("evidence", F.get(F.lit(EVIDENCE), F.col("best.evidence")))
+        .select("patient_id", "match_id", "evidence", "best.score", "best.ambiguous", "group_ids")
+    )
+
+
 def similar_patients(register: DataFrame) -> DataFrame:
     """Link ids by their particulars alone, with the best `evidence` and its `score`.
 
@@ -196,33 +232,15 @@ def similar_patients(register: DataFrame) -> DataFrame:
 
     Columns: patient_id, match_id, evidence, score, ambiguous, group_ids.
     """
-    people = snapshot(_particulars(register).withColumn("record", F.monotonically_increasing_id()))
-    signed = snapshot(_signatures(people.rows))
-    links = (F.min("patient_id") < F.max("patient_id")) & F.max("seeks")
-    shared = signed.rows.groupBy("signature").agg(links.alias("links")).where("links")
-    # A double letter gives a record the same signature twice, which would cancel out in a group id.
-    memberships = lookup(signed.rows, shared, ["signature"], "left_semi").distinct()
-    grouped = signed.advance(memberships).rows
-    involved = people.rows.join(grouped, "record", "left_semi")
-    described = _with_frequencies(involved, people.rows, people.count)
-    details = F.struct(*described.drop("record").columns).alias("own")
-    members = materialize(grouped.join(described.select("record", "town", details), "record"))
-
-    own, other, score = map(F.col, ("own", "other", "score"))
-    ids, likeness = (own.patient_id, other.patient_id), _name_likeness(own, other)
-    other_name = (likeness == "replaced") & (own.given != other.given)
-    ambiguous = F.col("group_id").isNotNull() | other_name | (score < ACCEPT_SCORE)
-    best = F.min(F.struct(ambiguous.alias("ambiguous"), -score, "evidence", score)).alias("best")
-    # A group's first record may be a stranger, so each town's part of the group has its own too.
-    return (
-        stack(_candidates(members, keys) for keys in (["signature"], ["signature", "town"]))
-        .where(own.patient_id != other.patient_id)
-        .withColumn("score", _score(own, other, likeness, people.count))
-        .groupBy(F.greatest(*ids).alias("patient_id"), F.least(*ids).alias("match_id"))
-        .agg(best, F.sort_array(F.collect_set("group_id")).alias("group_ids"))
-        .withColumn("evidence", F.get(F.lit(EVIDENCE), F.col("best.evidence")))
-        .select("patient_id", "match_id", "evidence", "best.score", "best.ambiguous", "group_ids")
-    )
+    spark, record = register.sparkSession, F.monotonically_increasing_id()
+    with bounded_tasks(spark, register.count()):
+        people = snapshot(_particulars(register).withColumn("record", record))
+        signed = snapshot(_signatures(people.rows))
+    # A record has some forty signatures, too many for tasks that are sized by the register.
+    with bounded_tasks(spark, signed.count):
+        grouped = signed.advance(_memberships(signed.rows))
+        members = grouped.advance(_with_details(grouped.rows, people))
+        return members.advance(_best_links(members.rows, people.count)).rows
 
 
 def unlinked_matches(register: DataFrame) -> DataFrame:
@@ -233,15 +251,16 @@ def unlinked_matches(register: DataFrame) -> DataFrame:
     whom identifiers connect, one may stand for all.
     """
     spark = register.sparkSession
-    persons, matches = run_together(
-        spark,
-        lambda: distill(spark, lambda: assign_persons(register)).rows,
-        lambda: distill(spark, lambda: similar_patients(register)).rows,
-    )
-    matches = lookup(matches, persons.toDF("patient_id", "source"), ["patient_id"])
-    matches = lookup(matches, persons.toDF("match_id", "target"), ["match_id"])
-    news = materialize(matches.where(F.col("source") != F.col("target")))
-    merged = connected_components(news.where("NOT ambiguous")).toDF("source", "person_id")
+    with bounded_tasks(spark, register.count()):
+        persons, matches = run_together(
+            spark,
+            lambda: distill(spark, lambda: assign_persons(register)).rows,
+            lambda: distill(spark, lambda: similar_patients(register)).rows,
+        )
+        matches = lookup(matches, persons.toDF("patient_id", "source"), ["patient_id"])
+        matches = lookup(matches, persons.toDF("match_id", "target"), ["match_id"])
+        news = materialize(matches.where(F.col("source") != F.col("target")))
+        merged = connected_components(news.where("NOT ambiguous")).toDF("source", "person_id")
     joined = lookup(news, merged, ["source"]).drop("source", "target")
     return joined.withColumn("person_id", F.when(~F.col("ambiguous"), F.col("person_id")))
 

@@ -1,5 +1,6 @@
 """The Spark session and its settings."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -16,6 +17,11 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# About how many rows a task gets under `bounded_tasks`.
+TASK_ROWS_SETTING = "spark.wardlake.taskRows"
+DEFAULT_TASK_ROWS = 1_000_000
+# Spark sizes tasks by compressed bytes, of which a row with a 64-bit hash takes about so many.
+STORED_ROW_BYTES = 8
 
 
 def build_session(
@@ -59,3 +65,21 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> AbstractCont
     """Apply settings within a block, except those that the session has chosen for itself."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     return overriding(spark, {name: settings[name] for name in unset})
+
+
+def bounded_tasks(spark: SparkSession, rows: int) -> AbstractContextManager:
+    """Have the jobs of a block meet a growing number of `rows` with more tasks, not larger ones.
+
+    A task that groups or sorts nearly unique keys holds all of its rows in memory. Unlike
+    `repartition`, these settings leave Spark free to combine and to split the rows of a hot key.
+    """
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    task_bytes = task_rows * STORED_ROW_BYTES
+    sizes = {
+        "spark.sql.shuffle.partitions": max(shuffle_partitions(spark), math.ceil(rows / task_rows)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        "spark.sql.files.maxPartitionBytes": task_bytes,
+        # The files that the block writes can be split only between their row groups.
+        "parquet.block.size": task_bytes // 2,
+    }
+    return overriding(spark, {name: str(size) for name, size in sizes.items()})
