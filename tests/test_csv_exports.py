@@ -1,12 +1,16 @@
 """Reading CSV files. The broken records are made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from wardlake.plans.bronze import export_tables, load_exports
+from wardlake.session import shuffle_partitions
 from wardlake.sources import csv_exports
-from wardlake.sources.datasets import read_csv
+from wardlake.sources.datasets import from_records, read_csv
+from wardlake.streaming.ingest import land_exports
 
 HEADER = ",".join(csv_exports.EXPORT_COLUMNS)
 
@@ -15,6 +19,11 @@ def record(appointment_id, notes=""):
     return f"{appointment_id},2,,Eye Care,Isk,completed,f,40,10.00,,5,2025-03-10 09:00:00,{notes}"
 
 
+def archive(spark, exports):
+    rows = [{"file_name": name, "csv_text": text} for name, text in exports]
+    return from_records(spark, rows, "file_name string, csv_text string")
+
+
 @pytest.fixture
 def inbox(tmp_path):
     folder = tmp_path / "inbox"
@@ -59,6 +68,61 @@ def test_a_large_file_is_read_in_many_tasks_under_its_one_header(spark, inbox):
     assert refused.isEmpty()
 
 
+def test_unpacking_takes_one_file_per_export_and_one_folder_per_task(spark, inbox):
+    exports = {f"{number}.csv": f"{HEADER}\n{record(number)}" for number in range(100)}
+    csv_exports.unpack_exports(archive(spark, exports.items()), str(inbox))
+    entries = list(inbox.rglob("*"))
+    assert len(entries) <= len(exports) + shuffle_partitions(spark)
+    texts = [entry.read_text() for entry in entries if entry.is_file()]
+    assert sorted(texts) == sorted(f"{text}\n" for text in exports.values())
+
+
+@pytest.mark.parametrize("scheme", ["file", "viewfs"])
+def test_names_and_texts_survive_unpacking_on_any_file_system(spark, inbox, scheme):
+    mount = f"fs.viewfs.mounttable.{scheme}.link./inbox"
+    spark._jsc.hadoopConfiguration().set(mount, inbox.as_uri())
+    folder = f"{inbox}/a b" if scheme == "file" else "viewfs://viewfs/inbox/a b"
+    names = ["_a 100%+é/b=c.csv", ".hidden", "../up", "*[?].csv", "a.gz", "a._COPYING_", "n" * 248]
+    exports = [(name, f"é {name}") for name in names] + [("twice.csv", "1"), ("twice.csv", "2")]
+    csv_exports.unpack_exports(archive(spark, [*exports, ("null.csv", None)]), folder)
+    csv_exports.unpack_exports(archive(spark, exports[:1]), folder)
+
+    numbered = csv_exports.number_lines(csv_exports.read_lines(spark, folder)).rows
+    lines = csv_exports.with_first_line(numbered).select("file_name", "line")
+    assert_rows(lines, exports + exports[:1])
+
+
+def test_many_small_files_are_read_in_few_tasks(spark, inbox):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "2")
+    for number in range(500):
+        (inbox / f"{number}.csv").write_text(f"{HEADER}\n{record(number)}")
+    lines = csv_exports.read_lines(session, str(inbox)).withColumn("task", F.spark_partition_id())
+    numbered = csv_exports.number_lines(lines)
+    assert numbered.count == 1000
+    assert numbered.rows.select("task").distinct().count() <= 3
+
+
+def test_many_small_files_are_streamed_in_few_tasks(spark, warehouse, inbox):
+    session, tasks = spark.newSession(), []
+    session.conf.set("spark.sql.files.minPartitionNum", "2")
+    for number in range(500):
+        (inbox / f"{number}.csv").write_text(f"{HEADER}\n{record(number)}")
+    job = land_exports(str(inbox), replace(warehouse, spark=session))
+    replace(job, apply=lambda lines, _: tasks.append(lines.rdd.getNumPartitions())).catch_up()
+    assert len(tasks) == 1 and tasks[0] <= 3
+
+
+def test_a_header_is_found_beyond_a_split_whose_lines_were_all_skipped(spark, inbox):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    (inbox / "late.csv").write_text("\n" * 20_000 + "\n".join([HEADER, *map(record, range(300))]))
+    lines = csv_exports.read_lines(session, str(inbox)).where("line != ''")
+    found = csv_exports.with_first_line(csv_exports.number_lines(lines).rows)
+    counts = found.groupBy("header", "is_header").count()
+    assert_rows(counts, [(HEADER, True, 1), (HEADER, False, 300)])
+
+
 def test_without_a_schema_names_are_standardized_and_types_inferred(spark, inbox):
     (inbox / "a.csv").write_text('Doctor-ID,Wait time (mins),Notes\n1,2.5,"a, ""b"""\n')
     rows = read_csv(spark, str(inbox))

@@ -5,13 +5,17 @@ every line by the header of its own file instead. Lines end in LF or CRLF; no fi
 break.
 """
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
-from operator import or_
+from itertools import groupby
+from operator import itemgetter, or_
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake import storage
 from wardlake.functions.labels import first_match
 from wardlake.functions.parsing import READERS
 from wardlake.functions.planning import computed_once
@@ -42,16 +46,62 @@ EXPORT_COLUMNS = {
 _FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 # The blank lines at the start of a file, and the line after them.
 _UP_TO_HEADER = r"\A(?: *+\r?\n)*+([^\n]*+)"
+# What Spark's writer makes of a missing or empty name.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+# Spark counts 4 MB for opening a file, and so would start a task for every few small exports.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
+# The splits of a file that start within so many bytes are searched for its header.
+_HEAD_BYTES = 4 * 2**20
+
+
+def _write_mounted(exports: DataFrame, folder: str, split_by: Sequence[str]) -> None:
+    """Write the exports of each task side by side into a new folder of a mounted file system.
+
+    Spark's writer takes a folder, a checksum file and often three `chmod` processes for each
+    export, and then moves them all into place one by one.
+    """
+
+    # Being local, the function travels with the job, and the executors need not have this package.
+    def write(batches: Iterable) -> Iterator:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        draft_name = f".{uuid.uuid4().hex}"
+        for path, parts in groupby(rows, itemgetter("path")):
+            target = Path(folder, path)
+            target.parent.mkdir(parents=True, exist_ok=True)
+            # A file gets its name only when it is whole, so a task may run twice.
+            draft = target.with_name(draft_name)
+            with draft.open("wb") as file:
+                file.writelines((part["text"] or b"") + b"\n" for part in parts)
+            draft.replace(target)
+        yield from ()
+
+    splits = [F.concat(F.lit(f"{name}="), F.url_encode(F.col(name))) for name in split_by]
+    lot = F.format_string(f"exports={uuid.uuid4().hex[:12]}-%d", F.spark_partition_id())
+    export = F.coalesce(empty_to_null(F.col("export")), F.lit(_NO_NAME))
+    # A bare name could pass for a pattern, or for that of a hidden or compressed file.
+    file_name = F.format_string("=%s.csv", F.replace(export, F.lit("*"), F.lit("%2A")))
+    path = F.concat_ws("/", *splits, lot, file_name)
+    files = exports.select(path.alias("path"), F.col("csv_text").cast("binary").alias("text"))
+    written = files.sortWithinPartitions("path").mapInArrow(write, "path string")
+    written.write.save(format="noop", mode="append")
 
 
 def unpack_exports(archive: DataFrame, folder: str, split_by: Sequence[str] = ()) -> None:
     """Write each `csv_text` of an archive table as a file of its own under `folder`.
 
-    The executors write the files, each into `export=<file_name>/`, below any `split_by` folders.
+    The executors write the files, below any `split_by` folders: `exports=<task>/=<file_name>.csv`
+    on a mounted file system, and one in each `export=<file_name>/` on any other.
     """
-    exports = archive.select(*split_by, F.url_encode("file_name").alias("export"), "csv_text")
-    spread = exports.repartition(shuffle_partitions(archive.sparkSession), "export")
-    spread.write.mode("append").partitionBy(*split_by, "export").text(folder)
+    spark = archive.sparkSession
+    # Spark's readers pass over a folder whose name ends in `._COPYING_`.
+    export = F.replace(F.url_encode("file_name"), F.lit("._COPYING_"), F.lit("%2E_COPYING_"))
+    exports = archive.select(*split_by, export.alias("export"), "csv_text")
+    spread = exports.repartition(shuffle_partitions(spark), "export")
+    if mounted := storage.mounted_path(spark, folder):
+        storage.make_folder(spark, folder)
+        _write_mounted(spread, mounted, split_by)
+    else:
+        spread.write.mode("append").partitionBy(*split_by, "export").text(folder)
 
 
 def _without_carriage_return(line: Column) -> Column:
@@ -65,22 +115,25 @@ def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> Dat
         lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
     return lines.select(
         F.col("_metadata.file_path").alias("path"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        F.col("_metadata.file_block_start").alias("split_start"),
         _without_carriage_return(F.col("value")).alias("line"),
     )
 
 
 def number_lines(lines: DataFrame) -> Snapshot:
     """Store the output of `read_lines` with numbers that keep the order within each split."""
-    return snapshot(lines.withColumn("line_id", F.monotonically_increasing_id()))
+    with preferring(lines.sparkSession, SMALL_FILE_SETTINGS):
+        return snapshot(lines.withColumn("line_id", F.monotonically_increasing_id()))
 
 
 def _export_name(path: Column) -> Column:
     """The name given to `unpack_exports`, or else the file's own."""
     plain_path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    unpacked = empty_to_null(F.regexp_extract(plain_path, r"/export=([^/]+)/[^/]+\z", 1))
+    by_file = empty_to_null(F.regexp_extract(plain_path, r"/exports=[^/]+/=([^/]+)\.csv\z", 1))
+    by_folder = empty_to_null(F.regexp_extract(plain_path, r"/export=([^/]+)/[^/]+\z", 1))
     # Spark escapes a partition folder's name on top of the encoding that it was given.
-    return F.coalesce(F.url_decode(F.url_decode(unpacked)), F.substring_index(plain_path, "/", -1))
+    unpacked = F.url_decode(F.coalesce(by_file, F.url_decode(by_folder)))
+    return F.coalesce(unpacked, F.substring_index(plain_path, "/", -1))
 
 
 def with_first_line(numbered: DataFrame) -> DataFrame:
@@ -88,10 +141,11 @@ def with_first_line(numbered: DataFrame) -> DataFrame:
 
     Columns: file_name, header, line, is_header.
     """
+    first = F.min(F.struct("split_start", "line_id", "line"))
     headers = (
-        numbered.where("in_first_split")
+        numbered.where(F.col("split_start") < _HEAD_BYTES)
         .groupBy("path")
-        .agg(F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("header"))
+        .agg(first["line_id"].alias("header_id"), first["line"].alias("header"))
         .withColumn("file_name", _export_name(F.col("path")))
     )
     is_header = (F.col("line_id") == F.col("header_id")).alias("is_header")

@@ -23,12 +23,25 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for `path`, unless it takes a client such as that of HDFS."""
+    file_system, hadoop_path = resolve(spark, path)
+    uri = file_system.makeQualified(hadoop_path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders whose paths match a pattern with wildcards."""
     file_system, hadoop_path = resolve(spark, pattern)
     return [status.getPath().getName() for status in file_system.globStatus(hadoop_path) or ()]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there already."""
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     file_system, hadoop_path = resolve(spark, path)

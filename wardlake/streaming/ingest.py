@@ -42,6 +42,7 @@ def land_exports(folder: str, warehouse: Warehouse) -> StreamJob:
         csv_exports.read_lines(warehouse.spark, folder, streaming=True),
         lambda lines, number: load_exports(lines, batch_name(number), warehouse),
         warehouse.checkpoint("exports"),
+        source_settings=csv_exports.SMALL_FILE_SETTINGS,
     )
 
 

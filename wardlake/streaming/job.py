@@ -23,13 +23,15 @@ STATE_SETTINGS = {
 class StreamJob:
     """Spark hands a micro-batch over again after a failure, so `apply` must be repeatable.
 
-    `settings` hold for this query in place of the session's.
+    `settings` hold for this query in place of the session's. A file source heeds only the session,
+    which gets the `source_settings` that it lacks for as long as `run` waits.
     """
 
     stream: DataFrame
     apply: Callable[[DataFrame, int], object]
     checkpoint: str
     settings: Mapping[str, str] = field(default_factory=dict)
+    source_settings: Mapping[str, str] = field(default_factory=dict)
 
     def _apply_and_tidy(self, batch: DataFrame, number: int) -> None:
         with scratch_scope():
@@ -50,7 +52,7 @@ class StreamJob:
     def run(self, **trigger: str | bool) -> None:
         """Start or resume, and wait until the query ends."""
         spark = self.stream.sparkSession
-        with preferring(spark, listing_settings(spark)):
+        with preferring(spark, {**listing_settings(spark), **self.source_settings}):
             self.start(**trigger).awaitTermination()
 
     def catch_up(self) -> None:
